@@ -1,0 +1,17 @@
+"""Looking at the plan that Spark really ran."""
+
+import re
+
+from pyspark.sql import DataFrame
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return its physical plan after adaptive execution."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
+
+
+def split_joins(rows: DataFrame) -> list[str]:
+    """The joins in which Spark split a hot key over several tasks."""
+    return re.findall(r"Join\(skew=true\).*", final_plan(rows))

@@ -2,7 +2,7 @@
 
 
 class InputError(ValueError):
-    """An input table, folder or column is missing or has the wrong type."""
+    """An input table, folder, column or parameter is missing or of the wrong kind."""
 
 
 class SetupError(RuntimeError):

@@ -18,23 +18,27 @@ def drop_exact_duplicates(rows: DataFrame, columns: Iterable[str], order: str, *
     Nulls are equal. ``figures`` are further aggregates over the copies, such as their number. The columns form
     one struct key, which Spark hashes in half the time that it takes for many text keys.
     """
-    values = F.expr(f"struct({', '.join(map(quoted, columns))}) AS _values")
+    values = F.expr(f"{_struct(columns)} AS _values")
     distinct = rows.groupBy(values).agg(F.expr(f"min({quoted(order)}) AS {quoted(order)}"), *figures)
     return distinct.selectExpr("_values.*", "* EXCEPT (_values)")
 
 
 def keep_first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the row that comes first by ``order_by``."""
-    return _pick_per_key(rows, keys, F.min_by, order_by)
+    return _pick_per_key(rows, keys, "min_by", order_by)
 
 
 def keep_last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the row that comes last by ``order_by``; nulls come before all values."""
-    return _pick_per_key(rows, keys, F.max_by, order_by)
+    return _pick_per_key(rows, keys, "max_by", order_by)
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], pick, order_by: Sequence[str]) -> DataFrame:
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    picked = pick(F.struct(*others), F.struct(*map(quoted, order_by))).alias("_picked")
+def _pick_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order_by: Sequence[str]) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    picked = F.expr(f"{pick}({_struct(others)}, {_struct(order_by)}) AS _picked")
     columns = [quoted(name) if name in keys else f"_picked.{quoted(name)}" for name in rows.columns]
     return rows.groupBy(*map(quoted, keys)).agg(picked).selectExpr(*columns)
+
+
+def _struct(columns: Iterable[str]) -> str:
+    return f"struct({', '.join(map(quoted, columns))})"

@@ -20,9 +20,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Without keys, the lookup is a single row of whole-table figures, which every row receives.
     """
     if not keys:
-        figures = lookup.select(F.struct("*")).scalar()
-        return rows.withColumn("_figures", figures).select("*", "_figures.*").drop("_figures")
+        return _with_figures(rows, lookup)
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(same_key), how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
+
+
+def _with_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    if len(figures.columns) == 1:
+        return rows.withColumn(figures.columns[0], figures.scalar())
+    packed = rows.withColumn("_figures", figures.selectExpr("struct(*)").scalar())
+    return packed.selectExpr("* EXCEPT (_figures)", "_figures.*")

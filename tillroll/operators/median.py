@@ -19,12 +19,11 @@ def exact_medians(
     all values to that bracket leaves the median as it is, and the second pass holds only the distinct values
     inside it, at most 6/accuracy of the group.
     """
-    margin = 2 / accuracy
-    sides = [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)]
+    sides = f"array({max(0.5 - 2 / accuracy, 0.0)}D, {min(0.5 + 2 / accuracy, 1.0)}D)"
     brackets, medians = [], []
     for position, name in enumerate(columns):
         value, bracket = f"double({quoted(name)})", f"_bracket_{position}"
-        brackets.append(F.approx_percentile(F.expr(value), sides, accuracy).alias(bracket))
+        brackets.append(F.expr(f"approx_percentile({value}, {sides}, {accuracy}) AS {bracket}"))
         clamped = f"IF({value} IS NULL, NULL, least(greatest({value}, {bracket}[0]), {bracket}[1]))"
-        medians.append(F.median(F.expr(clamped)).alias(f"median_{name}"))
+        medians.append(F.expr(f"median({clamped}) AS {quoted(f'median_{name}')}"))
     return join_lookup(rows, rows.groupBy(*by).agg(*brackets), by).groupBy(*by).agg(*medians, *figures)

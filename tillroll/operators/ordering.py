@@ -19,15 +19,19 @@ def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str = "
     """
     ordered = rows.orderBy(*order_by)
     placed = checkpoint(ordered.selectExpr("*", "spark_partition_id() _part", "monotonically_increasing_id() _place"))
-    parts = sorted(placed.groupBy("_part").agg(F.min("_place"), F.count("_place")).collect())
-
-    shifts = [0] * (parts[-1][0] + 1 if parts else 1)
-    next_number = 1
-    for part, first_place, size in parts:
-        shifts[part] = next_number - first_place
-        next_number += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_part]"
-    return placed.withColumn(name, F.expr(f"_place + {shift}")).drop("_part", "_place")
+    shifts = ", ".join(f"{shift}L" for shift in _partition_shifts(placed))
+    return placed.selectExpr("* EXCEPT (_part, _place)", f"_place + array({shifts})[_part] AS {name}")
+
+
+def _partition_shifts(placed: DataFrame) -> list[int]:
+    """What to add to ``_place`` in each partition. A single partition, counting from 0, needn't be measured."""
+    shifts = [1] * max(placed.rdd.getNumPartitions(), 1)
+    if len(shifts) > 1:
+        next_number = 1
+        for part, first_place, size in sorted(placed.groupBy("_part").agg(F.min("_place"), F.count("*")).collect()):
+            shifts[part] = next_number - first_place
+            next_number += size
+    return shifts
 
 
 def number_rows_within(

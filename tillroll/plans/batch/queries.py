@@ -23,16 +23,14 @@ def run_retail_batch(spark: SparkSession, data_dir: str, output_dir: str | None
     return check_outputs(run_batch(feeds, products, output_dir or new_folder(spark, "batch")))
 
 
-def run_workbook_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
-) -> DataFrame:
-    """The same run from workbooks: the table of drops, or the xlsx file or files at ``workbook_dir``.
+def run_workbook_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same run from workbooks: ``data_dir`` has the table of drops, or is an xlsx file or a folder of them.
 
     The drops' sheets are read as one long sheet each, in order of arrival, so a file that was sent twice counts
     once. Rejected drops are listed in ``audit/rejected_drops``.
     """
     folder = output_dir or new_folder(spark, "batch")
-    drops = workbooks.load_drops(spark, data_dir, workbook_dir)
+    drops = workbooks.load_drops(spark, data_dir)
     arrivals = number_rows(drops.select("received_at", "drop_id"), ["received_at", "drop_id"], "arrival")
     decoded = workbooks.decode_workbooks(join_lookup(drops, arrivals.drop("received_at"), ["drop_id"]))
     decoded = checkpoint(decoded.withColumn("row_id", F.col("arrival") * _ROWS_PER_DROP + F.col("sheet_row")))

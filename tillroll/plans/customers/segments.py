@@ -31,7 +31,7 @@ def segment_customers(sales: DataFrame, segments: int = 4) -> DataFrame:
     )
 
     spreads = customers.selectExpr(*[f"struct(avg({feature}), stddev_pop({feature}))" for feature in _FEATURES]).first()
-    if spreads[0][0] is None:
+    if not any(deviation for _, deviation in spreads):
         return customers.withColumn("segment", F.lit(1))
     scaled = [(F.expr(feature) - mean) / (deviation or 1.0) for feature, (mean, deviation) in zip(_FEATURES, spreads)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))

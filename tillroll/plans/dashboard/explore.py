@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.errors import InputError
 from tillroll.functions.dates import calendar_columns
 from tillroll.functions.money import growth_pct
 from tillroll.operators.joins import join_lookup
@@ -81,11 +82,11 @@ def evaluate(
 
 def _check_request(wanted: Sequence[str], by: Sequence[str], slicers: Slicers, show_empty_months: bool) -> None:
     if unknown := [name for name in wanted if name not in MEASURES]:
-        raise ValueError(f"Unknown measure {', '.join(unknown)}; choose from {', '.join(MEASURES)}")
+        raise InputError(f"Unknown measure {', '.join(unknown)}; choose from {', '.join(MEASURES)}")
     if unknown := [name for name in (*by, *slicers) if name not in ATTRIBUTES]:
-        raise ValueError(f"Unknown attribute {', '.join(unknown)}; choose from {', '.join(ATTRIBUTES)}")
+        raise InputError(f"Unknown attribute {', '.join(unknown)}; choose from {', '.join(ATTRIBUTES)}")
     if show_empty_months and not set(by) <= set(DATE_ATTRIBUTES):
-        raise ValueError(f"Empty months can be shown only when grouping by {', '.join(DATE_ATTRIBUTES)}")
+        raise InputError(f"Empty months can be shown only when grouping by {', '.join(DATE_ATTRIBUTES)}")
 
 
 def _chosen_months(rows: DataFrame, slicers: Slicers) -> DataFrame:

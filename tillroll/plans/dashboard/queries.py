@@ -17,7 +17,7 @@ from tillroll.session import checkpoint, new_folder
 MATRIX_CITIES = 10
 
 
-def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def _load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's model of the input tables in a folder."""
     return model_of_sales(load_sales(spark, data_dir))
 
@@ -35,62 +35,62 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def overview_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, average order value and customers, for every year and category setting."""
-    return visuals.overview_cards(load_model(spark, data_dir))
+    return visuals.overview_cards(_load_model(spark, data_dir))
 
 
 def revenue_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month of the year, for every year and category setting."""
-    return visuals.revenue_by_month_name(load_model(spark, data_dir))
+    return visuals.revenue_by_month_name(_load_model(spark, data_dir))
 
 
 def channel_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by channel, for every year and category setting."""
-    return visuals.channel_split(load_model(spark, data_dir))
+    return visuals.channel_split(_load_model(spark, data_dir))
 
 
 def channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online and offline revenue and the online share, for every city and channel setting."""
-    return visuals.channel_share(load_model(spark, data_dir))
+    return visuals.channel_share(_load_model(spark, data_dir))
 
 
 def top_ten_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with most revenue, for every city and channel setting."""
-    return visuals.top_products(load_model(spark, data_dir), 10)
+    return visuals.top_products(_load_model(spark, data_dir), 10)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue, orders and mean discount, for every city and channel setting."""
-    return visuals.product_performance(load_model(spark, data_dir))
+    return visuals.product_performance(_load_model(spark, data_dir))
 
 
 def revenue_by_standard_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the product master's category, for every city and channel setting."""
-    return visuals.revenue_by_standard_category(load_model(spark, data_dir))
+    return visuals.revenue_by_standard_category(_load_model(spark, data_dir))
 
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's revenue, orders and top product, for every year and category setting."""
-    return visuals.city_summary(load_model(spark, data_dir))
+    return visuals.city_summary(_load_model(spark, data_dir))
 
 
 def top_city_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city or cities with most revenue, for every year and category setting."""
-    return visuals.top_city_by_revenue(load_model(spark, data_dir))
+    return visuals.top_city_by_revenue(_load_model(spark, data_dir))
 
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by category and month of the year, for every year and quarter setting."""
-    return visuals.category_monthly_trend(load_model(spark, data_dir))
+    return visuals.category_monthly_trend(_load_model(spark, data_dir))
 
 
 def category_city_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories crossed with cities, with totals, for every year and quarter setting."""
-    return visuals.category_city_matrix(load_model(spark, data_dir))
+    return visuals.category_city_matrix(_load_model(spark, data_dir))
 
 
 def category_city_wide(spark: SparkSession, data_dir: str, cities: Sequence[str] | None = None) -> DataFrame:
     """Revenue with a row per category and a column per city; by default the ten cities that earn most."""
-    matrix = checkpoint(cells(load_model(spark, data_dir), "category", "city"))
+    matrix = checkpoint(cells(_load_model(spark, data_dir), "category", "city"))
     if cities is None:
         ranked = cells(matrix.where("city IS NOT NULL"), "city").orderBy(F.desc("revenue"), "city")
         cities = [row.city for row in ranked.take(MATRIX_CITIES)]
@@ -99,27 +99,27 @@ def category_city_wide(spark: SparkSession, data_dir: str, cities: Sequence[str]
 
 def revenue_date_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue at every level of the year, quarter and month drill-down."""
-    return visuals.revenue_date_rollup(load_model(spark, data_dir))
+    return visuals.revenue_date_rollup(_load_model(spark, data_dir))
 
 
 def distinct_count_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat dashboard's three cards, unsliced and under each single slicer value."""
-    return visuals.distinct_count_cards(load_model(spark, data_dir))
+    return visuals.distinct_count_cards(_load_model(spark, data_dir))
 
 
 def mom_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month revenue growth, overall and per category."""
-    return trends.mom_revenue_growth(load_model(spark, data_dir))
+    return trends.mom_revenue_growth(_load_model(spark, data_dir))
 
 
 def ytd_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date revenue on every calendar day, overall and per category."""
-    return trends.ytd_revenue(load_model(spark, data_dir))
+    return trends.ytd_revenue(_load_model(spark, data_dir))
 
 
 def forecast_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's expected revenue on each of the 28 days after the last sale."""
-    return forecast_revenue(trends.daily_revenue(load_model(spark, data_dir)))
+    return forecast_revenue(trends.daily_revenue(_load_model(spark, data_dir)))
 
 
 def sliced_monthly_measures(
@@ -127,7 +127,7 @@ def sliced_monthly_measures(
     data_dir: str,
     year: int = 2025,
     quarters: Sequence[str] = ("Q1", "Q4"),
-    categories: Sequence[str | None] = ("Electronics", "Furniture"),
+    categories: Sequence[str] = ("Electronics", "Furniture"),
     channels: Sequence[str] = ("offline",),
     payment_methods: Sequence[str] = ("Card", "Upi"),
 ) -> DataFrame:
@@ -140,7 +140,7 @@ def sliced_monthly_measures(
         "payment_method": payment_methods,
     }
     wanted = ("revenue", "total_orders", "revenue_online", "ytd_revenue", "growth_pct")
-    return explore.evaluate(load_model(spark, data_dir), wanted, ["month"], slicers, show_empty_months=True)
+    return explore.evaluate(_load_model(spark, data_dir), wanted, ["month"], slicers, show_empty_months=True)
 
 
 def interactive_dashboard_slicing(
@@ -151,4 +151,4 @@ def interactive_dashboard_slicing(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Any measures at any grouping under any slicers, such as ``{"year": [2025], "channel": ["online"]}``."""
-    return explore.evaluate(load_model(spark, data_dir), measures, by, slicers)
+    return explore.evaluate(_load_model(spark, data_dir), measures, by, slicers)

@@ -6,6 +6,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.errors import InputError
+
 Slicers = Mapping[str, Collection]
 
 # The flag that says a slicer is set to "all", as opposed to the null value.
@@ -21,8 +23,8 @@ ALL_FLAGS = {
 def slice_sales(rows: DataFrame, slicers: Slicers, ignore: Collection[str] = ()) -> DataFrame:
     """The rows that have one of the chosen values for every slicer but those in ``ignore``; None chooses null."""
     for name, chosen in slicers.items():
-        if isinstance(chosen, str):
-            raise TypeError(f"The slicer {name} takes a list of values, not the text {chosen!r}")
+        if isinstance(chosen, str) or not isinstance(chosen, Collection):
+            raise InputError(f"The slicer {name} takes a list of values, not {chosen!r}")
         if name not in ignore:
             is_chosen = F.col(name).isin([value for value in chosen if value is not None])
             rows = rows.where(is_chosen | F.isnull(name) if None in chosen else is_chosen)

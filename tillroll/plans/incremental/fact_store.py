@@ -47,9 +47,9 @@ class FactStore:
         self.withdrawn = AppendTable(spark, f"{folder}/withdrawn", typed(WITHDRAWN_COLUMNS))
         self.paid = AppendTable(spark, f"{folder}/paid", typed(PAYMENT_KEY))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The fact as it is now, or as it was before a batch."""
-        return self._standing(self.added.read(before), before).select(*self.columns)
+    def read(self) -> DataFrame:
+        """The fact after the last batch that was merged to its end."""
+        return self._current().select(*self.columns)
 
     def merge(self, exports: DataFrame, batch: int, lookup: DataFrame) -> Changes:
         """Merge stacked raw rows, so that the fact equals that of all rows merged so far."""
@@ -64,10 +64,11 @@ class FactStore:
         return Changes(added, self.withdrawn.write(batch, settled.unionByName(replaced)))
 
     def compact(self) -> None:
-        """Fold the deletes into the sales, so that reading the fact is a plain scan again."""
-        self.added.compact(self._standing(self.added.read(), None))
-        self.withdrawn.compact(empty_table(self.withdrawn.spark, self.withdrawn.columns))
-        self.paid.compact(self.paid.read().distinct())
+        """Fold the deletes into the sales, so that reading is a plain scan again. Call it after a finished load."""
+        end = self.withdrawn.next_batch()
+        self.added.compact(end, self._current())
+        self.withdrawn.compact(end, empty_table(self.withdrawn.spark, self.withdrawn.columns))
+        self.paid.compact(end, self.paid.read(end).distinct())
 
     def _new_sales(self, exports: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
         """The batch's sales that are new, or that ``replaces`` a stored copy with a higher ``row_id``."""
@@ -75,8 +76,12 @@ class FactStore:
         distinct = cleaning.keep_positive(cleaning.distinct_rows(exports))
         sales = cleaning.mark_settled_failures(distinct, paid).where("settled_by IS NULL")
         known = stored.groupBy("fingerprint").agg(F.min("row_id").alias("replaces"))
-        compared = sales.select("*", cleaning.fingerprint()).join(known, "fingerprint", "left")
-        return compared.where("replaces IS NULL OR row_id < replaces")
+        return cleaning.match_fingerprints(sales, known, "left").where("replaces IS NULL OR row_id < replaces")
 
-    def _standing(self, sales: DataFrame, before: int | None) -> DataFrame:
+    def _current(self) -> DataFrame:
+        # A merge writes its deletes last, so a batch without them is unfinished.
+        end = self.withdrawn.next_batch()
+        return self._standing(self.added.read(end), end)
+
+    def _standing(self, sales: DataFrame, before: int) -> DataFrame:
         return sales.join(self.withdrawn.read(before), SALE_KEY, "left_anti")

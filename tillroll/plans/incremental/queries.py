@@ -24,7 +24,7 @@ def incremental_fact_upsert(
     feeds, products = load_inputs(spark, data_dir, ("row_id", "exported_at"))
     store, load_log = FactStore(spark, folder), LoadLog(spark, f"{folder}/loads")
     load_log.catch_up(feeds, "exported_at", partial(store.merge, lookup=checkpoint(product_lookup(products))), loads)
-    return store.read(before=len(load_log.done()))
+    return store.read()
 
 
 def upsert_product_master(

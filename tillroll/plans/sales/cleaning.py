@@ -42,6 +42,16 @@ def fingerprint() -> Column:
     return row_fingerprint({"data_source": "string", **BUSINESS_COLUMNS}).alias("fingerprint")
 
 
+def match_fingerprints(distinct: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """Add ``fingerprint`` to distinct raw rows and join them on it to rows that were stored earlier.
+
+    The fingerprint stays the last column. A join by column name would move it before the columns that it is made
+    from, and the optimiser would then spend seconds deriving a constraint for each subset of them.
+    """
+    known = stored.withColumnRenamed("fingerprint", "_known")
+    return distinct.select("*", fingerprint()).join(known, F.expr("fingerprint = _known"), how).drop("_known")
+
+
 def keep_positive(rows: DataFrame, name: str = "quantity") -> DataFrame:
     """The rows in which the column is a number above 0."""
     return rows.where(f"{name} > 0 AND NOT isnan({name})")

@@ -85,6 +85,12 @@ def lacks_price() -> Column:
     return number_or_zero("price") == 0
 
 
+@cache
+def _price_fill(needed: str | None = None) -> dict[str, Column]:
+    is_needed = lacks_price() if needed is None else F.col(needed)
+    return {"price": F.when(is_needed, F.col("standard_price")).otherwise(F.col("price")), "needed_price": is_needed}
+
+
 @cache
 def _sale_calendar() -> dict[str, Column]:
     return calendar_columns("transaction_date_parsed", "transaction_")
@@ -115,11 +121,9 @@ def enrich_products(rows: DataFrame, lookup: DataFrame, scope: Sequence[str] = (
     return join_lookup(rows, lookup, [*scope, "product_id"])
 
 
-def impute_prices(enriched: DataFrame, needed: Column | None = None) -> DataFrame:
-    """Give the standard price to rows that lack a price, or to those ``needed``, and add ``needed_price``."""
-    needed = lacks_price() if needed is None else needed
-    price = F.when(needed, F.col("standard_price")).otherwise(F.col("price"))
-    return enriched.withColumns({"price": price, "needed_price": needed})
+def impute_prices(enriched: DataFrame, needed: str | None = None) -> DataFrame:
+    """Give the standard price to rows that lack one, or that the column ``needed`` marks; add ``needed_price``."""
+    return enriched.withColumns(_price_fill(needed))
 
 
 def mask_contacts(rows: DataFrame) -> DataFrame:
@@ -135,8 +139,9 @@ def finish_sales(
     The labels come before the join: it then moves shorter rows, and the generated code on either side stays
     under the size at which the JVM stops compiling a method.
     """
-    priced = impute_prices(enrich_products(standardize_columns(rows, vocabulary), lookup, scope))
-    return mask_contacts(parse_dates(priced)).withColumn("revenue", _revenue())
+    enriched = enrich_products(standardize_columns(rows, vocabulary), lookup, scope)
+    filled = enriched.withColumns({**_price_fill(), "transaction_date_parsed": sale_date(), **_masks()})
+    return filled.withColumns({**_sale_calendar(), "revenue": _revenue()}).drop(*CONTACT_COLUMNS)
 
 
 def build_sales(

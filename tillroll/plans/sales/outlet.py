@@ -22,5 +22,6 @@ def price_outlet_sales(feed: DataFrame, source: str, lookup: DataFrame) -> DataF
     price_is_blank = F.isnull(quoted(price_header)).alias("price_is_blank")
     rows = tag_source(conform_columns(feed.distinct(), BUSINESS_ROLES, table=source, keep=[price_is_blank]), source)
     sales = keep_positive(resolve_payment_conflicts(rows, stack_feeds({source: feed}, export_columns=())))
-    priced = impute_prices(enrich_products(sales, lookup), needed=F.expr("price_is_blank OR price <=> 0"))
-    return priced.withColumn("revenue", line_revenue("price", "quantity", "discount")).drop("price_is_blank")
+    sales = sales.selectExpr("* EXCEPT (price_is_blank)", "price_is_blank OR price <=> 0 AS needed_price")
+    priced = impute_prices(enrich_products(sales, lookup), needed="needed_price")
+    return priced.withColumn("revenue", line_revenue("price", "quantity", "discount"))

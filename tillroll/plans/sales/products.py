@@ -1,12 +1,15 @@
 """The product master: cleaning it, and the one row per product that sales are priced from."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import strip_text, title_text
 from tillroll.operators.dedupe import keep_first_per_key
 from tillroll.operators.joins import join_lookup
+from tillroll.operators.median import exact_medians
 from tillroll.plans.sales.sheets import clean_sheet
 
 # The label of a known product whose name or category the sheet leaves out.
@@ -31,7 +34,25 @@ def mark_lookup_rows(cleaned: DataFrame) -> DataFrame:
 
 
 def product_lookup(products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """``category_standard`` and ``standard_price`` for each id of a raw product sheet."""
-    return lookup_rows(clean_products(products, scope), scope).selectExpr(
-        *scope, "product_id", "category AS category_standard", "price AS standard_price"
+    """``category_standard`` and ``standard_price`` for each id of a conformed product sheet.
+
+    These are the values of ``lookup_rows``, by a shorter way: copies don't change which row comes first, so only
+    the median needs them dropped, and only the first rows need cleaning.
+    """
+    medians = exact_medians(products.drop("row_id").distinct(), ["price"], scope)
+    stripped = products.select(*scope, _stripped_id(), "row_id", "category", "price").where("product_id IS NOT NULL")
+    firsts = keep_first_per_key(stripped, [*scope, "product_id"], ["row_id"])
+    return join_lookup(firsts, medians, scope).select(*scope, "product_id", *_standard_values())
+
+
+@cache
+def _stripped_id() -> Column:
+    return strip_text("product_id").alias("product_id")
+
+
+@cache
+def _standard_values() -> tuple[Column, Column]:
+    return (
+        title_text("category", MISSING_PRODUCT_LABEL).alias("category_standard"),
+        F.abs(F.coalesce("price", "median_price")).alias("standard_price"),
     )

@@ -1,6 +1,6 @@
 """Entry points that check, land and price delivered workbooks.
 
-Each reads the table of drops in ``data_dir``, or the xlsx files under ``workbook_dir`` if that is given.
+``data_dir`` is a folder of input tables with the table of drops, a folder of xlsx files, or one such file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,38 +13,32 @@ from tillroll.sources.publish import write_tables
 from tillroll.sources.workbooks import decode_workbooks, load_drops
 
 
-def check_workbook_drops(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:
+def check_workbook_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each drop, whether its three sheets are there, with their sizes and headers."""
-    return workbooks.sheet_checks(decode_workbooks(load_drops(spark, data_dir, workbook_dir)))
+    return workbooks.sheet_checks(decode_workbooks(load_drops(spark, data_dir)))
 
 
-def ingest_workbook_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
-) -> DataFrame:
+def ingest_workbook_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the transaction sheets, uncleaned, as ``raw_transactions`` beside ``rejected_drops``; return them."""
-    decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir, workbook_dir)))
+    decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir)))
     folder = output_dir or new_folder(spark, "landing")
     return land(decoded, "raw_transactions", workbooks.transaction_rows(decoded), folder)
 
 
-def ingest_workbook_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
-) -> DataFrame:
+def ingest_workbook_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the product sheets, uncleaned, as ``raw_products`` beside ``rejected_drops``; return them."""
-    decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir, workbook_dir)))
+    decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir)))
     return land(decoded, "raw_products", workbooks.product_rows(decoded), output_dir or new_folder(spark, "landing"))
 
 
-def workbooks_to_flat_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
-) -> DataFrame:
+def workbooks_to_flat_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The flat fact of every accepted drop, each cleaned on its own and priced from its own product sheet.
 
     All drops go through one plan, with the drop as part of every key. The fact is published as CSV in
     ``published/flat_fact``; the raw rows and the rejected drops are kept in ``audit``.
     """
     folder = output_dir or new_folder(spark, "workbooks")
-    decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir, workbook_dir)))
+    decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir)))
     transactions = workbooks.transaction_rows(decoded)
 
     def publish() -> DataFrame:

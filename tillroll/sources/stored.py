@@ -31,14 +31,17 @@ class AppendTable:
         """The table as it is now, or as it was before a batch."""
         return self._read(self._folders(before)).drop("batch")
 
-    def compact(self, rows: DataFrame | None = None) -> None:
-        """Store the table, or ``rows`` in its place, as one snapshot. Call it while no batch is running.
+    def next_batch(self) -> int:
+        """The number after that of the last stored batch."""
+        return max(map(_number, self._folders()), default=-1) + 1
+
+    def compact(self, before: int | None = None, rows: DataFrame | None = None) -> None:
+        """Store the table, or ``rows`` in its place, as one snapshot. Call it when no batch is left to be redone.
 
         Readers then skip the earlier folders, which stay for the file system's retention rules to expire.
         """
-        batches = [_number(folder) for folder in self._folders() if folder.startswith("batch-")]
-        if batches:
-            self._write(f"snapshot-{max(batches)}", max(batches), self.read() if rows is None else rows)
+        if batches := [_number(folder) for folder in self._folders(before) if folder.startswith("batch-")]:
+            self._write(f"snapshot-{max(batches)}", max(batches), self.read(before) if rows is None else rows)
 
     def _folders(self, before: int | None = None) -> list[str]:
         """The latest snapshot and the batches after it."""

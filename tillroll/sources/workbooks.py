@@ -20,8 +20,8 @@ from tillroll.operators.conform import Role, conform_columns
 from tillroll.operators.ordering import number_rows
 from tillroll.schema import BUSINESS_COLUMNS, DROP_COLUMNS, FEEDS, PRODUCT_COLUMNS, WORKBOOK_DROPS
 from tillroll.sources import xlsx
-from tillroll.sources.files import exists
-from tillroll.sources.tables import read_table
+from tillroll.sources.files import exists, is_folder
+from tillroll.sources.tables import read_table, table_path
 from tillroll.sources.xlsx import SheetLayout
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -37,18 +37,18 @@ SHEETS = (PRODUCT_SHEET, *FEED_SHEETS.values())
 _DROP_ROLES = tuple(Role(name, kind, required=True) for name, kind in DROP_COLUMNS.items())
 
 
-def load_drops(spark: SparkSession, data_dir: str, workbook_dir: str | None = None) -> DataFrame:
-    """The delivered workbooks: the xlsx files under ``workbook_dir`` if that is given, else the table of drops."""
-    if workbook_dir is not None:
-        return read_workbook_files(spark, workbook_dir)
-    return conform_columns(read_table(spark, data_dir, WORKBOOK_DROPS), _DROP_ROLES, table=WORKBOOK_DROPS)
+def load_drops(spark: SparkSession, location: str) -> DataFrame:
+    """The delivered workbooks: the table of drops in a folder of input tables, or else the xlsx files there."""
+    if exists(spark, location) and is_folder(spark, location) and exists(spark, table_path(location, WORKBOOK_DROPS)):
+        return conform_columns(read_table(spark, location, WORKBOOK_DROPS), _DROP_ROLES, table=WORKBOOK_DROPS)
+    return read_workbook_files(spark, location)
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """An xlsx file, or all under a folder, as drops that are numbered from 1 in order of their paths."""
-    if not exists(spark, path):
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
+    if not exists(spark, path) or (files := reader.load(path)).isEmpty():
         raise InputError(f"There are no workbooks at {path}")
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
     numbered = files.join(number_rows(files.select("path"), ["path"], "drop_id"), "path")
     return numbered.selectExpr(
         "drop_id", "path AS file_name", "CAST(modificationTime AS timestamp_ntz) AS received_at", "content"

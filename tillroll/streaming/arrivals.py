@@ -1,6 +1,5 @@
 """The input tables as streams of the files that arrive in their folders."""
 
-import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.schema import DROP_COLUMNS, EXPORT_COLUMNS, FEED_COLUMNS, FEEDS, WORKBOOK_DROPS, ddl
 from tillroll.session import run_together
 from tillroll.sources.files import is_complete, is_folder
+from tillroll.sources.publish import write_table
 from tillroll.sources.tables import check_schema, read_table, stack_feeds, table_path
 
 
@@ -18,14 +18,14 @@ def table_stream(
     """A table as a stream with the stated columns, paced to take what is there now in about ``batches`` batches.
 
     A folder of files is followed in place. A stream can't take a file in parts, so a table that is archived as
-    one file is first cut into files under ``job_folder``, once; its rows and their order stay as they are.
+    one file is first cut into files under ``job_folder``, once, by ranges of its first column. No row changes.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     check_schema(table, columns, name)
     if not is_folder(spark, path):
         path = f"{job_folder}/archive/{name}"
         if not is_complete(spark, path):
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path, mode="overwrite")
+            write_table(table.repartitionByRange(batches * table.rdd.getNumPartitions(), next(iter(columns))), path)
     files = len(spark.read.schema(ddl(columns)).parquet(path).inputFiles())
     return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(path)
 

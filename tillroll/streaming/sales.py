@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import TOTAL_AMOUNT, total
 from tillroll.operators.reshape import stack_tables
 from tillroll.plans.incremental.fact_store import ESSENTIAL_COLUMNS, FactStore
-from tillroll.plans.sales.cleaning import distinct_rows, fingerprint, keep_positive
+from tillroll.plans.sales.cleaning import distinct_rows, keep_positive, match_fingerprints
 from tillroll.plans.sales.fact import finish_sales
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import SALE_COLUMNS
@@ -34,8 +34,8 @@ class MaskedRows(StreamJob):
         self.rows = AppendTable(spark, f"{folder}/masked_rows", {**SALE_COLUMNS, "fingerprint": "binary"})
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        distinct = keep_positive(distinct_rows(rows)).select("*", fingerprint())
-        unseen = distinct.join(self.rows.read(batch), "fingerprint", "left_anti")
+        distinct = keep_positive(distinct_rows(rows))
+        unseen = match_fingerprints(distinct, self.rows.read(batch).select("fingerprint"), "left_anti")
         self.rows.write(batch, finish_sales(unseen, self.lookup))
 
     def result(self) -> DataFrame:
