@@ -22,15 +22,19 @@ def _load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_of_sales(load_sales(spark, data_dir))
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the star schema in ``star``, and from it alone the ten visuals' tables in ``dashboard``.
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, star_dir: str | None = None
+) -> DataFrame:
+    """Store the ten visuals' tables in ``dashboard``, computed from the published star schema alone.
 
-    Returns each table's number of rows and its unsliced revenue, as a check against the fact.
+    Without ``star_dir``, the star schema is first published in ``star``. Returns each table's number of rows and
+    its unsliced revenue, as a check against the fact.
     """
     folder = output_dir or new_folder(spark, "dashboard")
-    publish_star_schema(spark, data_dir, f"{folder}/star")
-    star = read_star_schema(spark, f"{folder}/star")
-    return refresh.check_visuals(refresh.write_visuals(star, f"{folder}/dashboard"))
+    if star_dir is None:
+        star_dir = f"{folder}/star"
+        publish_star_schema(spark, data_dir, star_dir)
+    return refresh.check_visuals(refresh.write_visuals(read_star_schema(spark, star_dir), f"{folder}/dashboard"))
 
 
 def overview_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from tillroll.plans.dashboard.measures import model_of_star
 from tillroll.plans.dashboard.slicers import ALL_FLAGS
 from tillroll.plans.star.storage import FACT
 from tillroll.plans.star.tables import join_star
-from tillroll.session import run_together
-from tillroll.sources.publish import publish_table, stage, tally
+from tillroll.session import run_together, stage
+from tillroll.sources.publish import publish_table, tally
 
 VISUALS = {
     "overview_cards": visuals.overview_cards,

@@ -12,7 +12,7 @@ from tillroll.plans.sales.cleaning import is_positive, judge_rows, sales_among
 from tillroll.plans.sales.fact import finish_sales, lacks_price, sale_date, standard_labels
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import FAILED, FEEDS, FLAT_FACT_COLUMNS
-from tillroll.sources.publish import stage
+from tillroll.session import stage
 
 # The report's metrics that count distinct values, each with its column.
 UNIQUE_METRICS = {

@@ -7,8 +7,7 @@ from tillroll.plans.sales.cleaning import keep_sales
 from tillroll.plans.sales.fact import build_sales, load_sales, sale_date
 from tillroll.plans.sales.products import clean_products, lookup_rows
 from tillroll.plans.star import storage, tables
-from tillroll.session import checkpoint, new_folder
-from tillroll.sources.publish import stage
+from tillroll.session import checkpoint, new_folder, stage
 from tillroll.sources.tables import load_feeds, load_inputs, load_products
 
 

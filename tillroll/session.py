@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import SetupError
+from tillroll.sources.files import remove_at_exit
 
 T = TypeVar("T")
 
@@ -63,6 +64,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: slower to write, and its readers can skip columns.
+
+    The table is in a new folder of its own, which is removed when the application ends.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder, mode="errorifexists")
+    remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at the same time, so that small jobs don't leave the cluster idle.
 

@@ -40,3 +40,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, and any folders above it."""
     system, location = _locate(spark, path)
     system.create(location).close()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application has just made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
