@@ -1,10 +1,12 @@
 """The command line and the work folder."""
 
+import inspect
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 
+from tillroll.catalog import jobs
 from tillroll.cli import build_parser, main
 from tillroll.errors import SetupError
 from tillroll.session import WORK_FOLDER_SETTING, new_folder, work_folder
@@ -17,6 +19,12 @@ def test_a_job_is_saved_whole_and_shown_without_contact_details(spark, worked_di
     assert spark.read.parquet(f"{tmp_path}/clean_transactions").count() == 6
 
 
+def test_every_job_needs_only_a_session_and_a_folder():
+    for name, job in jobs().items():
+        parameters = inspect.signature(job).parameters.values()
+        assert [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"], name
+
+
 def test_a_missing_input_ends_with_status_1(spark, tmp_path, caplog):
     assert main(["total_revenue", str(tmp_path)]) == 1
     assert "retail_data1 is missing" in caplog.text

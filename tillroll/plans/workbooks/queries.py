@@ -22,13 +22,13 @@ def ingest_workbook_transactions(spark: SparkSession, data_dir: str, output_dir:
     """Land the transaction sheets, uncleaned, as ``raw_transactions`` beside ``rejected_drops``; return them."""
     decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir)))
     folder = output_dir or new_folder(spark, "landing")
-    return land(decoded, "raw_transactions", workbooks.transaction_rows(decoded), folder)
+    return _land(decoded, "raw_transactions", workbooks.transaction_rows(decoded), folder)
 
 
 def ingest_workbook_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the product sheets, uncleaned, as ``raw_products`` beside ``rejected_drops``; return them."""
     decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir)))
-    return land(decoded, "raw_products", workbooks.product_rows(decoded), output_dir or new_folder(spark, "landing"))
+    return _land(decoded, "raw_products", workbooks.product_rows(decoded), output_dir or new_folder(spark, "landing"))
 
 
 def workbooks_to_flat_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,11 +49,11 @@ def workbooks_to_flat_fact(spark: SparkSession, data_dir: str, output_dir: str |
         return sales
 
     def keep_for_audit() -> DataFrame:
-        return land(decoded, "raw_transactions", transactions, f"{folder}/audit")
+        return _land(decoded, "raw_transactions", transactions, f"{folder}/audit")
 
     return run_together(spark, {"sales": publish, "audit": keep_for_audit})["sales"]
 
 
-def land(decoded: DataFrame, name: str, rows: DataFrame, folder: str) -> DataFrame:
+def _land(decoded: DataFrame, name: str, rows: DataFrame, folder: str) -> DataFrame:
     """Write rows of decoded drops as the table ``name``, list the rejected drops beside it, and return the rows."""
     return write_tables({name: rows, "rejected_drops": workbooks.rejected_drops(decoded)}, folder)[name]
