@@ -77,6 +77,7 @@ AWKWARD_TEXTS = [
     "carriage\rreturn",
     "windows\r\nbreak\r\n",
     "#hash",
+    "\N{BYTE ORDER MARK}nul\0inside\0",
     "o'neil 4k ÉTÉ_d'été",
     "double  space",
     "Ａ before an emoji by code point",

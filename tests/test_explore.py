@@ -113,6 +113,7 @@ def test_a_slicer_without_values_selects_nothing(model):
         {"wanted": ["profit"]},
         {"wanted": ["revenue"], "by": ["email"]},
         {"wanted": ["revenue"], "slicers": {"city": "Alpha"}},
+        {"wanted": ["revenue"], "slicers": {"year": ["last"]}},
         {"wanted": ["revenue"], "by": ["city"], "show_empty_months": True},
     ],
 )

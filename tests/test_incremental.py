@@ -72,12 +72,11 @@ def test_loads_may_come_newest_first_twice_and_after_compaction(spark, data_dir,
 
 
 def test_upserts_show_the_latest_finished_batch(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), {"id": "bigint", "version": "int"}, ["id"])
+    table = UpsertTable(spark, str(tmp_path), {"id": "bigint", "version": "int"}, ["id"], compact_every=10)
     assert table.read().count() == 0
     for batch in (0, 9, 10):
         table.write(batch, spark.range(12 - batch).selectExpr("id", f"{batch} AS version").where("id < 4"))
-        if batch == 9:
-            table.compact()
+    assert (tmp_path / "snapshot-9" / "_SUCCESS").exists()
     assert dict(table.read().collect()) == {0: 10, 1: 10, 2: 9, 3: 0}
     assert dict(table.read(before=9).collect()) == dict.fromkeys(range(4), 0)
 

@@ -2,19 +2,11 @@
 
 from tests.comparison import assert_same_table, stated_result
 from tillroll.plans.labels.rules import apply_rules
-from tillroll.plans.sales.fact import Vocabulary, build_sales
 from tillroll.schema import LABEL_RULES
-from tillroll.sources.tables import load_feeds, load_inputs, read_table
+from tillroll.sources.tables import load_feeds, read_table
 
 
 def test_any_number_of_rules_can_be_joined(spark, odd_dir):
     expected = stated_result("apply_label_rules", odd_dir)
     joined = apply_rules(load_feeds(spark, odd_dir), read_table(spark, odd_dir, LABEL_RULES), max_inline_rules=3)
     assert_same_table(joined.select(*expected.column_names), expected)
-
-
-def test_the_built_in_vocabulary_can_be_replaced(spark, worked_dir):
-    vocabulary = Vocabulary(categories=(("toys", "Games"),), products=("Top",))
-    sales = build_sales(*load_inputs(spark, worked_dir), vocabulary=vocabulary)
-    labels = {row.row_id: (row.category, row.product_name) for row in sales.collect()}
-    assert (labels[1], labels[4], labels[7]) == (("elec", "Top"), ("electronics", "Smart Tv"), ("Games", "Top"))

@@ -32,16 +32,21 @@ DAY_FIRST_FORMATS = ("d-M-yyyy", "d/M/yyyy", "yyyy-M-d")
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 
-_DATE_FIELDS = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "MMM": "[A-Za-z]{3}",
-    "MM": "0[1-9]|1[0-2]",
-    "M": "0?[1-9]|1[0-2]",
-    "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
+# Year, month and day are captured. A month is at most 12, which is what makes 19-02-2026 fall to a later format.
+_FIELD_PATTERNS = {
+    "yyyy": "((?!0000)[0-9]{4})",
+    "MMM": "([A-Za-z]{3})",
+    "MM": "(0[1-9]|1[0-2])",
+    "M": "(0?[1-9]|1[0-2])",
+    "dd": "([0-9]{2})",
+    "d": "([0-9]{1,2})",
+    "H": "(?:[01]?[0-9]|2[0-3])",
+    "m": "[0-5]?[0-9]",
+    "s": "[0-5]?[0-9]",
+    "'T'": "T",
+    ".": r"\.",
 }
-_SKIPPED_FIELDS = {"H": "[01]?[0-9]|2[0-3]", "m": "[0-5]?[0-9]", "s": "[0-5]?[0-9]", "'T'": "T", ".": r"\."}
-_FIELD = re.compile("|".join(map(re.escape, [*_DATE_FIELDS, *_SKIPPED_FIELDS])))
+_FIELD = re.compile("|".join(map(re.escape, _FIELD_PATTERNS)))
 
 
 def serial_to_date(serial: ColumnOrName) -> Column:
@@ -67,22 +72,15 @@ def parse_text_date(text: ColumnOrName, formats: Sequence[str]) -> Column:
 
 
 def _year_first(text: ColumnOrName, formats: Sequence[str]) -> Column:
-    """The year, month and day of the first format that fits, joined by hyphens; just the hyphens if none fits."""
-    fitting = "|".join(_format_pattern(date_format, number) for number, date_format in enumerate(formats))
-    fields = ["".join(f"${{{letter}{number}}}" for number in range(len(formats))) for letter in "yMd"]
-    return F.regexp_replace(text, rf"(?sU)^(?:\s*+(?:{fitting})\s*\z|.*)", "-".join(fields))
+    """The year, month and day of the first format that fits, joined by hyphens; just the hyphens if none fits.
 
-
-def _format_pattern(date_format: str, number: int) -> str:
-    """A date format as a regular expression with the groups ``y<number>``, ``M<number>`` and ``d<number>``."""
-
-    def pattern(match: re.Match) -> str:
-        field = match[0]
-        if field in _SKIPPED_FIELDS:
-            return f"(?:{_SKIPPED_FIELDS[field]})"
-        return f"(?<{field[0]}{number}>{_DATE_FIELDS[field]})"
-
-    return _FIELD.sub(pattern, date_format)
+    Each part of the replacement lists that field's group in every format; those of the other formats are empty.
+    """
+    all_formats = "|".join(formats)
+    fitting = _FIELD.sub(lambda field: _FIELD_PATTERNS[field[0]], all_formats)
+    groups = [field[0] for field in _FIELD.findall(all_formats) if field[0] in "yMd"]
+    parts = ["".join(f"${number}" for number, group in enumerate(groups, 1) if group == part) for part in "yMd"]
+    return F.regexp_replace(text, rf"(?sU)^(?:\s*+(?:{fitting})\s*\z|.*)", "-".join(parts))
 
 
 def parse_mixed_date(text: ColumnOrName, formats: Sequence[str] = SALES_DATE_FORMATS) -> Column:

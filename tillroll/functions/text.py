@@ -1,6 +1,6 @@
 """Tidying and mapping of free text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,8 +51,13 @@ def map_values(value: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     return F.coalesce(F.try_element_at(labels, value), value)
 
 
-def map_keywords(text: ColumnOrName, rules: Iterable[tuple[str, str | int]]) -> Column:
-    """The label of the first (keyword, label) rule whose keyword the text contains in any case, else null."""
+def map_keywords(text: ColumnOrName, rules: Sequence[tuple[str, str | int]]) -> Column:
+    """The label of the first (keyword, label) rule whose keyword the text contains in any case, else null.
+
+    All keywords are tested, because Spark would lower-case the text again in each branch of a conditional chain.
+    """
+    if not rules:
+        return F.lit(None)
     lowered = F.lower(text)
-    labels = [F.when(F.contains(lowered, F.lit(keyword.lower())), label) for keyword, label in rules]
-    return F.coalesce(*labels, F.lit(None))
+    places = [F.when(F.contains(lowered, F.lit(keyword.lower())), place) for place, (keyword, _) in enumerate(rules)]
+    return F.get(F.lit([label for _, label in rules]), F.least(*places, F.lit(len(rules))))

@@ -91,7 +91,7 @@ def _check_request(wanted: Sequence[str], by: Sequence[str], slicers: Slicers, s
 
 def _chosen_months(rows: DataFrame, slicers: Slicers) -> DataFrame:
     """The months that the date slicers choose: of the chosen years, or else from the rows' first to their last."""
-    if years := [int(year) for year in slicers.get("year", ()) if year is not None]:
+    if years := [year for year in slicers.get("year", ()) if year is not None]:
         indexes = {year * 12 + month for year in years for month in range(12)}
         months = list_rows(rows.sparkSession, "month_index", sorted(indexes))
     else:

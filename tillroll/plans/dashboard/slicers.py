@@ -22,9 +22,9 @@ ALL_FLAGS = {
 
 def slice_sales(rows: DataFrame, slicers: Slicers, ignore: Collection[str] = ()) -> DataFrame:
     """The rows that have one of the chosen values for every slicer but those in ``ignore``; None chooses null."""
+    kinds = dict(rows.dtypes)
     for name, chosen in slicers.items():
-        if isinstance(chosen, str) or not isinstance(chosen, Collection):
-            raise InputError(f"The slicer {name} takes a list of values, not {chosen!r}")
+        _check_values(name, chosen, kinds.get(name))
         if name not in ignore:
             is_chosen = F.col(name).isin([value for value in chosen if value is not None])
             rows = rows.where(is_chosen | F.isnull(name) if None in chosen else is_chosen)
@@ -44,3 +44,10 @@ def for_every_setting(cells: DataFrame, slicers: Sequence[str], by: Sequence[str
         *[measure.alias(name) for name, measure in measures.items()],
     )
     return grouped.select(*setting_columns(slicers), *by, *measures)
+
+
+def _check_values(name: str, chosen: Collection, kind: str | None) -> None:
+    value_type = {"string": str, "int": int}.get(kind, object)
+    is_list = isinstance(chosen, Collection) and not isinstance(chosen, str)
+    if not is_list or not all(value is None or isinstance(value, value_type) for value in chosen):
+        raise InputError(f"The slicer {name} takes a list of {kind} values, not {chosen!r}")

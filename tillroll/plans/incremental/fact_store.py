@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.reshape import empty_table
+from tillroll.operators.reshape import empty_table, stack_tables
 from tillroll.plans.sales import cleaning
 from tillroll.plans.sales.cleaning import PAYMENT_KEY
 from tillroll.plans.sales.fact import finish_sales
 from tillroll.schema import FAILED, FLAT_FACT_COLUMNS, SUCCESSFUL
+from tillroll.session import run_together
 from tillroll.sources.stored import AppendTable
 
 SALE_KEY = ["data_source", "row_id"]
@@ -54,12 +55,15 @@ class FactStore:
     def merge(self, exports: DataFrame, batch: int, lookup: DataFrame) -> Changes:
         """Merge stacked raw rows, so that the fact equals that of all rows merged so far."""
         successes = exports.where(cleaning.has_status(SUCCESSFUL)).select(*PAYMENT_KEY).distinct()
-        newly_paid = self.paid.write(batch, successes)
         stored = self.added.read(batch)
-        added = self.added.write(batch, finish_sales(self._new_sales(exports, stored, batch), lookup))
-
-        open_failures = self._standing(stored.where(F.col("payment_status") == FAILED), batch)
-        settled = join_lookup(open_failures, newly_paid, PAYMENT_KEY, "left_semi")
+        inserts = {
+            "paid": lambda: self.paid.write(batch, successes),
+            "added": lambda: self.added.write(batch, finish_sales(self._new_sales(exports, stored, batch), lookup)),
+        }
+        newly_paid, added = run_together(exports.sparkSession, inserts).values()
+
+        failures = stored.where(F.col("payment_status") == FAILED)
+        settled = self._standing(join_lookup(failures, newly_paid, PAYMENT_KEY, "left_semi"), batch)
         replaced = added.where("replaces IS NOT NULL").withColumn("row_id", F.col("replaces"))
         return Changes(added, self.withdrawn.write(batch, settled.unionByName(replaced)))
 
@@ -72,10 +76,11 @@ class FactStore:
 
     def _new_sales(self, exports: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
         """The batch's sales that are new, or that ``replaces`` a stored copy with a higher ``row_id``."""
-        paid = self.paid.read(batch + 1).withColumn("settled_by", F.lit(True))
-        distinct = cleaning.keep_positive(cleaning.distinct_rows(exports))
-        sales = cleaning.mark_settled_failures(distinct, paid).where("settled_by IS NULL")
-        known = stored.groupBy("fingerprint").agg(F.min("row_id").alias("replaces"))
+        failing = exports.where(cleaning.has_status(FAILED)).select(*PAYMENT_KEY).distinct()
+        paid_earlier = join_lookup(self.paid.read(batch), failing, PAYMENT_KEY, "left_semi")
+        attempts = stack_tables([exports, paid_earlier.withColumn("payment_status", F.lit(SUCCESSFUL))])
+        sales = cleaning.keep_positive(cleaning.resolve_payment_conflicts(cleaning.distinct_rows(exports), attempts))
+        known = cleaning.stored_copies(stored, exports).groupBy("fingerprint").agg(F.min("row_id").alias("replaces"))
         return cleaning.match_fingerprints(sales, known, "left").where("replaces IS NULL OR row_id < replaces")
 
     def _current(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import strip_text
 from tillroll.operators.dedupe import keep_last_per_key
 from tillroll.plans.sales.products import clean_products, lookup_rows
 from tillroll.session import checkpoint, run_together
@@ -52,7 +53,8 @@ class ProductStore:
         drop = ["received_at", "drop_id"]
         sheets = workbooks.product_rows(decoded, drop).withColumnRenamed("sheet_row", "row_id")
         latest = keep_last_per_key(lookup_rows(clean_products(sheets, drop), drop), ["product_id"], drop)
-        stored = self.products.read(batch).selectExpr(
+        listed = sheets.select(strip_text("product_id").alias("product_id")).distinct()
+        stored = self.products.read(batch, only=listed).selectExpr(
             "product_id", "origin AS stored_origin", "struct(received_at, last_drop_id AS drop_id) AS stored_drop"
         )
         return (

@@ -7,7 +7,7 @@ compared stripped and in lower case, every character is literal, and the lowest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import lower_text, title_text
+from tillroll.functions.text import lower_text, map_keywords, title_text
 from tillroll.operators.dedupe import keep_first_per_key
 from tillroll.operators.joins import join_lookup
 
@@ -27,8 +27,8 @@ def apply_rules(rows: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_I
     few_rules = product_rules.orderBy("rule_id").take(max_inline_rules + 1)
     keyed = rows.withColumns({"_category": lower_text("category"), "_name": lower_text("product_name")})
     if len(few_rules) <= max_inline_rules:
-        tests = [F.when(F.contains("_name", F.lit(rule.text)), rule.rule_id) for rule in few_rules]
-        matched = keyed.withColumn("product_rule_id", F.coalesce(*tests, F.lit(None)).cast("bigint"))
+        first_rule = map_keywords("product_name", [(rule.text, rule.rule_id) for rule in few_rules])
+        matched = keyed.withColumn("product_rule_id", first_rule.cast("bigint"))
     else:
         matched = join_lookup(keyed, _first_rule_per_name(keyed.select("_name").distinct(), product_rules), ["_name"])
 

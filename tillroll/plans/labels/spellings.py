@@ -14,10 +14,9 @@ def suggest_labels(feeds: DataFrame, vocabulary: Vocabulary = RETAIL_VOCABULARY,
     """
     names = vocabulary.products
     spellings = (
-        feeds.where(map_keywords("product_name", [(name, name) for name in names]).isNull())
-        .groupBy(lower_text("product_name").alias("spelling"))
-        .agg(F.count("*").alias("row_count"))
-        .where("spelling <> ''")
+        feeds.groupBy(lower_text("product_name").alias("spelling"))
+        .agg(F.count_if(map_keywords("product_name", [(name, name) for name in names]).isNull()).alias("row_count"))
+        .where("row_count > 0 AND spelling <> ''")
     )
 
     def measure(name, place):

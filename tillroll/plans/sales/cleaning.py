@@ -42,6 +42,14 @@ def fingerprint() -> Column:
     return row_fingerprint({"data_source": "string", **BUSINESS_COLUMNS}).alias("fingerprint")
 
 
+def stored_copies(stored: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The stored rows whose ``fingerprint`` occurs among the raw rows.
+
+    Narrowing history first lets Spark broadcast a small batch's fingerprints, so history is scanned, not shuffled.
+    """
+    return stored.join(feeds.select(fingerprint()).distinct(), "fingerprint", "left_semi")
+
+
 def match_fingerprints(distinct: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     """Add ``fingerprint`` to distinct raw rows and join them on it to rows that were stored earlier.
 

@@ -16,9 +16,9 @@ from tillroll.functions.numbers import number_or_zero
 from tillroll.functions.privacy import hash_email, mask_phone
 from tillroll.functions.text import lower_text, map_keywords, map_values, title_text
 from tillroll.operators.joins import join_lookup
-from tillroll.plans.sales.cleaning import keep_sales
+from tillroll.plans.sales.cleaning import has_status, keep_sales
 from tillroll.plans.sales.products import product_lookup
-from tillroll.schema import CONTACT_COLUMNS, FLAT_FACT_COLUMNS
+from tillroll.schema import CONTACT_COLUMNS, FLAT_FACT_COLUMNS, SUCCESSFUL
 from tillroll.sources.tables import load_inputs
 
 # A missing label becomes this text, so that its revenue stays visible in the breakdowns.
@@ -145,11 +145,18 @@ def finish_sales(
 
 
 def build_sales(
-    feeds: DataFrame, products: DataFrame, scope: Sequence[str] = (), vocabulary: Vocabulary = RETAIL_VOCABULARY
+    feeds: DataFrame,
+    products: DataFrame,
+    scope: Sequence[str] = (),
+    vocabulary: Vocabulary = RETAIL_VOCABULARY,
+    successful_only: bool = False,
 ) -> DataFrame:
-    """The flat fact of stacked raw feeds and a raw product sheet."""
-    sales = finish_sales(keep_sales(feeds, scope), product_lookup(products, scope), scope, vocabulary)
-    return sales.selectExpr(*scope, *FLAT_FACT_COLUMNS)
+    """The flat fact of stacked raw feeds and a raw product sheet.
+
+    Failures that never succeeded, and other statuses, are sales too unless ``successful_only`` is set.
+    """
+    rows = keep_sales(feeds.where(has_status(SUCCESSFUL)) if successful_only else feeds, scope)
+    return finish_sales(rows, product_lookup(products, scope), scope, vocabulary).selectExpr(*scope, *FLAT_FACT_COLUMNS)
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:

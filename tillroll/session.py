@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of a stream has a row per transaction, more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Most jobs start with the same stages, whose generated code can then be compiled once for all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -46,12 +52,13 @@ def work_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _work_folder_lock:
-        folder = spark.conf.get(WORK_FOLDER_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(WORK_FOLDER_SETTING, None) or in_use
         if not folder:
             if not context.master.startswith("local"):
                 raise SetupError(f"Set {WORK_FOLDER_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="tillroll-")
-        if context.getCheckpointDir() is None:
+        if in_use is None or urlparse(folder).path.rstrip("/") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -26,14 +26,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it doesn't exist."""
+    """The names directly inside a folder, but for those that Spark treats as hidden; none if it doesn't exist."""
     system, location = _locate(spark, path)
-    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
-
-
-def complete_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders directly inside ``path`` whose Spark write ran to its end."""
-    return [name for name in list_names(spark, path) if is_complete(spark, f"{path}/{name}")]
+    names = [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+    return [name for name in names if not name.startswith((".", "_"))]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.dedupe import keep_last_per_key
 from tillroll.operators.reshape import empty_table
 from tillroll.schema import ddl
-from tillroll.sources.files import complete_folders
+from tillroll.sources.files import is_complete, list_names
 from tillroll.sources.publish import write_table
 
 
@@ -44,10 +44,14 @@ class AppendTable:
             self._write(f"snapshot-{max(batches)}", max(batches), self.read(before) if rows is None else rows)
 
     def _folders(self, before: int | None = None) -> list[str]:
-        """The latest snapshot and the batches after it."""
-        folders = [name for name in complete_folders(self.spark, self.path) if before is None or _number(name) < before]
-        start = max((_number(name) for name in folders if name.startswith("snapshot-")), default=-1)
-        return [name for name in folders if name == f"snapshot-{start}" or _number(name) > start]
+        """The finished batches, newest first, as far back as the latest snapshot."""
+        folders = []
+        for name in sorted(list_names(self.spark, self.path), key=lambda name: (_number(name), name), reverse=True):
+            if (before is None or _number(name) < before) and is_complete(self.spark, f"{self.path}/{name}"):
+                folders.append(name)
+                if name.startswith("snapshot-"):
+                    break
+        return folders
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         columns = {**self.columns, "batch": "bigint"}
@@ -61,16 +65,28 @@ class AppendTable:
 
 
 class UpsertTable(AppendTable):
-    """A table in which a batch's row replaces any earlier one with the same key. A batch writes only its changes."""
+    """A table in which a batch's row replaces any earlier one with the same key. A batch writes only its changes.
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Sequence[str]):
+    A table that is cheap to rewrite can compact itself every ``compact_every`` batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Sequence[str], compact_every: int = 0
+    ):
         super().__init__(spark, path, columns)
         self.keys = list(keys)
+        self.compact_every = compact_every
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest row of each key, now or before a batch."""
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Upsert the rows of a batch, and return them as written."""
+        if self.compact_every and batch % self.compact_every == 0:
+            self.compact(before=batch)
+        return super().write(batch, rows)
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, or of the keys in ``only``, now or before a batch."""
         folders = self._folders(before)
-        versions = self._read(folders)
+        versions = self._read(folders) if only is None else self._read(folders).join(only, self.keys, "left_semi")
         return (keep_last_per_key(versions, self.keys, ["batch"]) if len(folders) > 1 else versions).drop("batch")
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import InputError
@@ -11,6 +10,7 @@ from tillroll.operators.conform import Role, conform_columns, find_columns
 from tillroll.operators.reshape import union_sources
 from tillroll.schema import BUSINESS_COLUMNS, EXPORT_COLUMNS, FEEDS, PRODUCT_COLUMNS, PRODUCTS
 from tillroll.session import run_together
+from tillroll.sources.files import exists
 
 # Words by which a header is recognised if it isn't the column's own name. Other columns go by their name's words.
 HEADER_KEYWORDS = {
@@ -39,12 +39,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is stored."""
     path = table_path(data_dir, name)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise InputError(f"The input table {name} is missing at {path}") from error
-        raise
+    if not exists(spark, path):
+        raise InputError(f"The input table {name} is missing at {path}")
+    return spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

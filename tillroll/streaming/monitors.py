@@ -39,7 +39,8 @@ class ExportQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.weeks = UpsertTable(spark, f"{folder}/weekly_quality", WEEK_COLUMNS, ["data_source", "week_start"])
+        key = ["data_source", "week_start"]
+        self.weeks = UpsertTable(spark, f"{folder}/weekly_quality", WEEK_COLUMNS, key, compact_every=50)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumns({"sold_on": sale_date(), "exported_on": F.to_date("exported_at")})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import TOTAL_AMOUNT, total
 from tillroll.operators.reshape import stack_tables
 from tillroll.plans.incremental.fact_store import ESSENTIAL_COLUMNS, FactStore
-from tillroll.plans.sales.cleaning import distinct_rows, keep_positive, match_fingerprints
+from tillroll.plans.sales.cleaning import distinct_rows, keep_positive, match_fingerprints, stored_copies
 from tillroll.plans.sales.fact import finish_sales
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import SALE_COLUMNS
@@ -35,7 +35,8 @@ class MaskedRows(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         distinct = keep_positive(distinct_rows(rows))
-        unseen = match_fingerprints(distinct, self.rows.read(batch).select("fingerprint"), "left_anti")
+        seen = stored_copies(self.rows.read(batch).select("fingerprint"), rows)
+        unseen = match_fingerprints(distinct, seen, "left_anti")
         self.rows.write(batch, finish_sales(unseen, self.lookup))
 
     def result(self) -> DataFrame:
@@ -53,7 +54,7 @@ class MonthlyRevenue(StreamJob):
         self.lookup = checkpoint(product_lookup(products))
         self.sales = FactStore(spark, f"{folder}/sales", ESSENTIAL_COLUMNS)
         columns = {**MONTH_KEY, "sale_count": "bigint", "revenue": TOTAL_AMOUNT}
-        self.months = UpsertTable(spark, f"{folder}/monthly_revenue", columns, list(MONTH_KEY))
+        self.months = UpsertTable(spark, f"{folder}/monthly_revenue", columns, list(MONTH_KEY), compact_every=50)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         changes = self.sales.merge(rows, batch, self.lookup)
