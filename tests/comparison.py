@@ -28,7 +28,8 @@ def stated_result(name: str, data_dir) -> pa.Table:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same column names, types and rows. Doubles may differ in their last digits; all else must be equal."""
     table = actual.toArrow()
-    assert [(field.name, field.type) for field in table.schema] == [(field.name, field.type) for field in expected.schema]
+    assert table.schema.names == expected.schema.names, table.schema.names
+    assert table.schema.types == expected.schema.types, f"{table.schema.types} != {expected.schema.types}"
     assert_same_rows(_rows(table), _rows(expected))
 
 

@@ -15,7 +15,7 @@ from tillroll.errors import InputError
 from tillroll.plans.batch.queries import run_retail_batch, run_workbook_batch
 from tillroll.plans.kpis.queries import publish_kpi_tables
 from tillroll.plans.quality.queries import validate_feed_rows
-from tillroll.plans.sales.queries import clean_transactions, impute_missing_prices
+from tillroll.plans.sales.queries import build_flat_fact, clean_transactions, impute_missing_prices
 from tillroll.plans.star.storage import read_star_schema
 from tillroll.schema import FEEDS, PRODUCTS
 from tillroll.sources.publish import publish_table
@@ -53,7 +53,13 @@ def output(spark, worked_dir, tmp_path_factory) -> Path:
         "revenue_by_category": [("Electronics", 148200), ("Furniture", 30000), ("Clothing", 3000), ("toys", 0)],
         "revenue_by_city": [("Delhi", 105000), ("Mumbai", 46200), ("Pune", 0)],
         "revenue_by_month": [(2025, 12, "December", 43200), (2026, 2, "February", 105000), (2026, 3, "March", 3000)],
-        "top_products_by_revenue": [("TV", 105000), ("Laptop", 43200), ("Sofa", 30000), ("Phone", 3000), ("Lap Top", 0)],
+        "top_products_by_revenue": [
+            ("TV", 105000),
+            ("Laptop", 43200),
+            ("Sofa", 30000),
+            ("Phone", 3000),
+            ("Lap Top", 0),
+        ],
         "revenue_by_payment_method": [("Card", 105000), ("Upi", 73200), ("Nan", 3000), ("Cash", 0)],
         "revenue_by_channel": [("offline", 105000), ("online", 76200)],
         "avg_discount_by_category": [
@@ -103,9 +109,9 @@ def test_quality_report(output):
     assert summary == ["6", "4", "2", "2025-12-06 to 2026-03-01"]
 
 
-def test_contact_details_are_kept_for_the_audit_only(output, worked_dir):
+def test_contact_details_are_kept_for_the_audit_only(output):
     for feed in FEEDS:
-        assert pq.read_table(output / "audit" / feed).to_pylist() == pq.read_table(f"{worked_dir}/{feed}.parquet").to_pylist()
+        assert pq.read_table(output / "audit" / feed).to_pylist() == samples.worked_example()[feed]
     published = repr(stored(output / "published")) + "".join(path.read_text() for path in output.rglob("*.csv"))
     assert samples.ORDINARY_SALE["email"] not in published and samples.ORDINARY_SALE["phone"] not in published
 
@@ -113,7 +119,8 @@ def test_contact_details_are_kept_for_the_audit_only(output, worked_dir):
 def test_one_workbook_gives_the_same_run(spark, worked_dir, tmp_path):
     example = samples.worked_example()
     (tmp_path / "sales.xlsx").write_bytes(workbook(example[PRODUCTS], *[example[feed] for feed in FEEDS]))
-    assert_same_table(run_workbook_batch(spark, f"{tmp_path}/sales.xlsx"), stated_result("run_retail_batch", worked_dir))
+    published = run_workbook_batch(spark, f"{tmp_path}/sales.xlsx")
+    assert_same_table(published, stated_result("run_retail_batch", worked_dir))
 
 
 def test_nothing_is_written_if_an_input_is_missing(spark, worked_dir, tmp_path):
@@ -163,6 +170,8 @@ def test_stages_report_their_counts_and_no_contact_details(spark, worked_dir, ca
     with caplog.at_level(logging.INFO, "tillroll"):
         clean_transactions(spark, worked_dir)
         impute_missing_prices(spark, worked_dir)
+        build_flat_fact(spark, worked_dir)
     assert "rows_in=7, duplicates_removed=1, conflicts_removed=2, bad_quantity_removed=1, rows_out=3" in caplog.text
     assert "retail_data1, prices_filled=1, prices_still_missing=1" in caplog.text
+    assert "row_count=6, column_count=26" in caplog.text
     assert "@" not in caplog.text

@@ -39,7 +39,8 @@ EXPORTS = [
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     other_feed = [sale(20, transaction_id="lone", exported_at=FEBRUARY)]
-    return samples.write_tables(tmp_path / "in", {FEEDS[0]: EXPORTS, FEEDS[1]: other_feed, PRODUCTS: [product(1, "101")]})
+    tables = {FEEDS[0]: EXPORTS, FEEDS[1]: other_feed, PRODUCTS: [product(1, "101")]}
+    return samples.write_tables(tmp_path / "in", tables)
 
 
 def test_a_stopped_load_is_redone_and_finished_ones_are_not(spark, data_dir, tmp_path):
@@ -50,7 +51,8 @@ def test_a_stopped_load_is_redone_and_finished_ones_are_not(spark, data_dir, tmp
     assert sorted(row.row_id for row in FactStore(spark, str(store_dir)).read().collect()) == [20, 21, 22, 23, 24]
 
     first_load = set(store_dir.glob("*/batch-0/*.parquet"))
-    assert_same_table(incremental_fact_upsert(spark, data_dir, str(store_dir), 1), stated_result("build_flat_fact", data_dir))
+    resumed = incremental_fact_upsert(spark, data_dir, str(store_dir), loads=1)
+    assert_same_table(resumed, stated_result("build_flat_fact", data_dir))
     files = set(store_dir.rglob("*.parquet"))
     incremental_fact_upsert(spark, data_dir, str(store_dir))
     assert first_load < files == set(store_dir.rglob("*.parquet"))
@@ -89,9 +91,10 @@ def test_the_latest_drop_wins_the_product_master(spark, tmp_path):
     master = [product(1, "kept", price=1.0), product(2, " revised", price=2.0), product(3, "revised", price=3.0)]
     old = drop(9, workbook([product(0, "revised", "old", price=4.0), product(0, "new", price=5.0)]), day=0)
     tied = drop(1, workbook([product(0, "new", price=6.0)]), day=3)
-    newest_rows = [product(0, "new ", "t-shirt", None, None), product(0, "new", price=-9.0), product(0, None, price=-7.0)]
-    newest = drop(2, workbook(newest_rows), day=3)
-    data_dir = samples.write_tables(tmp_path / "in", {PRODUCTS: master, WORKBOOK_DROPS: [old, tied, newest, *bad_drops()]})
+    unpriced = product(0, "new ", "t-shirt", None, None)
+    newest = drop(2, workbook([unpriced, product(0, "new", price=-9.0), product(0, None, price=-7.0)]), day=3)
+    drops = [old, tied, newest, *bad_drops()]
+    data_dir = samples.write_tables(tmp_path / "in", {PRODUCTS: master, WORKBOOK_DROPS: drops})
     expected = [
         ("kept", "Laptop", "Electronics", 1.0, None, "master"),
         ("revised", "Old", "Electronics", 4.0, 9, "updated"),

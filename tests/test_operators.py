@@ -99,6 +99,7 @@ def test_one_row_of_several(spark):
     rows = spark.createDataFrame(values, "place int, key string, value int")
     distinct = drop_exact_duplicates(rows, ["key", "value"], "place", F.count("*").alias("copies"))
     assert_same_rows(distinct.collect(), [("a", 1, 1, 2), ("a", 2, 2, 1), (None, None, 4, 2)])
+    assert_same_rows(drop_exact_duplicates(rows, ["value"], "place").collect(), [(1, 1), (2, 2), (None, 4)])
     assert_same_rows(keep_first_per_key(rows, ["key"], ["place"]).collect(), [(1, "a", 1), (4, None, None)])
     assert_same_rows(keep_last_per_key(rows, ["key"], ["place"]).collect(), [(3, "a", 1), (5, None, None)])
 

@@ -3,11 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparison import assert_same_table, stated_result
-from tests.plans import final_plan, split_joins
 from tests.samples import product, sale
 from tillroll.plans.dashboard.queries import top_ten_products
 from tillroll.plans.quality.queries import price_outlier_flags, removed_rows_audit
@@ -20,6 +20,18 @@ from tillroll.schema import FEEDS, PRODUCTS
 LARGEST_COMPILED_METHOD = 8000
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return its physical plan after adaptive execution."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
+
+
+def split_joins(rows: DataFrame) -> list[str]:
+    """The joins in which Spark split a hot key over several tasks."""
+    return re.findall(r"Join\(skew=true\).*", final_plan(rows))
+
+
 @pytest.fixture(scope="module")
 def skewed_dir(tmp_path_factory) -> str:
     """A third of the rows are failed attempts of one transaction, and another third are copies of one row."""
@@ -73,7 +85,8 @@ def test_joins_split_their_hot_keys(spark, skewed_dir, as_if_large, job, stateme
 
 
 def test_no_task_ends_up_with_the_hot_product(spark, skewed_dir, as_if_large):
-    sizes = [row[1] for row in load_sales(spark, skewed_dir).checkpoint().groupBy(F.spark_partition_id()).count().collect()]
+    sales = load_sales(spark, skewed_dir).checkpoint()
+    sizes = [row[1] for row in sales.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 5
 
 

@@ -63,7 +63,7 @@ def test_each_workbook_lands_once_and_bad_ones_are_quarantined(spark, tmp_path):
 
     expected = {row["content"]: (1, False, 0, 0, 0) for row in bad[1:]}
     expected |= {first: (3, True, 1, 2, 0), second: (1, True, 0, 0, 1), bad[2]["content"]: (2, False, 0, 0, 0)}
-    assert_same_rows(files.collect(), [(hashlib.sha256(content).hexdigest(), *row) for content, row in expected.items()])
+    assert_same_rows(files.collect(), [(hashlib.sha256(file).hexdigest(), *row) for file, row in expected.items()])
 
     landing = WorkbookLanding(spark, f"{tmp_path}/job")
     assert (landing.products.read().count(), landing.transactions.read().count()) == (1, 3)

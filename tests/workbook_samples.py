@@ -23,10 +23,11 @@ def package(sheets: dict[str, str], shared_strings: str = "") -> bytes:
 
     paths = {name: f"/xl/worksheets/part{9 - number}.xml" for number, name in enumerate(sheets)}
     listed = "".join(f'<sheet name="{name}" r:id="{path}"/>' for name, path in paths.items())
+    sheet_links = [("worksheet", path) for path in paths.values()]
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{listed}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": links(("sharedStrings", "texts.xml"), *[("worksheet", p) for p in paths.values()]),
+        "xl/_rels/workbook.xml.rels": links(("sharedStrings", "texts.xml"), *sheet_links),
         "xl/texts.xml": f'<sst xmlns="{MAIN}">{shared_strings}</sst>',
     }
     for name, rows in sheets.items():

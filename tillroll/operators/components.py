@@ -16,14 +16,14 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     minimum and a many-to-one join: no task holds the neighbours of a hub, and links never grow in number.
     """
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = stage(_contract(edges))
+    edges = stage(_shorten(edges))
     while not _only_stars(edges):
         # A written table has its real size. A checkpoint keeps the estimate, which every join would square.
-        edges = stage(_contract(_small_star(_large_star(edges))))
+        edges = stage(_shorten(_small_star(_large_star(edges))))
     return edges
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _shorten(edges: DataFrame) -> DataFrame:
     """Drop repeats and loops, and turn the edges that share an Arrow batch into stars.
 
     This saves passes: a graph that is small enough is finished at once.

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from tillroll.functions import quoted
 
 
-def drop_exact_duplicates(rows: DataFrame, columns: Iterable[str], order: str, *figures: Column) -> DataFrame:
+def drop_exact_duplicates(rows: DataFrame, columns: Sequence[str], order: str, *figures: Column) -> DataFrame:
     """One row per distinct combination of ``columns``, with the lowest ``order`` of its copies.
 
-    Nulls are equal. ``figures`` are further aggregates over the copies, such as their number. The columns form
-    one struct key, which Spark hashes in half the time that it takes for many text keys.
+    Nulls are equal. ``figures`` are further aggregates over the copies, such as their number. The text columns,
+    which come first in the result, form one struct key: Spark groups by that in half the time of separate keys.
     """
-    values = F.expr(f"{_struct(columns)} AS _values")
-    distinct = rows.groupBy(values).agg(F.expr(f"min({quoted(order)}) AS {quoted(order)}"), *figures)
-    return distinct.selectExpr("_values.*", "* EXCEPT (_values)")
+    kinds = dict(rows.dtypes)
+    texts = F.expr(f"{_struct(name for name in columns if kinds[name] == 'string')} AS _texts")
+    grouped = rows.groupBy(texts, *[quoted(name) for name in columns if kinds[name] != "string"])
+    distinct = grouped.agg(F.expr(f"min({quoted(order)}) AS {quoted(order)}"), *figures)
+    return distinct.selectExpr("_texts.*", "* EXCEPT (_texts)")
 
 
 def keep_first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from tillroll.plans.kpis import breakdowns, headlines, report
 from tillroll.plans.sales.cleaning import keep_sales
 from tillroll.plans.sales.fact import build_sales, load_sales, standardize_columns
 from tillroll.schema import FEEDS
-from tillroll.session import checkpoint, new_folder
+from tillroll.session import new_folder, stage
 from tillroll.sources.tables import absent_columns, load_feeds, load_products, read_tables, stack_feeds
 
 
@@ -17,7 +17,7 @@ def publish_kpi_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     feeds = read_tables(spark, data_dir, *FEEDS)
     sales = build_sales(stack_feeds(feeds), load_products(spark, data_dir))
-    needed = checkpoint(sales.select(*report.KPI_INPUT_COLUMNS).drop(*absent_columns(feeds)))
+    needed = stage(sales.select(*report.KPI_INPUT_COLUMNS).drop(*absent_columns(feeds)))
     written = report.write_kpi_tables(report.kpi_tables(needed), output_dir or new_folder(spark, "kpi"))
     return report.printed_rows(written)
 

@@ -14,9 +14,6 @@ from tillroll.operators.joins import join_lookup
 # Up to this many product rules are collected and tested on each row; more are matched by a join.
 MAX_INLINE_RULES = 200
 
-# The join finds candidates by this many characters from the start of a rule's text.
-_ANCHOR_LENGTH = 8
-
 
 def apply_rules(rows: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
     """Relabel ``category`` and ``product_name``, and add ``category_rule_id`` and ``product_rule_id``.
@@ -25,12 +22,13 @@ def apply_rules(rows: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_I
     """
     product_rules = usable_rules(rules, "product_name")
     few_rules = product_rules.orderBy("rule_id").take(max_inline_rules + 1)
-    keyed = rows.withColumns({"_category": lower_text("category"), "_name": lower_text("product_name")})
+    keyed = rows.withColumns({"_category": lower_text("category"), "_name_key": F.sha2(F.lower("product_name"), 256)})
     if len(few_rules) <= max_inline_rules:
         first_rule = map_keywords("product_name", [(rule.text, rule.rule_id) for rule in few_rules])
         matched = keyed.withColumn("product_rule_id", first_rule.cast("bigint"))
     else:
-        matched = join_lookup(keyed, _first_rule_per_name(keyed.select("_name").distinct(), product_rules), ["_name"])
+        names = keyed.select("_name_key", F.lower("product_name").alias("name")).distinct()
+        matched = join_lookup(keyed, _first_rule_per_name(names, product_rules), ["_name_key"])
 
     product_labels = product_rules.selectExpr("rule_id AS product_rule_id", "new_label AS _product_label")
     category_labels = usable_rules(rules, "category").selectExpr(
@@ -41,7 +39,7 @@ def apply_rules(rows: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_I
         "category": F.coalesce("_category_label", "_category"),
         "product_name": F.coalesce("_product_label", title_text("product_name")),
     }
-    return labelled.withColumns(labels).drop("_category", "_name", "_category_label", "_product_label")
+    return labelled.withColumns(labels).drop("_category", "_name_key", "_category_label", "_product_label")
 
 
 def usable_rules(rules: DataFrame, column: str) -> DataFrame:
@@ -54,12 +52,15 @@ def usable_rules(rules: DataFrame, column: str) -> DataFrame:
 def _first_rule_per_name(names: DataFrame, rules: DataFrame) -> DataFrame:
     """Match any number of rules without testing each on every name.
 
-    A name that contains a rule's text contains its anchor, so an equi-join on the name's short substrings finds
-    every candidate, and the whole text is then checked.
+    A name is cut into its substrings of each length that some rule has, and each of those is looked up once.
+    They carry a digest of the name, so a very long name isn't repeated for every one of them.
     """
-    anchors = f"""array_distinct(flatten(transform(sequence(1, greatest(length(_name), 1)),
-        start -> transform(sequence(1, {_ANCHOR_LENGTH}), width -> substring(_name, start, width)))))"""
-    candidates = names.selectExpr("_name", f"explode({anchors}) AS anchor").join(
-        rules.withColumn("anchor", F.substring("text", 1, _ANCHOR_LENGTH)), "anchor"
+    widths = rules.selectExpr("collect_set(length(text)) AS widths")
+    substrings = (
+        join_lookup(names, widths, [])
+        .selectExpr("_name_key", "name", "explode(filter(widths, width -> width <= length(name))) AS width")
+        .selectExpr("*", "explode(sequence(1, length(name) - width + 1)) AS start")
+        .selectExpr("_name_key", "substring(name, start, width) AS text")
     )
-    return candidates.where("contains(_name, text)").groupBy("_name").agg(F.min("rule_id").alias("product_rule_id"))
+    matches = join_lookup(substrings, rules, ["text"], "inner")
+    return matches.groupBy("_name_key").agg(F.min("rule_id").alias("product_rule_id"))

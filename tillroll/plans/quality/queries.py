@@ -10,9 +10,9 @@ from tillroll.plans.sales import counts, fact
 from tillroll.plans.sales.cleaning import judge_rows, keep_sales
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import FEEDS, LISTINGS, PRODUCTS
-from tillroll.session import checkpoint, new_folder
+from tillroll.session import new_folder
 from tillroll.sources.publish import publish_tables
-from tillroll.sources.tables import load_feeds, load_inputs, load_products, read_tables
+from tillroll.sources.tables import load_feeds, load_inputs, read_tables
 
 RAW_PREVIEW_ROWS, FACT_PREVIEW_ROWS = 3, 5
 
@@ -88,7 +88,9 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw rows apart as passed or quarantined, and return each rule that a row breaks."""
-    checked = validation.with_broken_rules(read_tables(spark, data_dir, *FEEDS), load_products(spark, data_dir))
+    feeds = read_tables(spark, data_dir, *FEEDS, PRODUCTS)
+    master = feeds.pop(PRODUCTS)
+    checked = validation.with_broken_rules(feeds, master)
     quarantined = validation.write_verdicts(checked, f"{output_dir or new_folder(spark, 'validation')}/feed_rows")
     return quarantined.select("data_source", "row_id", F.explode("broken_rules").alias("rule"))
 

@@ -11,7 +11,7 @@ from tillroll.operators.joins import join_lookup
 from tillroll.operators.reshape import union_sources
 from tillroll.plans.sales.cleaning import has_status, is_positive
 from tillroll.plans.sales.fact import sale_date
-from tillroll.schema import FAILED, FEED_COLUMNS, OFFLINE, ONLINE, SUCCESSFUL
+from tillroll.schema import FAILED, FEED_COLUMNS, OFFLINE, ONLINE, PRODUCT_COLUMNS, PRODUCTS, SUCCESSFUL
 from tillroll.sources.publish import write_table
 from tillroll.sources.tables import check_schema
 
@@ -22,6 +22,7 @@ def with_broken_rules(feeds: Mapping[str, DataFrame], products: DataFrame) -> Da
     """The feeds' rows as they are stored, stacked, each with the list of the ``broken_rules``."""
     for name, feed in feeds.items():
         check_schema(feed, FEED_COLUMNS, name)
+    check_schema(products, PRODUCT_COLUMNS, PRODUCTS)
     known = products.select(strip_text("product_id").alias("product_id"), F.lit(True).alias("is_known"))
     rules = {
         "missing_transaction_id": strip_text("transaction_id", null_as="") == "",

@@ -68,6 +68,11 @@ def date_provenance(dated: DataFrame, sources: Sequence[str] = FEEDS) -> DataFra
     )
 
 
+def shape(table: DataFrame) -> DataFrame:
+    """The table's numbers of rows and columns."""
+    return table.selectExpr("count(*) AS row_count", f"{len(table.columns)} AS column_count")
+
+
 def report(title: str, counts: DataFrame) -> None:
     """Log a table of figures that has a row per feed or per column. Rows of data never go to the log."""
     for row in counts.collect():

@@ -14,7 +14,8 @@ WITH stripped AS (
                 WHEN regexp_full_match(text, '\d{8}') THEN try_strptime(text, '%Y%m%d')
                 WHEN regexp_full_match(text, '\d{4}/\d\d?/\d\d?') THEN try_strptime(text, '%Y/%m/%d')
                 WHEN regexp_full_match(text, '[A-Za-z]{3} \d\d?, \d{4}') THEN try_strptime(text, '%b %d, %Y')
-                WHEN regexp_full_match(text, '\d\d? [A-Za-z]{3} \d{4}') THEN try_strptime(text, '%d %b %Y') END::DATE AS from_text,
+                WHEN regexp_full_match(text, '\d\d? [A-Za-z]{3} \d{4}') THEN try_strptime(text, '%d %b %Y')
+           END::DATE AS from_text,
            coalesce(from_serial, CASE WHEN year(from_text) > 0 THEN from_text END) AS parsed
     FROM stripped
 )

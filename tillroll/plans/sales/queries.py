@@ -21,6 +21,7 @@ def build_flat_fact(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Clean, mask and price both feeds, publish the sales as CSV in ``flat_fact`` and return them."""
     sales = checkpoint(fact.load_sales(spark, data_dir))
     write_flat_csv(sales, f"{output_dir or new_folder(spark, 'flat')}/flat_fact")
+    counts.report("Flat fact", counts.shape(sales))
     return sales
 
 

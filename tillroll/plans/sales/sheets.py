@@ -5,7 +5,6 @@ from enum import Enum
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampNTZType, TimestampType
 
 from tillroll.functions import quoted

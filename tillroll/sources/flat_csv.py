@@ -3,8 +3,7 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schema import FLAT_FACT_COLUMNS, ddl
 from tillroll.sources.publish import refuse_contact_columns
@@ -23,15 +22,11 @@ _DIALECT = {
 ROWS_PER_FILE = 500_000
 
 
-def write_flat_csv(sales: DataFrame, path: str) -> int:
-    """Write the sales in place of any earlier export, report their shape and return the number of rows."""
+def write_flat_csv(sales: DataFrame, path: str) -> None:
+    """Write the sales in place of any earlier or half-written export."""
     refuse_contact_columns(sales)
-    written = Observation()
-    counted = sales.observe(written, F.count("*").alias("rows"))
-    counted.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
-    rows = written.get["rows"]
-    log.info("Wrote the flat fact to %s: %d rows, %d columns", path, rows, len(sales.columns))
-    return rows
+    sales.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    log.info("Published %s", path)
 
 
 def read_flat_csv(spark: SparkSession, path: str, columns: Mapping[str, str] = FLAT_FACT_COLUMNS) -> DataFrame:

@@ -58,11 +58,10 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 def decode_workbooks(drops: DataFrame, layouts: Sequence[SheetLayout] = SHEETS) -> DataFrame:
     """Sheet summaries and data rows in place of ``content``. The functions below turn them into tables.
 
-    Decoding costs far more per byte than a shuffle, so the files are first dealt out over all cores.
+    Decoding costs far more per byte than a shuffle, so the files are first dealt out evenly over the tasks.
     """
-    tasks = max(drops.sparkSession.sparkContext.defaultParallelism, drops.rdd.getNumPartitions())
     schema = StructType([*drops.drop("content").schema, *from_arrow_schema(xlsx.DECODED_SCHEMA)])
-    return drops.repartition(tasks, "drop_id").mapInArrow(partial(xlsx.decode_batches, tuple(layouts)), schema)
+    return drops.repartition("drop_id").mapInArrow(partial(xlsx.decode_batches, tuple(layouts)), schema)
 
 
 def sheet_checks(decoded: DataFrame, keys: Sequence[str] = ("drop_id",)) -> DataFrame:

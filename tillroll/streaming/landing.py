@@ -1,7 +1,5 @@
 """Landing workbooks as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,24 +36,19 @@ class WorkbookLanding(StreamJob):
         self.deliveries = table("deliveries", DELIVERY_COLUMNS)
         self.quarantine = table("quarantine", {**DELIVERY_COLUMNS, "reason": "string"})
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("content_sha256", F.sha2("content", 256))
-
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         key = list(FILE_KEY)
-        firsts = rows.where("content IS NOT NULL").groupBy(*key).agg(F.min("drop_id").alias("drop_id"))
+        deliveries = self.deliveries.write(batch, rows.withColumn("content_sha256", F.sha2("content", 256)))
+        firsts = deliveries.dropna(subset=key).groupBy(*key).agg(F.min("drop_id").alias("drop_id"))
         unseen = firsts.join(self.files.read(batch), key, "left_anti")
-        new_files = rows.join(unseen, "drop_id", "left_semi").select("drop_id", *key, "content")
-        decoded = checkpoint(workbooks.decode_workbooks(new_files))
-
-        landed = {
-            self.products: workbooks.product_rows(decoded, key),
-            self.transactions: workbooks.transaction_rows(decoded, key),
-            self.files: _file_summaries(decoded),
-            self.deliveries: rows,
+        decoded = checkpoint(workbooks.decode_workbooks(rows.select("drop_id", "content").join(unseen, "drop_id")))
+
+        writes = {
+            "products": lambda: self.products.write(batch, workbooks.product_rows(decoded, key)),
+            "transactions": lambda: self.transactions.write(batch, workbooks.transaction_rows(decoded, key)),
+            "files": lambda: self.files.write(batch, _file_summaries(decoded)),
         }
-        writes = {table.path: partial(table.write, batch, new_rows) for table, new_rows in landed.items()}
-        deliveries = run_together(self.spark, writes)[self.deliveries.path]
+        run_together(self.spark, writes)
 
         rejected = self.files.read(batch + 1).where("reason IS NOT NULL")
         judged = join_lookup(deliveries, rejected, key)
@@ -70,6 +63,8 @@ class WorkbookLanding(StreamJob):
 
 
 def _file_summaries(decoded: DataFrame) -> DataFrame:
-    landed = F.expr("IF(accepted, data_rows, 0)")
-    counts = [F.sum(F.when(F.col("sheet_name") == sheet.name, landed)).alias(name) for name, sheet in ROW_COUNTS.items()]
+    counts = [
+        F.expr(f"sum(IF(accepted AND sheet_name = '{sheet.name}', data_rows, 0)) AS {name}")
+        for name, sheet in ROW_COUNTS.items()
+    ]
     return decoded.where("sheet_row IS NULL").groupBy(*FILE_KEY).agg(*counts, workbooks.rejection_reason())
