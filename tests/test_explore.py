@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows, stated_result
 from tillroll.errors import InputError
 from tillroll.plans.dashboard import queries, visuals
 from tillroll.plans.dashboard.explore import MEASURES, evaluate
-from tillroll.plans.dashboard.measures import DATE_ATTRIBUTES, model_of_sales
+from tillroll.plans.dashboard.measures import ATTRIBUTES, DATE_ATTRIBUTES, cells, model_of_sales
 from tillroll.plans.sales.fact import load_sales
 from tillroll.session import checkpoint
 
@@ -103,6 +103,11 @@ def test_the_default_request(spark, odd_dir, sales):
     assert_same_rows(queries.interactive_dashboard_slicing(spark, odd_dir).collect(), expected)
 
 
+def test_stored_cells_give_the_same_answers_as_the_sales(model):
+    request = (["avg_discount", "avg_order_value", "distinct_products", "ytd_revenue"], ["month"], {"year": [2025]})
+    assert_same_rows(evaluate(cells(model, *ATTRIBUTES), *request).collect(), evaluate(model, *request).collect())
+
+
 def test_a_slicer_without_values_selects_nothing(model):
     assert evaluate(model, ["revenue"], ["city"], {"channel": []}).collect() == []
 

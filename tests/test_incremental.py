@@ -18,7 +18,7 @@ from tillroll.plans.incremental.queries import incremental_fact_upsert, upsert_p
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import FEEDS, PRODUCTS, WORKBOOK_DROPS
 from tillroll.session import checkpoint
-from tillroll.sources.stored import UpsertTable
+from tillroll.sources.stored import TotalsTable, UpsertTable
 from tillroll.sources.tables import load_inputs
 
 JANUARY, FEBRUARY = datetime(2025, 1, 6), datetime(2025, 2, 3)
@@ -74,11 +74,14 @@ def test_loads_may_come_newest_first_twice_and_after_compaction(spark, data_dir,
 
 
 def test_upserts_show_the_latest_finished_batch(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), {"id": "bigint", "version": "int"}, ["id"], compact_every=10)
+    spark = spark.newSession()
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    table = UpsertTable(spark, str(tmp_path), {"id": "bigint", "version": "int"}, ["id"])
     assert table.read().count() == 0
     for batch in (0, 9, 10):
         table.write(batch, spark.range(12 - batch).selectExpr("id", f"{batch} AS version").where("id < 4"))
-    assert (tmp_path / "snapshot-9" / "_SUCCESS").exists()
+        if batch == 9:
+            table.compact()
     assert dict(table.read().collect()) == {0: 10, 1: 10, 2: 9, 3: 0}
     assert dict(table.read(before=9).collect()) == dict.fromkeys(range(4), 0)
 
@@ -87,6 +90,14 @@ def test_upserts_show_the_latest_finished_batch(spark, tmp_path):
     assert table.read().count() == 4
 
 
+def test_totals_count_a_repeated_batch_once_and_compact_themselves(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), {"name": "string", "amount": "bigint"}, ["name"])
+    for batch, amounts in [(0, "('a', 1), ('a', 2), (NULL, 4)"), (49, "('b', 8)"), *[(50, "(NULL, -4)")] * 2]:
+        table.add(batch, spark.sql(f"VALUES {amounts} AS amounts(name, amount)"))
+    assert dict(table.read().collect()) == {"a": 3, "b": 8, None: 0}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-49", "batch-50"}
+
+
 def test_the_latest_drop_wins_the_product_master(spark, tmp_path):
     master = [product(1, "kept", price=1.0), product(2, " revised", price=2.0), product(3, "revised", price=3.0)]
     old = drop(9, workbook([product(0, "revised", "old", price=4.0), product(0, "new", price=5.0)]), day=0)

@@ -31,7 +31,8 @@ def forward_fill(rows: DataFrame, columns: Sequence[str], order: str, by: Sequen
 
     ``order`` is a numeric column without nulls or repeats. A window over a whole table or a hot group would run
     in one task, so the order is cut into blocks of about equal size. Each block of a group is led by a seed row
-    with the last values of the blocks before it, and is then filled on its own.
+    with the last values of the blocks before it, and is then filled on its own. The window that makes the seeds
+    sees one row per block, whatever the size of the table.
     """
     if not columns:
         return rows

@@ -50,6 +50,9 @@ def evaluate(
 ) -> DataFrame:
     """One row per ``by`` group with a selected sale, with the ``wanted`` measures.
 
+    For quick answers, pass stored ``cells(model, *ATTRIBUTES)`` as the model; they serve every measure but the
+    distinct customers and transactions. Leaders that tie go by name.
+
     With ``show_empty_months``, which needs a grouping by date attributes only, every chosen period has a row.
     """
     slicers = slicers or {}

@@ -62,5 +62,5 @@ def _first_rule_per_name(names: DataFrame, rules: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, length(name) - width + 1)) AS start")
         .selectExpr("_name_key", "substring(name, start, width) AS text")
     )
-    matches = join_lookup(substrings, rules, ["text"], "inner")
+    matches = join_lookup(substrings, rules.drop("new_label"), ["text"])
     return matches.groupBy("_name_key").agg(F.min("rule_id").alias("product_rule_id"))

@@ -16,6 +16,9 @@ from tillroll.sources.files import is_complete
 
 log = logging.getLogger(__name__)
 
+# Whatever the cluster's defaults: replace the whole table, and leave the marker that readers check for.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def refuse_contact_columns(table: DataFrame) -> None:
     """Raise if a table that is about to be published still has a raw email or phone column."""
@@ -25,8 +28,7 @@ def refuse_contact_columns(table: DataFrame) -> None:
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of any earlier or half-written one, and return the rows that were written."""
-    writer = table.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    table.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     written = table.sparkSession.read.schema(table.schema).parquet(path)
     return written.select(*map(quoted, table.columns)) if partition_by else written
 

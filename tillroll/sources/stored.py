@@ -4,12 +4,13 @@ A batch reads only the batches before it and overwrites only its own folder. Run
 therefore gives the same table, and readers never see a folder that is half written.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.dedupe import keep_last_per_key
-from tillroll.operators.reshape import empty_table
+from tillroll.operators.reshape import empty_table, stack_tables
 from tillroll.schema import ddl
 from tillroll.sources.files import is_complete, list_names
 from tillroll.sources.publish import write_table
@@ -65,23 +66,11 @@ class AppendTable:
 
 
 class UpsertTable(AppendTable):
-    """A table in which a batch's row replaces any earlier one with the same key. A batch writes only its changes.
+    """A table in which a batch's row replaces any earlier one with the same key. A batch writes only its changes."""
 
-    A table that is cheap to rewrite can compact itself every ``compact_every`` batches.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Sequence[str], compact_every: int = 0
-    ):
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Iterable[str]):
         super().__init__(spark, path, columns)
         self.keys = list(keys)
-        self.compact_every = compact_every
-
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Upsert the rows of a batch, and return them as written."""
-        if self.compact_every and batch % self.compact_every == 0:
-            self.compact(before=batch)
-        return super().write(batch, rows)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The latest row of each key, or of the keys in ``only``, now or before a batch."""
@@ -90,5 +79,19 @@ class UpsertTable(AppendTable):
         return (keep_last_per_key(versions, self.keys, ["batch"]) if len(folders) > 1 else versions).drop("batch")
 
 
+class TotalsTable(UpsertTable):
+    """Running totals per key. Such a table is cheap to rewrite, so it compacts itself every so many batches."""
+
+    compact_every = 50
+
+    def add(self, batch: int, amounts: DataFrame) -> None:
+        """Add rows with all the table's columns to the totals of their keys; negative amounts take back."""
+        if batch % self.compact_every == 0:
+            self.compact(before=batch)
+        entries = stack_tables([amounts.selectExpr(*self.columns, "true AS is_new"), self.read(batch)])
+        sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
+        self.write(batch, entries.groupBy(*self.keys).agg(*sums, F.bool_or("is_new").alias("changed")).where("changed"))
+
+
 def _number(folder: str) -> int:
     return int(folder.rpartition("-")[2])

@@ -1,4 +1,4 @@
-"""Running aggregates over the raw feeds. Spark keeps their state, and each batch upserts the rows that changed."""
+"""Running aggregates over the raw feeds. Each batch upserts the rows that it changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.sales.cleaning import PAYMENT_KEY, has_status, is_positive
 from tillroll.plans.sales.fact import lacks_price, sale_date
 from tillroll.schema import FAILED, SUCCESSFUL
-from tillroll.sources.stored import UpsertTable
+from tillroll.sources.stored import TotalsTable, UpsertTable
 from tillroll.streaming.job import StreamJob
 
 # A row is late if it is exported more than this many days after its sale.
@@ -33,29 +33,33 @@ OUTCOME_COLUMNS = {
 
 
 class ExportQuality(StreamJob):
-    """Defect counts per feed and week of export, to catch a source that goes bad. Weeks start on Monday."""
+    """Defect counts per feed and week of export, to catch a source that goes bad. Weeks start on Monday.
 
-    output_mode = "update"
+    The few counts are added straight to their table; a streaming aggregate would open a state store for them in
+    every shuffle partition.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        key = ["data_source", "week_start"]
-        self.weeks = UpsertTable(spark, f"{folder}/weekly_quality", WEEK_COLUMNS, key, compact_every=50)
+        self.weeks = TotalsTable(spark, f"{folder}/weekly_quality", WEEK_COLUMNS, ["data_source", "week_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.withColumns({"sold_on": sale_date(), "exported_on": F.to_date("exported_at")})
-        week_start = F.date_sub("exported_on", F.weekday("exported_on")).alias("week_start")
-        return dated.groupBy("data_source", week_start).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(has_status(FAILED)).alias("failed_rows"),
-            F.count_if(~is_positive("quantity")).alias("bad_quantity_rows"),
-            F.count_if(lacks_price()).alias("missing_price_rows"),
-            F.count_if(F.isnull("sold_on")).alias("bad_date_rows"),
-            F.count_if(F.datediff("exported_on", "sold_on") > LATE_AFTER_DAYS).alias("late_rows"),
+        counted = {
+            "row_count": F.lit(True),
+            "failed_rows": has_status(FAILED),
+            "bad_quantity_rows": ~is_positive("quantity"),
+            "missing_price_rows": lacks_price(),
+            "bad_date_rows": F.isnull("sold_on"),
+            "late_rows": F.datediff("exported_on", "sold_on") > LATE_AFTER_DAYS,
+        }
+        return stream.withColumns({"sold_on": sale_date(), "exported_on": F.col("exported_at").cast("date")}).select(
+            "data_source",
+            F.date_sub("exported_on", F.weekday("exported_on")).alias("week_start"),
+            *[F.when(counts, 1).otherwise(0).alias(name) for name, counts in counted.items()],
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.weeks.write(batch, rows)
+        self.weeks.add(batch, rows)
 
     def result(self) -> DataFrame:
         return self.weeks.read()
@@ -64,7 +68,7 @@ class ExportQuality(StreamJob):
 class PaymentOutcomes(StreamJob):
     """Each transaction's outcome so far: 'recovered' if it failed and succeeded, in either order; 'open' if neither.
 
-    Its state is a count and two dates, however many attempts a transaction has.
+    Spark keeps the state, a count and two dates per transaction however many attempts it has.
     """
 
     output_mode = "update"
@@ -74,7 +78,7 @@ class PaymentOutcomes(StreamJob):
         self.outcomes = UpsertTable(spark, f"{folder}/outcomes", OUTCOME_COLUMNS, PAYMENT_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        exported_on = F.to_date("exported_at")
+        exported_on = F.col("exported_at").cast("date")
         attempts = stream.where("transaction_id IS NOT NULL").groupBy(*PAYMENT_KEY)
         seen = attempts.agg(
             F.count("*").alias("rows_seen"),

@@ -6,17 +6,15 @@ with the fingerprints in their stored tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.functions.money import TOTAL_AMOUNT, total
-from tillroll.operators.reshape import stack_tables
+from tillroll.functions.money import TOTAL_AMOUNT
 from tillroll.plans.incremental.fact_store import ESSENTIAL_COLUMNS, FactStore
 from tillroll.plans.sales.cleaning import distinct_rows, keep_positive, match_fingerprints, stored_copies
 from tillroll.plans.sales.fact import finish_sales
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import SALE_COLUMNS
 from tillroll.session import checkpoint
-from tillroll.sources.stored import AppendTable, UpsertTable
+from tillroll.sources.stored import AppendTable, TotalsTable
 from tillroll.streaming.job import StreamJob
 
 MONTH_KEY = {"transaction_year": "int", "transaction_month": "int", "category_standard": "string"}
@@ -54,25 +52,13 @@ class MonthlyRevenue(StreamJob):
         self.lookup = checkpoint(product_lookup(products))
         self.sales = FactStore(spark, f"{folder}/sales", ESSENTIAL_COLUMNS)
         columns = {**MONTH_KEY, "sale_count": "bigint", "revenue": TOTAL_AMOUNT}
-        self.months = UpsertTable(spark, f"{folder}/monthly_revenue", columns, list(MONTH_KEY), compact_every=50)
+        self.months = TotalsTable(spark, f"{folder}/monthly_revenue", columns, MONTH_KEY)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         changes = self.sales.merge(rows, batch, self.lookup)
-        entries = [
-            self.months.read(batch).withColumn("changed", F.lit(False)),
-            changes.added.selectExpr(*MONTH_KEY, "1 AS sale_count", "revenue", "true AS changed"),
-            changes.withdrawn.selectExpr(*MONTH_KEY, "-1 AS sale_count", "-revenue AS revenue", "true AS changed"),
-        ]
-        totals = (
-            stack_tables(entries)
-            .groupBy(*MONTH_KEY)
-            .agg(
-                F.sum("sale_count").alias("sale_count"),
-                total("revenue").alias("revenue"),
-                F.bool_or("changed").alias("changed"),
-            )
-        )
-        self.months.write(batch, totals.where("changed"))
+        added = changes.added.selectExpr(*MONTH_KEY, "1 AS sale_count", "coalesce(revenue, 0) AS revenue")
+        withdrawn = changes.withdrawn.selectExpr(*MONTH_KEY, "-1 AS sale_count", "coalesce(-revenue, 0) AS revenue")
+        self.months.add(batch, added.union(withdrawn))
 
     def result(self) -> DataFrame:
         return self.months.read().where("sale_count > 0")
