@@ -33,9 +33,11 @@ def mask_phone(phone: ColumnOrName) -> Column:
 def row_fingerprint(columns: Mapping[str, str]) -> Column:
     """32 bytes of SHA-256 that tell whether two rows are equal, without keeping their values.
 
-    ``columns`` maps the names to compare to their types. Each value follows its length, so nulls, empty text
-    and separators within a value can't be confused. Adding 0 to a double makes -0.0 and 0.0 the same text.
+    ``columns`` maps the names to compare to their types, text or double. The texts are hashed after a heading
+    with their lengths and the numbers, so nulls, empty text and the ends of values can't be confused. Adding 0
+    to a number makes -0.0 and 0.0 the same.
     """
-    values = [f"{quoted(name)} + 0D" if kind == "double" else quoted(name) for name, kind in columns.items()]
-    parts = ", ".join(f"string(coalesce(octet_length(string({value})), -1)), string({value})" for value in values)
-    return F.expr(f"unhex(sha2(concat_ws('|', {parts}), 256))")
+    texts = [quoted(name) for name, kind in columns.items() if kind == "string"]
+    numbers = [f"{quoted(name)} + 0D" for name, kind in columns.items() if kind != "string"]
+    heading = f"string(struct({', '.join([*[f'octet_length({text})' for text in texts], *numbers])}))"
+    return F.expr(f"unhex(sha2(concat_ws('', {', '.join([heading, *texts])}), 256))")

@@ -25,13 +25,11 @@ def lower_text(text: ColumnOrName, null_as: str | None = None) -> Column:
 def title_text(text: ColumnOrName, null_as: str | None = None) -> Column:
     """The text stripped, with a capital at the start of each run of letters: ``t-shirt`` gives ``T-Shirt``.
 
-    ``initcap`` starts a word only after a space, so each run of letters is lent one for the call.
+    ``initcap`` starts a word only after a space. So letters that follow a digit or a sign, with or without spaces
+    between, are lent one more space for the call.
     """
-    stripped = strip_text(text, null_as)
-    spaced = F.regexp_replace(stripped, r"\p{L}+", " $0")
-    return F.when(stripped.rlike(r"^[A-Za-z ]*\z"), F.initcap(stripped)).otherwise(
-        F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    )
+    spaced = F.regexp_replace(strip_text(text, null_as), r"([^\p{L} ] *)(?=\p{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"([^\p{L} ] *) (?=\p{L})", "$1")
 
 
 def spells(text: ColumnOrName, word: str) -> Column:

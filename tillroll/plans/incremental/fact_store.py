@@ -56,9 +56,13 @@ class FactStore:
         """Merge stacked raw rows, so that the fact equals that of all rows merged so far."""
         successes = exports.where(cleaning.has_status(SUCCESSFUL)).select(*PAYMENT_KEY).distinct()
         stored = self.added.read(batch)
+        known = cleaning.stored_copies(stored, exports).groupBy("fingerprint").agg(F.min("row_id").alias("replaces"))
+        sales = finish_sales(cleaning.with_fingerprint(self._keep_sales(exports, batch)), lookup)
+        # A copy of a stored sale goes in only if it has a lower row_id, and then replaces it.
+        new_sales = sales.join(known, "fingerprint", "left").where("replaces IS NULL OR row_id < replaces")
         inserts = {
             "paid": lambda: self.paid.write(batch, successes),
-            "added": lambda: self.added.write(batch, finish_sales(self._new_sales(exports, stored, batch), lookup)),
+            "added": lambda: self.added.write(batch, new_sales),
         }
         newly_paid, added = run_together(exports.sparkSession, inserts).values()
 
@@ -74,14 +78,12 @@ class FactStore:
         self.withdrawn.compact(end, empty_table(self.withdrawn.spark, self.withdrawn.columns))
         self.paid.compact(end, self.paid.read(end).distinct())
 
-    def _new_sales(self, exports: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
-        """The batch's sales that are new, or that ``replaces`` a stored copy with a higher ``row_id``."""
+    def _keep_sales(self, exports: DataFrame, batch: int) -> DataFrame:
+        """Clean a batch, counting the successes of earlier batches among its attempts."""
         failing = exports.where(cleaning.has_status(FAILED)).select(*PAYMENT_KEY).distinct()
         paid_earlier = join_lookup(self.paid.read(batch), failing, PAYMENT_KEY, "left_semi")
         attempts = stack_tables([exports, paid_earlier.withColumn("payment_status", F.lit(SUCCESSFUL))])
-        sales = cleaning.keep_positive(cleaning.resolve_payment_conflicts(cleaning.distinct_rows(exports), attempts))
-        known = cleaning.stored_copies(stored, exports).groupBy("fingerprint").agg(F.min("row_id").alias("replaces"))
-        return cleaning.match_fingerprints(sales, known, "left").where("replaces IS NULL OR row_id < replaces")
+        return cleaning.keep_sales(exports, attempts=attempts)
 
     def _current(self) -> DataFrame:
         # A merge writes its deletes last, so a batch without them is unfinished.

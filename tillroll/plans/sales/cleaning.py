@@ -42,22 +42,21 @@ def fingerprint() -> Column:
     return row_fingerprint({"data_source": "string", **BUSINESS_COLUMNS}).alias("fingerprint")
 
 
-def stored_copies(stored: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The stored rows whose ``fingerprint`` occurs among the raw rows.
+def with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Add ``fingerprint`` to raw rows.
 
-    Narrowing history first lets Spark broadcast a small batch's fingerprints, so history is scanned, not shuffled.
+    It must stay behind the columns that it is made from, as long as those are there. A join by column name would
+    move it to the front, and the optimiser would then spend seconds deriving a constraint for each subset of them.
     """
-    return stored.join(feeds.select(fingerprint()).distinct(), "fingerprint", "left_semi")
+    return rows.select("*", fingerprint())
 
 
-def match_fingerprints(distinct: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """Add ``fingerprint`` to distinct raw rows and join them on it to rows that were stored earlier.
+def stored_copies(stored: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The stored rows whose ``fingerprint`` occurs among the raw rows.
 
-    The fingerprint stays the last column. A join by column name would move it before the columns that it is made
-    from, and the optimiser would then spend seconds deriving a constraint for each subset of them.
+    Narrowing history first lets Spark broadcast a small batch's fingerprints, so history is scanned, not shuffled.
     """
-    known = stored.withColumnRenamed("fingerprint", "_known")
-    return distinct.select("*", fingerprint()).join(known, F.expr("fingerprint = _known"), how).drop("_known")
+    return stored.join(feeds.select(fingerprint()).distinct(), "fingerprint", "left_semi")
 
 
 def keep_positive(rows: DataFrame, name: str = "quantity") -> DataFrame:
@@ -101,9 +100,10 @@ def resolve_payment_conflicts(
     return mark_settled_failures(rows, recovered, scope).where("settled_by IS NULL").drop("settled_by")
 
 
-def keep_sales(feeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The rows that pass all three stages, with their raw values."""
-    return keep_positive(resolve_payment_conflicts(distinct_rows(feeds, scope=scope), feeds, scope))
+def keep_sales(feeds: DataFrame, scope: Sequence[str] = (), attempts: DataFrame | None = None) -> DataFrame:
+    """The rows that pass all three stages, with their raw values. ``attempts`` are by default the feeds' own."""
+    attempts = feeds if attempts is None else attempts
+    return keep_positive(resolve_payment_conflicts(distinct_rows(feeds, scope=scope), attempts, scope))
 
 
 def judge_rows(feeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -32,6 +32,8 @@ SESSION_SETTINGS = {
     # Most jobs start with the same stages, whose generated code can then be compiled once for all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM only interprets larger methods, which a long vocabulary could produce; Spark then splits them up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

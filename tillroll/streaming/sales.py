@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import TOTAL_AMOUNT
 from tillroll.plans.incremental.fact_store import ESSENTIAL_COLUMNS, FactStore
-from tillroll.plans.sales.cleaning import distinct_rows, keep_positive, match_fingerprints, stored_copies
+from tillroll.plans.sales.cleaning import distinct_rows, keep_positive, stored_copies, with_fingerprint
 from tillroll.plans.sales.fact import finish_sales
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import SALE_COLUMNS
@@ -32,10 +32,9 @@ class MaskedRows(StreamJob):
         self.rows = AppendTable(spark, f"{folder}/masked_rows", {**SALE_COLUMNS, "fingerprint": "binary"})
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        distinct = keep_positive(distinct_rows(rows))
+        masked = finish_sales(with_fingerprint(keep_positive(distinct_rows(rows))), self.lookup)
         seen = stored_copies(self.rows.read(batch).select("fingerprint"), rows)
-        unseen = match_fingerprints(distinct, seen, "left_anti")
-        self.rows.write(batch, finish_sales(unseen, self.lookup))
+        self.rows.write(batch, masked.join(seen, "fingerprint", "left_anti"))
 
     def result(self) -> DataFrame:
         return self.rows.read().drop("fingerprint")
