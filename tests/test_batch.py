@@ -123,6 +123,13 @@ def test_one_workbook_gives_the_same_run(spark, worked_dir, tmp_path):
     assert_same_table(published, stated_result("run_retail_batch", worked_dir))
 
 
+def test_an_unusable_workbook_publishes_nothing(spark, tmp_path):
+    (tmp_path / "sales.xlsx").write_bytes(workbook(without=["PRODUCT DETAILS"]))
+    with pytest.raises(InputError, match="sales.xlsx: missing sheet PRODUCT DETAILS"):
+        run_workbook_batch(spark, f"{tmp_path}/sales.xlsx", f"{tmp_path}/out")
+    assert not (tmp_path / "out/published").exists()
+
+
 def test_nothing_is_written_if_an_input_is_missing(spark, worked_dir, tmp_path):
     with pytest.raises(InputError, match="retail_data1 is missing"):
         run_retail_batch(spark, str(tmp_path), f"{tmp_path}/out")

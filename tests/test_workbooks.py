@@ -37,6 +37,17 @@ def test_cells_of_every_kind_are_decoded():
     assert row["cells"] == ["101", "0.1", "TRUE", "#N/A", "one\rtwo", None, "0.0000001", None]
 
 
+@pytest.mark.parametrize(
+    "damaged_row",
+    # Made-up damage: a row number out of range, a shared text that doesn't exist, and a number that isn't one.
+    [f'<row r="{10**30}"><c><v>1</v></c></row>', '<row><c t="s"><v>7</v></c></row>', "<row><c><v>x</v></c></row>"],
+)
+def test_damage_inside_a_sheet_makes_the_file_unreadable(damaged_row):
+    drops = pa.record_batch({"drop_id": [1], "content": [package({"S": damaged_row})]})
+    (decoded,) = xlsx.decode_batches([xlsx.SheetLayout("S", 1, ("a",))], [drops])
+    assert decoded["status"].to_pylist() == [xlsx.UNREADABLE]
+
+
 def test_each_sheet_of_each_drop_is_checked(spark, drops_dir):
     checks = {row[:2]: row[2:] for row in queries.check_workbook_drops(spark, drops_dir).collect()}
     assert len(checks) == 3 * 8

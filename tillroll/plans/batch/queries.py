@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.errors import InputError
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import number_rows
 from tillroll.plans.batch.run import check_outputs, run_batch
@@ -11,9 +12,7 @@ from tillroll.session import checkpoint, new_folder
 from tillroll.sources import workbooks
 from tillroll.sources.publish import write_table
 from tillroll.sources.tables import read_tables
-
-# More than the 1,048,576 rows that a sheet can have.
-_ROWS_PER_DROP = 10_000_000
+from tillroll.sources.xlsx import ROW_NUMBERS
 
 
 def run_retail_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,14 +26,16 @@ def run_workbook_batch(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The same run from workbooks: ``data_dir`` has the table of drops, or is an xlsx file or a folder of them.
 
     The drops' sheets are read as one long sheet each, in order of arrival, so a file that was sent twice counts
-    once. Rejected drops are listed in ``audit/rejected_drops``.
+    once. Rejected drops are listed in ``audit/rejected_drops``. If all are rejected, nothing is published.
     """
     folder = output_dir or new_folder(spark, "batch")
     drops = workbooks.load_drops(spark, data_dir)
     arrivals = number_rows(drops.select("received_at", "drop_id"), ["received_at", "drop_id"], "arrival")
     decoded = workbooks.decode_workbooks(join_lookup(drops, arrivals.drop("received_at"), ["drop_id"]))
-    decoded = checkpoint(decoded.withColumn("row_id", F.col("arrival") * _ROWS_PER_DROP + F.col("sheet_row")))
-    write_table(workbooks.rejected_drops(decoded), f"{folder}/audit/rejected_drops")
+    decoded = checkpoint(decoded.withColumn("row_id", F.col("arrival") * ROW_NUMBERS + F.col("sheet_row")))
+    rejected = write_table(workbooks.rejected_drops(decoded), f"{folder}/audit/rejected_drops")
+    if decoded.where("accepted").isEmpty() and (drop := rejected.first()):
+        raise InputError(f"No workbook can be used; {drop.file_name}: {drop.reason}")
 
     transactions = workbooks.transaction_rows(decoded, ["row_id"])
     feeds = {

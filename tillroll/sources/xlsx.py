@@ -18,6 +18,9 @@ import pyarrow as pa
 
 OK, MISSING, UNREADABLE = "ok", "missing", "unreadable"
 
+# The file format numbers rows with 32 bits.
+ROW_NUMBERS = 2**32
+
 # What each workbook turns into. A sheet gives one summary, without a sheet_row and with its headers as cells.
 # The sheets of an accepted workbook also give their data rows, with cells in the order of the layout's columns.
 DECODED_SCHEMA = pa.schema(
@@ -37,6 +40,7 @@ _DAMAGE = (
     zlib.error,
     lzma.LZMAError,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
@@ -116,6 +120,8 @@ class _Workbook:
         number = 0
         for row, space in self._elements(part, "row"):
             number = int(row.get("r", number + 1))
+            if not 0 <= number < ROW_NUMBERS:
+                raise ValueError(f"No sheet has a row {number}")
             column, cells = 0, {}
             for cell in row.findall(f"{space}c"):
                 address = cell.get("r")
