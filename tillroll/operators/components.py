@@ -1,11 +1,10 @@
 """Connected components of a graph given as a table of links."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
-from tillroll.session import stage
+from tillroll.session import stage, unstage
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -16,36 +15,16 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     minimum and a many-to-one join: no task holds the neighbours of a hub, and links never grow in number.
     """
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = stage(_shorten(edges))
+    edges = stage(_without_repeats(edges))
     while not _only_stars(edges):
         # A written table has its real size. A checkpoint keeps the estimate, which every join would square.
-        edges = stage(_shorten(_small_star(_large_star(edges))))
+        previous, edges = edges, stage(_without_repeats(_small_star(_large_star(edges))))
+        unstage(previous)
     return edges
 
 
-def _shorten(edges: DataFrame) -> DataFrame:
-    """Drop repeats and loops, and turn the edges that share an Arrow batch into stars.
-
-    This saves passes: a graph that is small enough is finished at once.
-    """
-
-    def to_stars(batches):
-        for batch in batches:
-            parents = {}
-
-            def root_of(node):
-                while node in parents:
-                    parents[node] = parents.get(parents[node], parents[node])
-                    node = parents[node]
-                return node
-
-            for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-                smaller, larger = sorted(map(root_of, ends))
-                if smaller != larger:
-                    parents[larger] = smaller
-            yield pa.record_batch([list(parents), list(map(root_of, parents))], schema=batch.schema)
-
-    return edges.where("node <> root").distinct().mapInArrow(to_stars, edges.schema)
+def _without_repeats(edges: DataFrame) -> DataFrame:
+    return edges.where("node <> root").distinct()
 
 
 def _smallest_roots(edges: DataFrame, key: str) -> DataFrame:

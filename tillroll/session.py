@@ -7,12 +7,13 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import SetupError
-from tillroll.sources.files import remove_at_exit
+from tillroll.sources.files import remove, remove_at_exit
 
 T = TypeVar("T")
 
@@ -39,6 +40,7 @@ SESSION_SETTINGS = {
 }
 
 _work_folder_lock = threading.Lock()
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,16 +52,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def work_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A session on one machine gets a temporary folder if the setting is absent; a cluster must name one.
+    A cluster must name one. A session in one process gets a temporary folder, which goes when the session ends.
     """
     context = spark.sparkContext
     with _work_folder_lock:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(WORK_FOLDER_SETTING, None) or in_use
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise SetupError(f"Set {WORK_FOLDER_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="tillroll-")
+            remove_at_exit(spark, folder)
         if in_use is None or urlparse(folder).path.rstrip("/") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -84,7 +87,14 @@ def stage(rows: DataFrame) -> DataFrame:
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder, mode="errorifexists")
     remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def unstage(staged: DataFrame) -> None:
+    """Free the disk space of a table that ``stage`` returned and that nothing will read again."""
+    remove(staged.sparkSession, _staged_folders.pop(staged))
 
 
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers don't offer."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -34,8 +36,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, and any folders above it."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file, and return its full address."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+    return system.makeQualified(location).toString()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application has made."""
     system, location = _locate(spark, path)
-    system.create(location).close()
+    system.delete(location, True)
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:
