@@ -1,7 +1,8 @@
 """All jobs by name. Each takes a session and the folder of input tables, and returns a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,11 +21,11 @@ from tillroll.streaming import queries as streaming
 SUBJECTS = (batch, sales, workbooks, kpis, star, dashboard, quality, labels, customers, incremental, streaming)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(subjects: Sequence[ModuleType] = SUBJECTS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every subject's ``queries`` module."""
     return {
         name: member
-        for subject in SUBJECTS
+        for subject in subjects
         for name, member in vars(subject).items()
         if inspect.isfunction(member) and member.__module__ == subject.__name__ and not name.startswith("_")
     }

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from tillroll.sources.publish import write_table
 
 log = logging.getLogger("tillroll")
 
+Catalog = Mapping[str, Callable[..., DataFrame]]
+
 # How the command line spells a parameter of each type that isn't plain text.
 _OPTION_FORMS = {
     int: {"type": int},
@@ -28,16 +30,17 @@ _OPTION_FORMS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if an input or a setting is missing."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, catalog: Catalog | None = None) -> int:
+    """Run one job, by default of the retail ones. The exit status is 1 if an input or a setting is missing."""
+    catalog = catalog or jobs()
+    options = vars(build_parser(catalog).parse_args(arguments))
     job, master, work_dir, save, show = (options.pop(name) for name in ("job", "master", "work_dir", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 
     spark = build_session(master, {WORK_FOLDER_SETTING: work_dir} if work_dir else None)
     try:
-        result = jobs()[job](spark, **options)
+        result = catalog[job](spark, **options)
     except (InputError, SetupError) as error:
         log.error("%s", error)
         return 1
@@ -48,11 +51,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(catalog: Catalog | None = None) -> argparse.ArgumentParser:
     """The parser, with each job's docstring as its help."""
-    parser = argparse.ArgumentParser("tillroll", description="Retail sales preparation, reporting and auditing.")
+    parser = argparse.ArgumentParser("tillroll", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (catalog or jobs()).items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
