@@ -1,19 +1,22 @@
 """The Spark session, the shared work folder behind it, and running independent actions side by side."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import SetupError
-from tillroll.sources.files import remove, remove_at_exit
+from tillroll.sources.files import full_address, remove, remove_at_exit, write_bytes
 
 T = TypeVar("T")
 
@@ -40,6 +43,8 @@ SESSION_SETTINGS = {
 }
 
 _work_folder_lock = threading.Lock()
+_shipping_lock = threading.Lock()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -97,6 +102,25 @@ def unstage(staged: DataFrame) -> None:
     remove(staged.sparkSession, _staged_folders.pop(staged))
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can import it without it being installed there."""
+    package = Path(__file__).parent
+    with _shipping_lock:
+        # A package that is no folder was imported from an archive, which was submitted to the executors too.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = new_folder(spark, "code")
+        path = full_address(spark, f"{folder}/{package.name}-tasks.zip")
+        write_bytes(spark, path, content.getvalue())
+        remove_at_exit(spark, folder)
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(spark.sparkContext)
+
+
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at the same time, so that small jobs don't leave the cluster idle.
 

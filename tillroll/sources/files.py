@@ -1,6 +1,8 @@
 """The few file-system calls that Spark's readers and writers don't offer."""
 
+from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -34,17 +36,45 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [name for name in names if not name.startswith((".", "_"))]
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files Spark's readers would find under a folder. Their names stay in the JVM."""
+    return len(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)._jdf.inputFiles())
+
+
+class FileEntry(NamedTuple):
+    """A file's full address, its size in bytes, and when it was last changed, in milliseconds since 1970."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def find_files(spark: SparkSession, path: str, suffix: str) -> Iterator[FileEntry]:
+    """The file itself or all under a folder, hidden and empty ones too, that end with the suffix in any case."""
+    system, location = _locate(spark, path)
+    entries = system.listFiles(location, True)
+    while entries.hasNext():
+        entry = entries.next()
+        if (address := entry.getPath().toString()).lower().endswith(suffix):
+            yield FileEntry(address, entry.getLen(), entry.getModificationTime())
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, and any folders above it."""
     write_bytes(spark, path, b"")
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Write a small file, and return its full address."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, and any folders above it."""
     system, location = _locate(spark, path)
     with closing(system.create(location)) as stream:
         stream.write(content)
-    return system.makeQualified(location).toString()
 
 
 def remove(spark: SparkSession, path: str) -> None:
