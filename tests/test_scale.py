@@ -10,11 +10,14 @@ from tests import samples
 from tests.comparison import assert_same_table, stated_result
 from tests.samples import product, sale
 from tillroll.plans.dashboard.queries import top_ten_products
+from tillroll.plans.kpis.queries import total_revenue
 from tillroll.plans.quality.queries import price_outlier_flags, removed_rows_audit
+from tillroll.plans.sales.cleaning import judge_rows
 from tillroll.plans.sales.fact import load_sales
 from tillroll.plans.sales.queries import mask_contact_details
-from tillroll.plans.star.queries import star_joined_sales
+from tillroll.plans.star.queries import dim_date, star_joined_sales
 from tillroll.schema import FEEDS, PRODUCTS
+from tillroll.sources.tables import load_feeds
 
 # The JVM leaves a method of more bytes than this to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -97,6 +100,12 @@ def test_the_flat_fact_runs_in_compiled_jvm_code(spark, small_dir, capsys):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize("job", [load_sales, total_revenue, dim_date, lambda *tables: judge_rows(load_feeds(*tables))])
+def test_each_feed_is_read_once_at_full_width(spark, small_dir, job):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(job(spark, small_dir)))
+    assert sorted("customer_name" in columns for columns in scans) == [False, False, True, True]
+
+
 def test_row_wise_jobs_read_only_their_columns_and_never_shuffle(spark, small_dir):
     plan = final_plan(mask_contact_details(spark, small_dir))
     assert "Exchange" not in plan and "product_name" not in plan

@@ -90,7 +90,7 @@ def restate_months(feeds: DataFrame, lookup: DataFrame, earlier_run: datetime) -
     """
     cutoff = F.lit(earlier_run.isoformat()).cast("timestamp_ntz")
     earlier_row = F.min(F.when(F.col("exported_at") < cutoff, F.col("row_id"))).alias("earlier_row_id")
-    distinct = cleaning.keep_positive(cleaning.distinct_rows(feeds, earlier_row))
+    distinct = cleaning.keep_positive(cleaning.distinct_attempts(feeds, earlier_row))
     marked = cleaning.mark_settled_failures(distinct, cleaning.recovered_payments(feeds, F.col("exported_at")))
 
     is_current = F.isnull("settled_by")

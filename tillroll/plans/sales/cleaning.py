@@ -51,14 +51,6 @@ def with_fingerprint(rows: DataFrame) -> DataFrame:
     return rows.select("*", fingerprint())
 
 
-def stored_copies(stored: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The stored rows whose ``fingerprint`` occurs among the raw rows.
-
-    Narrowing history first lets Spark broadcast a small batch's fingerprints, so history is scanned, not shuffled.
-    """
-    return stored.join(feeds.select(fingerprint()).distinct(), "fingerprint", "left_semi")
-
-
 def keep_positive(rows: DataFrame, name: str = "quantity") -> DataFrame:
     """The rows in which the column is a number above 0."""
     return rows.where(f"{name} > 0 AND NOT isnan({name})")
@@ -82,10 +74,23 @@ def recovered_payments(attempts: DataFrame, marker: Column, scope: Sequence[str]
     return outcomes.where("has_failed AND settled_by IS NOT NULL").drop("has_failed")
 
 
+def distinct_attempts(feeds: DataFrame, *figures: Column, scope: Sequence[str] = ()) -> DataFrame:
+    """``distinct_rows`` with ``is_failed``, for ``mark_settled_failures``.
+
+    The flag is an aggregate so that a filter on it stays above the grouping. Failed and other rows then come from
+    one scan and one shuffle; a filter on the status itself would be pushed down into a scan for each.
+    """
+    return distinct_rows(feeds, F.bool_or(has_status(FAILED)).alias("is_failed"), *figures, scope=scope)
+
+
 def mark_settled_failures(rows: DataFrame, recovered: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``settled_by`` from ``recovered`` to failed rows. All other rows bypass the join and its shuffle."""
-    failures = join_lookup(rows.where(has_status(FAILED)), recovered, [*scope, *PAYMENT_KEY])
-    return failures.unionByName(rows.where(~has_status(FAILED)), allowMissingColumns=True)
+    """Add ``settled_by`` from ``recovered`` to failed rows. All other rows bypass the join and its shuffle.
+
+    A column ``is_failed`` is used in place of the status, and dropped.
+    """
+    is_failed = F.col("is_failed") if "is_failed" in rows.columns else has_status(FAILED)
+    failures = join_lookup(rows.where(is_failed), recovered, [*scope, *PAYMENT_KEY])
+    return failures.unionByName(rows.where(~is_failed), allowMissingColumns=True).drop("is_failed")
 
 
 def resolve_payment_conflicts(
@@ -103,12 +108,12 @@ def resolve_payment_conflicts(
 def keep_sales(feeds: DataFrame, scope: Sequence[str] = (), attempts: DataFrame | None = None) -> DataFrame:
     """The rows that pass all three stages, with their raw values. ``attempts`` are by default the feeds' own."""
     attempts = feeds if attempts is None else attempts
-    return keep_positive(resolve_payment_conflicts(distinct_rows(feeds, scope=scope), attempts, scope))
+    return keep_positive(resolve_payment_conflicts(distinct_attempts(feeds, scope=scope), attempts, scope))
 
 
 def judge_rows(feeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every distinct row with its number of ``copies`` and ``removed_as``, which is null for a sale."""
-    distinct = distinct_rows(feeds, F.count("*").alias("copies"), scope=scope)
+    distinct = distinct_attempts(feeds, F.count("*").alias("copies"), scope=scope)
     marked = mark_settled_failures(distinct, recovered_payments(feeds, F.lit(True), scope), scope)
     reason = F.when(F.isnotnull("settled_by"), PAYMENT_CONFLICT).when(~is_positive("quantity"), INVALID_QUANTITY)
     return marked.withColumn("removed_as", reason).drop("settled_by")

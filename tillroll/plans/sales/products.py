@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip_text, title_text
-from tillroll.operators.dedupe import keep_first_per_key
+from tillroll.operators.dedupe import drop_exact_duplicates, keep_first_per_key
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.median import exact_medians
 from tillroll.plans.sales.sheets import clean_sheet
+from tillroll.session import checkpoint
 
 # The label of a known product whose name or category the sheet leaves out.
 MISSING_PRODUCT_LABEL = "Nan"
@@ -36,12 +37,13 @@ def mark_lookup_rows(cleaned: DataFrame) -> DataFrame:
 def product_lookup(products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``category_standard`` and ``standard_price`` for each id of a conformed product sheet.
 
-    These are the values of ``lookup_rows``, by a shorter way: copies don't change which row comes first, so only
-    the median needs them dropped, and only the first rows need cleaning.
+    These are the values of ``lookup_rows``, by a shorter way in which only the first rows are cleaned. The sheet
+    is read once, here; the median's two passes and the choice of first rows share its stored distinct rows.
     """
-    medians = exact_medians(products.drop("row_id").distinct(), ["price"], scope)
-    stripped = products.select(*scope, _stripped_id(), "row_id", "category", "price").where("product_id IS NOT NULL")
-    firsts = keep_first_per_key(stripped, [*scope, "product_id"], ["row_id"])
+    distinct = drop_exact_duplicates(products, products.drop("row_id").columns, "row_id")
+    distinct = checkpoint(distinct.select(*scope, _stripped_id(), "row_id", "category", "price"))
+    medians = exact_medians(distinct, ["price"], scope)
+    firsts = keep_first_per_key(distinct.where("product_id IS NOT NULL"), [*scope, "product_id"], ["row_id"])
     return join_lookup(firsts, medians, scope).select(*scope, "product_id", *_standard_values())
 
 
