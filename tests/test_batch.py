@@ -10,14 +10,15 @@ import pytest
 
 from tests import samples
 from tests.comparison import assert_same_rows, assert_same_table, stated_result
-from tests.workbook_samples import workbook
+from tests.samples import product, sale
+from tests.workbook_samples import drop, workbook
 from tillroll.errors import InputError
 from tillroll.plans.batch.queries import run_retail_batch, run_workbook_batch
 from tillroll.plans.kpis.queries import publish_kpi_tables
 from tillroll.plans.quality.queries import validate_feed_rows
 from tillroll.plans.sales.queries import build_flat_fact, clean_transactions, impute_missing_prices
 from tillroll.plans.star.storage import read_star_schema
-from tillroll.schema import FEEDS, PRODUCTS
+from tillroll.schema import FEEDS, PRODUCTS, WORKBOOK_DROPS
 from tillroll.sources.publish import publish_table
 from tillroll.sources.tables import load_feeds
 
@@ -123,6 +124,20 @@ def test_one_workbook_gives_the_same_run(spark, worked_dir, tmp_path):
     assert_same_table(published, stated_result("run_retail_batch", worked_dir))
 
 
+def test_each_drop_prices_its_own_sales_and_a_missing_column_stops_the_run(spark, tmp_path):
+    cheap = workbook([product(0, "101", price=100.0)], [sale(1, price=None)])
+    dear = workbook([product(0, "101", price=900.0)], [sale(2, price=None)], renamed={"quantity": "Qty"})
+    data_dir = samples.deliver(tmp_path / "in", {WORKBOOK_DROPS: [drop(1, cheap), drop(2, dear, 1), drop(3, cheap, 2)]})
+    published = run_workbook_batch(spark, data_dir, f"{tmp_path}/out")
+    assert ("flat", "flat_fact", 2, 1000) in published.collect()
+
+    before = set((tmp_path / "out").rglob("*"))
+    samples.deliver(tmp_path / "in", {WORKBOOK_DROPS: [drop(4, workbook(first=[sale(3)], without=["quantity"]))]})
+    with pytest.raises(InputError, match="branch4.xlsx: RETAIL DATA . lacks the required column quantity"):
+        run_workbook_batch(spark, data_dir, f"{tmp_path}/out")
+    assert set((tmp_path / "out").rglob("*")) == before
+
+
 def test_an_unusable_workbook_publishes_nothing(spark, tmp_path):
     (tmp_path / "sales.xlsx").write_bytes(workbook(without=["PRODUCT DETAILS"]))
     with pytest.raises(InputError, match="sales.xlsx: missing sheet PRODUCT DETAILS"):

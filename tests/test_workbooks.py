@@ -10,7 +10,7 @@ from tests.workbook_samples import bad_drops, drop, package, workbook
 from tillroll.errors import InputError
 from tillroll.plans.workbooks import queries
 from tillroll.schema import BUSINESS_COLUMNS, FEEDS, PRODUCTS, WORKBOOK_DROPS
-from tillroll.sources import xlsx
+from tillroll.sources import workbooks, xlsx
 
 PRODUCT_ROWS = [product(0, 101, " padded ", price="12.5"), {}, product(0, 102.5, None, " ", "1,299")]
 FIRST_ROWS = [sale(1, customer_name='Ñ, "x" & <y>\n'), sale(1), {}, sale(2, price=None, quantity=-0.5)]
@@ -117,3 +117,25 @@ def test_each_drop_is_priced_as_a_run_of_its_own(spark, tmp_path):
 
 def test_no_drops_give_no_sales(spark, empty_dir):
     assert queries.workbooks_to_flat_fact(spark, empty_dir).count() == 0
+
+
+def test_every_file_in_a_folder_is_landed_or_rejected(spark, tmp_path):
+    (tmp_path / "in/.old").mkdir(parents=True)
+    for number, name in enumerate(("a.xlsx", "b.Xlsx", "_north.xlsx", ".old/c.xlsx")):
+        (tmp_path / "in" / name).write_bytes(workbook(first=[sale(number)]))
+    (tmp_path / "in/cut.xlsx").touch()
+    landed = queries.ingest_workbook_transactions(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted(row.transaction_id for row in landed.collect()) == ["T0", "T1"]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_drops").collect()
+    assert sorted(row.file_name.rpartition("/")[2] for row in rejected) == ["_north.xlsx", "c.xlsx", "cut.xlsx"]
+
+
+def test_only_the_wanted_rows_leave_the_decoder_and_in_bounded_batches(monkeypatch):
+    def decode(layouts) -> list[pa.RecordBatch]:
+        return list(xlsx.decode_batches(layouts, [drops]))
+
+    drops = pa.record_batch({"drop_id": [1, 2], "content": [workbook(PRODUCT_ROWS, FIRST_ROWS * 3, SECOND_ROWS)] * 2})
+    (whole,) = decode(workbooks.SHEETS)
+    assert [len(batch) for batch in decode(workbooks.SUMMARIES_ONLY) + decode(workbooks.PRODUCTS_ONLY)] == [6, 10]
+    monkeypatch.setattr(xlsx, "BATCH_ROWS", 4)
+    assert pa.concat_batches(parts := decode(workbooks.SHEETS)) == whole and max(map(len, parts)) == 4

@@ -39,10 +39,10 @@ def package(sheets: dict[str, str], shared_strings: str = "") -> bytes:
     return content.getvalue()
 
 
-def workbook(products=(), first=(), second=(), without=()) -> bytes:
+def workbook(products=(), first=(), second=(), without=(), renamed=None) -> bytes:
     """A branch's workbook with sheets and columns in reverse order, lacking those named in ``without``.
 
-    Text is shared, inline or in formatted runs by turns.
+    ``renamed`` gives columns other headers. Text is shared, inline or in formatted runs by turns.
     """
     shared = []
 
@@ -63,7 +63,8 @@ def workbook(products=(), first=(), second=(), without=()) -> bytes:
     sheets = {"Notes": row(1, ["not read"])}
     for layout, records in reversed(list(zip(SHEETS, (products, first, second)))):
         headers = [name for name in reversed(layout.columns) if name not in without]
-        table = [headers, *[[record.get(name) for name in headers] for record in records]]
+        titles = [(renamed or {}).get(name, name) for name in headers]
+        table = [titles, *[[record.get(name) for name in headers] for record in records]]
         rows = [row(number, values) for number, values in enumerate(table, start=layout.header_row)]
         sheets[layout.name] = row(1, ["Title & <date>"]) + "".join(rows)
     return package({name: rows for name, rows in sheets.items() if name not in without}, "".join(shared))

@@ -33,23 +33,29 @@ def mentions(header: str, keyword: str) -> bool:
     return keyword in (word.lower() for word in _WORD.findall(header))
 
 
-def find_columns(
-    headers: Sequence[str], roles: Sequence[Role], overrides: Mapping[str, str] | None = None, table: str = "table"
+def match_columns(
+    headers: Sequence[str], roles: Sequence[Role], overrides: Mapping[str, str] | None = None
 ) -> dict[str, str]:
     """The header that plays each role: an override, else its own name, else the first with its keywords.
 
-    A header plays one role at most. Optional roles without a header are left out; required ones raise.
+    A header plays one role at most, and roles without a header are left out.
     """
     found = dict(overrides or {})
-    if unknown := sorted(set(found.values()) - set(headers)):
-        raise InputError(f"{table} has no column {', '.join(unknown)}")
-
     for fits in (_has_name, _has_name_loosely, _has_keywords):
         for role in roles:
-            free = [header for header in headers if header not in found.values() and fits(header, role)]
-            if free and role.name not in found:
-                found[role.name] = free[0]
+            if role.name not in found:
+                if free := [header for header in headers if header not in found.values() and fits(header, role)]:
+                    found[role.name] = free[0]
+    return found
 
+
+def find_columns(
+    headers: Sequence[str], roles: Sequence[Role], overrides: Mapping[str, str] | None = None, table: str = "table"
+) -> dict[str, str]:
+    """``match_columns``, raising if a required role has no header or an override names none."""
+    if unknown := sorted(set((overrides or {}).values()) - set(headers)):
+        raise InputError(f"{table} has no column {', '.join(unknown)}")
+    found = match_columns(headers, roles, overrides)
     if missing := [role.name for role in roles if role.required and role.name not in found]:
         raise InputError(f"{table} lacks the required column {', '.join(missing)}; it has {', '.join(headers)}")
     return found

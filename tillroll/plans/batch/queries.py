@@ -26,13 +26,17 @@ def run_workbook_batch(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The same run from workbooks: ``data_dir`` has the table of drops, or is an xlsx file or a folder of them.
 
     The drops' sheets are read as one long sheet each, in order of arrival, so a file that was sent twice counts
-    once. Rejected drops are listed in ``audit/rejected_drops``. If all are rejected, nothing is published.
+    once. Each sale is priced from the product sheet of its own drop, and headers are found by name or keywords.
+    Rejected drops are listed in ``audit/rejected_drops``. Nothing is published if all are rejected, and nothing
+    at all is written if a sheet lacks a required column.
     """
     folder = output_dir or new_folder(spark, "batch")
     drops = workbooks.load_drops(spark, data_dir)
     arrivals = number_rows(drops.select("received_at", "drop_id"), ["received_at", "drop_id"], "arrival")
-    decoded = workbooks.decode_workbooks(join_lookup(drops, arrivals.drop("received_at"), ["drop_id"]))
+    decoded = workbooks.decode_workbooks(drops, workbooks.BY_KEYWORDS)
+    decoded = join_lookup(decoded, arrivals.drop("received_at"), ["drop_id"])
     decoded = checkpoint(decoded.withColumn("row_id", F.col("arrival") * ROW_NUMBERS + F.col("sheet_row")))
+    workbooks.check_headers(decoded)
     rejected = write_table(workbooks.rejected_drops(decoded), f"{folder}/audit/rejected_drops")
     if decoded.where("accepted").isEmpty() and (drop := rejected.first()):
         raise InputError(f"No workbook can be used; {drop.file_name}: {drop.reason}")
@@ -42,4 +46,4 @@ def run_workbook_batch(spark: SparkSession, data_dir: str, output_dir: str | Non
         name: transactions.where(F.col("data_source") == name).select("row_id", *BUSINESS_COLUMNS) for name in FEEDS
     }
     products = workbooks.product_rows(decoded, ["row_id"]).select("row_id", *PRODUCT_COLUMNS)
-    return check_outputs(run_batch(feeds, products, folder))
+    return check_outputs(run_batch(feeds, products, folder, price_list=F.expr(f"row_id DIV {ROW_NUMBERS}")))

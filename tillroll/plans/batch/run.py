@@ -6,7 +6,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.kpis.report import kpi_tables, write_kpi_tables
@@ -24,19 +24,24 @@ from tillroll.sources.tables import absent_columns, conform_products, stack_feed
 Published = Mapping[str, Mapping[str, DataFrame]]
 
 
-def run_batch(raw_feeds: Mapping[str, DataFrame], raw_products: DataFrame, output_dir: str) -> Published:
+def run_batch(
+    raw_feeds: Mapping[str, DataFrame], raw_products: DataFrame, output_dir: str, price_list: Column | None = None
+) -> Published:
     """Run everything on any number of feeds, and return the written tables by group and name.
 
     A missing column raises before anything is written. Every table replaces an earlier or half-written one.
+    If the products are several price lists, ``price_list`` tells from a ``row_id`` which one a product is in, and
+    which one a sale is priced from.
     """
     spark, folder = raw_products.sparkSession, f"{output_dir}/published"
     feeds, products = stack_feeds(raw_feeds), conform_products(raw_products)
-    sources = list(raw_feeds)
+    sources, scope = list(raw_feeds), {} if price_list is None else {"price_list": price_list}
+    cleaned_products = clean_products(products.withColumns(scope), list(scope))
 
     first_steps = {
         "snapshot": lambda: write_tables(raw_feeds, f"{output_dir}/audit"),
         "profile": lambda: counts.report("Profile", profile_tables({PRODUCTS: raw_products, **raw_feeds})),
-        "prepare": lambda: prepare_for_audit(feeds, products),
+        "prepare": lambda: prepare_for_audit(feeds, products, scope),
     }
     judged, sales = run_together(spark, first_steps)["prepare"]
     counts.report("Cleaning", counts.cleaning_funnel(judged, sources))
@@ -48,8 +53,8 @@ def run_batch(raw_feeds: Mapping[str, DataFrame], raw_products: DataFrame, outpu
     groups = {
         "flat": publish_flat,
         "kpi": lambda: write_kpi_tables(kpi_tables(sales.drop(*absent_columns(raw_feeds))), f"{folder}/kpi"),
-        "star": lambda: write_star_schema(sales, clean_products(products), f"{folder}/star"),
-        "quality": lambda: publish_tables(quality_tables(feeds, judged, sales, sources), f"{folder}/quality"),
+        "star": lambda: write_star_schema(sales, cleaned_products, f"{folder}/star"),
+        "quality": lambda: publish_tables(quality_tables(judged, sales, sources), f"{folder}/quality"),
     }
     return run_together(spark, groups)
 

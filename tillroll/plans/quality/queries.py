@@ -20,7 +20,7 @@ RAW_PREVIEW_ROWS, FACT_PREVIEW_ROWS = 3, 5
 def publish_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the four audit tables and return every written cell as text."""
     feeds, master = load_inputs(spark, data_dir)
-    tables = report.quality_tables(feeds, *report.prepare_for_audit(feeds, master))
+    tables = report.quality_tables(*report.prepare_for_audit(feeds, master))
     return report.report_cells(publish_tables(tables, output_dir or new_folder(spark, "quality")))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import is_number_text
@@ -22,15 +22,20 @@ UNIQUE_METRICS = {
 }
 
 
-def prepare_for_audit(feeds: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepare_for_audit(
+    feeds: DataFrame, products: DataFrame, price_scope: Mapping[str, Column] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The judged rows and the flat fact, as two views of one stored table, so that the feeds are cleaned once.
 
     The judged rows have the raw values that the audit counts. Contact details are masked before anything is stored.
+    A sale is priced from the products that agree with it in the named expressions of ``price_scope``.
     """
-    judged = judge_rows(feeds).selectExpr("*", "payment_status AS raw_status", "price AS raw_price")
-    rows = stage(finish_sales(judged, product_lookup(products)))
+    changed, scope = ("payment_status", "price", "category"), dict(price_scope or {})
+    judged = judge_rows(feeds).selectExpr("*", *[f"{name} AS raw_{name}" for name in changed])
+    lookup = product_lookup(products.withColumns(scope), list(scope))
+    rows = stage(finish_sales(judged.withColumns(scope), lookup, list(scope)))
     unchanged = ("data_source", "copies", "removed_as", "quantity", "transaction_date", *UNIQUE_METRICS.values())
-    raw_view = rows.selectExpr(*unchanged, "raw_status AS payment_status", "raw_price AS price")
+    raw_view = rows.selectExpr(*unchanged, *[f"raw_{name} AS {name}" for name in changed])
     return raw_view, sales_among(rows).selectExpr(*FLAT_FACT_COLUMNS)
 
 
@@ -80,13 +85,15 @@ def category_mapping_audit(feeds: DataFrame) -> DataFrame:
     return spellings.select(F.col("category").alias("raw_category"), label.alias("standardized_category"))
 
 
-def date_parse_summary(feeds: DataFrame, dated_sales: DataFrame) -> DataFrame:
+def date_parse_summary(feeds: DataFrame, dated_sales: DataFrame, copies: str | None = None) -> DataFrame:
     """How many raw dates are numbers or other text, how many sales have no date, and the range of the rest.
 
-    The first two go by looks, valid or not; ``date_provenance`` counts what was really parsed.
+    The first two go by looks, valid or not; ``date_provenance`` counts what was really parsed. The column
+    ``copies`` tells how many raw rows each of the feeds' rows stands for, if not one.
     """
-    is_number = is_number_text("transaction_date")
-    raw = feeds.agg(F.count_if(is_number).alias("numbers"), F.count_if(~is_number).alias("texts"))
+    is_number, weight = is_number_text("transaction_date"), F.lit(1) if copies is None else F.col(copies)
+    kinds = {"numbers": is_number, "texts": ~is_number}
+    raw = feeds.agg(*[F.coalesce(F.sum(F.when(fits, weight)), F.lit(0)).alias(name) for name, fits in kinds.items()])
     final = dated_sales.selectExpr(
         "count(*) - count(transaction_date_parsed) AS failed",
         "coalesce(string(min(transaction_date_parsed)), 'N/A') AS first_date",
@@ -105,14 +112,12 @@ def date_parse_summary(feeds: DataFrame, dated_sales: DataFrame) -> DataFrame:
     )
 
 
-def quality_tables(
-    feeds: DataFrame, judged: DataFrame, sales: DataFrame, sources: Sequence[str] = FEEDS
-) -> dict[str, DataFrame]:
-    """The four tables, from the raw feeds, their judged rows and the fact. Each is keyed by its first column."""
+def quality_tables(judged: DataFrame, sales: DataFrame, sources: Sequence[str] = FEEDS) -> dict[str, DataFrame]:
+    """The four tables, from the two views that ``prepare_for_audit`` gives. Each is keyed by its first column."""
     return {
         "raw_vs_clean": raw_vs_clean(judged, sources),
-        "category_standardization": category_mapping_audit(feeds),
-        "date_parse_summary": date_parse_summary(feeds, sales),
+        "category_standardization": category_mapping_audit(judged),
+        "date_parse_summary": date_parse_summary(judged, sales, "copies"),
         "null_analysis": null_analysis(sales),
     }
 

@@ -15,7 +15,7 @@ from tillroll.sources.workbooks import decode_workbooks, load_drops
 
 def check_workbook_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each drop, whether its three sheets are there, with their sizes and headers."""
-    return workbooks.sheet_checks(decode_workbooks(load_drops(spark, data_dir)))
+    return workbooks.sheet_checks(decode_workbooks(load_drops(spark, data_dir), workbooks.SUMMARIES_ONLY))
 
 
 def ingest_workbook_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def ingest_workbook_transactions(spark: SparkSession, data_dir: str, output_dir:
 
 def ingest_workbook_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the product sheets, uncleaned, as ``raw_products`` beside ``rejected_drops``; return them."""
-    decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir)))
+    decoded = checkpoint(decode_workbooks(load_drops(spark, data_dir), workbooks.PRODUCTS_ONLY))
     return _land(decoded, "raw_products", workbooks.product_rows(decoded), output_dir or new_folder(spark, "landing"))
 
 

@@ -4,10 +4,12 @@ A *drop* is one delivered file. It is accepted if it is readable and has all thr
 otherwise; a bad file never stops the others.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -16,15 +18,15 @@ from pyspark.sql.types import StructType
 from tillroll.errors import InputError
 from tillroll.functions.numbers import text_to_number
 from tillroll.functions.text import map_values
-from tillroll.operators.conform import Role, conform_columns
-from tillroll.operators.ordering import number_rows
+from tillroll.operators.conform import Role, conform_columns, match_columns
 from tillroll.schema import BUSINESS_COLUMNS, DROP_COLUMNS, FEEDS, PRODUCT_COLUMNS, WORKBOOK_DROPS
+from tillroll.session import ship_package
 from tillroll.sources import xlsx
-from tillroll.sources.files import exists, is_folder
-from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.files import exists, find_files, full_address, is_folder
+from tillroll.sources.tables import BUSINESS_ROLES, PRODUCT_ROLES, read_table, table_path
 from tillroll.sources.xlsx import SheetLayout
 
-cloudpickle.register_pickle_by_value(xlsx)
+log = logging.getLogger(__name__)
 
 # The sheets of a branch's workbook. Titles and blank rows stand above each header.
 PRODUCT_SHEET = SheetLayout("PRODUCT DETAILS", header_row=4, columns=tuple(PRODUCT_COLUMNS))
@@ -33,35 +35,86 @@ FEED_SHEETS = {
     FEEDS[1]: SheetLayout("RETAIL DATA 2", header_row=5, columns=tuple(BUSINESS_COLUMNS)),
 }
 SHEETS = (PRODUCT_SHEET, *FEED_SHEETS.values())
+_SHEET_ROLES = {sheet.name: PRODUCT_ROLES if sheet is PRODUCT_SHEET else BUSINESS_ROLES for sheet in SHEETS}
+
+# The same sheets, to be decoded without any rows, with those of the products only, or with headers such as "Qty".
+SUMMARIES_ONLY = tuple(replace(sheet, columns=()) for sheet in SHEETS)
+PRODUCTS_ONLY = (PRODUCT_SHEET, *SUMMARIES_ONLY[1:])
+BY_KEYWORDS = tuple(
+    replace(sheet, find_headers=partial(match_columns, roles=_SHEET_ROLES[sheet.name])) for sheet in SHEETS
+)
+
+# Up to so many file names are broadcast to the tasks that read the files.
+MAX_BROADCAST_FILES = 500_000
 
 _DROP_ROLES = tuple(Role(name, kind, required=True) for name, kind in DROP_COLUMNS.items())
 
 
-def load_drops(spark: SparkSession, location: str) -> DataFrame:
-    """The delivered workbooks: the table of drops in a folder of input tables, or else the xlsx files there."""
+def load_drops(spark: SparkSession, location: str, lasting_ids: bool = False) -> DataFrame:
+    """The delivered workbooks: the table of drops in a folder of input tables, or else the xlsx files there.
+
+    Decoding costs far more per byte than a scan, so a table with fewer parts than there are cores is dealt out.
+    """
     if exists(spark, location) and is_folder(spark, location) and exists(spark, table_path(location, WORKBOOK_DROPS)):
-        return conform_columns(read_table(spark, location, WORKBOOK_DROPS), _DROP_ROLES, table=WORKBOOK_DROPS)
-    return read_workbook_files(spark, location)
+        drops = conform_columns(read_table(spark, location, WORKBOOK_DROPS), _DROP_ROLES, table=WORKBOOK_DROPS)
+        is_small = drops.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+        return drops.repartition("drop_id") if is_small else drops
+    return read_workbook_files(spark, location, lasting_ids)
+
 
+def read_workbook_files(spark: SparkSession, path: str, lasting_ids: bool = False) -> DataFrame:
+    """An xlsx file, or all under a folder, as drops that are numbered from 1 in order of their paths.
 
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """An xlsx file, or all under a folder, as drops that are numbered from 1 in order of their paths."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
-    if not exists(spark, path) or (files := reader.load(path)).isEmpty():
+    With ``lasting_ids`` a drop's id is a hash of its place and time instead, which later files don't change.
+    Spark reads neither empty files nor those under a name that starts with '_' or '.'. They get null content, and
+    so are listed as rejected.
+    """
+    files = sorted(find_files(spark, path, ".xlsx")) if exists(spark, path) else []
+    if not files:
         raise InputError(f"There are no workbooks at {path}")
-    numbered = files.join(number_rows(files.select("path"), ["path"], "drop_id"), "path")
-    return numbered.selectExpr(
-        "drop_id", "path AS file_name", "CAST(modificationTime AS timestamp_ntz) AS received_at", "content"
+    root = full_address(spark, path)
+    places = [file.path.removeprefix(root) or f"/{root.rpartition('/')[2]}" for file in files]
+    hidden = ["/_" in place or "/." in place for place in places]
+    if any(hidden):
+        log.warning("%d workbooks can't be read until renamed, such as %s", sum(hidden), places[hidden.index(True)])
+    listing = {
+        "number": range(1, len(files) + 1),
+        "path": [file.path for file in files],
+        "place": places,
+        "modified": [file.modified for file in files],
+        "is_read": [file.size > 0 and not is_hidden for file, is_hidden in zip(files, hidden)],
+    }
+    listed = spark.createDataFrame(pa.table(listing))
+    readable = listed.where("is_read")
+    contents = spark.read.format("binaryFile").options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
+    read = contents.load(path).join(F.broadcast(readable) if len(files) <= MAX_BROADCAST_FILES else readable, "path")
+    return read.unionByName(listed.where("NOT is_read"), allowMissingColumns=True).selectExpr(
+        f"{'shiftrightunsigned(xxhash64(place, modified), 1)' if lasting_ids else 'number'} AS drop_id",
+        "path AS file_name",
+        "CAST(timestamp_millis(modified) AS timestamp_ntz) AS received_at",
+        "content",
     )
 
 
 def decode_workbooks(drops: DataFrame, layouts: Sequence[SheetLayout] = SHEETS) -> DataFrame:
-    """Sheet summaries and data rows in place of ``content``. The functions below turn them into tables.
-
-    Decoding costs far more per byte than a shuffle, so the files are first dealt out evenly over the tasks.
-    """
+    """Sheet summaries and data rows in place of ``content``. The functions below turn them into tables."""
+    ship_package(drops.sparkSession)
     schema = StructType([*drops.drop("content").schema, *from_arrow_schema(xlsx.DECODED_SCHEMA)])
-    return drops.repartition("drop_id").mapInArrow(partial(xlsx.decode_batches, tuple(layouts)), schema)
+    return drops.mapInArrow(partial(xlsx.decode_batches, tuple(layouts)), schema)
+
+
+def check_headers(decoded: DataFrame) -> None:
+    """Raise if a sheet of an accepted drop has no header, by name or keywords, for a required column."""
+
+    @F.udf("array<string>", useArrow=True)
+    def lacking(sheet_name: str, headers: Sequence[str]) -> list[str]:
+        found = match_columns(list(headers), _SHEET_ROLES[sheet_name])
+        return [role.name for role in _SHEET_ROLES[sheet_name] if role.required and role.name not in found]
+
+    filled = decoded.where("accepted AND sheet_row IS NULL AND (data_rows > 0 OR size(cells) > 0)")
+    layouts = filled.groupBy("sheet_name", "cells").agg(F.min("file_name").alias("file_name"))
+    if fault := layouts.withColumn("missing", lacking("sheet_name", "cells")).where("size(missing) > 0").first():
+        raise InputError(f"{fault.file_name}: {fault.sheet_name} lacks the required column {', '.join(fault.missing)}")
 
 
 def sheet_checks(decoded: DataFrame, keys: Sequence[str] = ("drop_id",)) -> DataFrame:

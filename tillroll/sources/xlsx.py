@@ -1,7 +1,4 @@
-"""Decoding xlsx files inside Spark tasks.
-
-This module is sent to the executors by value, so it imports nothing from the rest of the package.
-"""
+"""Decoding xlsx files inside Spark tasks."""
 
 import io
 import lzma
@@ -9,9 +6,10 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -21,6 +19,9 @@ OK, MISSING, UNREADABLE = "ok", "missing", "unreadable"
 # The file format numbers rows with 32 bits.
 ROW_NUMBERS = 2**32
 
+# The most rows of a sheet that are held in memory, and the size of the batches that leave the decoder.
+BATCH_ROWS = 10_000
+
 # What each workbook turns into. A sheet gives one summary, without a sheet_row and with its headers as cells.
 # The sheets of an accepted workbook also give their data rows, with cells in the order of the layout's columns.
 DECODED_SCHEMA = pa.schema(
@@ -52,39 +53,57 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 @dataclass(frozen=True)
 class SheetLayout:
-    """A sheet's name, the row of its header counted from 1, and the columns to take from it."""
+    """A sheet's name, the row of its header counted from 1, and the columns to take from it.
+
+    A sheet without columns is checked and counted, but gives no rows. ``find_headers`` tells which of the sheet's
+    headers holds each column; without it they must have the columns' exact names.
+    """
 
     name: str
     header_row: int
     columns: tuple[str, ...]
+    find_headers: Callable[[list[str]], Mapping[str, str]] | None = None
 
 
 def decode_batches(layouts: Sequence[SheetLayout], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``content`` by ``DECODED_SCHEMA``, one workbook at a time; other columns are repeated."""
+    """Replace the column ``content`` by ``DECODED_SCHEMA``, in batches of bounded size; other columns are repeated."""
     for batch in batches:
         others = batch.drop_columns("content")
-        for position, content in enumerate(batch.column("content")):
-            records = _decode(content.as_py(), layouts)
-            decoded = others.take([position] * len(records))
-            for field, values in zip(DECODED_SCHEMA, zip(*records)):
+        records = (
+            (position, *record)
+            for position, content in enumerate(batch.column("content"))
+            for record in _decode(content.as_py(), layouts)
+        )
+        while some := list(islice(records, BATCH_ROWS)):
+            positions, *columns = zip(*some)
+            decoded = others.take(list(positions))
+            for field, values in zip(DECODED_SCHEMA, columns):
                 decoded = decoded.append_column(field, pa.array(values, field.type))
             yield decoded
 
 
-def _decode(content: bytes | None, layouts: Sequence[SheetLayout]) -> list[tuple]:
+def _decode(content: bytes | None, layouts: Sequence[SheetLayout]) -> Iterator[tuple]:
     try:
         workbook = _Workbook(content or b"")
         tables = {layout: workbook.table(layout) for layout in layouts if layout.name in workbook.sheets}
     except _DAMAGE:
-        return [(layout.name, UNREADABLE, False, None, None, None) for layout in layouts]
+        yield from ((layout.name, UNREADABLE, False, None, None, None) for layout in layouts)
+        return
 
     accepted = len(tables) == len(layouts)
-    records = [(layout.name, MISSING, False, None, None, None) for layout in layouts if layout not in tables]
-    for layout, (headers, rows) in tables.items():
-        records.append((layout.name, OK, accepted, len(rows), None, headers))
-        if accepted:
-            records.extend((layout.name, OK, True, None, number, cells) for number, cells in rows)
-    return records
+    yield from ((layout.name, MISSING, False, None, None, None) for layout in layouts if layout not in tables)
+    for layout, (header, size, rows) in tables.items():
+        yield layout.name, OK, accepted, size, None, list(header.values())
+        if accepted and layout.columns:
+            wanted = _wanted_columns(layout, header)
+            yield from ((layout.name, OK, True, None, number, list(map(cells.get, wanted))) for number, cells in rows)
+
+
+def _wanted_columns(layout: SheetLayout, header: dict[int, str]) -> list[int | None]:
+    leftmost = {text: column for column, text in reversed(header.items())}
+    if layout.find_headers:
+        leftmost = {name: leftmost[text] for name, text in layout.find_headers(list(header.values())).items()}
+    return list(map(leftmost.get, layout.columns))
 
 
 class _Workbook:
@@ -103,17 +122,22 @@ class _Workbook:
         strings = dict(links.values()).get("sharedStrings")
         self.strings = [_rich_text(item, space) for item, space in self._elements(strings, "si")] if strings else []
 
-    def table(self, layout: SheetLayout) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
-        """The sheet's headers, and the number and wanted cells of each non-empty row below them."""
-        headers, wanted, rows = [], [None] * len(layout.columns), []
-        for number, cells in self._rows(self.sheets[layout.name]):
+    def table(self, layout: SheetLayout) -> tuple[dict[int, str], int, Iterable[tuple[int, dict[int, str]]]]:
+        """The sheet's header from left to right, its number of non-empty rows below that, and those rows.
+
+        The whole sheet is read first, so that damage shows before any row is given out. One that is too long to
+        hold is read a second time as its rows are asked for.
+        """
+        part, header, size, held = self.sheets[layout.name], {}, 0, []
+        for number, cells in self._rows(part):
             if number == layout.header_row:
-                headers = [cells[column] for column in sorted(cells)]
-                leftmost = {cells[column]: column for column in sorted(cells, reverse=True)}
-                wanted = [leftmost.get(name) for name in layout.columns]
+                header = dict(sorted(cells.items()))
             elif number > layout.header_row and cells:
-                rows.append((number, [cells.get(column) for column in wanted]))
-        return headers, rows
+                size += 1
+                if size <= BATCH_ROWS:
+                    held.append((number, cells))
+        again = ((number, cells) for number, cells in self._rows(part) if number > layout.header_row and cells)
+        return header, size, held if size == len(held) else again
 
     def _rows(self, part: str) -> Iterator[tuple[int, dict[int, str]]]:
         """Row numbers and non-empty cells by column. A row or cell without an address follows the one before."""
