@@ -1,6 +1,7 @@
 """Stored tables end up as a full rebuild would, whatever the order of loads and wherever a load stops."""
 
-from datetime import datetime
+import os
+from datetime import date, datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -12,14 +13,17 @@ from tests.samples import product, sale
 from tests.stopping import Stop, stop_after_writing
 from tests.workbook_samples import bad_drops, drop, workbook
 from tillroll.plans.incremental.fact_store import FactStore
+from tillroll.plans.incremental.fingerprints import FingerprintIndex
 from tillroll.plans.incremental.loads import LoadLog
 from tillroll.plans.incremental.product_store import ProductStore
-from tillroll.plans.incremental.queries import incremental_fact_upsert, upsert_product_master
+from tillroll.plans.incremental.queries import incremental_fact_upsert, product_version_history, upsert_product_master
+from tillroll.plans.sales.cleaning import with_fingerprint
+from tillroll.plans.sales.fact import parse_dates
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import FEEDS, PRODUCTS, WORKBOOK_DROPS
 from tillroll.session import checkpoint
-from tillroll.sources.stored import TotalsTable, UpsertTable
-from tillroll.sources.tables import load_inputs
+from tillroll.sources.stored import AppendTable, TotalsTable, UpsertTable
+from tillroll.sources.tables import load_inputs, stack_feeds
 
 JANUARY, FEBRUARY = datetime(2025, 1, 6), datetime(2025, 2, 3)
 EXPORTS = [
@@ -92,10 +96,10 @@ def test_upserts_show_the_latest_finished_batch(spark, tmp_path):
 
 def test_totals_count_a_repeated_batch_once_and_compact_themselves(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path), {"name": "string", "amount": "bigint"}, ["name"])
-    for batch, amounts in [(0, "('a', 1), ('a', 2), (NULL, 4)"), (49, "('b', 8)"), *[(50, "(NULL, -4)")] * 2]:
+    for batch, amounts in [(0, "('a', 1), ('a', 2), (NULL, 4)"), (7, "('b', 8)"), *[(8, "(NULL, -4)")] * 2]:
         table.add(batch, spark.sql(f"VALUES {amounts} AS amounts(name, amount)"))
     assert dict(table.read().collect()) == {"a": 3, "b": 8, None: 0}
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-49", "batch-50"}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"merged-0-7", "batch-8"}
 
 
 def test_the_latest_drop_wins_the_product_master(spark, tmp_path):
@@ -121,3 +125,86 @@ def test_the_latest_drop_wins_the_product_master(spark, tmp_path):
     LoadLog(spark, f"{tmp_path}/store/loads").apply("sent again", sent_again, store.merge)
     assert_same_rows(store.read().collect(), expected)
     assert sorted(row.drop_id for row in store.rejected.read().collect()) == [91, 92, 93, 94, 95]
+
+
+def test_tied_older_and_grown_exports_are_loaded_when_they_turn_up(spark, tmp_path):
+    first = {FEEDS[0]: [sale(1, exported_at=FEBRUARY)], FEEDS[1]: [], PRODUCTS: [product(1, "101")]}
+    data_dir, store_dir = samples.deliver(tmp_path / "in", first), f"{tmp_path}/store"
+    incremental_fact_upsert(spark, data_dir, store_dir)
+
+    tied, older, grown = sale(2, exported_at=FEBRUARY), sale(3, exported_at=JANUARY), sale(4, exported_at=FEBRUARY)
+    for late, newly_merged in (({FEEDS[1]: [tied], FEEDS[0]: [older]}, [2, 3]), ({FEEDS[0]: [grown]}, [1, 4])):
+        samples.deliver(tmp_path / "in", late)
+        fact = incremental_fact_upsert(spark, data_dir, store_dir, loads=1)
+        assert_same_table(fact, stated_result("build_flat_fact", data_dir))
+        last_load = max((tmp_path / "store/paid").iterdir())
+        assert sorted(pq.read_table(last_load)["transaction_id"].to_pylist()) == [f"T{n}" for n in newly_merged]
+
+
+def test_tied_and_older_drops_reach_the_product_master(spark, tmp_path):
+    first = drop(5, workbook([product(0, "revised", price=5.0)]), day=3)
+    data_dir = samples.deliver(tmp_path / "in", {PRODUCTS: [], WORKBOOK_DROPS: [first]})
+    upsert_product_master(spark, data_dir, f"{tmp_path}/store")
+
+    tied = drop(6, workbook([product(0, "revised", price=7.0)]), day=3)
+    older = drop(7, workbook([product(0, "revised", price=1.0), product(0, "new", price=2.0)]), day=0)
+    samples.deliver(tmp_path / "in", {WORKBOOK_DROPS: [tied, older]})
+    master = upsert_product_master(spark, data_dir, f"{tmp_path}/store")
+    assert dict(master.select("product_id", "standard_price").collect()) == {"revised": 7, "new": 2}
+
+
+def test_a_new_file_does_not_make_earlier_ones_look_new(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path / "in", {PRODUCTS: []})
+    for name, price, second in (("b.xlsx", 1.0, 1000), ("a.xlsx", 2.0, 2000)):
+        (tmp_path / "in" / name).write_bytes(workbook([product(0, "p", price=price)]))
+        os.utime(tmp_path / "in" / name, (second, second))
+        history = product_version_history(spark, data_dir, f"{tmp_path}/store")
+    assert dict(history.select("version", "standard_price").collect()) == {1: 1, 2: 2}
+    assert pq.read_table(tmp_path / "store/entries").num_rows == 2
+
+
+def test_a_late_drop_splits_a_version(spark, tmp_path):
+    def priced(drop_id, day, price):
+        return drop(drop_id, workbook([product(0, "p", price=price), product(0, "new", None, None, 9.0)]), day)
+
+    master = [product(1, "p", price=1.0), product(2, "never listed", price=3.0)]
+    drops = [priced(1, 1, 1.0), priced(2, 2, 2.0), priced(4, 4, 2.0), *bad_drops()]
+    data_dir = samples.deliver(tmp_path / "in", {PRODUCTS: master, WORKBOOK_DROPS: drops})
+    assert product_version_history(spark, data_dir, f"{tmp_path}/store").count() == 4
+
+    samples.deliver(tmp_path / "in", {WORKBOOK_DROPS: [priced(3, 4, 5.0)]})
+    second, third, fifth = date(2025, 1, 2), date(2025, 1, 3), date(2025, 1, 5)
+    expected = [
+        ("never listed", 1, "Laptop", "Electronics", 3.0, None, None, None, True),
+        ("new", 1, "Nan", "Nan", 9.0, 1, second, None, True),
+        ("p", 1, "Laptop", "Electronics", 1.0, None, None, third, False),
+        ("p", 2, "Laptop", "Electronics", 2.0, 2, third, fifth, False),
+        ("p", 3, "Laptop", "Electronics", 5.0, 3, fifth, fifth, False),
+        ("p", 4, "Laptop", "Electronics", 2.0, 4, fifth, None, True),
+    ]
+    assert_same_rows(product_version_history(spark, data_dir, f"{tmp_path}/store").collect(), expected)
+    assert pq.read_table(tmp_path / "store/rejected_drops").num_rows == 5
+
+
+def test_readers_open_few_folders_however_many_batches_there_were(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), {"id": "bigint"})
+    for batch in range(75):
+        table.write(batch, spark.range(batch, batch + 1, numPartitions=1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(75))
+    live = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert live == {"merged-0-63", "merged-64-71", "batch-72", "batch-73", "batch-74"}
+    assert table.read(before=60).count() == 60
+
+
+def test_a_batch_opens_only_the_fingerprints_of_its_months(spark, tmp_path):
+    def exports(*rows):
+        return stack_feeds({FEEDS[0]: samples.frame(spark, FEEDS[0], list(rows))})
+
+    index = FingerprintIndex(spark, str(tmp_path))
+    history = [sale(month, transaction_date=f"{month}-15-2025") for month in range(11)]
+    for batch, row in enumerate(history):
+        index.add(batch, parse_dates(with_fingerprint(exports(row))))
+    copies = index.copies_of(exports(history[0], history[3], sale(99, transaction_date="10-01-2025")), before=11)
+    assert sorted(row.row_id for row in copies.collect()) == [0, 3]
+    opened = {"/".join(path.split("/")[-3:-1]) for path in copies.inputFiles()}
+    assert opened == {"merged-0-7/part=0", "merged-0-7/part=202503", "batch-10/part=202510"}

@@ -3,6 +3,7 @@
 import hashlib
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -69,3 +70,13 @@ def test_each_workbook_lands_once_and_bad_ones_are_quarantined(spark, tmp_path):
     assert (landing.products.read().count(), landing.transactions.read().count()) == (1, 3)
     reasons = [(91, "no content"), (95, "missing sheet RETAIL DATA 2"), *[(n, "unreadable") for n in (92, 93, 94, 96)]]
     assert_same_rows(landing.quarantine.read().select("drop_id", "reason").collect(), reasons)
+
+
+@pytest.mark.parametrize("job", [queries.stream_export_quality, queries.stream_masked_rows])
+def test_a_table_that_is_one_file_may_grow(spark, tmp_path, job):
+    job(spark, samples.write_tables(tmp_path / "in", FIRST_EXPORT), f"{tmp_path}/job", batches=1)
+    data_dir = samples.write_tables(tmp_path / "in", SECOND_EXPORT, on_top_of=f"{tmp_path}/in")
+    for _ in range(2):
+        assert_same_table(job(spark, data_dir, f"{tmp_path}/job", batches=1), stated_result(job.__name__, data_dir))
+    with_contacts = [path for path in (tmp_path / "job").rglob("*.parquet") if "email" in pq.read_schema(path).names]
+    assert all(path.is_relative_to(tmp_path / "job/audit") for path in with_contacts)

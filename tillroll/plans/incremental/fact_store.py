@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.reshape import empty_table, stack_tables
+from tillroll.plans.incremental.fingerprints import FingerprintIndex
 from tillroll.plans.sales import cleaning
 from tillroll.plans.sales.cleaning import PAYMENT_KEY
 from tillroll.plans.sales.fact import finish_sales
@@ -21,7 +22,7 @@ SALE_KEY = ["data_source", "row_id"]
 WITHDRAWN_COLUMNS = (*SALE_KEY, "transaction_year", "transaction_month", "category_standard", "revenue")
 
 # The fewest columns that a store can work with.
-ESSENTIAL_COLUMNS = (*WITHDRAWN_COLUMNS, "transaction_id", "payment_status")
+ESSENTIAL_COLUMNS = (*WITHDRAWN_COLUMNS, "transaction_id", "payment_status", "transaction_date_parsed")
 
 
 class Changes(NamedTuple):
@@ -32,10 +33,11 @@ class Changes(NamedTuple):
 
 
 class FactStore:
-    """Three append-only tables, so that a batch writes in proportion to its own size and never rewrites history.
+    """Append-only tables, so that a batch writes in proportion to its own size and never reads the stored sales.
 
-    ``added`` holds the sales, each with the fingerprint of its raw row; ``withdrawn`` those deleted since; and
-    ``paid`` the transactions that have succeeded. No raw contact detail is stored.
+    ``added`` holds the sales and ``withdrawn`` those deleted since. A batch consults three narrow tables instead:
+    the ``fingerprints`` of its months, the stored ``failures``, and the ``paid`` transactions in the range of ids
+    that it has failures in. No raw contact detail is stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = tuple(FLAT_FACT_COLUMNS)):
@@ -46,47 +48,61 @@ class FactStore:
         bookkeeping = {"fingerprint": "binary", "replaces": "bigint"}
         self.added = AppendTable(spark, f"{folder}/added", typed([*columns, *ESSENTIAL_COLUMNS]) | bookkeeping)
         self.withdrawn = AppendTable(spark, f"{folder}/withdrawn", typed(WITHDRAWN_COLUMNS))
+        self.fingerprints = FingerprintIndex(spark, f"{folder}/fingerprints")
+        self.failures = AppendTable(spark, f"{folder}/failures", typed([*WITHDRAWN_COLUMNS, *PAYMENT_KEY]))
         self.paid = AppendTable(spark, f"{folder}/paid", typed(PAYMENT_KEY))
 
     def read(self) -> DataFrame:
-        """The fact after the last batch that was merged to its end."""
+        """The fact after the last batch whose inserts and deletes are both stored."""
         return self._current().select(*self.columns)
 
     def merge(self, exports: DataFrame, batch: int, lookup: DataFrame) -> Changes:
         """Merge stacked raw rows, so that the fact equals that of all rows merged so far."""
+        spark = exports.sparkSession
         successes = exports.where(cleaning.has_status(SUCCESSFUL)).select(*PAYMENT_KEY).distinct()
-        stored = self.added.read(batch)
-        known = cleaning.stored_copies(stored, exports).groupBy("fingerprint").agg(F.min("row_id").alias("replaces"))
-        sales = finish_sales(cleaning.with_fingerprint(self._keep_sales(exports, batch)), lookup)
-        # A copy of a stored sale goes in only if it has a lower row_id, and then replaces it.
-        new_sales = sales.join(known, "fingerprint", "left").where("replaces IS NULL OR row_id < replaces")
-        inserts = {
-            "paid": lambda: self.paid.write(batch, successes),
-            "added": lambda: self.added.write(batch, new_sales),
+        first_steps = {
+            "paid": lambda: self.paid.write(batch, successes.sortWithinPartitions("transaction_id")),
+            "copies": lambda: self.fingerprints.copies_of(exports, batch),
+            "kept": lambda: self._keep_sales(exports, batch),
         }
-        newly_paid, added = run_together(exports.sparkSession, inserts).values()
+        newly_paid, copies, kept = run_together(spark, first_steps).values()
+
+        # A copy of a stored sale goes in only if it has a lower row_id, and then replaces it.
+        known = copies.groupBy("fingerprint").agg(F.min("row_id").alias("replaces"))
+        sales = finish_sales(cleaning.with_fingerprint(kept), lookup).join(known, "fingerprint", "left")
+        added = self.added.write(batch, sales.where("replaces IS NULL OR row_id < replaces"))
 
-        failures = stored.where(F.col("payment_status") == FAILED)
-        settled = self._standing(join_lookup(failures, newly_paid, PAYMENT_KEY, "left_semi"), batch)
+        settled = self._standing(join_lookup(self.failures.read(batch), newly_paid, PAYMENT_KEY, "left_semi"), batch)
         replaced = added.where("replaces IS NOT NULL").withColumn("row_id", F.col("replaces"))
-        return Changes(added, self.withdrawn.write(batch, settled.unionByName(replaced)))
+        last_steps = {
+            "withdrawn": lambda: self.withdrawn.write(batch, settled.unionByName(replaced.select(*settled.columns))),
+            "failures": lambda: self.failures.write(batch, added.where(F.col("payment_status") == FAILED)),
+            "fingerprints": lambda: self.fingerprints.add(batch, added),
+        }
+        return Changes(added, run_together(spark, last_steps)["withdrawn"])
 
     def compact(self) -> None:
         """Fold the deletes into the sales, so that reading is a plain scan again. Call it after a finished load."""
         end = self.withdrawn.next_batch()
         self.added.compact(end, self._current())
+        self.failures.compact(end, self._standing(self.failures.read(end), end))
         self.withdrawn.compact(end, empty_table(self.withdrawn.spark, self.withdrawn.columns))
-        self.paid.compact(end, self.paid.read(end).distinct())
+        self.paid.compact(end, self.paid.read(end).distinct().sortWithinPartitions("transaction_id"))
 
     def _keep_sales(self, exports: DataFrame, batch: int) -> DataFrame:
         """Clean a batch, counting the successes of earlier batches among its attempts."""
-        failing = exports.where(cleaning.has_status(FAILED)).select(*PAYMENT_KEY).distinct()
-        paid_earlier = join_lookup(self.paid.read(batch), failing, PAYMENT_KEY, "left_semi")
+        if not batch:
+            return cleaning.keep_sales(exports)
+        failing = exports.where(cleaning.has_status(FAILED)).select(*PAYMENT_KEY)
+        # Ids mostly rise with time, so the range lets the scan skip nearly all of history by its statistics.
+        lowest, highest = failing.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        in_range = F.col("transaction_id").between(lowest, highest) | F.isnull("transaction_id")
+        paid_earlier = join_lookup(self.paid.read(batch).where(in_range), failing.distinct(), PAYMENT_KEY, "left_semi")
         attempts = stack_tables([exports, paid_earlier.withColumn("payment_status", F.lit(SUCCESSFUL))])
         return cleaning.keep_sales(exports, attempts=attempts)
 
     def _current(self) -> DataFrame:
-        # A merge writes its deletes last, so a batch without them is unfinished.
+        # A merge writes its deletes after its inserts, so a batch without them is unfinished.
         end = self.withdrawn.next_batch()
         return self._standing(self.added.read(end), end)
 

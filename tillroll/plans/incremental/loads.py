@@ -1,24 +1,27 @@
-"""The record of which loads are done, and the cutting of new arrivals into loads."""
+"""The record of which loads and deliveries are done, and the cutting of new deliveries into loads."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_lookup
+from tillroll.session import run_together, stage
 from tillroll.sources.files import list_names, touch
+from tillroll.sources.stored import AppendTable
 
 log = logging.getLogger(__name__)
 
 Merge = Callable[[DataFrame, int], object]
 
-_UNTIL = "until "
+_DELIVERY_COLUMNS = {"sender": "string", "arrived_at": "timestamp_ntz", "row_count": "bigint", "checksum": "bigint"}
 
 
 class LoadLog:
-    """A folder with an empty file per finished load, named by the load's number and name.
+    """An empty file per finished load, named by the load's number and name, and a table of what each took in.
 
     The file is made last. A load that stops halfway has none, so the next one gets its number and overwrites
     what it left. One job at a time may load into a store.
@@ -26,11 +29,12 @@ class LoadLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.markers = f"{path}/done"
+        self.deliveries = AppendTable(spark, f"{path}/deliveries", _DELIVERY_COLUMNS)
 
     def done(self) -> list[str]:
         """The names of the finished loads, oldest first."""
-        return [unquote(marker.partition("-")[2]) for marker in sorted(list_names(self.spark, self.path))]
+        return [unquote(marker.partition("-")[2]) for marker in sorted(list_names(self.spark, self.markers))]
 
     def apply(self, name: str, rows: DataFrame, merge: Merge) -> bool:
         """Call ``merge`` with the rows and the next number, unless a load of that name is done. True if it ran."""
@@ -39,24 +43,44 @@ class LoadLog:
             log.info("Load '%s' is already done", name)
             return False
         merge(rows, len(done))
-        touch(self.spark, f"{self.path}/{len(done):08d}-{quote(name, safe='')}")
-        log.info("Load '%s' is done", name)
+        self._finish(len(done), name)
         return True
 
-    def catch_up(self, rows: DataFrame, arrival: str, merge: Merge, loads: int = 1) -> None:
-        """Apply the rows that arrived after the last catch-up, oldest first, in loads of equal time spans.
+    def catch_up(self, rows: DataFrame, columns: Sequence[str], merge: Merge, loads: int = 1) -> None:
+        """Apply the deliveries that no load has taken in, oldest first, in loads of equal time spans.
 
-        Each load is a range filter on the ``arrival`` column that reaches the scan. Rows that turn up with an
-        arrival time that is already covered must be passed to ``apply``.
+        ``columns`` name a row's sender, arrival time and id. A delivery is what one sender brought at one time,
+        and it may turn up however late. One whose ids have changed since is applied again, so ``merge`` must
+        not mind seeing a row twice. Only those three columns are read of the rows that are already loaded.
         """
-        ends = [datetime.fromisoformat(name.removeprefix(_UNTIL)) for name in self.done() if name.startswith(_UNTIL)]
-        waiting = rows.where(F.col(arrival) > _moment(max(ends))) if ends else rows
-        first, last = waiting.agg(F.min(arrival), F.max(arrival)).first()
+        sender, arrival, row_id = columns
+        present = rows.groupBy(F.col(sender).alias("sender"), F.col(arrival).alias("arrived_at")).agg(
+            F.count("*").alias("row_count"), F.bit_xor(F.xxhash64(row_id)).alias("checksum")
+        )
+        loaded = self.deliveries.read(len(self.done()))
+        waiting = stage(join_lookup(present, loaded, list(_DELIVERY_COLUMNS), "left_anti"))
+        first, last = waiting.agg(F.min("arrived_at"), F.max("arrived_at")).first()
         if first is None:
             return
+        after_start = F.col("arrived_at") >= _moment(first)
+        tagged = rows.withColumns({"sender": F.col(sender), "arrived_at": F.col(arrival)})
         for end in sorted({first + (last - first) * step // loads for step in range(1, loads + 1)}):
-            self.apply(_UNTIL + end.isoformat(), waiting.where(F.col(arrival) <= _moment(end)), merge)
-            waiting = rows.where(F.col(arrival) > _moment(end))
+            # The range reaches the scan, and the join leaves out the loaded deliveries within it.
+            in_span = after_start & (F.col("arrived_at") <= _moment(end))
+            due = waiting.where(in_span)
+            load = join_lookup(tagged.where(in_span), due, ["sender", "arrived_at"], "left_semi")
+            self._take_in(f"until {end.isoformat()}", load.drop("sender", "arrived_at"), due, merge)
+            after_start = F.col("arrived_at") > _moment(end)
+
+    def _take_in(self, name: str, rows: DataFrame, deliveries: DataFrame, merge: Merge) -> None:
+        number = len(self.done())
+        steps = {"merge": lambda: merge(rows, number), "record": lambda: self.deliveries.write(number, deliveries)}
+        run_together(self.spark, steps)
+        self._finish(number, name)
+
+    def _finish(self, number: int, name: str) -> None:
+        touch(self.spark, f"{self.markers}/{number:08d}-{quote(name, safe='')}")
+        log.info("Load '%s' is done", name)
 
 
 def _moment(time: datetime) -> Column:

@@ -1,65 +1,127 @@
-"""A stored product master into which the product sheets of workbook drops are merged, in any order."""
+"""Stored tables of products into which the product sheets of workbook drops are merged, in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import strip_text
 from tillroll.operators.dedupe import keep_last_per_key
 from tillroll.plans.sales.products import clean_products, lookup_rows
 from tillroll.session import checkpoint, run_together
 from tillroll.sources import workbooks
 from tillroll.sources.stored import AppendTable, UpsertTable
 
-MASTER_COLUMNS = {
+VALUE_COLUMNS = {"product_name": "string", "category": "string", "standard_price": "double"}
+DROP_ORDER = {"received_at": "timestamp_ntz", "drop_id": "bigint"}
+
+# What one sheet says about one product. An entry of the master itself has no drop.
+ENTRY_COLUMNS = {"product_id": "string", **VALUE_COLUMNS, **DROP_ORDER}
+MASTER_COLUMNS = {"product_id": "string", **VALUE_COLUMNS, "last_drop_id": "bigint", "origin": "string"}
+VERSION_COLUMNS = {
     "product_id": "string",
-    "product_name": "string",
-    "category": "string",
-    "standard_price": "double",
-    "last_drop_id": "bigint",
-    "origin": "string",
+    "version": "bigint",
+    **VALUE_COLUMNS,
+    "drop_id": "bigint",
+    "valid_from": "date",
+    "valid_to": "date",
+    "is_current": "boolean",
 }
 REJECTED_COLUMNS = {"drop_id": "bigint", "file_name": "string", "reason": "string"}
 
 
-class ProductStore:
-    """Each product remembers when its drop was received, so an older or repeated drop can't undo a newer one."""
+class SheetStore(ABC):
+    """Turns the product master, and then each accepted drop cleaned on its own, into entries to be stored."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        columns = {**MASTER_COLUMNS, "received_at": "timestamp_ntz"}
-        self.products = UpsertTable(spark, f"{folder}/products", columns, ["product_id"])
-        self.rejected = AppendTable(spark, f"{folder}/rejected_drops", REJECTED_COLUMNS)
+        self.rejected = UpsertTable(spark, f"{folder}/rejected_drops", REJECTED_COLUMNS, ["drop_id"])
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        """A row per product. ``origin`` is 'master' if no drop lists it, and else 'updated' or 'added'."""
-        return self.products.read().select(*MASTER_COLUMNS)
+        """The stored table."""
+
+    @abstractmethod
+    def _take_in(self, entries: DataFrame, batch: int) -> None:
+        """Store a batch of rows with the ``ENTRY_COLUMNS``."""
 
     def start(self, products: DataFrame, batch: int) -> None:
         """Fill an empty store from the raw product sheet."""
-        first_rows = lookup_rows(clean_products(products)).withColumnRenamed("price", "standard_price")
-        unlisted = {"last_drop_id": F.lit(None), "received_at": F.lit(None), "origin": F.lit("master")}
-        self.products.write(batch, first_rows.withColumns(unlisted))
+        no_drop = {name: F.lit(None).cast(kind) for name, kind in DROP_ORDER.items()}
+        self._take_in(_entries(lookup_rows(clean_products(products)).withColumns(no_drop)), batch)
 
     def merge(self, drops: DataFrame, batch: int) -> None:
-        """Upsert the products of the accepted drops, and list the rejected drops."""
-        decoded = checkpoint(workbooks.decode_workbooks(drops))
+        """Take in the products of the accepted drops, and list the rejected drops."""
+        decoded, drop = checkpoint(workbooks.decode_workbooks(drops, workbooks.PRODUCTS_ONLY)), list(DROP_ORDER)
+        sheets = workbooks.product_rows(decoded, drop).withColumnRenamed("sheet_row", "row_id")
         writes = {
-            "products": lambda: self.products.write(batch, self._newer_products(decoded, batch)),
+            "products": lambda: self._take_in(_entries(lookup_rows(clean_products(sheets, drop), drop)), batch),
             "rejected": lambda: self.rejected.write(batch, workbooks.rejected_drops(decoded)),
         }
         run_together(self.spark, writes)
 
-    def _newer_products(self, decoded: DataFrame, batch: int) -> DataFrame:
-        drop = ["received_at", "drop_id"]
-        sheets = workbooks.product_rows(decoded, drop).withColumnRenamed("sheet_row", "row_id")
-        latest = keep_last_per_key(lookup_rows(clean_products(sheets, drop), drop), ["product_id"], drop)
-        listed = sheets.select(strip_text("product_id").alias("product_id")).distinct()
-        stored = self.products.read(batch, only=listed).selectExpr(
+
+class ProductStore(SheetStore):
+    """Each product remembers when its drop was received, so an older or repeated drop can't undo a newer one."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        columns = {**MASTER_COLUMNS, "received_at": "timestamp_ntz"}
+        self.products = UpsertTable(spark, f"{folder}/products", columns, ["product_id"])
+
+    def read(self) -> DataFrame:
+        """A row per product. ``origin`` is 'master' if no drop lists it, and else 'updated' or 'added'."""
+        return self.products.read().select(*MASTER_COLUMNS)
+
+    def _take_in(self, entries: DataFrame, batch: int) -> None:
+        latest = checkpoint(keep_last_per_key(entries, ["product_id"], list(DROP_ORDER)))
+        stored = self.products.read(batch, only=latest.select("product_id")).selectExpr(
             "product_id", "origin AS stored_origin", "struct(received_at, last_drop_id AS drop_id) AS stored_drop"
         )
-        return (
-            latest.join(stored, "product_id", "left")
-            .where("stored_drop.drop_id IS NULL OR struct(received_at, drop_id) > stored_drop")
-            .withColumn("origin", F.expr("IF(stored_origin IN ('master', 'updated'), 'updated', 'added')"))
-            .withColumnsRenamed({"price": "standard_price", "drop_id": "last_drop_id"})
+        origin = "IF(drop_id IS NULL, 'master', IF(stored_origin IN ('master', 'updated'), 'updated', 'added'))"
+        newer = latest.join(stored, "product_id", "left").where(
+            "stored_drop.drop_id IS NULL OR struct(received_at, drop_id) > stored_drop"
         )
+        self.products.write(batch, newer.withColumns({"origin": F.expr(origin), "last_drop_id": F.col("drop_id")}))
+
+
+class ProductHistory(SheetStore):
+    """Every version of each product. A late drop can split a version, so the entries are kept beside them.
+
+    A batch rewrites the versions of the products that it lists. A further entry never lowers their number, so
+    upserting them leaves none behind.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.entries = AppendTable(spark, f"{folder}/entries", ENTRY_COLUMNS)
+        self.versions = UpsertTable(spark, f"{folder}/versions", VERSION_COLUMNS, ["product_id", "version"])
+
+    def read(self) -> DataFrame:
+        """A row per product and version, with the drop that opened it and the dates between which it held."""
+        return self.versions.read()
+
+    def _take_in(self, entries: DataFrame, batch: int) -> None:
+        listed = self.entries.write(batch, entries).select("product_id").distinct()
+        their_entries = self.entries.read(batch + 1).join(listed, "product_id", "left_semi")
+        self.versions.write(batch, product_versions(their_entries))
+
+
+def product_versions(entries: DataFrame) -> DataFrame:
+    """The entries that differ from the one before them, numbered and dated. A product has one entry per drop."""
+    in_order = Window.partitionBy("product_id").orderBy(*DROP_ORDER)
+    values = F.struct(*VALUE_COLUMNS)
+    opening = entries.withColumn("opens", ~values.eqNullSafe(F.lag(values).over(in_order))).where("opens")
+    valid_from = F.col("received_at").cast("date")
+    dated = opening.withColumns(
+        {
+            "version": F.row_number().over(in_order).cast("bigint"),
+            "valid_from": valid_from,
+            "valid_to": F.lead(valid_from).over(in_order),
+            "is_current": F.lead("product_id").over(in_order).isNull(),
+        }
+    )
+    return dated.select(*VERSION_COLUMNS)
+
+
+def _entries(first_rows: DataFrame) -> DataFrame:
+    return first_rows.withColumnRenamed("price", "standard_price").select(*ENTRY_COLUMNS)

@@ -1,6 +1,7 @@
 """Entry points that bring a store up to date with the input tables.
 
 Called again with the same ``store_dir``, after a stop or after new rows have arrived, they do only what is left.
+A delivery is taken in whenever it turns up, also if it is stamped earlier than those already loaded.
 """
 
 from functools import partial
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.incremental.fact_store import FactStore
 from tillroll.plans.incremental.loads import LoadLog
-from tillroll.plans.incremental.product_store import ProductStore
+from tillroll.plans.incremental.product_store import ProductHistory, ProductStore, SheetStore
 from tillroll.plans.sales.products import product_lookup
 from tillroll.session import checkpoint, new_folder
 from tillroll.sources.tables import load_inputs, load_products
@@ -23,7 +24,8 @@ def incremental_fact_upsert(
     folder = store_dir or new_folder(spark, "fact-store")
     feeds, products = load_inputs(spark, data_dir, ("row_id", "exported_at"))
     store, load_log = FactStore(spark, folder), LoadLog(spark, f"{folder}/loads")
-    load_log.catch_up(feeds, "exported_at", partial(store.merge, lookup=checkpoint(product_lookup(products))), loads)
+    merge = partial(store.merge, lookup=checkpoint(product_lookup(products)))
+    load_log.catch_up(feeds, ("data_source", "exported_at", "row_id"), merge, loads)
     return store.read()
 
 
@@ -31,9 +33,19 @@ def upsert_product_master(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Merge the product sheets of new drops into the stored master, the latest drop winning, and return it."""
-    folder = store_dir or new_folder(spark, "product-store")
-    products, drops = load_products(spark, data_dir), load_drops(spark, data_dir)
-    store, load_log = ProductStore(spark, folder), LoadLog(spark, f"{folder}/loads")
+    return _merge_drops(spark, data_dir, ProductStore, store_dir or new_folder(spark, "product-store"), loads)
+
+
+def product_version_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, loads: int = 2
+) -> DataFrame:
+    """Take new drops into the stored history of each product's name, category and price, and return it."""
+    return _merge_drops(spark, data_dir, ProductHistory, store_dir or new_folder(spark, "product-history"), loads)
+
+
+def _merge_drops(spark: SparkSession, data_dir: str, kind: type[SheetStore], folder: str, loads: int) -> DataFrame:
+    products, drops = load_products(spark, data_dir), load_drops(spark, data_dir, lasting_ids=True)
+    store, load_log = kind(spark, folder), LoadLog(spark, f"{folder}/loads")
     load_log.apply("product sheet", products, store.start)
-    load_log.catch_up(drops, "received_at", store.merge, loads)
+    load_log.catch_up(drops, ("file_name", "received_at", "drop_id"), store.merge, loads)
     return store.read()

@@ -26,9 +26,14 @@ def refuse_contact_columns(table: DataFrame) -> None:
         raise ValueError(f"Mask the contact details before publishing: {', '.join(exposed)}")
 
 
-def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table in place of any earlier or half-written one, and return the rows that were written."""
+def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a table in place of any earlier or half-written one."""
     table.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+
+
+def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``replace_table``, returning the rows that were written."""
+    replace_table(table, path, partition_by)
     written = table.sparkSession.read.schema(table.schema).parquet(path)
     return written.select(*map(quoted, table.columns)) if partition_by else written
 

@@ -2,9 +2,14 @@
 
 A batch reads only the batches before it and overwrites only its own folder. Running it again after a stop
 therefore gives the same table, and readers never see a folder that is half written.
+
+Every eighth batch first merges the eight before it into one folder, every 64th the 64 before it, and so on. Of n
+batches, readers thus open at most 8 log8 n folders, and each row is rewritten log8 n times. Folders that were merged
+stay for the file system's retention rules to expire.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +18,22 @@ from tillroll.operators.dedupe import keep_last_per_key
 from tillroll.operators.reshape import empty_table, stack_tables
 from tillroll.schema import ddl
 from tillroll.sources.files import is_complete, list_names
-from tillroll.sources.publish import write_table
+from tillroll.sources.publish import replace_table
+
+MERGE_EVERY = 8
+
+
+class _Folder(NamedTuple):
+    """A folder with the rows of the batches from ``first`` to ``last``."""
+
+    name: str
+    first: int
+    last: int
+
+    @classmethod
+    def parse(cls, name: str) -> "_Folder":
+        kind, *numbers = name.split("-")
+        return cls(name, 0 if kind == "snapshot" else int(numbers[0]), int(numbers[-1]))
 
 
 class AppendTable:
@@ -26,43 +46,80 @@ class AppendTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch, in place of any from an earlier attempt, and return them as written."""
+        self._merge_before(batch)
         return self._write(f"batch-{batch}", batch, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        return self._read(self._folders(before)).drop("batch")
+        return self._rows(self._folders(before))
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch."""
-        return max(map(_number, self._folders()), default=-1) + 1
+        return max((folder.last for folder in self._folders()), default=-1) + 1
 
     def compact(self, before: int | None = None, rows: DataFrame | None = None) -> None:
-        """Store the table, or ``rows`` in its place, as one snapshot. Call it when no batch is left to be redone.
-
-        Readers then skip the earlier folders, which stay for the file system's retention rules to expire.
-        """
-        if batches := [_number(folder) for folder in self._folders(before) if folder.startswith("batch-")]:
-            self._write(f"snapshot-{max(batches)}", max(batches), self.read(before) if rows is None else rows)
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The finished batches, newest first, as far back as the latest snapshot."""
+        """Store the table, or ``rows`` in its place, as one snapshot. None of its batches may be left to be redone."""
+        folders = self._folders(before)
+        if folders and not folders[0].name.startswith("snapshot"):
+            self._write(f"snapshot-{folders[0].last}", folders[0].last, self._rows(folders) if rows is None else rows)
+
+    def _merge_before(self, batch: int) -> None:
+        span = 1
+        while batch and batch % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        folders = [folder for folder in self._folders(batch) if folder.last >= batch - span] if span > 1 else []
+        if len(folders) > 1:
+            self._write(f"merged-{folders[-1].first}-{folders[0].last}", folders[0].last, self._rows(folders))
+
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """The fewest finished folders that hold all batches, newest first."""
+        found = map(_Folder.parse, list_names(self.spark, self.path))
         folders = []
-        for name in sorted(list_names(self.spark, self.path), key=lambda name: (_number(name), name), reverse=True):
-            if (before is None or _number(name) < before) and is_complete(self.spark, f"{self.path}/{name}"):
-                folders.append(name)
-                if name.startswith("snapshot-"):
-                    break
+        for folder in sorted(found, key=lambda folder: (folder.last, -folder.first, folder.name), reverse=True):
+            if (before is None or folder.last < before) and is_complete(self.spark, f"{self.path}/{folder.name}"):
+                folders.append(folder)
+                before = folder.first
         return folders
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _rows(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._scan([folder.name for folder in folders]).drop("batch")
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         columns = {**self.columns, "batch": "bigint"}
-        if not folders:
+        if not names:
             return empty_table(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        reader = self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self.path}/{name}" for name in names])
+
+    def _write(self, name: str, batch: int, rows: DataFrame) -> DataFrame:
+        typed = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.columns.items()]
+        self._store(rows.selectExpr(*typed, f"{batch}L AS batch"), f"{self.path}/{name}")
+        return self._scan([name]).drop("batch")
 
-    def _write(self, folder: str, batch: int, rows: DataFrame) -> DataFrame:
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
-        return write_table(rows.selectExpr(*typed, f"{batch}L AS batch"), f"{self.path}/{folder}").drop("batch")
+    def _store(self, rows: DataFrame, path: str) -> None:
+        replace_table(rows, path)
+
+
+class PartitionedTable(AppendTable):
+    """A table with a subfolder for each value of an integer column, so that a reader can leave most unopened."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], partition_by: str):
+        super().__init__(spark, path, columns)
+        self.partition_by = partition_by
+
+    def read_partitions(self, values: Collection[int], before: int | None = None) -> DataFrame:
+        """The rows with one of the values, now or before a batch."""
+        wanted = {f"part={value}" for value in values}
+        return self._scan(
+            [
+                f"{folder.name}/{part}"
+                for folder in self._folders(before)
+                for part in wanted.intersection(list_names(self.spark, f"{self.path}/{folder.name}"))
+            ]
+        ).drop("batch")
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        replace_table(rows.withColumn("part", F.col(self.partition_by)).hint("rebalance", "part"), path, ["part"])
 
 
 class UpsertTable(AppendTable):
@@ -74,24 +131,19 @@ class UpsertTable(AppendTable):
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The latest row of each key, or of the keys in ``only``, now or before a batch."""
-        folders = self._folders(before)
-        versions = self._read(folders) if only is None else self._read(folders).join(only, self.keys, "left_semi")
+        return self._rows(self._folders(before), only)
+
+    def _rows(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
+        versions = self._scan([folder.name for folder in folders])
+        versions = versions if only is None else versions.join(only, self.keys, "left_semi")
         return (keep_last_per_key(versions, self.keys, ["batch"]) if len(folders) > 1 else versions).drop("batch")
 
 
 class TotalsTable(UpsertTable):
-    """Running totals per key. Such a table is cheap to rewrite, so it compacts itself every so many batches."""
-
-    compact_every = 50
+    """Running totals per key."""
 
     def add(self, batch: int, amounts: DataFrame) -> None:
         """Add rows with all the table's columns to the totals of their keys; negative amounts take back."""
-        if batch % self.compact_every == 0:
-            self.compact(before=batch)
         entries = stack_tables([amounts.selectExpr(*self.columns, "true AS is_new"), self.read(batch)])
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
         self.write(batch, entries.groupBy(*self.keys).agg(*sums, F.bool_or("is_new").alias("changed")).where("changed"))
-
-
-def _number(folder: str) -> int:
-    return int(folder.rpartition("-")[2])

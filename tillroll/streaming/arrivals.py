@@ -1,14 +1,15 @@
 """The input tables as streams of the files that arrive in their folders."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schema import DROP_COLUMNS, EXPORT_COLUMNS, FEED_COLUMNS, FEEDS, WORKBOOK_DROPS, ddl
+from tillroll.schema import BUSINESS_COLUMNS, DROP_COLUMNS, EXPORT_COLUMNS, FEEDS, WORKBOOK_DROPS, ddl
 from tillroll.session import run_together
-from tillroll.sources.files import is_complete, is_folder
-from tillroll.sources.publish import write_table
+from tillroll.sources.files import count_files, is_complete, is_folder
+from tillroll.sources.publish import replace_table
 from tillroll.sources.tables import check_schema, read_table, stack_feeds, table_path
 
 
@@ -17,25 +18,38 @@ def table_stream(
 ) -> DataFrame:
     """A table as a stream with the stated columns, paced to take what is there now in about ``batches`` batches.
 
-    A folder of files is followed in place. A stream can't take a file in parts, so a table that is archived as
-    one file is first cut into files under ``job_folder``, once, by ranges of its first column. No row changes.
+    A folder of files is followed in place. A stream can take a file only whole and only once, so the rows of a
+    table that is one file are copied to ``audit`` in ``job_folder``: at each start, those that aren't there yet.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     check_schema(table, columns, name)
+    reader = spark.readStream.schema(ddl(columns))
     if not is_folder(spark, path):
-        path = f"{job_folder}/archive/{name}"
-        if not is_complete(spark, path):
-            write_table(table.repartitionByRange(batches * table.rdd.getNumPartitions(), next(iter(columns))), path)
-    files = len(spark.read.schema(ddl(columns)).parquet(path).inputFiles())
-    return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(path)
+        path, reader = f"{job_folder}/audit/{name}", reader.option("recursiveFileLookup", True)
+        _copy_new_rows(table.select(*columns), path, batches)
+    return reader.option("maxFilesPerTrigger", max(count_files(spark, path) // batches, 1)).parquet(path)
 
 
-def feed_stream(spark: SparkSession, data_dir: str, job_folder: str, batches: int) -> DataFrame:
-    """Both sales feeds as one stream, stacked as for the batch jobs."""
-    streams = {name: partial(table_stream, spark, data_dir, name, FEED_COLUMNS, job_folder, batches) for name in FEEDS}
+def feed_stream(
+    spark: SparkSession, data_dir: str, job_folder: str, batches: int, needed: Collection[str] = BUSINESS_COLUMNS
+) -> DataFrame:
+    """Both sales feeds as one stream, stacked as for the batch jobs. Business columns not ``needed`` are null."""
+    columns = EXPORT_COLUMNS | {name: BUSINESS_COLUMNS[name] for name in needed}
+    streams = {name: partial(table_stream, spark, data_dir, name, columns, job_folder, batches) for name in FEEDS}
     return stack_feeds(run_together(spark, streams), tuple(EXPORT_COLUMNS))
 
 
 def drop_stream(spark: SparkSession, data_dir: str, job_folder: str, batches: int) -> DataFrame:
     """The workbook drops as a stream."""
     return table_stream(spark, data_dir, WORKBOOK_DROPS, DROP_COLUMNS, job_folder, batches)
+
+
+def _copy_new_rows(table: DataFrame, path: str, batches: int) -> None:
+    """Add a subfolder with the rows that no earlier one has, dealt over enough files for so many batches."""
+    number = next(number for number in count() if not is_complete(table.sparkSession, f"{path}/copy-{number}"))
+    files = batches * max(table.rdd.getNumPartitions(), 1)
+    if number:
+        copied = table.sparkSession.read.parquet(*[f"{path}/copy-{earlier}" for earlier in range(number)])
+        table = table.exceptAll(copied)
+    if not number or not table.isEmpty():
+        replace_table(table.repartition(files, table.columns[0]), f"{path}/copy-{number}")

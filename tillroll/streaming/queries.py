@@ -1,12 +1,13 @@
 """Entry points that run a streaming job until it has caught up with the input tables, and return its result.
 
 Called again with the same ``job_dir``, a job resumes and reads only the files that have arrived since.
+Its subfolder ``audit`` may hold raw rows with contact details: restrict access to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import new_folder
-from tillroll.sources.tables import load_products
+from tillroll.sources.tables import REQUIRED_COLUMNS, load_products
 from tillroll.streaming.arrivals import drop_stream, feed_stream
 from tillroll.streaming.landing import WorkbookLanding
 from tillroll.streaming.monitors import ExportQuality, PaymentOutcomes
@@ -34,7 +35,7 @@ def stream_payment_outcomes(
 ) -> DataFrame:
     """Each transaction's payment outcome, from attempts that arrive in any order and weeks apart."""
     folder = job_dir or new_folder(spark, "payment-outcomes")
-    return PaymentOutcomes(spark, folder).catch_up(feed_stream(spark, data_dir, folder, batches))
+    return PaymentOutcomes(spark, folder).catch_up(feed_stream(spark, data_dir, folder, batches, REQUIRED_COLUMNS))
 
 
 def stream_export_quality(
@@ -42,7 +43,7 @@ def stream_export_quality(
 ) -> DataFrame:
     """The defect counts of each feed's weekly exports."""
     folder = job_dir or new_folder(spark, "export-quality")
-    return ExportQuality(spark, folder).catch_up(feed_stream(spark, data_dir, folder, batches))
+    return ExportQuality(spark, folder).catch_up(feed_stream(spark, data_dir, folder, batches, REQUIRED_COLUMNS))
 
 
 def stream_workbook_landing(

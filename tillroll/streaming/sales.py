@@ -2,14 +2,16 @@
 
 They must recognise a copy however late it comes. Spark's streaming deduplication would hold every row ever seen
 in its state store and send all copies of a row to one task. These jobs reduce each batch first and compare it
-with the fingerprints in their stored tables.
+with the stored fingerprints of its months.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.money import TOTAL_AMOUNT
 from tillroll.plans.incremental.fact_store import ESSENTIAL_COLUMNS, FactStore
-from tillroll.plans.sales.cleaning import distinct_rows, keep_positive, stored_copies, with_fingerprint
+from tillroll.plans.incremental.fingerprints import FingerprintIndex
+from tillroll.plans.sales.cleaning import distinct_rows, keep_positive, with_fingerprint
 from tillroll.plans.sales.fact import finish_sales
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import SALE_COLUMNS
@@ -29,12 +31,14 @@ class MaskedRows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
         self.lookup = checkpoint(product_lookup(products))
-        self.rows = AppendTable(spark, f"{folder}/masked_rows", {**SALE_COLUMNS, "fingerprint": "binary"})
+        self.rows = AppendTable(spark, f"{folder}/published/masked_rows", {**SALE_COLUMNS, "fingerprint": "binary"})
+        self.fingerprints = FingerprintIndex(spark, f"{folder}/fingerprints")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         masked = finish_sales(with_fingerprint(keep_positive(distinct_rows(rows))), self.lookup)
-        seen = stored_copies(self.rows.read(batch).select("fingerprint"), rows)
-        self.rows.write(batch, masked.join(seen, "fingerprint", "left_anti"))
+        seen = self.fingerprints.copies_of(rows, batch)
+        written = self.rows.write(batch, masked.join(seen, "fingerprint", "left_anti"))
+        self.fingerprints.add(batch, written.withColumn("row_id", F.lit(None)))
 
     def result(self) -> DataFrame:
         return self.rows.read().drop("fingerprint")
