@@ -105,6 +105,16 @@ def test_categories_are_learnt_from_train_rows_alone(spark, tmp_path, train, exp
     assert [row.predicted_category for row in predictions.collect()] == [expected] * len(rows)
 
 
+def test_any_number_of_categories_is_learnt_alike(spark, tmp_path):
+    def name(kind: int) -> str:
+        return "common " + str(kind).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    rows = [product(5 * kind + 1, str(kind), name(kind), f"{kind}", 10.0) for kind in range(70_000)]
+    rows += [product(5 * kind, f"t{kind}", f"{name(kind)} unseen", f"{kind}", 20.0) for kind in range(0, 70_000, 70)]
+    predictions = predict_product_category(spark, samples.write_tables(tmp_path, {PRODUCTS: rows}))
+    assert predictions.where("predicted_category = known_category").count() == len(rows)
+
+
 def test_segments_are_tight_and_numbered_by_revenue(spark, medium_dir):
     sales = stated_result("dashboard_sales", medium_dir).to_pandas(date_as_object=False).dropna(subset="date")
     expected = sales.groupby("customer_id").agg(last=("date", "max"), sales=("date", "size"), paid=("revenue", "sum"))

@@ -1,49 +1,42 @@
-"""Proposing a category from a product's name and price, by naive Bayes over the name's words and a price band."""
+"""Proposing a category from a product's name and price, by naive Bayes over the name's words and a price band.
+
+The model is a table of counts per term and category, applied by joins. Each term of a product proposes the category
+in which it is commonest, and only those are scored, so the work per product doesn't grow with the categories.
+"""
 
 import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.errors import InputError
+from tillroll.operators.joins import join_lookup
 from tillroll.plans.sales.products import MISSING_PRODUCT_LABEL
-from tillroll.session import checkpoint
+from tillroll.session import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
 # One labelled row in this many is held out to measure accuracy.
 TEST_EVERY = 5
 
-# Every task gets the model, a weight per category and hashed word. More categories get fewer hash buckets.
-MAX_WEIGHTS = 2**24
-MAX_BUCKETS, MIN_BUCKETS = 2**16, 2**8
-
 # Little smoothing lets one telling word, such as "sofa", outweigh the brand and series around it.
 SMOOTHING = 0.05
 
+# A term that every product has. Its count is a category's prior, and it proposes the largest category.
+_ANY_PRODUCT = "*"
+
 
 def predict_categories(cleaned_products: DataFrame) -> DataFrame:
     """Every row's known category, its split (train, test or unlabelled) and the category that the model proposes."""
     known = F.when(~F.col("category").isin(MISSING_PRODUCT_LABEL, ""), F.col("category"))
     split = F.when(known.isNull(), "unlabelled").when(F.col("row_id") % TEST_EVERY == 0, "test").otherwise("train")
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{M}]+"), 0)
-    price_band = F.expr("array(concat_ws(' ', 'price', rint(log2(price))))")
-    rows = checkpoint(
-        cleaned_products.select(
-            "row_id", known.alias("known_category"), split.alias("split"), F.concat(words, price_band).alias("terms")
-        )
+    terms = F.array_union(words, F.array(F.expr("concat_ws(' ', 'price', rint(log2(price)))"), F.lit(_ANY_PRODUCT)))
+    rows = stage(
+        cleaned_products.select("row_id", known.alias("known_category"), split.alias("split"), terms.alias("terms"))
     )
-
-    train = rows.where("split = 'train'")
-    categories = train.select("known_category").distinct().count()
-    if categories:
-        rows = _predict(train, rows, _hash_buckets(categories))
-    else:
-        rows = rows.withColumn("predicted_category", F.lit(None).cast("string"))
-    return rows.select("row_id", "known_category", "split", "predicted_category")
+    train = rows.where("split = 'train'").select(F.col("known_category").alias("category"), _each_term())
+    predictions = _likeliest(rows, stage(train.groupBy("term", "category").count()))
+    return checkpoint(rows.drop("terms").join(predictions, "row_id", "left"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
@@ -54,19 +47,24 @@ def held_out_accuracy(predictions: DataFrame) -> float | None:
     return accuracy
 
 
-def _hash_buckets(categories: int) -> int:
-    buckets = min(MAX_BUCKETS, MAX_WEIGHTS // categories)
-    if buckets < MIN_BUCKETS:
-        raise InputError(f"The products have {categories} different categories, too many to be labels to learn")
-    return buckets
+def _each_term() -> Column:
+    return F.explode("terms").alias("term")
+
 
+def _likeliest(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``row_id`` and ``predicted_category``; ties go by name. Terms that no train row has are ignored."""
+    proposals = counts.groupBy("term").agg(F.expr("min_by(category, struct(-count, category)) AS category"))
+    sizes = counts.groupBy("category").agg(F.sum("count").alias("size"))
+    vocabulary = proposals.count()
 
-def _predict(train: DataFrame, rows: DataFrame, buckets: int) -> DataFrame:
-    stages = [
-        StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    indexer, hasher, bayes = Pipeline(stages=stages).fit(train).stages
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return namer.transform(bayes.transform(hasher.transform(rows)))
+    proposed = join_lookup(rows.select("row_id", _each_term()), proposals, ["term"], "inner")
+    candidates = proposed.groupBy("row_id").agg(
+        F.collect_list("term").alias("terms"), F.explode(F.collect_set("category")).alias("category")
+    )
+    evidence = join_lookup(candidates, sizes, ["category"]).select("row_id", "category", "size", _each_term())
+    likelihood = (F.coalesce("count", F.lit(0)) + SMOOTHING) / (F.col("size") + SMOOTHING * vocabulary)
+    # Summed as decimals, so that the order of the terms can't decide a close call.
+    weight = F.log(F.when(F.col("term") == _ANY_PRODUCT, F.col("count")).otherwise(likelihood)).cast("decimal(18,9)")
+    scores = join_lookup(evidence, counts, ["term", "category"]).groupBy("row_id", "category")
+    best = F.expr("min_by(category, struct(-score, category)) AS predicted_category")
+    return scores.agg(F.sum(weight).alias("score")).groupBy("row_id").agg(best)
