@@ -1,16 +1,22 @@
 """Any measure at any grouping, against a brute-force evaluation of each group."""
 
+from calendar import monthrange
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
+from tests import samples
 from tests.comparison import assert_same_rows, stated_result
+from tests.samples import product, sale
 from tillroll.errors import InputError
 from tillroll.plans.dashboard import queries, visuals
 from tillroll.plans.dashboard.explore import MEASURES, evaluate
 from tillroll.plans.dashboard.measures import ATTRIBUTES, DATE_ATTRIBUTES, cells, model_of_sales
 from tillroll.plans.sales.fact import load_sales
+from tillroll.plans.star.queries import publish_star_schema
+from tillroll.schema import FEEDS, PRODUCTS
 from tillroll.session import checkpoint
 
 
@@ -22,7 +28,17 @@ def model(spark, odd_dir):
 @pytest.fixture(scope="module")
 def sales(odd_dir) -> list[dict]:
     rows = stated_result("dashboard_sales", odd_dir).to_pylist()
-    return [{**row, "index": row["date"] and row["year"] * 12 + row["month"] - 1} for row in rows]
+    return [{**row, **(attributes(row["date"]) if row["date"] else dict.fromkeys(DATE_ATTRIBUTES))} for row in rows]
+
+
+def attributes(day: date) -> dict:
+    of_month = dict(year=day.year, quarter=f"Q{(day.month + 2) // 3}", month=day.month, month_name=f"{day:%B}")
+    return dict(of_month, date=day, week_of_year=int(f"{day:%V}"), day_name=f"{day:%A}", is_weekend=day.weekday() > 4)
+
+
+def a_month_later(day: date) -> date:
+    year, month = day.year + day.month // 12, day.month % 12 + 1
+    return date(year, month, min(day.day, monthrange(year, month)[1]))
 
 
 def chosen(rows, filters):
@@ -45,24 +61,25 @@ def leader(rows, name):
 
 
 def calendar(sales, slicers) -> list[dict]:
-    sold = [row["index"] for row in sales if row["date"]]
-    of_years = [year * 12 + month for year in slicers.get("year", ()) if year for month in range(12)]
-    days = {index: date(index // 12, index % 12 + 1, 1) for index in of_years or range(min(sold), max(sold) + 1)}
+    sold = [row["date"] for row in sales if row["date"]]
+    spans = [(date(year, 1, 1), date(year, 12, 31)) for year in slicers.get("year", ()) if year]
     return [
-        dict(index=index, year=day.year, quarter=f"Q{(day.month + 2) // 3}", month=day.month, month_name=f"{day:%B}")
-        for index, day in days.items()
+        attributes(first + timedelta(days))
+        for first, last in spans or [(min(sold), max(sold))]
+        for days in range((last - first).days + 1)
     ]
 
 
 def brute_force(sales, by, slicers):
+    all_days = calendar(sales, slicers)
     for group in {tuple(row[name] for name in by) for row in chosen(sales, slicers)}:
         filters = {**slicers, **{name: [value] for name, value in zip(by, group)}}
         rows = chosen(sales, filters)
         date_filters = {name: values for name, values in filters.items() if name in DATE_ATTRIBUTES}
         any_date = chosen(sales, {name: values for name, values in filters.items() if name not in date_filters})
-        months = [month["index"] for month in chosen(calendar(sales, slicers), date_filters)]
-        year_so_far = range(max(months) // 12 * 12, max(months) + 1) if months else ()
-        previous = revenue(chosen(any_date, {"index": [index - 1 for index in months]}))
+        days = {day["date"] for day in chosen(all_days, date_filters)}
+        dated, last = [row for row in any_date if row["date"]], max(days, default=date.min)
+        previous = revenue([row for row in dated if a_month_later(row["date"]) in days])
         online, offline = (revenue(chosen(sales, {**filters, "channel": [name]})) for name in ("online", "offline"))
         orders = sum(row["transaction_id"] is not None for row in rows)
         rates = [row["rate"] for row in rows if row["rate"] is not None]
@@ -79,7 +96,7 @@ def brute_force(sales, by, slicers):
             "online_pct": ratio(online, revenue(rows), 0.0) * 100,
             "previous_revenue": previous,
             "growth_pct": ratio(revenue(rows) - (previous or 0), previous, 0.0) * 100,
-            "ytd_revenue": revenue(chosen(any_date, {"index": year_so_far})),
+            "ytd_revenue": revenue([row for row in dated if date(last.year, 1, 1) <= row["date"] <= last]),
             "top_city": leader(rows, "city"),
             "top_product": leader(rows, "product_name"),
         }
@@ -92,6 +109,8 @@ def brute_force(sales, by, slicers):
         ((), {"category": ["Clothing", None]}),
         (("channel", "quarter"), {"year": [2025, None], "channel": ["offline", "nan"], "payment_method": ["Card"]}),
         (("city",), {"month_name": ["January", "March"], "category": ["Electronics"]}),
+        (("date",), {"year": [2025], "month": [1, 2, 3]}),
+        (("week_of_year", "day_name"), {"is_weekend": [True], "category": ["Electronics"]}),
     ],
 )
 def test_all_measures(model, sales, by, slicers):
@@ -119,6 +138,7 @@ def test_a_slicer_without_values_selects_nothing(model):
         {"wanted": ["revenue"], "by": ["email"]},
         {"wanted": ["revenue"], "slicers": {"city": "Alpha"}},
         {"wanted": ["revenue"], "slicers": {"year": ["last"]}},
+        {"wanted": ["revenue"], "slicers": {"date": ["yesterday"]}},
         {"wanted": ["revenue"], "by": ["city"], "show_empty_months": True},
     ],
 )
@@ -138,7 +158,28 @@ def test_wide_matrix_has_a_column_per_requested_city(model, sales):
     assert_same_rows(wide.collect(), expected)
 
 
-def test_wide_matrix_defaults_to_the_best_cities(spark, worked_dir):
+def test_wide_matrix_shows_every_city_and_the_sales_without_one(spark, worked_dir, model, sales):
     wide = queries.category_city_wide(spark, worked_dir)
-    assert wide.columns == ["category", "Delhi", "Mumbai", "Pune"]
-    assert ("Electronics", 105000, 43200, None) in wide.collect()
+    assert wide.columns == ["category", "Delhi", "Mumbai", "(no city)", "Pune"]
+    assert ("Electronics", 105000, 43200, None, None) in wide.collect()
+    sliced = queries.category_city_wide(spark, worked_dir, slicers={"year": [2025], "quarter": ["Q4"]})
+    assert [row.asDict() for row in sliced.collect()] == [{"category": "Electronics", "Mumbai": 43200}]
+
+    whole = visuals.category_city_wide(model)
+    assert len(whole.columns) == len({row["city"] for row in sales}) + 1 > 50
+    assert sum(cell or 0 for row in whole.collect() for cell in row[1:]) == revenue(sales)
+    assert visuals.category_city_wide(model.limit(0)).collect() == []
+
+
+def test_slicing_a_published_star_opens_only_the_years_in_reach(spark, tmp_path):
+    days = ["06-01-2023", "12-15-2024", "01-15-2025", "01-15-2026"]
+    tables = {FEEDS[0]: [sale(n, transaction_date=day) for n, day in enumerate(days)], PRODUCTS: [product(1, "101")]}
+    data_dir, star_dir = samples.write_tables(tmp_path / "in", {**tables, FEEDS[1]: []}), f"{tmp_path}/star"
+    publish_star_schema(spark, data_dir, star_dir)
+    request = {"by": ["day_name"], "slicers": {"year": [2025], "date": ["2025-01-15"]}}
+    expected = queries.interactive_dashboard_slicing(spark, data_dir, **request).collect()
+    assert [(row.day_name, row.revenue, row.previous_revenue) for row in expected] == [("Wednesday", 100, 100)]
+
+    for part in Path(star_dir).glob("fact_transactions/transaction_year=2026/*.parquet"):
+        part.write_text("made-up damage, which fails any reader of this file")
+    assert queries.interactive_dashboard_slicing(spark, "absent", star_dir=star_dir, **request).collect() == expected

@@ -122,3 +122,13 @@ def calendar_columns(date: ColumnOrName, prefix: str = "") -> dict[str, Column]:
         f"{prefix}month_name": month_name(date),
         f"{prefix}quarter": quarter_label(date),
     }
+
+
+def week_columns(date: ColumnOrName) -> dict[str, Column]:
+    """The date's ISO week, its day from Monday as 1, that day's name, and whether it is a Saturday or Sunday."""
+    return {
+        "week_of_year": F.weekofyear(date),
+        "day_of_week": F.weekday(date) + 1,
+        "day_name": day_name(date),
+        "is_weekend": F.weekday(date) >= 5,
+    }

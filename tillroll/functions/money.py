@@ -31,9 +31,19 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_AMOUNT)
 
 
-def exact_rate(rate: ColumnOrName) -> Column:
-    """A rate to six decimals, so that its mean is the same however rows are partitioned; null if not finite."""
-    return as_column(rate).try_cast("decimal(28,6)")
+def rate_parts(rate: ColumnOrName) -> tuple[Column, Column, Column]:
+    """What to sum for the mean of the finite rates: an exact part, an outsized part, and 1 for each that counts.
+
+    The exact part is the rate to six decimals, so that a mean is the same however rows are partitioned. A rate
+    too large for that, from 1e22 on, has no fraction left and is summed as a double.
+    """
+    exact, is_finite = as_column(rate).try_cast("decimal(28,6)"), F.abs(rate) < float("inf")
+    return exact, F.when(is_finite & (F.abs(rate) >= 1e22), as_column(rate)), F.when(is_finite, 1).otherwise(0)
+
+
+def mean_rate(exact: ColumnOrName, outsized: ColumnOrName, count: ColumnOrName) -> Column:
+    """The mean from the sums of the ``rate_parts``; null if no rate counts."""
+    return safe_divide(F.coalesce(as_column(exact).cast("double"), F.lit(0)) + F.coalesce(outsized, F.lit(0)), count)
 
 
 def growth_pct(current: ColumnOrName, previous: ColumnOrName) -> Column:

@@ -2,8 +2,8 @@
 
 Filtering first would be wrong for two kinds of measure, so each kind gets the slicers that apply to it. Channel
 measures override the channel, whether it is sliced or grouped by. Time measures reach outside the chosen dates:
-growth compares a group's months with the same months moved back by one, and year to date runs from January to
-the group's last month.
+growth compares a group's days with those that fall on them a month later, so a whole month with the whole month
+before, and year to date runs from 1 January to the group's last day.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import InputError
-from tillroll.functions.dates import calendar_columns
+from tillroll.functions.dates import calendar_columns, week_columns
 from tillroll.functions.money import growth_pct
+from tillroll.operators.calendar import date_span, every_period
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.reshape import list_rows
 from tillroll.plans.dashboard import measures
 from tillroll.plans.dashboard.measures import ATTRIBUTES, DATE_ATTRIBUTES, cells, revenue
-from tillroll.plans.dashboard.slicers import Slicers, slice_sales
+from tillroll.plans.dashboard.slicers import Slicers, check_slicers, slice_sales
 from tillroll.schema import OFFLINE, ONLINE
 from tillroll.session import checkpoint
 
@@ -38,8 +39,6 @@ TIME_MEASURES = ("previous_revenue", "growth_pct", "ytd_revenue")
 LEADER_MEASURES = {"top_city": "city", "top_product": "product_name"}
 MEASURES = (*SUMMED_MEASURES, *DISTINCT_MEASURES, *CHANNEL_MEASURES, *TIME_MEASURES, *LEADER_MEASURES)
 
-_MONTH_INDEX = "year * 12 + month - 1"
-
 
 def evaluate(
     model: DataFrame,
@@ -57,13 +56,16 @@ def evaluate(
     """
     slicers = slicers or {}
     _check_request(wanted, by, slicers, show_empty_months)
+    check_slicers(model, slicers)
     counted = {name: column for name, column in DISTINCT_MEASURES.items() if name in wanted}
     leaders = {name: column for name, column in LEADER_MEASURES.items() if name in wanted}
 
-    # One pass over the sales; every measure then reads these cells.
-    grain = [*DATE_ATTRIBUTES, "channel", *by, *slicers, *counted.values(), *leaders.values()]
-    in_reach = slice_sales(model, slicers, ignore=(*DATE_ATTRIBUTES, "channel"))
-    rows = checkpoint(cells(in_reach, *grain))
+    # One pass over the sales; every measure then reads these cells. They are dated by month unless days matter.
+    unit = "DAY" if {*by, *slicers} & set(measures.DAY_ATTRIBUTES) else "MONTH"
+    grain = ["date", *measures.MONTH_ATTRIBUTES, "channel", *by, *slicers, *counted.values(), *leaders.values()]
+    in_reach = slice_sales(model, _reach(slicers, looks_back=bool(set(wanted) & set(TIME_MEASURES))))
+    dated = in_reach if unit == "DAY" else in_reach.withColumn("date", F.trunc("date", "month"))
+    rows = checkpoint(cells(dated, *grain))
     selected = slice_sales(rows, slicers)
 
     result = selected.groupBy(*by).agg(
@@ -71,12 +73,12 @@ def evaluate(
         *[measures.distinct_values(column).alias(name) for name, column in counted.items()],
     )
     if show_empty_months:
-        periods = _chosen_months(rows, slicers).select(*by).distinct()
+        periods = _chosen_dates(rows, slicers, unit).select(*by).distinct()
         result = join_lookup(periods, result, by).fillna(0, ["total_orders", *counted])
     if set(wanted) & set(CHANNEL_MEASURES):
         result = _with_channel_measures(result, rows, by, slicers)
     if set(wanted) & set(TIME_MEASURES):
-        result = _with_time_measures(result, rows, by, slicers)
+        result = _with_time_measures(result, rows, by, slicers, unit)
     for name, column in leaders.items():
         leader = F.expr(f"min_by({column}, struct(-revenue, {column})) AS {name}")
         result = join_lookup(result, cells(selected, *by, column).groupBy(*by).agg(leader), by)
@@ -92,16 +94,24 @@ def _check_request(wanted: Sequence[str], by: Sequence[str], slicers: Slicers, s
         raise InputError(f"Empty months can be shown only when grouping by {', '.join(DATE_ATTRIBUTES)}")
 
 
-def _chosen_months(rows: DataFrame, slicers: Slicers) -> DataFrame:
-    """The months that the date slicers choose: of the chosen years, or else from the rows' first to their last."""
-    if years := [year for year in slicers.get("year", ()) if year is not None]:
-        indexes = {year * 12 + month for year in years for month in range(12)}
-        months = list_rows(rows.sparkSession, "month_index", sorted(indexes))
+def _reach(slicers: Slicers, looks_back: bool) -> Slicers:
+    """The slicers that hold for every measure. Time measures look back no further than into the year before."""
+    reach = {name: chosen for name, chosen in slicers.items() if name not in (*DATE_ATTRIBUTES, "channel")}
+    if "year" in slicers:
+        reach["year"] = [*slicers["year"], *[year - 1 for year in slicers["year"] if looks_back and year is not None]]
+    return reach
+
+
+def _chosen_dates(rows: DataFrame, slicers: Slicers, unit: str) -> DataFrame:
+    """The days or months that the date slicers choose: of the chosen years, or else within the rows' span."""
+    if years := {year for year in slicers.get("year", ()) if year is not None}:
+        spans = list_rows(rows.sparkSession, "year", sorted(years)).selectExpr(
+            "make_date(year, 1, 1) AS first_date", "make_date(year, 12, 31) AS last_date"
+        )
     else:
-        months = rows.selectExpr(f"explode(sequence(min({_MONTH_INDEX}), max({_MONTH_INDEX}))) AS month_index")
-    first_day = F.expr("make_date(month_index div 12, month_index % 12 + 1, 1)")
-    date_slicers = {name: chosen for name, chosen in slicers.items() if name in DATE_ATTRIBUTES}
-    return slice_sales(months.withColumns(calendar_columns(first_day)), date_slicers)
+        spans = date_span(rows)
+    calendar = every_period(spans, unit).withColumns({**calendar_columns("date"), **week_columns("date")})
+    return slice_sales(calendar, {name: chosen for name, chosen in slicers.items() if name in DATE_ATTRIBUTES})
 
 
 def _with_channel_measures(result: DataFrame, rows: DataFrame, by: Sequence[str], slicers: Slicers) -> DataFrame:
@@ -114,22 +124,25 @@ def _with_channel_measures(result: DataFrame, rows: DataFrame, by: Sequence[str]
     return join_lookup(result, channels, keys).withColumn("online_pct", measures.online_pct())
 
 
-def _with_time_measures(result: DataFrame, rows: DataFrame, by: Sequence[str], slicers: Slicers) -> DataFrame:
+def _with_time_measures(
+    result: DataFrame, rows: DataFrame, by: Sequence[str], slicers: Slicers, unit: str
+) -> DataFrame:
     periods = [name for name in by if name in DATE_ATTRIBUTES]
     others = [name for name in by if name not in DATE_ATTRIBUTES]
-    months = _chosen_months(rows, slicers)
-
-    # For each period, the months that feed its two measures. A month feeds 13 periods at most.
-    moved_back = months.selectExpr(*periods, "month_index - 1 AS month_index", "false AS is_ytd")
-    since_january = (
-        months.groupBy(*periods)
-        .agg(F.max("month_index").alias("last"))
-        .selectExpr(*periods, "explode(sequence(last - last % 12, last)) AS month_index", "true AS is_ytd")
-    )
-    any_date = slice_sales(rows, slicers, ignore=DATE_ATTRIBUTES).withColumn("month_index", F.expr(_MONTH_INDEX))
+    chosen = _chosen_dates(rows, slicers, unit)
+
+    # For each period, the dates that feed its two measures. A date feeds the periods of one year at most.
+    month_ago = "add_months(date, -1)"
+    same_day = f"sequence({month_ago}, IF(date = last_day(date), last_day({month_ago}), {month_ago}))"
+    matched = chosen.where(f"day(date) = day({month_ago})")
+    moved_back = matched.selectExpr(*periods, f"explode({same_day}) AS sold_on", "false AS is_ytd")
+    year_so_far = f"sequence(trunc(last, 'year'), last, INTERVAL 1 {unit})"
+    ends = chosen.groupBy(*periods).agg(F.max("date").alias("last"))
+    since_january = ends.selectExpr(*periods, f"explode({year_so_far}) AS sold_on", "true AS is_ytd")
+    any_date = slice_sales(rows, slicers, ignore=DATE_ATTRIBUTES).withColumnRenamed("date", "sold_on")
     reached = (
-        cells(any_date, *others, "month_index")
-        .join(moved_back.unionByName(since_january), "month_index")
+        cells(any_date, *others, "sold_on")
+        .join(moved_back.unionByName(since_january), "sold_on")
         .groupBy(*by)
         .agg(revenue(~F.col("is_ytd")).alias("previous_revenue"), revenue(F.col("is_ytd")).alias("ytd_revenue"))
     )

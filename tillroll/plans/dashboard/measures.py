@@ -4,46 +4,53 @@ The model carries each sale's additive ``PARTS``. A measure built from them give
 over ``cells``, their sums at a finer grain, so large tables are reduced once before anything is multiplied.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import TOTAL_AMOUNT, exact_rate
+from tillroll.functions.dates import week_columns
+from tillroll.functions.money import TOTAL_AMOUNT, mean_rate, rate_parts
 from tillroll.functions.numbers import safe_divide
 
-DATE_ATTRIBUTES = ("year", "quarter", "month", "month_name")
+MONTH_ATTRIBUTES = ("year", "quarter", "month", "month_name")
+DAY_ATTRIBUTES = ("date", "week_of_year", "day_name", "is_weekend")
+DATE_ATTRIBUTES = (*MONTH_ATTRIBUTES, *DAY_ATTRIBUTES)
 ATTRIBUTES = (*DATE_ATTRIBUTES, "city", "category", "channel", "payment_method", "product_name")
-PARTS = ("revenue", "orders", "discount_sum", "discount_count")
+_DISCOUNT_PARTS = ("discount_sum", "discount_outsized", "discount_count")
+PARTS = ("revenue", "orders", *_DISCOUNT_PARTS)
 
-# The model's names for columns of the flat fact.
-_FLAT_NAMES = {
-    "transaction_date_parsed": "date",
-    "transaction_year": "year",
-    "transaction_quarter": "quarter",
-    "transaction_month": "month",
-    "transaction_month_name": "month_name",
-    "category_standard": "category",
-    "purchase_location": "channel",
-}
+# The model's names for columns of the star schema's fact, and that one's names for columns of the flat fact.
+_FACT_NAMES = {f"transaction_{name}": name for name in MONTH_ATTRIBUTES}
+_FLAT_NAMES = {"transaction_date_parsed": "date", "category_standard": "category", "purchase_location": "channel"}
 
 
-def model_of_star(joined: DataFrame) -> DataFrame:
-    """The model of a fact that is joined to its dimensions."""
-    rate = exact_rate("discount")
-    return joined.select(
-        "date",
-        *ATTRIBUTES,
-        "transaction_id",
-        "customer_id",
+@cache
+def _model_columns() -> tuple[Column, ...]:
+    of_week = week_columns("date")
+    return (
+        *[of_week[name].alias(name) if name in of_week else F.col(name) for name in ATTRIBUTES],
+        F.col("transaction_id"),
+        F.col("customer_id"),
         F.expr("coalesce(revenue, 0) AS revenue"),
         F.expr("int(transaction_id IS NOT NULL) AS orders"),
-        rate.alias("discount_sum"),
-        rate.isNotNull().cast("int").alias("discount_count"),
+        *[part.alias(name) for name, part in zip(_DISCOUNT_PARTS, rate_parts("discount"))],
     )
 
 
+def model_of_star(joined: DataFrame) -> DataFrame:
+    """The model of a fact that is joined to its dimensions."""
+    return joined.select(*_model_columns())
+
+
+def model_of_fact(fact: DataFrame) -> DataFrame:
+    """The model of the star schema's fact alone. Its ``year`` is the column that the fact is partitioned by."""
+    return model_of_star(fact.withColumnsRenamed(_FACT_NAMES))
+
+
 def model_of_sales(sales: DataFrame) -> DataFrame:
     """The model of a flat fact."""
-    return model_of_star(sales.drop("category").withColumnsRenamed(_FLAT_NAMES))
+    return model_of_star(sales.drop("category").withColumnsRenamed(_FACT_NAMES | _FLAT_NAMES))
 
 
 def cells(model: DataFrame, *grain: str) -> DataFrame:
@@ -73,7 +80,7 @@ def avg_order_value() -> Column:
 
 def avg_discount() -> Column:
     """The unweighted mean discount rate of the sales that have one."""
-    return safe_divide(F.sum("discount_sum"), F.sum("discount_count"))
+    return mean_rate(*map(F.sum, _DISCOUNT_PARTS))
 
 
 def distinct_values(name: str) -> Column:

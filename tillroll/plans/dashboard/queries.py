@@ -3,23 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.plans.dashboard import explore, refresh, trends, visuals
+from tillroll.plans.dashboard.flat import flat_dashboard
 from tillroll.plans.dashboard.forecast import forecast_revenue
-from tillroll.plans.dashboard.measures import cells, model_of_sales
-from tillroll.plans.dashboard.slicers import Slicers
+from tillroll.plans.dashboard.measures import model_of_fact, model_of_sales
+from tillroll.plans.dashboard.slicers import Slicers, slice_sales
+from tillroll.plans.dashboard.trading_days import trading_days
 from tillroll.plans.sales.fact import load_sales
+from tillroll.plans.sales.queries import reload_flat_csv
 from tillroll.plans.star.queries import publish_star_schema
-from tillroll.plans.star.storage import read_star_schema
-from tillroll.session import checkpoint, new_folder
+from tillroll.plans.star.storage import FACT, open_star_schema, read_star_schema
+from tillroll.session import new_folder
+from tillroll.sources.flat_csv import read_flat_csv
+from tillroll.sources.publish import publish_table
 
-MATRIX_CITIES = 10
 
-
-def _load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's model of the input tables in a folder."""
-    return model_of_sales(load_sales(spark, data_dir))
+def _load_model(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
+    """The dashboard's model of a published star schema, or else of the input tables in a folder."""
+    if star_dir is None:
+        return model_of_sales(load_sales(spark, data_dir))
+    return model_of_fact(read_star_schema(spark, star_dir)[FACT])
 
 
 def refresh_dashboard(
@@ -37,6 +41,29 @@ def refresh_dashboard(
     return refresh.check_visuals(refresh.write_visuals(read_star_schema(spark, star_dir), f"{folder}/dashboard"))
 
 
+def refresh_flat_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    slicers: Slicers | None = None,
+) -> DataFrame:
+    """Store every card and chart of the flat dashboard in ``flat_dashboard``, from the exported CSV alone.
+
+    Without ``csv_dir``, the flat fact is exported first. ``slicers``, such as ``{"city": ["Pune"]}``, narrow the
+    sales by any mix of the dashboard's five.
+    """
+    folder = output_dir or new_folder(spark, "flat-dashboard")
+    sales = reload_flat_csv(spark, data_dir, folder) if csv_dir is None else read_flat_csv(spark, csv_dir)
+    return publish_table(flat_dashboard(model_of_sales(sales), slicers), f"{folder}/flat_dashboard")
+
+
+def trading_day_report(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
+    """Trade by week, day name and weekend, idle days included, from the star schema in ``star_dir`` or a new one."""
+    star = open_star_schema(spark, data_dir, star_dir)
+    return trading_days(model_of_fact(star[FACT]), star["dim_date"])
+
+
 def overview_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, average order value and customers, for every year and category setting."""
     return visuals.overview_cards(_load_model(spark, data_dir))
@@ -92,13 +119,18 @@ def category_city_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return visuals.category_city_matrix(_load_model(spark, data_dir))
 
 
-def category_city_wide(spark: SparkSession, data_dir: str, cities: Sequence[str] | None = None) -> DataFrame:
-    """Revenue with a row per category and a column per city; by default the ten cities that earn most."""
-    matrix = checkpoint(cells(_load_model(spark, data_dir), "category", "city"))
-    if cities is None:
-        ranked = cells(matrix.where("city IS NOT NULL"), "city").orderBy(F.desc("revenue"), "city")
-        cities = [row.city for row in ranked.take(MATRIX_CITIES)]
-    return visuals.category_city_wide(matrix, cities)
+def category_city_wide(
+    spark: SparkSession,
+    data_dir: str,
+    cities: Sequence[str] | None = None,
+    slicers: Slicers | None = None,
+    star_dir: str | None = None,
+) -> DataFrame:
+    """Revenue with a row per category and a column for every city, or for those requested.
+
+    ``slicers`` narrow the sales first, such as ``{"year": [2025], "quarter": ["Q1"]}``.
+    """
+    return visuals.category_city_wide(slice_sales(_load_model(spark, data_dir, star_dir), slicers or {}), cities)
 
 
 def revenue_date_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +185,10 @@ def interactive_dashboard_slicing(
     measures: Sequence[str] = explore.MEASURES,
     by: Sequence[str] = ("year", "month", "category"),
     slicers: Slicers | None = None,
+    star_dir: str | None = None,
 ) -> DataFrame:
-    """Any measures at any grouping under any slicers, such as ``{"year": [2025], "channel": ["online"]}``."""
-    return explore.evaluate(_load_model(spark, data_dir), measures, by, slicers)
+    """Any measures at any grouping under any slicers, such as ``{"year": [2025], "channel": ["online"]}``.
+
+    With ``star_dir`` only the published fact is read, and of that only the years that the request can reach.
+    """
+    return explore.evaluate(_load_model(spark, data_dir, star_dir), measures, by, slicers)

@@ -1,6 +1,8 @@
 """Slicers: applying one selection, or evaluating a visual for every setting at once."""
 
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -22,15 +24,21 @@ ALL_FLAGS = {
 
 def slice_sales(rows: DataFrame, slicers: Slicers, ignore: Collection[str] = ()) -> DataFrame:
     """The rows that have one of the chosen values for every slicer but those in ``ignore``; None chooses null."""
-    kinds = dict(rows.dtypes)
-    for name, chosen in slicers.items():
-        _check_values(name, chosen, kinds.get(name))
+    for name, chosen in check_slicers(rows, slicers).items():
         if name not in ignore:
             is_chosen = F.col(name).isin([value for value in chosen if value is not None])
             rows = rows.where(is_chosen | F.isnull(name) if None in chosen else is_chosen)
     return rows
 
 
+def check_slicers(rows: DataFrame, slicers: Slicers) -> Slicers:
+    """The slicers with values of their columns' types, or an error. A date may be given as 'yyyy-MM-dd'."""
+    kinds = dict(rows.dtypes)
+    if unknown := [name for name in slicers if name not in kinds]:
+        raise InputError(f"Unknown slicer {', '.join(unknown)}")
+    return {name: _checked_values(name, chosen, kinds[name]) for name, chosen in slicers.items()}
+
+
 def setting_columns(slicers: Sequence[str]) -> list[str]:
     """The columns that identify a setting: each slicer's "all" flag and its value."""
     return [name for slicer in slicers for name in (ALL_FLAGS[slicer], slicer)]
@@ -46,8 +54,12 @@ def for_every_setting(cells: DataFrame, slicers: Sequence[str], by: Sequence[str
     return grouped.select(*setting_columns(slicers), *by, *measures)
 
 
-def _check_values(name: str, chosen: Collection, kind: str | None) -> None:
-    value_type = {"string": str, "int": int}.get(kind, object)
+def _checked_values(name: str, chosen: Collection, kind: str) -> Collection:
+    value_type = {"string": str, "int": int, "boolean": bool, "date": date}.get(kind, object)
     is_list = isinstance(chosen, Collection) and not isinstance(chosen, str)
+    if is_list and value_type is date:
+        with suppress(ValueError):
+            chosen = [date.fromisoformat(value) if isinstance(value, str) else value for value in chosen]
     if not is_list or not all(value is None or isinstance(value, value_type) for value in chosen):
         raise InputError(f"The slicer {name} takes a list of {kind} values, not {chosen!r}")
+    return chosen

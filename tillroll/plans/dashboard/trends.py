@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import TOTAL_AMOUNT, growth_pct
+from tillroll.operators.calendar import date_span, every_period
 from tillroll.operators.joins import join_lookup
 from tillroll.plans.dashboard.measures import revenue
 from tillroll.plans.dashboard.slicers import for_every_setting, setting_columns
@@ -47,9 +48,6 @@ def ytd_revenue(model: DataFrame) -> DataFrame:
 def _gapless_series(totals: DataFrame, unit: str) -> DataFrame:
     """A row per series and period from the first of any sale to the last, with null revenue where it sold nothing."""
     sold = for_every_setting(totals, ["category"], ["date"], revenue=revenue())
-    span = totals.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    periods = join_lookup(sold.select(*SERIES).distinct(), span, []).selectExpr(
-        *SERIES, f"explode(sequence(first_date, last_date, INTERVAL 1 {unit})) AS date"
-    )
-    every_period = sold.unionByName(periods, allowMissingColumns=True)
-    return every_period.groupBy(*SERIES, "date").agg(revenue().alias("revenue"))
+    periods = every_period(join_lookup(sold.select(*SERIES).distinct(), date_span(totals), []), unit)
+    padded = sold.unionByName(periods, allowMissingColumns=True)
+    return padded.groupBy(*SERIES, "date").agg(revenue().alias("revenue"))

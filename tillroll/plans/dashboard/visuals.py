@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.errors import InputError
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import top_per_group
 from tillroll.operators.reshape import labelled_rows
@@ -27,6 +28,12 @@ FLAT_SLICERS = {
     "payment_method": "payment_method",
 }
 
+# The wide matrix's heading for sales without a city, and the columns that a spreadsheet has.
+NO_CITY = "(no city)"
+MAX_COLUMNS = 16_384
+
+SINGLE_SETTING = ("slicer", "slicer_value")
+
 
 def overview_cards(model: DataFrame) -> DataFrame:
     """Revenue, orders, average order value and customers."""
@@ -112,18 +119,28 @@ def category_city_matrix(model: DataFrame) -> DataFrame:
     return _visual(model, (*TREND_SLICERS, "category", "city"), ())
 
 
-def category_city_wide(model: DataFrame, cities: Sequence[str]) -> DataFrame:
-    """The matrix as it is displayed: a row per category and a column of revenue per requested city.
+def category_city_wide(model: DataFrame, cities: Sequence[str | None] | None = None) -> DataFrame:
+    """The matrix as it is displayed: a row per category and a column of revenue per city.
 
-    Spark compares column names in any case, so a later spelling of a requested name gets its position appended.
+    Unless ``cities`` are requested, each has a column, the one that earns most first, and so have the sales without
+    a city. Spark compares column names in any case, so a later spelling of a name gets its position appended.
     """
-    columns, taken = [], {"category"}
+    matrix = cells(model, "category", "city").select("category", "city", "revenue")
+    if cities is None:
+        matrix = checkpoint(matrix)
+        ranked = matrix.groupBy("city").agg(revenue().alias("revenue")).orderBy(F.desc("revenue"), "city")
+        cities = [row.city for row in ranked.take(MAX_COLUMNS)]
+        if len(cities) == MAX_COLUMNS:
+            raise InputError("There are too many cities for one sheet; category_city_matrix has a row for each cell")
+
+    cities, names, taken = list(dict.fromkeys(cities)), [], {"category"}
     for position, city in enumerate(cities, start=1):
-        name = city if city.lower() not in taken else f"{city} ({position})"
+        name = NO_CITY if city is None else city
+        while not name or name.lower() in taken:
+            name = f"{name} ({position})"
+        names.append(name)
         taken.add(name.lower())
-        columns.append(revenue(F.col("city") == city).alias(name))
-    grouped = cells(model, "category", "city").groupBy("category")
-    return grouped.agg(*columns) if columns else grouped.count().select("category")
+    return matrix.groupBy("category").pivot("city", cities).agg(revenue()).toDF("category", *names)
 
 
 def revenue_date_rollup(model: DataFrame) -> DataFrame:
@@ -134,14 +151,20 @@ def revenue_date_rollup(model: DataFrame) -> DataFrame:
     return levels.select("level", *path, "revenue")
 
 
+def single_settings() -> Column:
+    """A generator that gives a sale once unsliced and once for each of the flat dashboard's slicers."""
+    values = {"none": F.lit(None), **{slicer: F.col(name) for slicer, name in FLAT_SLICERS.items()}}
+    return labelled_rows({slicer: value.cast("string") for slicer, value in values.items()}, *SINGLE_SETTING)
+
+
 def distinct_count_cards(model: DataFrame) -> DataFrame:
     """Revenue, distinct transactions and distinct products, unsliced and under each single slicer value."""
-    attributes = tuple(FLAT_SLICERS.values())
-    values = {"none": F.lit(None), **{slicer: F.col(name) for slicer, name in FLAT_SLICERS.items()}}
-    setting = ("slicer", "slicer_value")
-    settings = labelled_rows({slicer: value.cast("string") for slicer, value in values.items()}, *setting)
+    return flat_cards(checkpoint(model.select(*FLAT_SLICERS.values(), "product_name", "transaction_id", "revenue")))
+
 
-    rows = checkpoint(model.select(*attributes, "product_name", "transaction_id", "revenue"))
+def flat_cards(rows: DataFrame) -> DataFrame:
+    """``distinct_count_cards`` of a model that is already stored; it is read twice."""
+    attributes, setting, settings = tuple(FLAT_SLICERS.values()), SINGLE_SETTING, single_settings()
     transactions = (
         rows.select(settings, "transaction_id")
         .groupBy(*setting)

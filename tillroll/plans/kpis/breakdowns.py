@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_rate, total
-from tillroll.functions.numbers import divide_to_hundredths, safe_divide
+from tillroll.functions.money import mean_rate, rate_parts, total
+from tillroll.functions.numbers import divide_to_hundredths
 from tillroll.operators.ordering import number_rows
 from tillroll.schema import SUCCESSFUL
 
@@ -54,13 +54,16 @@ def revenue_by_month(sales: DataFrame) -> DataFrame:
 
 
 def avg_discount_by_category(sales: DataFrame) -> DataFrame:
-    """The unweighted mean discount of each category, as a rate and in percent; missing discounts are skipped."""
-    rate = exact_rate("discount")
-    means = _totals(sales, ["category"], F.sum(rate).alias("rates"), F.count(rate).alias("discounts")).select(
-        "category",
-        safe_divide("rates", "discounts").alias("avg_discount"),
-        divide_to_hundredths(F.col("rates") * 100, "discounts").alias("avg_discount_pct"),
-    )
+    """The unweighted mean discount of each category, as a rate and in percent; missing discounts are skipped.
+
+    The percentage is null if it has more than 16 digits before the point.
+    """
+    parts = ("exact", "outsized", "discounts")
+    sums = _totals(sales, ["category"], *[F.sum(part).alias(name) for name, part in zip(parts, rate_parts("discount"))])
+    exact_pct = divide_to_hundredths(F.coalesce("exact", F.lit(0)) * 100, "discounts")
+    rounded_pct = F.bround(mean_rate(*parts) * 100, 2).try_cast("decimal(18,2)")
+    percent = F.when(F.col("outsized") != 0, rounded_pct).otherwise(exact_pct)
+    means = sums.select("category", mean_rate(*parts).alias("avg_discount"), percent.alias("avg_discount_pct"))
     return number_rows(means, ["category"])
 
 

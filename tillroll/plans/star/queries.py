@@ -7,16 +7,19 @@ from tillroll.plans.sales.cleaning import keep_sales
 from tillroll.plans.sales.fact import build_sales, load_sales, sale_date
 from tillroll.plans.sales.products import clean_products, lookup_rows
 from tillroll.plans.star import storage, tables
-from tillroll.session import checkpoint, new_folder, stage
+from tillroll.plans.star.relationships import broken_keys
+from tillroll.session import checkpoint, new_folder
 from tillroll.sources.tables import load_feeds, load_inputs, load_products
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the fact, its three dimensions and the summary for dashboards, and return the written fact."""
-    feeds, products = load_inputs(spark, data_dir)
-    sales = stage(build_sales(feeds, products).select(*tables.FACT_COLUMNS.values()))
-    written = storage.write_star_schema(sales, clean_products(products), output_dir or new_folder(spark, "star"))
-    return written[storage.FACT]
+    return storage.build_star_schema(spark, data_dir, output_dir or new_folder(spark, "star"))[storage.FACT]
+
+
+def check_star_relationships(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
+    """The keys that break a many-to-one relationship of the star schema in ``star_dir``, or of a new one."""
+    return broken_keys(storage.open_star_schema(spark, data_dir, star_dir))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,23 @@
 """Publishing the star schema and loading it again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import InputError
 from tillroll.plans.kpis.headlines import executive_summary
+from tillroll.plans.sales.fact import build_sales
+from tillroll.plans.sales.products import clean_products
 from tillroll.plans.star import tables
 from tillroll.schema import FLAT_FACT_COLUMNS, ddl
-from tillroll.session import run_together
-from tillroll.sources.files import is_complete
+from tillroll.session import new_folder, run_together, stage
+from tillroll.sources.files import is_complete, list_names
 from tillroll.sources.publish import publish_table
+from tillroll.sources.tables import load_inputs
 
 FACT = "fact_transactions"
-DIMENSIONS = ("dim_product", "dim_date", "dim_city")
+# Each dimension, with the column by which the fact refers to it.
+DIMENSION_KEYS = {"dim_product": "product_id", "dim_date": "date", "dim_city": "city"}
 
 
 def write_star_schema(sales: DataFrame, cleaned_products: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -35,9 +41,28 @@ def write_star_schema(sales: DataFrame, cleaned_products: DataFrame, folder: str
 
 
 def read_star_schema(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The published fact and its dimensions. Raises if one of them is missing or half written."""
-    if missing := [name for name in (FACT, *DIMENSIONS) if not is_complete(spark, f"{folder}/{name}")]:
+    """The published fact and its dimensions. Raises if one is missing, is half written or lacks a key column."""
+    keys = {FACT: list(DIMENSION_KEYS.values()), **{name: [key] for name, key in DIMENSION_KEYS.items()}}
+    if missing := [name for name in keys if not is_complete(spark, f"{folder}/{name}")]:
         raise InputError(f"The star schema in {folder} lacks {', '.join(missing)}")
+    # A fact without rows has no files to tell its columns.
+    filled = [name for name in keys if list_names(spark, f"{folder}/{name}")]
+    star = run_together(spark, {name: partial(spark.read.parquet, f"{folder}/{name}") for name in filled})
+    if missing := [f"{name}.{key}" for name, table in star.items() for key in keys[name] if key not in table.columns]:
+        raise InputError(f"The star schema in {folder} lacks the column {', '.join(missing)}")
     fact_schema = ddl({name: FLAT_FACT_COLUMNS[source] for name, source in tables.FACT_COLUMNS.items()})
-    fact = spark.read.schema(fact_schema).parquet(f"{folder}/{FACT}").select(*tables.FACT_COLUMNS)
-    return {FACT: fact, **{name: spark.read.parquet(f"{folder}/{name}") for name in DIMENSIONS}}
+    return star | {FACT: spark.read.schema(fact_schema).parquet(f"{folder}/{FACT}").select(*tables.FACT_COLUMNS)}
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Publish the star schema of the raw input tables, and return its tables as written."""
+    feeds, products = load_inputs(spark, data_dir)
+    sales = stage(build_sales(feeds, products).select(*tables.FACT_COLUMNS.values()))
+    return write_star_schema(sales, clean_products(products), folder)
+
+
+def open_star_schema(spark: SparkSession, data_dir: str, star_dir: str | None) -> dict[str, DataFrame]:
+    """The star schema published in ``star_dir``. Only without one are the raw tables read, to publish it first."""
+    if star_dir is None:
+        return build_star_schema(spark, data_dir, new_folder(spark, "star"))
+    return read_star_schema(spark, star_dir)

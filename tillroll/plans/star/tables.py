@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import calendar_columns, day_name
+from tillroll.functions.dates import calendar_columns, week_columns
+from tillroll.operators.calendar import date_span, every_period
 from tillroll.operators.dedupe import keep_first_per_key
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import number_rows
@@ -55,16 +56,7 @@ def dim_product(cleaned_products: DataFrame) -> DataFrame:
 
 def dim_date(fact: DataFrame) -> DataFrame:
     """Every day from the fact's first ``date`` to its last. Weeks are ISO weeks, and Monday is day 1."""
-    days = fact.agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
-    return days.withColumns(
-        {
-            **calendar_columns("date"),
-            "week_of_year": F.weekofyear("date"),
-            "day_of_week": F.weekday("date") + 1,
-            "day_name": day_name("date"),
-            "is_weekend": F.weekday("date") >= 5,
-        }
-    )
+    return every_period(date_span(fact)).withColumns({**calendar_columns("date"), **week_columns("date")})
 
 
 def dim_city(fact: DataFrame) -> DataFrame:
