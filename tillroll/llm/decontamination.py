@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import MISSING, HashTable, chunks, combine, number_values, offsets_of, owners_of, ranges
+from tillroll.llm.arrays import MISSING, HashTable, chunks, combine, number_values, owners_of, ranges
 from tillroll.llm.corpus import document_id, select_by_id, texts_of, whole_text
 from tillroll.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints
 from tillroll.llm.tasks import Columns, map_partitions, settle, text_chunks
@@ -122,9 +122,9 @@ class ItemIndex:
 
         firsts, shingles = words.windows(settings.shingle_words)
         owners = words.rows[firsts]
-        owned, at, self.counts = np.unique(combine(shingles, owners), return_index=True, return_counts=True)
+        owned, at, counts = np.unique(combine(shingles, owners), return_index=True, return_counts=True)
         distinct, n_holders = np.unique(shingles[at], return_counts=True)
-        self.owned, self.holders = HashTable(owned, self.counts), HashTable(distinct, n_holders)
+        self.owned, self.holders = HashTable(owned, counts), HashTable(distinct, n_holders)
         self.mass = np.bincount(owners, self.weights(shingles), len(item_ids))
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
@@ -170,5 +170,5 @@ def _match_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
 
         order = np.argsort(-similarity, kind="stable")[: np.count_nonzero(similarity >= index.settings.threshold)]
         best = order[number_values((rows << 32 | items)[order])[1]]
-        first_words = (starts - words.offsets[rows])[best]
-        yield chunk["doc_id"].take(rows[best]), index.item_ids[items[best]], first_words, lengths[best], similarity[best]
+        figures = index.item_ids[items], starts - words.offsets[rows], lengths, similarity
+        yield chunk["doc_id"].take(rows[best]), *(column[best] for column in figures)

@@ -151,9 +151,9 @@ def _verify_batches(templates: Sequence[Template], batches: Iterator[pa.RecordBa
             number, seen = band["template"], {}
             for vote in band["votes"]:
                 seen.update(enumerate(next(contexts), vote["word"]))
-            for first, length, score in _verified(wordings[number], seen, band["votes"]):
+            for *span, score in _verified(wordings[number], seen, band["votes"]):
                 if score >= templates[number].min_score:
-                    spans.append((band["doc_id"], band["text_key"], number, templates[number].label, first, length, score))
+                    spans.append((band["doc_id"], band["text_key"], number, templates[number].label, *span, score))
         if spans:
             yield list(zip(*spans))
 

@@ -83,7 +83,8 @@ def co_train(examples: pa.Table, unlabelled: DataFrame, settings: CoTrainingSett
         quotas = np.ceil((done + 1) * settings.taught_per_round * np.bincount(labels, minlength=2) / len(labels))
         for view, (features, guesses) in pseudo_labels(unlabelled, models, quotas, settings.confidence).items():
             weights = np.append(np.ones(len(labels)), np.full(len(guesses), settings.taught_weight))
-            models[view] = fit_logistic(np.vstack([known[view], features]), np.append(labels, guesses), _PENALTY, weights)
+            features, targets = np.vstack([known[view], features]), np.append(labels, guesses)
+            models[view] = fit_logistic(features, targets, _PENALTY, weights)
     return models
 
 
@@ -145,7 +146,9 @@ def _calibrate(models: dict[str, Logistic], examples: pa.Table) -> tuple[dict[st
     return calibrated, fit_logistic(np.column_stack(logits), labels, 1, prior=Logistic(np.full(2, 0.5), 0))
 
 
-def _score_batches(models: dict[str, Logistic], blend: Logistic, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _score_batches(
+    models: dict[str, Logistic], blend: Logistic, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for batch in batches:
         logits = np.column_stack([model.logits(_features(batch[view], view)) for view, model in models.items()])
         scores = blend.probabilities(logits).round(9)
