@@ -1,23 +1,16 @@
 """Running array code inside Spark tasks, in batches of bounded size."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import chunks, run_offsets
-from tillroll.session import new_folder, stage
-from tillroll.sources.files import remove_at_exit, write_bytes
+from tillroll.session import ship_package, stage
 
 # Text is handled in pieces that fit a processor's cache, together with the arrays made from them.
 CHUNK_BYTES = 1 << 20
@@ -29,9 +22,6 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-_shipping_lock = threading.Lock()
-
 
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
@@ -104,22 +94,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors once, and bound the bytes of Arrow batches unless the session does."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    package = Path(__file__).parents[1]
-    with _shipping_lock:
-        # A package that is no folder was imported from an archive, which was submitted to the executors too.
-        if spark.sparkContext not in _shipped_to and package.is_dir():
-            folder = new_folder(spark, "code")
-            spark.sparkContext.addPyFile(write_bytes(spark, f"{folder}/{package.name}-tasks.zip", _zipped(package)))
-            remove_at_exit(spark, folder)
-            _shipped_to.add(spark.sparkContext)
-
-
-def _zipped(package: Path) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path in package.rglob("*.py"):
-            archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    return content.getvalue()
+    ship_package(spark)
 
 
 def _as_arrow(column: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:

@@ -5,7 +5,7 @@ pre-tokens, the pieces between such spaces, and most of those are looked up: fir
 corpus's frequent ones, then in the worker's own cache. Only the rest is encoded. Nothing is shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 
 import numpy as np
@@ -117,23 +117,31 @@ class PretokenCounter:
     def check_additive(self) -> None:
         """Raise unless the counts of pre-tokens add up to that of their text."""
         probes = Pretokens(pa.array(_PROBES))
-        adds_up = np.array_equal(probes.totals(self.count_pieces(probes.pieces, probes.leading)), self._lengths(_PROBES))
-        if not adds_up or any(_SPACE_MARK in token.lstrip(_SPACE_MARK) for token in self._library[1]()):
+        totals = probes.totals(self.count_pieces(probes.pieces, probes.leading))
+        spans_words = any(_SPACE_MARK in token.lstrip(_SPACE_MARK) for token in self._vocabulary())
+        if spans_words or not np.array_equal(totals, self._lengths(_PROBES)):
             raise InputError("This tokenizer's tokens span words, so they can't be counted word by word.")
 
     def _lengths(self, texts: list[str]) -> np.ndarray:
-        return np.fromiter(map(len, self._library[0](texts)), np.int64, len(texts))
+        if self.is_json:
+            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        else:
+            encoded = self._tokenizer.encode(texts, num_threads=1)
+        return np.fromiter(map(len, encoded), np.int64, len(texts))
 
-    @cached_property
-    def _library(self) -> tuple[Callable[[list[str]], list], Callable[[], list[str]]]:
-        """The library's functions that encode a list of texts and that list the vocabulary."""
+    def _vocabulary(self) -> Iterable[str]:
         if self.is_json:
-            tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            return partial(tokenizer.encode_batch_fast, add_special_tokens=False), tokenizer.get_vocab
-        processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-        return partial(processor.encode, num_threads=1), lambda: processor.id_to_piece(list(range(len(processor))))
+            return self._tokenizer.get_vocab()
+        return self._tokenizer.id_to_piece(list(range(len(self._tokenizer))))
+
+    @cached_property
+    def _tokenizer(self) -> tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor:
+        if not self.is_json:
+            return sentencepiece.SentencePieceProcessor(model_proto=self.content)
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def _nominate(counter: Broadcast, n_shares: int, quota: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
