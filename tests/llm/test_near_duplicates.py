@@ -11,6 +11,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
+from tillroll.llm import near_duplicates
 from tillroll.llm.arrays import mix
 from tillroll.llm.darts import dart_signatures
 from tillroll.llm.near_duplicates import MinHashSettings, drop_near_duplicates, near_duplicate_classes
@@ -70,6 +71,21 @@ def test_large_buckets_lose_no_link_between_their_tiles(spark, many_partitions):
     assert_same_rows(near_duplicate_classes(documents(spark, rows), settings).collect(), expected)
 
 
+def test_boilerplate_alone_leads_to_no_further_comparisons(spark, monkeypatch):
+    boilerplate, compared, deal = prose(6, 100), [], near_duplicates.deal_tiles
+    rows = [(n, f"{boilerplate} {prose(100 + n, 30)}") for n in range(80)]
+    rows += [(100, f"{boilerplate} {prose(7, 8)}"), (101, f"{boilerplate} {prose(8, 8)}")]
+
+    def watched(members, *others):
+        compared.extend(row.doc_id for row in members.collect())
+        return deal(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "deal_tiles", watched)
+    classes = near_duplicate_classes(documents(spark, rows), MinHashSettings(tile_shingles=600))
+    assert_same_rows(classes.collect(), brute_force(rows))
+    assert set(compared) == {100, 101}
+
+
 def test_dropping_keeps_whole_rows(spark):
     rows = with_clashing_columns(documents(spark, [(2, "same text"), (1, "same text"), (None, "same text")]))
     assert_same_rows(drop_near_duplicates(rows).collect(), rows.where("NOT doc_id <=> 2").collect())

@@ -6,11 +6,13 @@ each candidate pair is either compared exactly or already known to be in one cla
 
 A small bucket is one tile. A large one is first cut into tiles that share only its smallest document, which
 joins a large group of near copies in linear time. What is then still outside the bucket's largest class is
-compared with the whole bucket, tile by tile.
+compared with the whole bucket, tile by tile. Documents with too much text of their own to reach the threshold with
+any other are spared that, so a bucket that mere boilerplate has filled takes linear time as well.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,16 +21,28 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import combine, list_array, mix, number_values, offsets_of, owners_of, ranges
+from tillroll.llm.arrays import (
+    combine,
+    list_array,
+    list_values,
+    mix,
+    number_values,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+)
 from tillroll.llm.corpus import select_by_id, texts_of
 from tillroll.llm.darts import dart_signatures
 from tillroll.llm.linking import classes_of, deal_tiles, spanning_stars
-from tillroll.llm.tasks import Columns, map_groups, map_partitions, settle, text_chunks
+from tillroll.llm.tasks import Columns, map_groups, map_partitions, map_texts, settle, text_chunks
 from tillroll.llm.words import count_terms, folded_words
 from tillroll.operators.joins import join_lookup
+from tillroll.session import unstage
 
 # A document counts as at least this many shingles towards a tile, which also bounds the documents in one.
 _LEAST_LOAD = 256
+_SLICE_SHINGLES = 100_000
 _SIGNING_BYTES = 1 << 17
 _MATRIX_COLUMNS = 1024
 _ROUNDING = 1e-9
@@ -55,7 +69,7 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHashSettings = Min
     """
     texts = texts_of(documents).where("doc_id IS NOT NULL")
     schema = "doc_id long, digest binary, load long, buckets array<long>"
-    signed = settle(map_partitions(texts, lambda batches: _sign(settings, batches), schema))
+    signed = settle(map_partitions(texts, partial(_sign, settings), schema))
     originals = settle(
         signed.groupBy("digest").agg(
             F.min("doc_id").alias("root"), F.first("load").alias("load"), F.first("buckets").alias("buckets")
@@ -68,12 +82,16 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHashSettings = Min
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = tiles.join(candidates, "doc_id")
-        return map_groups(filled, ["bucket", "tile"], lambda *tiled: _link(settings, *tiled), "node long, root long")
+        return map_groups(filled, ["bucket", "tile"], partial(_link, settings), "node long, root long")
 
     classes = classes_of(settle(copies.where("node <> root").union(links_in(_first_tiles(members)))))
-    if not (crowded := members.where("n_tiles > 1")).isEmpty():
-        more = settle(links_in(_remaining_tiles(crowded, classes, settings)))
+    crowded = members.where("n_tiles > 1")
+    if load := crowded.select("doc_id", "load").distinct().agg(F.sum("load")).first()[0]:
+        hopeful = _may_link(candidates.join(crowded, "doc_id", "left_semi"), load, settings)
+        more = settle(links_in(_remaining_tiles(crowded.join(hopeful, "doc_id", "left_semi"), classes, settings)))
         classes = classes if more.isEmpty() else classes_of(classes.union(more))
+    for finished in (originals, members, candidates):
+        unstage(finished)
 
     ids = signed.select("doc_id").distinct().join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return ids.selectExpr("doc_id", "coalesce(root, doc_id) AS class_id", "root IS NULL AS kept")
@@ -121,6 +139,35 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return members.selectExpr("bucket", f"explode({tiles}) AS tile", "doc_id", "true AS asks", "true AS answers")
 
 
+def _may_link(texts: DataFrame, load: int, settings: MinHashSettings) -> DataFrame:
+    """The ``doc_id`` of the texts that have at least the threshold's share of their weight in common with the rest."""
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    n_slices = load // _SLICE_SHINGLES + 1
+    schema = "slice long, shingles array<long>, text_keys array<long>, shares array<double>"
+    slices = map_texts(keyed, partial(_slice_shingles, settings.shingle_words, n_slices), schema)
+    own = map_groups(slices, ["slice"], _own_shares, "text_key long, share double").groupBy("text_key")
+    hopeless = own.agg(F.sum("share").alias("share")).where(F.col("share") > 1 - settings.threshold + 2 * _ROUNDING)
+    return keyed.join(hopeless, "text_key", "left_anti").select("doc_id")
+
+
+def _slice_shingles(shingle_words: int, n_slices: int, chunk: pa.RecordBatch) -> Columns:
+    """A chunk's distinct shingles by slice of their hashes. One that a single text has carries its share of that."""
+    rows, shingles, counts = count_terms(*folded_words(chunk["text"]).shingles(shingle_words))
+    numbers, firsts = number_values(shingles)
+    shares = np.where(np.bincount(numbers)[numbers] == 1, _weight(counts) / np.bincount(rows, _weight(counts))[rows], 0)
+    order = firsts[np.argsort(shingles[firsts] % n_slices)]
+    slices = (shingles[order] % n_slices).view(np.int64)
+    offsets, columns = run_offsets(slices), (shingles.view(np.int64), chunk["text_key"].to_numpy()[rows], shares)
+    return slices[offsets[:-1]], *(list_array(offsets, column[order]) for column in columns)
+
+
+def _own_shares(batch: pa.RecordBatch, slices: np.ndarray) -> Iterator[Columns]:
+    shingles, text_keys, shares = (list_values(batch[name])[1] for name in ("shingles", "text_keys", "shares"))
+    numbers = number_values(shingles)[0]
+    texts, firsts = number_values(text_keys)
+    yield text_keys[firsts], np.bincount(texts, np.where(np.bincount(numbers)[numbers] == 1, shares, 0))
+
+
 def _remaining_tiles(crowded: DataFrame, classes: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Tiles in which the members outside their bucket's largest class meet all members."""
     classed = crowded.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
