@@ -23,7 +23,7 @@ PASSAGE_WORDS = 50
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not surely in one of the languages that the corpus has labels for."""
-    return keep_languages(docs, fit_language_model(read_table(spark, sf_dir, "documents")))
+    return keep_languages(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,6 +62,7 @@ def test_empty_tables(spark, model):
     assert identified(spark, model, []) == {}
     untrained = fit_language_model(documents(spark, [], lang=pa.string()))
     assert identified(spark, untrained, [(1, "words", "host", "en")])[1].language == "und"
+    assert keep_languages(documents(spark, [(1, "words", "s")], source=pa.string()), untrained).count() == 1
 
 
 def test_pages_give_their_text_host_and_declaration(spark):

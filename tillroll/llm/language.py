@@ -113,8 +113,11 @@ def identify_languages(
 def keep_languages(documents: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None) -> DataFrame:
     """The documents that are surely in a ``wanted`` language, by default any known one, with all their columns.
 
-    Rows that share an id go together if one of them is rejected, and rows with a null id stay.
+    Rows that share an id go together if one of them is rejected, and rows with a null id stay. A model that was
+    fitted without any label can't judge, so it rejects nothing.
     """
+    if not model.known:
+        return documents
     verdicts = identify_languages(document_evidence(documents), model)
     accepted = F.col("kept") & F.col("language").isin(list(model.known if wanted is None else wanted))
     return select_by_id(documents, verdicts.where(~accepted), "left_anti")

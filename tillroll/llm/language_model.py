@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import InputError
 from tillroll.llm.arrays import owners_of
-from tillroll.llm.corpus import bounded_sample, document_id, whole_text
+from tillroll.llm.corpus import document_id, whole_text
 from tillroll.llm.tasks import Columns, map_partitions, text_chunks
 from tillroll.llm.words import SPACE, folded_words
 
@@ -48,14 +48,19 @@ class LanguageModel:
         return scores / _DEPENDENCE, np.minimum.reduceat(slots, offsets[:-1]) < _SLOTS
 
 
-def fit_language_model(examples: DataFrame, max_examples: int = 20_000) -> LanguageModel:
-    """Count trigrams by ``lang`` in the whole texts of at most ``max_examples`` documents that have one."""
+def fit_language_model(examples: DataFrame, per_language: int = 5_000) -> LanguageModel:
+    """Count trigrams in the whole texts of about ``per_language`` documents of each ``lang``, or in all it has.
+
+    The documents are chosen by a hash of their ids, so a rare language is learned as well as a common one.
+    """
     tag = F.lower(F.trim(F.col("lang").cast("string"))).alias("lang")
     labelled = examples.select(document_id(), tag, "text").where(~F.col("lang").isin("", UNDETERMINED))
-    sample = labelled.join(F.broadcast(bounded_sample(labelled.select("doc_id"), max_examples)), "doc_id", "left_semi")
-    known = sorted(row.lang for row in sample.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(known) > MAX_LANGUAGES:
+    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise InputError(f"The column lang has over {MAX_LANGUAGES} values; it should hold language tags.")
+    known = sorted(sizes)
+    size = F.create_map(*[F.lit(part) for entry in sizes.items() for part in entry]).cast("map<string, long>")
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), size[F.col("lang")]) < per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros(len(known) * (_SLOTS + 1), np.int64)
