@@ -59,16 +59,11 @@ def license_spans(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
 
     schema = "doc_id long, text_key long, text binary, starts array<int>, grams array<long>"
     grams = map_texts(_keyed(documents), _rolling_grams, schema).selectExpr("*", "posexplode(grams) AS (word, gram)")
-    matches = grams.join(F.broadcast(places) if len(hashes) <= MAX_BROADCAST_GRAMS else places, "gram")
     context_end = f"coalesce(get(starts, word + {GRAM_WORDS + MAX_DRIFT}), length(text))"
-    votes = matches.selectExpr(
-        *_TEXT,
-        "template",
-        "needed",
-        "drift",
-        "word - place AS diagonal",
-        f"struct(word, place, substring(text, starts[word] + 1, {context_end} - starts[word]) AS context) AS vote",
-    )
+    context = f"substring(text, starts[word] + 1, {context_end} - starts[word]) AS context"
+    grams = grams.selectExpr(*_TEXT, "word", "gram", context)
+    matches = grams.join(F.broadcast(places) if len(hashes) <= MAX_BROADCAST_GRAMS else places, "gram")
+    votes = matches.selectExpr("*", "word - place AS diagonal", "struct(word, place, context) AS vote")
 
     pair = [*_TEXT, "template", "needed", "drift"]
     diagonals = votes.groupBy(*pair, "diagonal").agg(F.collect_set("vote").alias("votes"))
