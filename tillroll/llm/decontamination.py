@@ -33,12 +33,15 @@ _VERIFY_SHINGLES = 1 << 19
 
 @dataclass(frozen=True)
 class DecontaminationSettings:
-    """The defaults find every copy of an item, in any case and punctuation, and most with a word or two changed."""
+    """The defaults find every copy of an item, in any case and punctuation, and most with a word changed.
+
+    ``shard_bytes`` of benchmark text make an index of about twenty times that size.
+    """
 
     radius: int = 7
     shingle_words: int = 3
     threshold: float = 0.6
-    shard_bytes: int = 8 << 20
+    shard_bytes: int = 4 << 20
 
 
 def benchmark_matches(
@@ -55,7 +58,7 @@ def benchmark_matches(
     shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // settings.shard_bytes + 1
     found = []
     for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).toArrow()
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
         index = ItemIndex(own["item_id"].to_numpy(), folded_words(own["text"].combine_chunks()), settings)
         shared = documents.sparkSession.sparkContext.broadcast(index)
         found.append(settle(map_partitions(texts, partial(_match_batches, shared), _MATCHES)))

@@ -35,10 +35,11 @@ _USABLE = """label IS NOT NULL AND exists(vector, x -> x <> 0)
 
 @dataclass(frozen=True)
 class CrossPolytopeSettings:
-    """The defaults find about 99.9% of the pairs at the threshold, and closer ones more surely still.
+    """The defaults find 99.9% of the pairs at the threshold in 64 dimensions, 97% in 768, and more of closer ones.
 
-    Each hash of a key divides the chance meetings by twice the dimension. Add one, and some tables, when a label
-    has many more vectors than a table has buckets: two million at 64 dimensions.
+    Each hash of a key divides the chance meetings by twice the dimension. In 64 dimensions the defaults thus suit
+    some ten million vectors a label. Four hashes with 20 tables suit a billion, and five with 36 a hundred billion,
+    at the same recall.
     """
 
     threshold: float = 0.93
