@@ -17,7 +17,7 @@ from tillroll.operators.dedupe import drop_exact_duplicates, keep_first_per_key,
 from tillroll.operators.fill import forward_fill
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.median import exact_medians
-from tillroll.operators.ordering import number_rows, number_rows_within, top_per_group
+from tillroll.operators.ordering import first_rows, number_rows, number_rows_within, top_per_group
 from tillroll.sources.tables import BUSINESS_ROLES
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -131,3 +131,10 @@ def test_conformed_columns_take_their_types(spark):
     values = [(101.0, Decimal("100.00"), " 5 "), (nan, Decimal("1.50"), "5f")]
     rows = spark.createDataFrame(values, "id double, code decimal(5,2), `net.price` string")
     assert conform_columns(rows, roles).collect() == [("101", "100", 5.0, None), (None, "1.5", None, None)]
+
+
+@pytest.mark.parametrize("places", [0, 3, 5000])
+def test_first_rows_survive_their_heats(spark, many_partitions, places):
+    rows = spark.range(4000).selectExpr("id % 1000 DIV 2 AS value")
+    expected = sorted(number % 1000 // 2 for number in range(4000))[::-1][:places]
+    assert [row.value for row in first_rows(rows, [F.desc("value")], places, 4000).collect()] == expected

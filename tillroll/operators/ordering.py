@@ -9,6 +9,9 @@ from tillroll.functions import ColumnOrName
 from tillroll.operators.joins import join_lookup
 from tillroll.session import checkpoint
 
+# A task that picks the first rows of a table reads about this many times as many.
+FAN_IN = 16
+
 
 def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str = "sort_order") -> DataFrame:
     """Sort the rows and add the column ``name``, counting from 1 without gaps.
@@ -53,3 +56,15 @@ def top_per_group(
     rank = F.rank() if keep_ties else F.row_number()
     ranked = rows.withColumn("sort_order", rank.over(Window.partitionBy(*groups).orderBy(*order_by)))
     return ranked.where(F.col("sort_order") <= places).withColumn("sort_order", F.col("sort_order").cast("bigint"))
+
+
+def first_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], places: int, at_most: int) -> DataFrame:
+    """The first ``places`` rows of a table that has ``at_most`` so many.
+
+    A plain limit sends the first rows of every partition to one task, which is too much for thousands of places
+    from thousands of partitions. So the rows are first thinned out in heats of bounded size.
+    """
+    while (heats := at_most // (FAN_IN * max(places, 1))) > 1:
+        dealt = rows.withColumn("_heat", F.pmod(F.xxhash64(F.lit(heats), F.struct("*")), F.lit(heats)))
+        rows, at_most = top_per_group(dealt, ["_heat"], order_by, places).drop("_heat", "sort_order"), heats * places
+    return rows.orderBy(*order_by).limit(places)
