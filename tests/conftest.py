@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import samples
+from tillroll.schema import FEEDS
 from tillroll.session import WORK_FOLDER_SETTING, build_session
 
 
@@ -67,3 +68,10 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def worked_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("worked"), samples.worked_example())
+
+
+@pytest.fixture(scope="session")
+def far_dates_dir(tmp_path_factory) -> str:
+    """A sale on every odd date, from the year 1 to the year 9999."""
+    sales = [samples.sale(number, transaction_date=text) for number, text in enumerate(samples.DATE_TEXTS)]
+    return samples.write_tables(tmp_path_factory.mktemp("far"), {**samples.worked_example(), FEEDS[0]: sales})

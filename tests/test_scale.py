@@ -113,3 +113,8 @@ def test_row_wise_jobs_read_only_their_columns_and_never_shuffle(spark, small_di
 
 def test_leaders_are_cut_down_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(top_ten_products(spark, small_dir)))
+
+
+def test_a_calendar_of_millennia_is_spread_over_tasks(spark, far_dates_dir):
+    sizes = [row[1] for row in dim_date(spark, far_dates_dir).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_652_059 and len(sizes) == spark.sparkContext.defaultParallelism

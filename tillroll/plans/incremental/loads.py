@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
+from tillroll.operators.reshape import empty_table
 from tillroll.session import run_together, stage
 from tillroll.sources.files import list_names, touch
 from tillroll.sources.stored import AppendTable
@@ -38,12 +39,10 @@ class LoadLog:
 
     def apply(self, name: str, rows: DataFrame, merge: Merge) -> bool:
         """Call ``merge`` with the rows and the next number, unless a load of that name is done. True if it ran."""
-        done = self.done()
-        if name in done:
+        if name in self.done():
             log.info("Load '%s' is already done", name)
             return False
-        merge(rows, len(done))
-        self._finish(len(done), name)
+        self._take_in(name, rows, empty_table(self.spark, _DELIVERY_COLUMNS), merge)
         return True
 
     def catch_up(self, rows: DataFrame, columns: Sequence[str], merge: Merge, loads: int = 1) -> None:
@@ -76,9 +75,6 @@ class LoadLog:
         number = len(self.done())
         steps = {"merge": lambda: merge(rows, number), "record": lambda: self.deliveries.write(number, deliveries)}
         run_together(self.spark, steps)
-        self._finish(number, name)
-
-    def _finish(self, number: int, name: str) -> None:
         touch(self.spark, f"{self.markers}/{number:08d}-{quote(name, safe='')}")
         log.info("Load '%s' is done", name)
 

@@ -52,11 +52,13 @@ class FileEntry(NamedTuple):
 def find_files(spark: SparkSession, path: str, suffix: str) -> Iterator[FileEntry]:
     """The file itself or all under a folder, hidden and empty ones too, that end with the suffix in any case."""
     system, location = _locate(spark, path)
-    entries = system.listFiles(location, True)
-    while entries.hasNext():
-        entry = entries.next()
-        if (address := entry.getPath().toString()).lower().endswith(suffix):
-            yield FileEntry(address, entry.getLen(), entry.getModificationTime())
+    waiting = [location]
+    while waiting:
+        for entry in system.listStatus(waiting.pop()):
+            if entry.isDirectory():
+                waiting.append(entry.getPath())
+            elif (address := entry.getPath().toString()).lower().endswith(suffix):
+                yield FileEntry(address, entry.getLen(), entry.getModificationTime())
 
 
 def full_address(spark: SparkSession, path: str) -> str:
