@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tasks import settle
+from tillroll.operators.ordering import first_rows
 
 # The most ids that are sent to every executor, about 30 MB in a join's hash table.
 MAX_BROADCAST_IDS = 1_000_000
@@ -39,8 +40,8 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` narrow rows, chosen by a hash of ``doc_id`` and so the same in every run."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(size)
+    """At most ``size`` stored rows, chosen by a hash of ``doc_id`` and so the same in every run."""
+    return first_rows(rows, [F.xxhash64("doc_id"), *rows.columns], size, rows.count())
 
 
 def select_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:

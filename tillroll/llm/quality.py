@@ -24,6 +24,7 @@ from tillroll.llm.logistic import Logistic, fit_logistic, sigmoid
 from tillroll.llm.quality_views import CONTENT_FEATURES, METADATA_FEATURES, content_view, metadata_view
 from tillroll.llm.tasks import Columns, map_partitions, map_texts, settle
 from tillroll.llm.words import binary_array, spaced_words, text_bytes
+from tillroll.operators.ordering import first_rows
 
 _WIDTHS = {"content": CONTENT_FEATURES, "metadata": METADATA_FEATURES}
 _OTHER_VIEW = {"content": "metadata", "metadata": "content"}
@@ -95,10 +96,9 @@ def pseudo_labels(
     schema = "pupil string, label int, certainty double, doc_id long, features binary"
     offer = partial(_offer, dict(models), [int(quota) for quota in quotas], np.log(confidence / (1 - confidence)))
     offers = settle(map_partitions(unlabelled, offer, schema))
+    order, n_offers = [F.desc("certainty"), F.asc_nulls_last("doc_id"), "features"], offers.count()
     surest = [
-        offers.where((F.col("pupil") == view) & (F.col("label") == label))
-        .orderBy(F.desc("certainty"), F.asc_nulls_last("doc_id"), "features")
-        .limit(int(quota))
+        first_rows(offers.where((F.col("pupil") == view) & (F.col("label") == label)), order, int(quota), n_offers)
         for view in _WIDTHS
         for label, quota in enumerate(quotas)
     ]
