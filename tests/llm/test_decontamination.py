@@ -41,7 +41,7 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
 
 @pytest.mark.parametrize("shard_bytes", [10**6, 9000])
 def test_items_of_any_length_are_found_anywhere(spark, shard_bytes):
-    items = {length: prose(length, length, "bb") for length in (3, 7, 9, 10, 15, 16, 37, 59, 254, 255, 900)}
+    items = {length: prose(length, length, "bb") for length in (5, 7, 9, 10, 15, 16, 37, 59, 254, 255, 900)}
     rows, expected = odd_rows(), []
     for length, item in items.items():
         for before, after in ((0, 0), (0, 20), (20, 0), (16_380, 5)):
@@ -55,13 +55,13 @@ def test_items_of_any_length_are_found_anywhere(spark, shard_bytes):
 
 def test_edited_copies_get_their_exact_similarity(spark):
     items = [(n, prose(n, 42)) for n in range(100)]
-    rows = [(n, f"{prose(-n, 30)} {edited(text, 2 + n % 38)} {prose(n / 7, 30)}") for n, text in items]
+    rows = [(n, f"{prose(-n, 30)} {edited(text, 4 + n % 34)} {prose(n / 7, 30)}") for n, text in items]
     rows += [(200 + n, f"before it glued{text}glued after it") for n, text in items]
     rows += [(400 + n, " ".join(reversed(text.split()))) for n, text in items]
     matches = benchmark_matches(documents(spark, rows), benchmark(spark, items))
     found = dict(matches.select("doc_id", "similarity").collect())
-    assert [found.pop(200 + n) for n in range(100)] == pytest.approx([38 / 42] * 100)
-    assert len(found) >= 90 and max(found) < 100 and list(found.values()) == pytest.approx([37 / 43] * len(found))
+    assert [found.pop(200 + n) for n in range(100)] == pytest.approx([36 / 38] * 100)
+    assert len(found) >= 90 and max(found) < 100 and list(found.values()) == pytest.approx([33 / 38] * len(found))
 
 
 def test_wording_that_all_items_share_is_not_enough(spark):
@@ -77,7 +77,7 @@ def test_wording_that_all_items_share_is_not_enough(spark):
 
 
 def test_equal_items_tie_to_the_smaller_id(spark):
-    items, rows = benchmark(spark, [(9, "a b c d"), (8, "a b c d")]), documents(spark, [(None, "a b c d")] * 2)
+    items, rows = benchmark(spark, [(9, "a b c d e"), (8, "a b c d e")]), documents(spark, [(None, "a b c d e")] * 2)
     assert flag_contaminated(rows, items).collect() == [(None, True, 2, 8, 1)] * 2
 
 

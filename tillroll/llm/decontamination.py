@@ -3,7 +3,7 @@
 Every window of a document, at each size that some item has, gets a 64-bit SimHash of its words. Sizes are rounded
 down to a ladder with steps of a quarter, so that a few of them serve all items. A multi-index over four blocks of
 the fingerprint (Norouzi, Punjani and Fleet, 2012) returns every item fingerprint within the Hamming radius. Each
-such candidate is aligned with its whole item and verified by the exact weighted Jaccard similarity of their
+such candidate is aligned with its whole item and verified by the exact weighted Dice similarity of their
 shingles. Shingles weigh less the more items have them, so the wording that all questions share proves little.
 
 The index is broadcast and the documents are only scanned. A benchmark too large for one index is searched in shards.
@@ -33,14 +33,14 @@ _VERIFY_SHINGLES = 1 << 19
 
 @dataclass(frozen=True)
 class DecontaminationSettings:
-    """The defaults find every copy of an item, in any case and punctuation, and most with a word changed.
+    """The defaults find every copy of an item, in any case and punctuation, and most with one word in 30 changed.
 
     ``shard_bytes`` of benchmark text make an index of about twenty times that size.
     """
 
     radius: int = 7
-    shingle_words: int = 3
-    threshold: float = 0.6
+    shingle_words: int = 5
+    threshold: float = 0.8
     shard_bytes: int = 4 << 20
 
 
@@ -145,14 +145,14 @@ class ItemIndex:
                     yield np.column_stack([rows, items[entries], first + at - starts[entries]])
 
     def similarities(self, shingles: np.ndarray, counts: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """The weighted Jaccard similarity of passages, given as runs of ``counts`` shingles, with their items."""
+        """The weighted Dice similarity of passages, given as runs of ``counts`` shingles, with their items."""
         passages = owners_of(counts)
         numbers, firsts = number_values(combine(shingles, passages))
         shingles, passages, in_passage = shingles[firsts], passages[firsts], np.bincount(numbers)
         in_item, weights = self.owned.get(combine(shingles, items[passages])), self.weights(shingles)
         in_both = np.where(in_item == MISSING, 0, np.minimum(in_item, in_passage))
         shared = np.bincount(passages, weights * in_both, len(items))
-        return shared / (np.bincount(passages, weights * in_passage, len(items)) + self.mass[items] - shared)
+        return 2 * shared / (np.bincount(passages, weights * in_passage, len(items)) + self.mass[items])
 
 
 def _match_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
