@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import quoted
-from tillroll.llm.bpe import decode_tokens, encode_documents
+from tillroll.llm.bpe import encode_documents
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.language import keep_languages
 from tillroll.llm.language_model import fit_language_model
@@ -48,11 +48,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with the SHA-256 of what they decode to, to hold against that of its text."""
-    return encode_documents(docs).select(
+    return encode_documents(docs, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        F.sha2(decode_tokens(spark, "token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -44,14 +44,18 @@ _MATRIX_WIDTHS = (12, 20, 64)
 _NO_MERGE = np.iinfo(np.int32).max
 
 
-def encode_documents(documents: DataFrame, ranks_path: str = DEFAULT_RANKS) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks_path: str = DEFAULT_RANKS, round_trip: bool = False) -> DataFrame:
     """For every row: ``doc_id``, ``token_ids`` and ``token_ends``, the byte of the text after each token.
 
+    ``round_trip`` adds the bytes ``decoded`` from the ids. That takes no second Python worker beside each task, as
+    following this with ``decode_tokens`` would.
+
     There are no special tokens. A null or empty text has no tokens. Rows are encoded each by itself, so null and
     repeated ids pass through. Other columns are ignored, and an empty table gives an empty one.
     """
-    encode = partial(_encode_batches, _shared_encoder(documents.sparkSession, ranks_path))
-    return map_partitions(texts_of(documents), encode, "doc_id long, token_ids array<int>, token_ends array<int>")
+    encode = partial(_encode_batches, _shared_encoder(documents.sparkSession, ranks_path), round_trip)
+    schema = "doc_id long, token_ids array<int>, token_ends array<int>"
+    return map_partitions(texts_of(documents), encode, f"{schema}, decoded binary" if round_trip else schema)
 
 
 def decode_tokens(spark: SparkSession, token_ids: Column | str, ranks_path: str = DEFAULT_RANKS) -> Column:
@@ -225,7 +229,8 @@ def _shared_encoder(spark: SparkSession, ranks_path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Encoder(read_vocabulary(ranks_path)))
 
 
-def _encode_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _encode_batches(shared: Broadcast, round_trip: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in text_chunks(batches, _ENCODING_BYTES):
         offsets, ids, ends = shared.value.encode(chunk["text"])
-        yield chunk["doc_id"], list_array(offsets, ids), list_array(offsets, ends)
+        columns = [chunk["doc_id"], token_ids := list_array(offsets, ids), list_array(offsets, ends)]
+        yield [*columns, shared.value.decode(token_ids)] if round_trip else columns

@@ -1,16 +1,9 @@
 """The corpus jobs: each operator with its production settings, over a folder's whole tables."""
 
-import hashlib
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import list_array, list_values
-from tillroll.llm.bpe import DEFAULT_RANKS, decode_tokens, encode_documents
+from tillroll.llm.bpe import DEFAULT_RANKS, encode_documents
 from tillroll.llm.corpus import is_held_out
 from tillroll.llm.decontamination import flag_contaminated
 from tillroll.llm.embeddings import embedding_duplicates
@@ -22,7 +15,6 @@ from tillroll.llm.quality import score_quality
 from tillroll.llm.substrings import remove_repeated_passages
 from tillroll.llm.token_counts import DEFAULT_MODEL, count_tokens
 from tillroll.llm.toxicity import score_toxicity
-from tillroll.llm.words import text_bytes
 from tillroll.sources.tables import read_table
 
 
@@ -64,11 +56,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str = DEFAULT_RANKS) -> DataFrame:
     """Per document, its number of byte-level BPE tokens and the SHA-256 of their ids and of their decoded bytes."""
-    return encode_documents(read_table(spark, data_dir, "documents"), ranks_path).select(
+    return encode_documents(read_table(spark, data_dir, "documents"), ranks_path, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(decode_tokens(spark, "token_ids", ranks_path), 256).alias("decoded_sha256"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -94,11 +86,3 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, written in decimal with single spaces."""
-    offsets, ids = list_values(lists)
-    numerals = pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string())
-    data, ends = text_bytes(pc.binary_join(list_array(offsets, numerals.take(ids)), " "))
-    return pa.array([hashlib.sha256(data[start:stop]).hexdigest() for start, stop in pairwise(ends)], pa.string())
