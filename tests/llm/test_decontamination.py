@@ -55,7 +55,7 @@ def test_items_of_any_length_are_found_anywhere(spark, shard_bytes):
 
 def test_edited_copies_get_their_exact_similarity(spark):
     items = [(n, prose(n, 42)) for n in range(100)]
-    rows = [(n, f"{prose(-n, 30)} {edited(text, 4 + n % 34)} {prose(n / 7, 30)}") for n, text in items]
+    rows = [(n, f"{prose(1000 + n, 30)} {edited(text, 4 + n % 34)} {prose(2000 + n, 30)}") for n, text in items]
     rows += [(200 + n, f"before it glued{text}glued after it") for n, text in items]
     rows += [(400 + n, " ".join(reversed(text.split()))) for n, text in items]
     matches = benchmark_matches(documents(spark, rows), benchmark(spark, items))
