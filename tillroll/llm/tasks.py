@@ -1,6 +1,8 @@
 """Running array code inside Spark tasks, in batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ def map_partitions(
     fields = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         for columns in compute(batch for batch in batches if batch.num_rows):
             if len(columns[0]):
                 yield pa.record_batch(list(map(_as_arrow, columns, fields.types)), schema=fields)
@@ -97,5 +100,11 @@ def prepare_workers(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task. Spare it the walk through all that its libraries have loaded."""
+    gc.freeze()
+
+
 def _as_arrow(column: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
