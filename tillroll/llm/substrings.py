@@ -33,6 +33,7 @@ from tillroll.session import unstage
 
 BLOCK_BYTES = 8 << 20
 BUCKET_WINDOWS = 500_000
+_LEAST_BUCKET_WINDOWS = 4_000
 _BYTES_PER_WORD = 6
 
 # A row with null names carries a block's own state from level to level.
@@ -83,10 +84,11 @@ def find_repeats(documents: DataFrame, min_words: int, seed_words: int = 8, meas
     if min(min_words, seed_words) < 1:
         raise InputError("Windows need at least one word.")
     texts = texts_of(documents).where("doc_id IS NOT NULL")
-    cores = documents.sparkSession.sparkContext.defaultParallelism
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def buckets_for(windows: int) -> int:
-        return max(cores, windows // BUCKET_WINDOWS)
+        """Enough to bound each bucket and to give all partitions work. More would only make messages smaller."""
+        return max(windows // BUCKET_WINDOWS, min(windows // _LEAST_BUCKET_WINDOWS, partitions)) + 1
 
     lengths = window_lengths(min_words, seed_words)
     length = next(lengths)
