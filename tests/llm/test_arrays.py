@@ -7,9 +7,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillroll.llm.arrays import MISSING, HashCache, HashTable, chunks, mix, number_values
+from tillroll.llm.arrays import MISSING, HashCache, HashTable, chunks, mix, number_values, offsets_of
 from tillroll.llm.linking import spanning_stars
 from tillroll.llm.logistic import Logistic, fit_logistic
+from tillroll.llm.packing import pack_lists, unpack_lists
 from tillroll.llm.tasks import map_groups
 from tillroll.llm.words import folded_words, plain_words, spaced_words
 
@@ -36,6 +37,13 @@ def test_a_full_cache_forgets_but_never_answers_wrongly():
     assert np.count_nonzero(found == values) == 16 and np.count_nonzero(found == MISSING) == 84
 
 
+@examples
+@given(st.lists(st.lists(st.one_of(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300)))))
+def test_packed_lists_come_back_unchanged(lists):
+    offsets, values = offsets_of(np.array(list(map(len, lists)), int)), np.array(sum(lists, []), np.int64)
+    assert all(map(np.array_equal, unpack_lists(pack_lists(offsets, values)), (offsets, values)))
+
+
 def test_values_are_numbered_as_they_appear():
     numbers, firsts = number_values(np.array([7, 7, 3, 7, 9, 3], np.uint64))
     assert (numbers.tolist(), firsts.tolist()) == ([0, 0, 1, 0, 2, 1], [0, 2, 4])

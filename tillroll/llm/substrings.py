@@ -18,7 +18,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,8 +26,9 @@ from tillroll.errors import InputError
 from tillroll.functions import quoted
 from tillroll.llm.arrays import combine, list_array, number_values, offsets_of, run_offsets
 from tillroll.llm.corpus import document_id, texts_of, whole_text
+from tillroll.llm.packing import pack_lists, unpack_lists
 from tillroll.llm.tasks import Columns, map_groups, map_partitions, map_texts, settle, text_chunks
-from tillroll.llm.words import spaced_words
+from tillroll.llm.words import binary_array, spaced_words, text_bytes
 from tillroll.session import unstage
 
 BLOCK_BYTES = 8 << 20
@@ -36,8 +36,9 @@ BUCKET_WINDOWS = 500_000
 _LEAST_BUCKET_WINDOWS = 4_000
 _BYTES_PER_WORD = 6
 
-# A row with null names carries a block's own state from level to level.
-_MESSAGES = "bucket long, block long, n_windows long, names binary, details binary"
+# A message lists windows: their names, their positions times two plus a flag, and the ids of their documents.
+# One row of each block carries its state from level to level instead.
+_MESSAGES = "bucket long, block long, n_windows long, names binary, flagged binary, owners binary, state array<binary>"
 _SPANS = "array<struct<first_word: long, n_words: long>>"
 _CUT_COLUMNS = f"text string, n_words long, n_removed long, removed_spans {_SPANS}, longest_repeat long"
 
@@ -95,7 +96,7 @@ def find_repeats(documents: DataFrame, min_words: int, seed_words: int = 8, meas
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Sorted, so that a task which is run again forms the same blocks.
     ordered = texts.withColumn("text_key", F.xxhash64("text")).sortWithinPartitions("doc_id", "text_key")
-    seed = partial(_seed_blocks, length, buckets_for(size // _BYTES_PER_WORD))
+    seed = partial(_seed_blocks, min_words, length, buckets_for(size // _BYTES_PER_WORD))
     replies = _replies_to(map_partitions(ordered.withColumn("row", F.monotonically_increasing_id()), seed, _MESSAGES))
 
     while (measure_repeats or length < min_words) and (survivors := replies.agg(F.sum("n_windows")).first()[0]):
@@ -143,8 +144,14 @@ class _Block:
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
-    def ask(self, number: int, positions: np.ndarray, names: np.ndarray, buckets: int) -> Columns:
-        """A message for each bucket with the first window of each name, and one with the block's state."""
+    def ask(
+        self, number: int, positions: np.ndarray, names: np.ndarray, buckets: int, decisive: bool
+    ) -> Iterator[Columns]:
+        """Send each name's first window to its bucket, flagged if another document of the block has it too.
+
+        Which document is the earliest matters only at a ``decisive`` level. Before that the block's number stands
+        for all its ids, which then take no room.
+        """
         owners = np.repeat(self.doc_ids, np.diff(np.searchsorted(positions, self.offsets)))
         numbers, firsts = number_values(names)
         copies = np.flatnonzero(firsts[numbers] != np.arange(len(names)))
@@ -153,22 +160,23 @@ class _Block:
         flagged = positions * 2
         flagged[originals[owners[copies] != owners[originals]]] |= 1
 
-        routed = np.sort((names[firsts] >> 32) * np.uint64(buckets) >> 32 << 32 | firsts.view(np.uint64))
-        targets, sent = (routed >> 32).view(np.int64), (routed & 0xFFFFFFFF).view(np.int64)
-        names, flagged, owners = names[sent], flagged[sent], owners[sent]
-        messages = [(~number, number, 0, None, _pack(*vars(self).values()))] + [
-            (targets[a], number, b - a, names[a:b].tobytes(), _pack(flagged[a:b], owners[a:b]))
-            for a, b in pairwise(run_offsets(targets))
-        ]
-        return list(zip(*messages))
+        arrays = list(vars(self).values())
+        state = pack_lists(offsets_of(np.array(list(map(len, arrays)))), np.concatenate(arrays))
+        yield [~number], [number], [0], [None], [None], [None], [state.to_pylist()]
+
+        # Sorting bucket and place as one number keeps each bucket's windows in ascending order.
+        targets = ((names[firsts] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+        routed = np.sort(targets << 32 | firsts)
+        targets, sent = routed >> 32, routed & 0xFFFFFFFF
+        offsets, own = run_offsets(targets), np.full(len(sent), number)
+        windows = names[sent], flagged[sent], owners[sent] if decisive else own
+        yield _messages(targets[offsets[:-1]], own[offsets[:-1]], offsets, *windows)
 
-    def learn(self, replies: list[dict], length: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, replies: pa.RecordBatch, length: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Note what a level found. Returns, for each position, whether its window survived, and its name."""
         verdicts, names = np.zeros(self.offsets[-1], np.uint8), np.empty(self.offsets[-1], np.uint64)
-        for reply in replies:
-            (flagged,) = _unpack(reply["details"])
-            verdicts[flagged >> 1] = _REPEATED + (flagged & 1)
-            names[flagged >> 1] = np.frombuffer(reply["names"], np.uint64)
+        flagged = unpack_lists(replies["flagged"])[1]
+        verdicts[flagged >> 1], names[flagged >> 1] = _REPEATED + (flagged & 1), _names_in(replies)
         in_later_document = self.doc_ids[self.rows_at(self.copies)] != self.doc_ids[self.rows_at(self.originals)]
         verdicts[self.copies] = np.where(in_later_document, _SEEN_EARLIER, verdicts[self.originals])
         names[self.copies] = names[self.originals]
@@ -182,11 +190,33 @@ class _Block:
         return verdicts != _UNIQUE, names
 
 
-def _seed_blocks(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _messages(
+    buckets: np.ndarray,
+    blocks: np.ndarray,
+    offsets: np.ndarray,
+    names: np.ndarray,
+    flagged: np.ndarray,
+    owners: np.ndarray | None = None,
+) -> Columns:
+    nothing = pa.nulls(len(blocks))
+    packed = pack_lists(offsets, flagged), nothing if owners is None else pack_lists(offsets, owners)
+    return buckets, blocks, np.diff(offsets), binary_array(names.view(np.uint8), offsets * 8), *packed, nothing
+
+
+def _names_in(messages: pa.RecordBatch) -> np.ndarray:
+    return text_bytes(messages["names"])[0].view(np.uint64)
+
+
+def _seed_blocks(min_words: int, length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in text_chunks(batches, BLOCK_BYTES):
-        words = spaced_words(chunk["text"])
-        block = _Block(chunk["doc_id"].to_numpy(), chunk["text_key"].to_numpy(), words.offsets, 0 * words.counts)
-        yield block.ask(chunk["row"][0].as_py(), *words.windows(length), buckets)
+        block, positions, names = _first_windows(chunk, length)
+        yield from block.ask(chunk["row"][0].as_py(), positions, names, buckets, length >= min_words)
+
+
+def _first_windows(chunk: pa.RecordBatch, length: int) -> tuple[_Block, np.ndarray, np.ndarray]:
+    words = spaced_words(chunk["text"])
+    block = _Block(chunk["doc_id"].to_numpy(), chunk["text_key"].to_numpy(), words.offsets, 0 * words.counts)
+    return block, *words.windows(length)
 
 
 def _replies_to(questions: DataFrame) -> DataFrame:
@@ -194,36 +224,31 @@ def _replies_to(questions: DataFrame) -> DataFrame:
 
 
 def _answer_buckets(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Columns]:
-    """Return to each block the windows that several documents have, flagged if an earlier one does."""
-    for start, stop in pairwise(groups):
-        messages = batch[start:stop]
-        if messages["names"].null_count:
-            yield messages.columns
-            continue
-        names = np.frombuffer(b"".join(messages["names"].to_pylist()), np.uint64)
-        flagged, owners = map(np.concatenate, zip(*map(_unpack, messages["details"].to_pylist())))
-        numbers, firsts = number_values(names)
-        earliest, repeated = owners[firsts], np.zeros(len(firsts), bool)
-        np.minimum.at(earliest, numbers, owners)
-        later = owners > earliest[numbers]
-        repeated[numbers[later | (flagged & 1 == 1)]] = True
-
-        kept = np.flatnonzero(repeated[numbers])
-        names, flagged = names[kept], flagged[kept] & ~1 | later[kept]
-        offsets = np.searchsorted(kept, offsets_of(messages["n_windows"].to_numpy()))
-        replies = [
-            (None, block, b - a, names[a:b].tobytes(), _pack(flagged[a:b]))
-            for block, (a, b) in zip(messages["block"].to_pylist(), pairwise(offsets))
-            if b > a
-        ]
-        if replies:
-            yield list(zip(*replies))
-
-
-def _answered_blocks(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[tuple[int, _Block, list[dict]]]:
+    """Return to each block the windows that several documents have, flagged if an earlier one does.
+
+    Different buckets share no name, so they can be answered together.
+    """
+    yield batch.filter(batch["state"].is_valid()).columns
+    questions = batch.filter(batch["state"].is_null())
+    (offsets, flagged), (_, owners) = unpack_lists(questions["flagged"]), unpack_lists(questions["owners"])
+    names = _names_in(questions)
+    numbers, firsts = number_values(names)
+    earliest, repeated = owners[firsts], np.zeros(len(firsts), bool)
+    np.minimum.at(earliest, numbers, owners)
+    later = owners > earliest[numbers]
+    repeated[numbers[later | (flagged & 1 == 1)]] = True
+
+    kept = np.flatnonzero(repeated[numbers])
+    askers = np.repeat(questions["block"].to_numpy(), np.diff(offsets))[kept]
+    offsets = run_offsets(askers)
+    yield _messages(askers[offsets[:-1]], askers[offsets[:-1]], offsets, names[kept], flagged[kept] & ~1 | later[kept])
+
+
+def _answered_blocks(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[tuple[int, _Block, pa.RecordBatch]]:
     for start, stop in pairwise(groups):
-        state, *replies = sorted(batch[start:stop].to_pylist(), key=lambda message: message["names"] is not None)
-        yield state["block"], _Block(*_unpack(state["details"])), replies
+        rows = batch[start:stop]
+        offsets, state = unpack_lists(rows["state"].flatten())
+        yield rows["block"][0].as_py(), _Block(*np.split(state, offsets[1:-1])), rows.filter(rows["state"].is_null())
 
 
 def _extend_blocks(
@@ -235,7 +260,8 @@ def _extend_blocks(
         survived, names = block.learn(replies, length, min_words)
         positions = np.flatnonzero(survived[:-step] & survived[step:])
         positions = positions[positions + longer <= block.offsets[block.rows_at(positions) + 1]]
-        yield block.ask(number, positions, combine(names[positions], names[positions + step]), buckets)
+        names = combine(names[positions], names[positions + step])
+        yield from block.ask(number, positions, names, buckets, longer >= min_words)
 
 
 def _report_blocks(min_words: int, length: int, batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Columns]:
@@ -263,16 +289,3 @@ def _cut(single_spaced: bool, chunk: pa.RecordBatch) -> Columns:
     if single_spaced:
         texts = [b" ".join(text.split()) for text in texts]
     return chunk["others"], texts, words.counts, removed, chunk["spans"], chunk["longest_repeat"]
-
-
-def _pack(*arrays: np.ndarray) -> bytes:
-    """Compress arrays of mostly ascending integers: as differences, with the bytes of equal weight together."""
-    numbers = np.concatenate([[0, len(arrays), *map(len, arrays)], *arrays])
-    return zstandard.compress((numbers[1:] - numbers[:-1]).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> list[np.ndarray]:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    numbers = np.stack(planes, axis=1).view(np.int64).cumsum()
-    header = numbers[0] + 1
-    return [numbers[a:b] for a, b in pairwise(header + offsets_of(numbers[1:header]))]
