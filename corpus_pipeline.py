@@ -33,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and recount ``n_chars``. A document that loses every word goes."""
-    rows = docs.select("doc_id", "text", F.struct(*map(quoted, docs.columns)).alias("row"))
+    rows = docs.select("doc_id", "text", F.struct(*map(quoted, docs.drop("text").columns)).alias("row"))
     cut = remove_repeated_passages(rows, PASSAGE_WORDS, seed_words=13, measure_repeats=False)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cut.where("n_removed < n_words OR n_words = 0").select(

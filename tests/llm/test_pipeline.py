@@ -7,7 +7,7 @@ import pyarrow as pa
 import corpus_pipeline
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, table, with_clashing_columns
-from tillroll.llm import corpus
+from tillroll.llm import corpus, substrings
 
 ITEM, PASSAGE, BASE = prose("item", 25), prose("passage", 55), prose("base", 200)
 
@@ -36,6 +36,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_stages_keep_their_columns_on_odd_rows_without_broadcasts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(substrings, "MAX_BROADCAST_SPANS", -1)
     folder = write_tables(spark, tmp_path, [(1, BASE)])
     docs = with_clashing_columns(full_documents(spark, odd_rows()))
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -33,6 +33,8 @@ from tillroll.session import unstage
 
 BLOCK_BYTES = 8 << 20
 BUCKET_WINDOWS = 500_000
+# Up to so many spans, about 50 MB, go to the documents. With more, the documents are shuffled to them.
+MAX_BROADCAST_SPANS = 400_000
 _LEAST_BUCKET_WINDOWS = 4_000
 _BYTES_PER_WORD = 6
 
@@ -65,7 +67,8 @@ def remove_repeated_passages(
     added = StructType.fromDDL(_CUT_COLUMNS)
     others = F.struct(*map(quoted, documents.drop(*added.names).columns)).alias("others")
     rows = documents.select(others, document_id(), whole_text()).withColumn("text_key", F.xxhash64("text"))
-    marked = rows.join(repeats, ["doc_id", "text_key"], "left").select(
+    is_small = (repeats.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MAX_BROADCAST_SPANS
+    marked = rows.join(F.broadcast(repeats) if is_small else repeats, ["doc_id", "text_key"], "left").select(
         "others",
         "text",
         F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
