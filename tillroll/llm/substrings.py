@@ -31,7 +31,7 @@ from tillroll.llm.tasks import Columns, map_groups, map_partitions, map_texts, s
 from tillroll.llm.words import binary_array, spaced_words, text_bytes
 from tillroll.session import unstage
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3_500_000
 BUCKET_WINDOWS = 500_000
 # Up to so many spans, about 50 MB, go to the documents. With more, the documents are shuffled to them.
 MAX_BROADCAST_SPANS = 400_000
