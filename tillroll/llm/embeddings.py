@@ -29,6 +29,7 @@ _LEAST_DIMENSIONS = 64
 _AXES_TRIED = 4
 _HASHING_VALUES = 1 << 17
 
+_BUCKET = ["space", "hash_table", "key"]
 _USABLE = """label IS NOT NULL AND exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -69,14 +70,10 @@ def embedding_duplicates(embeddings: DataFrame, settings: CrossPolytopeSettings
     schema = f"{distinct.schema.toDDL()}, keys array<int>"
     hashed = settle(map_partitions(distinct, partial(_hash_batches, settings), schema))
 
-    entries = hashed.selectExpr("space", "node", "posexplode(keys) AS (probe, key)").selectExpr(
-        "*", f"probe DIV {settings.probes} AS hash_table", f"probe % {settings.probes} = 0 AS answers"
-    )
-    bucket = ["space", "hash_table", "key"]
-    tiles = deal_tiles(entries.selectExpr("*", "true AS asks", "1 AS load"), bucket, "node", settings.tile_vectors)
+    tiles = deal_tiles(_meetings(hashed, settings.probes), _BUCKET, "node", settings.tile_vectors)
     filled = tiles.join(hashed.drop("digest", "space"), "node")
     schema = "node long, root long, n_links long"
-    found = settle(map_groups(filled, [*bucket, "tile"], partial(_verify, settings), schema))
+    found = settle(map_groups(filled, [*_BUCKET, "tile"], partial(_verify, settings), schema))
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = classes_of(found.where("node <> root"))
@@ -154,6 +151,17 @@ def _hash_batches(settings: CrossPolytopeSettings, batches: Iterator[pa.RecordBa
                 yield *part.columns, list_array(np.arange(len(part) + 1) * keys[0].size, keys.ravel())
 
 
+def _meetings(hashed: DataFrame, probes: int) -> DataFrame:
+    """The members of the buckets in which a vector probes for one with a smaller id. Most probes find none."""
+    entries = hashed.selectExpr("space", "node", "posexplode(keys) AS (probe, key)").selectExpr(
+        "space", f"probe DIV {probes} AS hash_table", "key", "node", f"probe % {probes} = 0 AS answers"
+    )
+    residents = entries.where("answers").groupBy(*_BUCKET).agg(F.min("node").alias("first"))
+    askers = settle(join_lookup(entries, residents, _BUCKET, "inner").where("node > first"))
+    firsts = askers.selectExpr(*_BUCKET, "first AS node", "true AS answers", "false AS asks").distinct()
+    return askers.drop("first").withColumn("asks", F.lit(True)).unionByName(firsts).withColumn("load", F.lit(1))
+
+
 def _verify(settings: CrossPolytopeSettings, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
     """Rows that count each vector's new links, and rows with a spanning forest of those links.
 
