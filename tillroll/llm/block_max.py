@@ -1,23 +1,27 @@
 """Exact nearest neighbours among sparse unit vectors, by a block-max inverted index (Ding and Suel, 2011).
 
 Examples are grouped in blocks, and each term's posting list notes its largest weight in every block. Summed over a
-query's terms, those maxima bound the cosine of anything in the block. A query visits blocks from the highest bound
-down and stops at the first that can't reach its neighbours so far. Many queries advance together, a block a step.
+query's terms, those maxima bound the cosine of anything in the block. A query visits its most promising blocks
+first and skips every block that can't reach its neighbours so far. A block's postings are unpacked once for all
+the queries of a batch that visit it.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from tillroll.llm.arrays import MISSING, chunks, offsets_of, owners_of, ranges
+from tillroll.llm.arrays import MISSING, chunks, offsets_of, owners_of, ranges, run_offsets
 
-BLOCK_EXAMPLES = 64
+BLOCK_EXAMPLES = 128
 
-# Cosines are ranked to twelve decimals, so that rounding can't break a tie, and then by the example's number.
-_STEPS = 10**12
+# Cosines are ranked to nine decimals, so that rounding can't break a tie, and then by the example's number.
+_STEPS = 10**9
 _EXAMPLE_BITS = 23
 _EXAMPLE_MASK = (1 << _EXAMPLE_BITS) - 1
-_CELLS_AT_ONCE = 1 << 20
+_CELLS_AT_ONCE = 1 << 21
+# A query visits its best block, then the next few, then all that are still worth it.
+_WAVES = (1, 6)
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """The postings of the examples, by term and block."""
+    """The postings of the examples, by block and term, and the ``maxima`` of each term in each block."""
 
     def __init__(self, examples: SparseVectors, n_terms: int):
         # Examples with the same heaviest term are put side by side, which keeps most blocks' bounds low.
@@ -62,12 +66,13 @@ class BlockMaxIndex:
         self.examples = np.resize(order, (self.n_blocks, BLOCK_EXAMPLES))
         ordered = examples.take(order)
         blocks, seats = np.divmod(owners_of(ordered.sizes), BLOCK_EXAMPLES)
-        lists = ordered.terms.astype(np.int64) * self.n_blocks + blocks
-        postings = np.argsort(lists, kind="stable")
-        self.seats, self.weights = seats[postings].astype(np.uint8), ordered.weights[postings]
-        self.offsets = offsets_of(np.bincount(lists, minlength=n_terms * self.n_blocks))
         self.maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.maxima.ravel(), lists, ordered.weights)
+        np.maximum.at(self.maxima, (ordered.terms, blocks), ordered.weights)
+        self.postings = []
+        for start, stop in pairwise(run_offsets(blocks)):
+            terms, lists = np.unique(ordered.terms[start:stop], return_inverse=True)
+            places = (lists * BLOCK_EXAMPLES + seats[start:stop]).astype(np.int32)
+            self.postings.append((terms, places, ordered.weights[start:stop]))
 
     def nearest(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` best examples of each query and their cosines; ties go to the earlier example.
@@ -76,32 +81,32 @@ class BlockMaxIndex:
         """
         ranked = np.zeros((len(queries), count), np.int64)
         asking = np.flatnonzero(queries.sizes)
-        for part in chunks(queries.sizes[asking] * max(self.n_blocks, BLOCK_EXAMPLES), _CELLS_AT_ONCE):
+        for part in chunks(np.full(len(asking), sum(self.maxima.shape) + BLOCK_EXAMPLES), _CELLS_AT_ONCE):
             ranked[asking[part]] = self._search(queries.take(asking[part]), count)
         cosines = (ranked >> _EXAMPLE_BITS) / _STEPS
         return np.where(cosines > 0, ~ranked & _EXAMPLE_MASK, MISSING), cosines
 
     def _search(self, queries: SparseVectors, count: int) -> np.ndarray:
-        bounds = np.add.reduceat(self.maxima[queries.terms] * queries.weights[:, None], queries.offsets[:-1])
-        visits = np.argsort(-bounds, axis=1)
-        best, active = np.zeros((len(queries), count), np.int64), np.arange(len(queries))
-        for step in range(self.n_blocks):
-            bound = bounds[active, visits[active, step]]
-            active = active[(bound > 0) & (bound * _STEPS + 1 >= best[active, 0] >> _EXAMPLE_BITS)]
-            if not len(active):
-                break
-            blocks = visits[active, step]
-            steps = np.rint(self._cosines(queries.take(active), blocks) * _STEPS).astype(np.int64)
-            ranked = steps << _EXAMPLE_BITS | ~self.examples[blocks] & _EXAMPLE_MASK
-            best[active] = np.sort(np.hstack([best[active], ranked]), axis=1)[:, -count:]
+        weights = np.zeros((len(queries), len(self.maxima)))
+        weights[owners_of(queries.sizes), queries.terms] = queries.weights
+        bounds = weights @ self.maxima
+        best, floor = np.zeros((len(queries), count), np.int64), np.zeros(len(queries))
+        for wave in np.split(np.argsort(-bounds, axis=1), _WAVES, axis=1):
+            due = np.zeros_like(bounds)
+            np.put_along_axis(due, wave, np.take_along_axis(bounds, wave, 1), 1)
+            for block, bound in enumerate(due.T.copy()):
+                if len(visitors := np.flatnonzero(bound > floor)):
+                    cosines = self._cosines(weights[visitors], block)
+                    gaining = cosines.max(axis=1) > floor[visitors]
+                    rows, steps = visitors[gaining], np.rint(cosines[gaining] * _STEPS).astype(np.int64)
+                    ranked = steps << _EXAMPLE_BITS | ~self.examples[block] & _EXAMPLE_MASK
+                    best[rows] = np.sort(np.hstack([best[rows], ranked]), axis=1)[:, -count:]
+                    floor[rows] = np.maximum((best[rows, 0] >> _EXAMPLE_BITS) - 1, 0) / _STEPS
         return best[:, ::-1]
 
-    def _cosines(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
+    def _cosines(self, queries: np.ndarray, block: int) -> np.ndarray:
         """Each query's cosine with every example of one block."""
-        rows = owners_of(queries.sizes)
-        lists = queries.terms.astype(np.int64) * self.n_blocks + blocks[rows]
-        sizes = self.offsets[lists + 1] - self.offsets[lists]
-        postings = ranges(self.offsets[lists], sizes)
-        cells = np.repeat(rows * BLOCK_EXAMPLES, sizes) + self.seats[postings]
-        products = np.repeat(queries.weights, sizes) * self.weights[postings]
-        return np.bincount(cells, products, len(queries) * BLOCK_EXAMPLES).reshape(-1, BLOCK_EXAMPLES)
+        terms, places, weights = self.postings[block]
+        lists = np.zeros((len(terms), BLOCK_EXAMPLES))
+        lists.ravel()[places] = weights
+        return queries.take(terms, axis=1) @ lists
