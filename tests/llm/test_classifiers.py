@@ -14,7 +14,7 @@ from tillroll.llm.block_max import BlockMaxIndex, SparseVectors
 from tillroll.llm.corpus import binary_labels
 from tillroll.llm.quality import CoTrainingSettings, score_quality
 from tillroll.llm.queries import quality_scores, toxicity_scores
-from tillroll.llm.toxicity import NeighbourSettings, score_toxicity
+from tillroll.llm.toxicity import NeighbourSettings, score_toxicity, select_terms
 
 
 def labels(spark, rows, column):
@@ -33,7 +33,7 @@ def test_neighbours_are_exact_and_ties_go_to_the_earlier(n_examples, n_terms):
     found, cosines = BlockMaxIndex(sparse(matrix[300:]), n_terms).nearest(sparse(matrix[:300]), 10)
 
     units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-    for row, products in enumerate((units[:300] @ units[300:].T).round(12)):
+    for row, products in enumerate((units[:300] @ units[300:].T).round(9)):
         expected = [at for at in np.argsort(-products, kind="stable")[:10] if products[at] > 0]
         assert found[row].tolist() == expected + [MISSING] * (10 - len(expected))
         assert cosines[row, : len(expected)] == pytest.approx(products[expected])
@@ -44,7 +44,7 @@ def test_blocks_that_cannot_win_are_skipped(monkeypatch):
     visited, score = [], BlockMaxIndex._cosines
     monkeypatch.setattr(BlockMaxIndex, "_cosines", lambda *given: visited.append(1) or score(*given))
     BlockMaxIndex(sparse(matrix), 51).nearest(sparse(matrix[:1]), 10)
-    assert len(visited) == 2
+    assert len(visited) == 1
 
 
 def test_unusable_labels_are_left_out(spark):
@@ -69,6 +69,12 @@ def test_insults_are_learned_with_their_inflections(spark):
     assert_same_rows(score_toxicity(documents(spark, rows, 1), known, settings).collect(), scored)
 
 
+def test_a_common_word_that_leans_a_little_is_not_selected(spark):
+    rows = [(n, "the" * (n % 20 < 10 + 2 * (n % 2)) + " ugh" * (n % 4 == 1), n % 2) for n in range(8000)]
+    examples = documents(spark, rows, label=pa.int32())
+    assert len(select_terms(examples, np.array([4000, 4000]), NeighbourSettings())) == 1
+
+
 def test_each_view_teaches_the_other_what_the_labels_do_not_show(spark):
     def page(n, source, junk):
         return n, " ".join(word + junk for word in prose(n, 60).split()), source

@@ -39,6 +39,8 @@ from tillroll.llm.words import count_terms, folded_words, hash_slices
 _STEM_BYTES = (4, 5, 6, 7)
 # The G statistic that chance exceeds once in a thousand terms.
 _SIGNIFICANT = 10.83
+# Among many examples even "the" may lean significantly, so a term must also be this much commoner in toxic ones.
+_LEAST_LIFT = 2
 _TALLY_TERMS = 1 << 20
 # Without examples to say otherwise, the odds are the ratio of the votes, and low where nobody votes.
 _UNCALIBRATED = Logistic(np.array([1.0, -1.0, 0.0]), -1.0)
@@ -49,7 +51,7 @@ _SCORES = "doc_id long, score double, predicted int, evidence array<struct<doc_i
 class NeighbourSettings:
     """``max_examples`` bounds the labelled documents that are used, half for each label.
 
-    With ``max_terms`` it bounds the broadcast index: about 20 MB, and nine bytes for each term of an example.
+    With ``max_terms`` it bounds the broadcast index: about 5 MB, and twelve bytes for each term of an example.
     """
 
     neighbours: int = 25
@@ -172,7 +174,7 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _g_statistic(n_clean: float, n_toxic: float) -> Column:
-    """Twice the log likelihood ratio of a term's two-by-two table, if it leans to the toxic side."""
+    """Twice the log likelihood ratio of a term's two-by-two table, if it leans clearly to the toxic side."""
     with_term = F.try_divide(F.col("clean") + F.col("toxic"), F.lit(n_clean + n_toxic))
     cells = [
         (observed, share * total)
@@ -180,7 +182,7 @@ def _g_statistic(n_clean: float, n_toxic: float) -> Column:
         for observed, share in ((count, with_term), (total - count, 1 - with_term))
     ]
     parts = [F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0)) for observed, expected in cells]
-    return F.when(F.col("toxic") * n_clean > F.col("clean") * n_toxic, 2 * sum(parts))
+    return F.when(F.col("toxic") * n_clean > _LEAST_LIFT * F.col("clean") * n_toxic, 2 * sum(parts))
 
 
 def _nominate(ranks: Broadcast, count: int, chunk: pa.RecordBatch) -> Columns:
