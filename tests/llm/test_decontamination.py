@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, table, with_clashing_columns
+from tillroll.errors import InputError
 from tillroll.llm.arrays import mix
 from tillroll.llm.decontamination import (
     DecontaminationSettings,
@@ -61,7 +62,42 @@ def test_edited_copies_get_their_exact_similarity(spark):
     matches = benchmark_matches(documents(spark, rows), benchmark(spark, items))
     found = dict(matches.select("doc_id", "similarity").collect())
     assert [found.pop(200 + n) for n in range(100)] == pytest.approx([36 / 38] * 100)
-    assert len(found) >= 90 and max(found) < 100 and list(found.values()) == pytest.approx([33 / 38] * len(found))
+    assert found == pytest.approx(dict.fromkeys(range(100), 33 / 38))
+
+
+def test_a_quote_of_thirteen_words_is_found_wherever_it_is_cut_from(spark):
+    items = {length: prose(length, length, "bb").split() for length in (21, 40, 301)}
+    rows, expected = [], []
+    for item, words in items.items():
+        for length in (12, 13):
+            for first in range(len(words) - length + 1):
+                quote, around = " ".join(words[first : first + length]), 25 * (first % 3)
+                rows.append((len(rows), f"{prose(len(rows), around)} {quote} {prose(-len(rows), around)}"))
+                if length == 13:
+                    expected.append((len(rows) - 1, item, around, 13))
+    tables = documents(spark, rows), benchmark(spark, [(item, " ".join(words)) for item, words in items.items()])
+    assert_same_rows(benchmark_matches(*tables).drop("similarity").collect(), expected)
+    assert benchmark_matches(*tables, DecontaminationSettings(quote_words=None)).collect() == []
+
+
+def test_copies_with_words_put_in_or_left_out_are_found(spark):
+    items = [(n, prose(n, 30).split()) for n in range(40)]
+    rows = [(n, " ".join([*words[:15], "an", "aside", *words[15:]])) for n, words in items]
+    rows += [(100 + n, " ".join([prose(100 + n, 20), *words[:14], *words[17:]])) for n, words in items]
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, [(n, " ".join(words)) for n, words in items]))
+    assert_same_rows(found.select("doc_id", "item_id").collect(), [(doc_id, doc_id % 100) for doc_id, _ in rows])
+
+
+@pytest.mark.parametrize("quote_words", [5, MAX_WINDOW + 2])
+def test_quotes_must_fit_a_window(quote_words):
+    with pytest.raises(InputError):
+        DecontaminationSettings(quote_words=quote_words)
+
+
+def test_long_shared_instructions_are_no_quote(spark):
+    preamble = prose("instructions", 200)
+    items = benchmark(spark, [(n, f"{preamble} {prose(n, 40)}") for n in range(50)])
+    assert benchmark_matches(documents(spark, [(1, f"{preamble} {prose('other', 40)}")]), items).collect() == []
 
 
 def test_wording_that_all_items_share_is_not_enough(spark):

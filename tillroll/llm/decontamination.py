@@ -6,12 +6,17 @@ the fingerprint (Norouzi, Punjani and Fleet, 2012) returns every item fingerprin
 such candidate is aligned with its whole item and verified by the exact weighted Dice similarity of their
 shingles. Shingles weigh less the more items have them, so the wording that all questions share proves little.
 
+A document may also quote just a part of an item. So each item's excerpts are fingerprinted as well, and a candidate
+that falls short of the whole item still matches if it shares enough shingles that are the item's own.
+
 The index is broadcast and the documents are only scanned. A benchmark too large for one index is searched in shards.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import MISSING, HashTable, chunks, combine, number_values, owners_of, ranges
+from tillroll.errors import InputError
+from tillroll.llm.arrays import MISSING, HashTable, chunks, combine, number_values, owners_of, ranges, run_offsets
 from tillroll.llm.corpus import document_id, select_by_id, texts_of, whole_text
 from tillroll.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints
 from tillroll.llm.tasks import Columns, map_partitions, settle, text_chunks
@@ -29,29 +35,45 @@ from tillroll.operators.joins import join_lookup
 _MATCHES = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 _SCAN_WORDS = 1 << 14
 _VERIFY_SHINGLES = 1 << 19
+# Excerpts are a word shorter than a quote and start at every second word, so each quote holds one of them whole.
+_EXCERPT_STRIDE = 2
 
 
 @dataclass(frozen=True)
 class DecontaminationSettings:
-    """The defaults find every copy of an item, in any case and punctuation, and most with one word in 30 changed.
+    """The defaults find every copy of an item and every quote of 13 of its own words, in any case and punctuation.
 
+    Towards a quote, a shingle that n items have counts 1/n. With ``quote_words`` None only whole items match.
     ``shard_bytes`` of benchmark text make an index of about twenty times that size.
     """
 
     radius: int = 7
     shingle_words: int = 5
     threshold: float = 0.8
+    quote_words: int | None = 13
     shard_bytes: int = 4 << 20
 
+    def __post_init__(self):
+        if self.quote_words is not None and not self.shingle_words < self.quote_words <= MAX_WINDOW:
+            raise InputError(f"A quote must be longer than a shingle and at most {MAX_WINDOW} words long.")
+
+    @property
+    def quote_shingles(self) -> float:
+        """How many of an item's own shingles make a quote."""
+        return np.inf if self.quote_words is None else self.quote_words - self.shingle_words + 1
+
 
 def benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings = DecontaminationSettings()
 ) -> DataFrame:
     """The best passage for each row and item: ``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``similarity``.
 
-    Of equally good passages the first is given. Null texts are empty. Items with a null id or without a whole
-    shingle match nothing, and equal items all match. Other columns are ignored; if either table is empty, so is
-    the result. In a sharded benchmark, a shingle's weight is taken from the items of its shard.
+    A passage runs from the first to the last shingle that it shares with the item. Its similarity is that with the
+    whole item, so a quote's can be below the threshold. Of equally good passages the first is given.
+
+    Null texts are empty. Items with a null id or without a whole shingle match nothing, and equal items all match.
+    Other columns are ignored; if either table is empty, so is the result. In a sharded benchmark, a shingle's
+    weight is taken from the items of its shard.
     """
     texts = texts_of(documents)
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).where("item_id IS NOT NULL").distinct()
@@ -106,57 +128,89 @@ def window_sizes(lengths: np.ndarray) -> np.ndarray:
     return np.array(ladder)[np.searchsorted(ladder, np.where(lengths >= 10, lengths - 2, lengths), "right") - 1]
 
 
+class Overlaps(NamedTuple):
+    """What some passages share with their items. Words are counted from a passage's start."""
+
+    similarity: np.ndarray
+    own_shingles: np.ndarray
+    first_word: np.ndarray
+    n_words: np.ndarray
+
+
+class ItemWindows:
+    """The fingerprints of some equally long windows of the items, with the item and the word where each starts."""
+
+    def __init__(self, words: Words, fingerprints: WindowFingerprints, firsts: np.ndarray, size: int, radius: int):
+        self.size, self.items = size, words.rows[firsts]
+        self.starts = firsts - words.offsets[self.items]
+        self.index = HammingIndex(fingerprints.of_size(size)[firsts], radius)
+
+
 class ItemIndex:
-    """Benchmark items: fingerprints of windows that cover each, by window size, and their weighted shingles."""
+    """Benchmark items: fingerprints of their item-sized windows and of their excerpts, and their weighted shingles."""
 
     def __init__(self, item_ids: np.ndarray, words: Words, settings: DecontaminationSettings):
         self.item_ids, self.lengths, self.settings = item_ids, words.counts, settings
 
+        index_windows = partial(ItemWindows, words, WindowFingerprints(words.hashes))
         usable = np.flatnonzero(self.lengths >= settings.shingle_words)
-        entries = {}
+        covers = defaultdict(list)
         for item, size in zip(usable, window_sizes(self.lengths[usable])):
-            prints = WindowFingerprints(words.hashes[words.offsets[item] : words.offsets[item + 1]]).of_size(size)
-            starts = np.unique(np.linspace(0, len(prints) - 1, 3 + len(prints) // size).astype(np.int64))
-            entries.setdefault(int(size), []).append((prints[starts], np.full(len(starts), item), starts))
-        self.by_size = {}
-        for size, parts in entries.items():
-            prints, items, starts = map(np.concatenate, zip(*parts))
-            self.by_size[size] = HammingIndex(prints, settings.radius), items, starts
+            places = self.lengths[item] - size + 1
+            starts = np.unique(np.linspace(0, places - 1, 3 + places // size).astype(np.int64))
+            covers[int(size)].append(words.offsets[item] + starts)
+        self.windows = [index_windows(np.concatenate(parts), size, settings.radius) for size, parts in covers.items()]
+        if settings.quote_words is not None:
+            size = settings.quote_words - _EXCERPT_STRIDE + 1
+            firsts = ranges(words.offsets[:-1], words.window_counts(size))
+            self.windows.append(index_windows(firsts[firsts % _EXCERPT_STRIDE == 0], size, radius=0))
 
         firsts, shingles = words.windows(settings.shingle_words)
         owners = words.rows[firsts]
         owned, at, counts = np.unique(combine(shingles, owners), return_index=True, return_counts=True)
         distinct, n_holders = np.unique(shingles[at], return_counts=True)
         self.owned, self.holders = HashTable(owned, counts), HashTable(distinct, n_holders)
-        self.mass = np.bincount(owners, self.weights(shingles), len(item_ids))
+        self.mass = np.bincount(owners, self.weights(self.n_holders(shingles)), len(item_ids))
+
+    def n_holders(self, shingles: np.ndarray) -> np.ndarray:
+        """How many items have each shingle. One that no item has counts like one that a single item has."""
+        return np.maximum(self.holders.get(shingles), 1)
 
-    def weights(self, shingles: np.ndarray) -> np.ndarray:
-        """Inverse item frequencies. A shingle that no item has weighs as much as one that a single item has."""
-        return np.log1p(len(self.item_ids) / np.maximum(self.holders.get(shingles), 1))
+    def weights(self, n_holders: np.ndarray) -> np.ndarray:
+        """Inverse item frequencies."""
+        return np.log1p(len(self.item_ids) / n_holders)
 
     def candidates(self, words: Words) -> Iterator[np.ndarray]:
-        """Distinct rows of a text, an item and the word at which the item would start, for close fingerprints."""
+        """Rows of a text, an item and the word at which the item would start, for close fingerprints."""
         for first in range(0, len(words.hashes), _SCAN_WORDS):
-            windows = WindowFingerprints(words.hashes[first : first + _SCAN_WORDS + MAX_WINDOW])
-            for size, (index, items, starts) in self.by_size.items():
-                at, entries = index.within_radius(windows.of_size(size)[:_SCAN_WORDS])
+            prints_of_size = cache(WindowFingerprints(words.hashes[first : first + _SCAN_WORDS + MAX_WINDOW]).of_size)
+            for windows in self.windows:
+                at, entries = windows.index.within_radius(prints_of_size(windows.size)[:_SCAN_WORDS])
                 if len(at):
-                    rows = words.rows[first + at + size // 2]
-                    yield np.column_stack([rows, items[entries], first + at - starts[entries]])
-
-    def similarities(self, shingles: np.ndarray, counts: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """The weighted Dice similarity of passages, given as runs of ``counts`` shingles, with their items."""
-        passages = owners_of(counts)
-        numbers, firsts = number_values(combine(shingles, passages))
-        shingles, passages, in_passage = shingles[firsts], passages[firsts], np.bincount(numbers)
-        in_item, weights = self.owned.get(combine(shingles, items[passages])), self.weights(shingles)
-        in_both = np.where(in_item == MISSING, 0, np.minimum(in_item, in_passage))
-        shared = np.bincount(passages, weights * in_both, len(items))
-        return 2 * shared / (np.bincount(passages, weights * in_passage, len(items)) + self.mass[items])
+                    rows = words.rows[first + at + windows.size // 2]
+                    yield np.column_stack([rows, windows.items[entries], first + at - windows.starts[entries]])
+
+    def overlaps(self, shingles: np.ndarray, counts: np.ndarray, items: np.ndarray) -> Overlaps:
+        """Compare passages, given as runs of ``counts`` shingles, with their items by weighted Dice similarity."""
+        owners = owners_of(counts)
+        numbers, firsts = number_values(combine(shingles, owners))
+        shingles, passages, in_passage = shingles[firsts], owners[firsts], np.bincount(numbers)
+        in_item, n_holders = self.owned.get(combine(shingles, items[passages])), self.n_holders(shingles)
+        in_both, weights = np.where(in_item == MISSING, 0, np.minimum(in_item, in_passage)), self.weights(n_holders)
+        total = partial(np.bincount, passages, minlength=len(items))
+        similarity = 2 * total(weights * in_both) / (total(weights * in_passage) + self.mass[items])
+
+        common = in_both[numbers] > 0
+        owners, places = owners[common], ranges(0, counts)[common]
+        runs, (first_word, end) = run_offsets(owners), np.zeros((2, len(items)), np.int64)
+        first_word[owners[runs[:-1]]] = places[runs[:-1]]
+        end[owners[runs[:-1]]] = places[runs[1:] - 1] + self.settings.shingle_words
+        return Overlaps(similarity.round(12), total(in_both / n_holders).round(9), first_word, end - first_word)
 
 
 def _match_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     index: ItemIndex = shared.value
+    settings = index.settings
     for chunk in text_chunks(batches):
         words = folded_words(chunk["text"])
         if not (candidates := list(index.candidates(words))):
@@ -164,14 +218,16 @@ def _match_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
         rows, items, aligned = np.unique(np.concatenate(candidates), axis=0).T
         starts = np.maximum(aligned, words.offsets[rows])
         lengths = np.minimum(aligned + index.lengths[items], words.offsets[rows + 1]) - starts
-        counts = np.maximum(lengths - index.settings.shingle_words + 1, 0)
-        shingles = words.rolling_hashes(index.settings.shingle_words)
-        similarity = np.zeros(len(rows))
-        for part in chunks(counts, _VERIFY_SHINGLES):
-            passages = shingles[ranges(starts[part], counts[part])]
-            similarity[part] = index.similarities(passages, counts[part], items[part]).round(12)
-
-        order = np.argsort(-similarity, kind="stable")[: np.count_nonzero(similarity >= index.settings.threshold)]
+        counts = np.maximum(lengths - settings.shingle_words + 1, 0)
+        shingles = words.rolling_hashes(settings.shingle_words)
+        parts = [
+            index.overlaps(shingles[ranges(starts[part], counts[part])], counts[part], items[part])
+            for part in chunks(counts, _VERIFY_SHINGLES)
+        ]
+        similarity, own_shingles, first_word, n_words = map(np.concatenate, zip(*parts))
+
+        matches = np.flatnonzero((similarity >= settings.threshold) | (own_shingles >= settings.quote_shingles))
+        order = matches[np.argsort(-similarity[matches], kind="stable")]
         best = order[number_values((rows << 32 | items)[order])[1]]
-        figures = index.item_ids[items], starts - words.offsets[rows], lengths, similarity
+        figures = index.item_ids[items], starts - words.offsets[rows] + first_word, n_words, similarity
         yield chunk["doc_id"].take(rows[best]), *(column[best] for column in figures)
