@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows
@@ -91,6 +92,12 @@ def test_dropping_keeps_whole_rows(spark):
     assert_same_rows(drop_near_duplicates(rows).collect(), rows.where("NOT doc_id <=> 2").collect())
 
 
+def test_a_repeated_row_stays_once(spark):
+    stay = [(1, "same text", "a"), (1, "another text", "a"), (3, None, None), (4, "alone", "a")]
+    go = [(1, "same text", "b"), (1, "same text", "a"), (2, "same text", "a"), (2, "same text", "a"), (3, None, None)]
+    assert_same_rows(drop_near_duplicates(documents(spark, go + stay, source=pa.string())).collect(), stay)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 

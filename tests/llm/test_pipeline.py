@@ -44,7 +44,7 @@ def test_stages_keep_their_columns_on_odd_rows_without_broadcasts(spark, tmp_pat
         assert kept.dtypes == docs.dtypes
         docs = kept
     ids = [row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()]
-    assert [ids.count(doc_id) for doc_id in (None, 8998, 8999, 9000, -(2**63), 2**63 - 1)] == [1, 2, 2, 0, 1, 0]
+    assert [ids.count(doc_id) for doc_id in (None, 8998, 8999, 9000, -(2**63), 2**63 - 1)] == [1, 2, 1, 0, 1, 0]
 
 
 def test_an_empty_corpus(spark, tmp_path):

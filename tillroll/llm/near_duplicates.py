@@ -32,7 +32,7 @@ from tillroll.llm.arrays import (
     ranges,
     run_offsets,
 )
-from tillroll.llm.corpus import select_by_id, texts_of
+from tillroll.llm.corpus import document_id, select_by_id, texts_of, whole_text
 from tillroll.llm.darts import dart_signatures
 from tillroll.llm.linking import classes_of, deal_tiles, spanning_stars
 from tillroll.llm.tasks import Columns, map_groups, map_partitions, map_texts, settle, text_chunks
@@ -98,8 +98,17 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHashSettings = Min
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
-    """The rows of the smallest ``doc_id`` in each class, and those with a null id, with all their columns."""
-    return select_by_id(documents, near_duplicate_classes(documents, settings).where("NOT kept"), "left_anti")
+    """The rows of the smallest ``doc_id`` in each class, and those with a null id, with all their columns.
+
+    Of rows that repeat both an id and its text one stays, the same in every run.
+    """
+    kept = select_by_id(documents, near_duplicate_classes(documents, settings).where("NOT kept"), "left_anti")
+    repeated = settle(kept.select(document_id()).dropna().groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return kept
+    once, again = (select_by_id(kept, repeated, how) for how in ("left_anti", "left_semi"))
+    rows = again.select(document_id(), whole_text(), F.struct("*").alias("row"))
+    return once.union(rows.groupBy("doc_id", "text").agg(F.expr("min_by(row, to_json(row)) AS row")).select("row.*"))
 
 
 def _weight(occurrences: np.ndarray) -> np.ndarray:
