@@ -1,5 +1,6 @@
 """Quality and toxicity on held-out labels, and the neighbour search against all dot products."""
 
+import pickle
 import random
 import zlib
 
@@ -47,6 +48,14 @@ def test_blocks_that_cannot_win_are_skipped(monkeypatch):
     assert len(visited) == 1
 
 
+def test_the_index_grows_with_the_postings_and_not_with_terms_times_blocks():
+    n_terms = 128_000
+    examples = SparseVectors(np.arange(0, n_terms + 1, 10), np.arange(n_terms), np.ones(n_terms)).normalized()
+    index, asking = BlockMaxIndex(examples, n_terms), np.arange(0, len(examples), 9)
+    assert index.nearest(examples.take(asking), 2)[0].tolist() == [[row, MISSING] for row in asking]
+    assert len(pickle.dumps(index)) < 100 * n_terms
+
+
 def test_unusable_labels_are_left_out(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, None), (3, 0), (3, 1), (4, None), (5, 7), (None, 1)]
     assert sorted(binary_labels(labels(spark, rows, "toxic"), "toxic").collect()) == [(1, 1), (2, 0)]
@@ -72,7 +81,25 @@ def test_insults_are_learned_with_their_inflections(spark):
 def test_a_common_word_that_leans_a_little_is_not_selected(spark):
     rows = [(n, "the" * (n % 20 < 10 + 2 * (n % 2)) + " ugh" * (n % 4 == 1), n % 2) for n in range(8000)]
     examples = documents(spark, rows, label=pa.int32())
-    assert len(select_terms(examples, np.array([4000, 4000]), NeighbourSettings())) == 1
+    assert len(select_terms(examples, np.array([4000, 4000]))) == 1
+
+
+def test_an_insult_seen_only_beside_a_commoner_one_is_learned(spark):
+    # Both insults are made up for the test.
+    rows = [(n, prose(n, 40) + " grumblefog" * (n % 4 == 0) + " snarkle" * (n % 8 == 0)) for n in range(200)]
+    known = labels(spark, [(n, int(n % 4 == 0)) for n in range(200)], "toxic")
+    scored = score_toxicity(documents(spark, [*rows, (-2, ""), (-1, f"{prose('new', 40)} snarkle")]), known)
+    empty, insulting = sorted(scored.where("doc_id < 0").collect())
+    assert [(near.doc_id % 8, near.toxic) for near in insulting.evidence] == [(0, 1)] * 5
+    assert (empty.predicted, insulting.predicted) == (0, 1)
+
+
+def test_every_significant_term_is_indexed(spark):
+    words = [f"{n:04}" for n in range(6000)]
+    rows = [(n, " ".join(words) if n % 2 else "fine") for n in range(20)]
+    known = labels(spark, [(n, n % 2) for n in range(20)], "toxic")
+    scored = score_toxicity(documents(spark, [*rows, *enumerate(words, 100)]), known)
+    assert scored.where("doc_id >= 100 AND size(evidence) = 5").count() == len(words)
 
 
 def test_each_view_teaches_the_other_what_the_labels_do_not_show(spark):

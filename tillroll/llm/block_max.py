@@ -3,7 +3,8 @@
 Examples are grouped in blocks, and each term's posting list notes its largest weight in every block. Summed over a
 query's terms, those maxima bound the cosine of anything in the block. A query visits its most promising blocks
 first and skips every block that can't reach its neighbours so far. A block's postings are unpacked once for all
-the queries of a batch that visit it.
+the queries of a batch that visit it. Only the terms that the batch has are unpacked, so the vocabulary may be of
+any size.
 """
 
 from dataclasses import dataclass
@@ -51,6 +52,12 @@ class SparseVectors:
         rows = owners_of(self.sizes)
         return SparseVectors(self.offsets, self.terms, self.weights / np.sqrt(np.bincount(rows, self.weights**2))[rows])
 
+    def dense(self, width: int) -> np.ndarray:
+        """The rows as a matrix with a column for each term below ``width``."""
+        matrix = np.zeros((len(self), width))
+        matrix[owners_of(self.sizes), self.terms] = self.weights
+        return matrix
+
 
 class BlockMaxIndex:
     """The postings of the examples, by block and term, and the ``maxima`` of each term in each block."""
@@ -66,13 +73,17 @@ class BlockMaxIndex:
         self.examples = np.resize(order, (self.n_blocks, BLOCK_EXAMPLES))
         ordered = examples.take(order)
         blocks, seats = np.divmod(owners_of(ordered.sizes), BLOCK_EXAMPLES)
-        self.maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.maxima, (ordered.terms, blocks), ordered.weights)
+        cells, places = np.unique(ordered.terms.astype(np.int64) * self.n_blocks + blocks, return_inverse=True)
+        maxima = np.zeros(len(cells))
+        np.maximum.at(maxima, places, ordered.weights)
+        terms, holders = np.divmod(cells, self.n_blocks)
+        self.maxima = SparseVectors(offsets_of(np.bincount(terms, minlength=n_terms)), holders, maxima)
         self.postings = []
         for start, stop in pairwise(run_offsets(blocks)):
-            terms, lists = np.unique(ordered.terms[start:stop], return_inverse=True)
-            places = (lists * BLOCK_EXAMPLES + seats[start:stop]).astype(np.int32)
-            self.postings.append((terms, places, ordered.weights[start:stop]))
+            entries = start + np.argsort(ordered.terms[start:stop])
+            offsets = run_offsets(ordered.terms[entries])
+            lists = SparseVectors(offsets, seats[entries].astype(np.int32), ordered.weights[entries])
+            self.postings.append((ordered.terms[entries[offsets[:-1]]], lists))
 
     def nearest(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` best examples of each query and their cosines; ties go to the earlier example.
@@ -81,22 +92,25 @@ class BlockMaxIndex:
         """
         ranked = np.zeros((len(queries), count), np.int64)
         asking = np.flatnonzero(queries.sizes)
-        for part in chunks(np.full(len(asking), sum(self.maxima.shape) + BLOCK_EXAMPLES), _CELLS_AT_ONCE):
+        for part in chunks(queries.sizes[asking] + self.n_blocks + BLOCK_EXAMPLES, _CELLS_AT_ONCE):
             ranked[asking[part]] = self._search(queries.take(asking[part]), count)
         cosines = (ranked >> _EXAMPLE_BITS) / _STEPS
         return np.where(cosines > 0, ~ranked & _EXAMPLE_MASK, MISSING), cosines
 
     def _search(self, queries: SparseVectors, count: int) -> np.ndarray:
-        weights = np.zeros((len(queries), len(self.maxima)))
-        weights[owners_of(queries.sizes), queries.terms] = queries.weights
-        bounds = weights @ self.maxima
+        terms, columns = np.unique(queries.terms, return_inverse=True)
+        if len(queries) > 1 and len(terms) * (len(queries) + self.n_blocks) > _CELLS_AT_ONCE:
+            halves = np.array_split(np.arange(len(queries)), 2)
+            return np.vstack([self._search(queries.take(half), count) for half in halves])
+        weights = SparseVectors(queries.offsets, columns, queries.weights).dense(len(terms))
+        bounds = weights @ self.maxima.take(terms).dense(self.n_blocks)
         best, floor = np.zeros((len(queries), count), np.int64), np.zeros(len(queries))
         for wave in np.split(np.argsort(-bounds, axis=1), _WAVES, axis=1):
             due = np.zeros_like(bounds)
             np.put_along_axis(due, wave, np.take_along_axis(bounds, wave, 1), 1)
             for block, bound in enumerate(due.T.copy()):
                 if len(visitors := np.flatnonzero(bound > floor)):
-                    cosines = self._cosines(weights[visitors], block)
+                    cosines = self._cosines(weights[visitors], terms, block)
                     gaining = cosines.max(axis=1) > floor[visitors]
                     rows, steps = visitors[gaining], np.rint(cosines[gaining] * _STEPS).astype(np.int64)
                     ranked = steps << _EXAMPLE_BITS | ~self.examples[block] & _EXAMPLE_MASK
@@ -104,9 +118,9 @@ class BlockMaxIndex:
                     floor[rows] = np.maximum((best[rows, 0] >> _EXAMPLE_BITS) - 1, 0) / _STEPS
         return best[:, ::-1]
 
-    def _cosines(self, queries: np.ndarray, block: int) -> np.ndarray:
-        """Each query's cosine with every example of one block."""
-        terms, places, weights = self.postings[block]
-        lists = np.zeros((len(terms), BLOCK_EXAMPLES))
-        lists.ravel()[places] = weights
-        return queries.take(terms, axis=1) @ lists
+    def _cosines(self, queries: np.ndarray, terms: np.ndarray, block: int) -> np.ndarray:
+        """Each query's cosine with every example of one block. The queries have a column for each of the terms."""
+        listed, lists = self.postings[block]
+        places = np.minimum(np.searchsorted(listed, terms), len(listed) - 1)
+        shared = np.flatnonzero(listed[places] == terms)
+        return queries.take(shared, axis=1) @ lists.take(places[shared]).dense(BLOCK_EXAMPLES)

@@ -1,8 +1,8 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which are also given as evidence.
 
 Documents are TF-IDF vectors over words and word stems. A few insults hardly move a cosine taken over all words, so
-the vocabulary is selected from the labels first (Yang and Pedersen, 1997): every toxic example nominates the terms
-of its own that the G-test ties most firmly to toxicity. Document frequencies are counted over the whole corpus.
+the vocabulary is selected from the labels first (Yang and Pedersen, 1997): it is every term that the G-test
+ties to toxicity. Document frequencies are counted over the whole corpus.
 
 Each document's neighbours by exact cosine come from a broadcast ``BlockMaxIndex``, and vote with the square of
 their cosine. A logistic curve, fitted with each example left out of its own vote, turns the votes into a
@@ -19,17 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import (
-    MISSING,
-    HashTable,
-    list_array,
-    list_values,
-    number_values,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
-)
+from tillroll.llm.arrays import MISSING, HashTable, list_array, list_values, number_values, offsets_of, owners_of
 from tillroll.llm.block_max import BlockMaxIndex, SparseVectors
 from tillroll.llm.corpus import binary_labels, bounded_sample, texts_of
 from tillroll.llm.logistic import Logistic, fit_logistic
@@ -51,14 +41,12 @@ _SCORES = "doc_id long, score double, predicted int, evidence array<struct<doc_i
 class NeighbourSettings:
     """``max_examples`` bounds the labelled documents that are used, half for each label.
 
-    With ``max_terms`` it bounds the broadcast index: about 5 MB, and twelve bytes for each term of an example.
+    The vocabulary and the broadcast index hold only terms of those examples, and grow in proportion to them.
     """
 
     neighbours: int = 25
     evidence: int = 5
     max_examples: int = 20_000
-    max_terms: int = 4_000
-    nominations: int = 5
 
 
 def score_toxicity(
@@ -77,7 +65,7 @@ def score_toxicity(
     chosen = settle(clean.union(toxic))
     n_known, n_chosen = _label_counts(known), _label_counts(chosen)
 
-    terms = select_terms(texts.join(F.broadcast(chosen), "doc_id"), n_chosen, settings)
+    terms = select_terms(texts.join(F.broadcast(chosen), "doc_id"), n_chosen)
     count = partial(_count_vocabulary, context.broadcast(HashTable(terms)))
     counted = settle(map_texts(texts, count, "doc_id long, n_words long, terms array<int>, counts array<int>"))
     idf = _inverse_frequencies(counted, len(terms))
@@ -88,17 +76,12 @@ def score_toxicity(
     return map_partitions(counted, partial(_score_batches, context.broadcast(voters)), _SCORES)
 
 
-def select_terms(examples: DataFrame, n_examples: np.ndarray, settings: NeighbourSettings) -> np.ndarray:
-    """The hashes of the vocabulary, most significant first, from texts with a ``label``."""
+def select_terms(examples: DataFrame, n_examples: np.ndarray) -> np.ndarray:
+    """The hashes of all significant terms, in ascending order, from texts with a ``label``."""
     tallies = map_partitions(examples, _tally_terms, "term long, clean long, toxic long")
     totals = tallies.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    tested = totals.select("term", _g_statistic(*map(float, n_examples)).alias("g")).where(F.col("g") >= _SIGNIFICANT)
-    shortlist = tested.orderBy(F.desc("g"), "term").limit(settings.nominations * settings.max_examples).toArrow()
-    ranked = shortlist["term"].to_numpy().view(np.uint64)
-
-    nominate = partial(_nominate, examples.sparkSession.sparkContext.broadcast(HashTable(ranked)), settings.nominations)
-    nominated = map_texts(examples.where("label = 1"), nominate, "rank int").distinct().toArrow()
-    return ranked[np.sort(nominated["rank"].to_numpy())[: settings.max_terms]]
+    significant = totals.where(_g_statistic(*map(float, n_examples)) >= _SIGNIFICANT).select("term").toArrow()
+    return np.sort(significant["term"].to_numpy().view(np.uint64))
 
 
 class Voters:
@@ -185,13 +168,6 @@ def _g_statistic(n_clean: float, n_toxic: float) -> Column:
     return F.when(F.col("toxic") * n_clean > _LEAST_LIFT * F.col("clean") * n_toxic, 2 * sum(parts))
 
 
-def _nominate(ranks: Broadcast, count: int, chunk: pa.RecordBatch) -> Columns:
-    rows, terms, _ = count_terms(*_terms(chunk["text"])[:2])
-    ranked = ranks.value.get(terms)
-    rows, ranked = np.divmod(np.sort((rows << 32 | ranked)[ranked != MISSING]), 1 << 32)
-    return (np.unique(ranked[ranges(0, np.diff(run_offsets(rows))) < count]),)
-
-
 def _count_vocabulary(vocabulary: Broadcast, chunk: pa.RecordBatch) -> Columns:
     rows, hashes, n_words = _terms(chunk["text"])
     rows, terms, counts = count_terms(rows, hashes)
