@@ -112,6 +112,20 @@ def test_wording_that_all_items_share_is_not_enough(spark):
     assert_same_rows(drop_contaminated(rows, items).collect(), rows.where("doc_id <> 2").collect())
 
 
+def test_shared_wording_gives_the_same_rows_in_any_number_of_shards(spark):
+    phrase, aside = prose("stock phrase", 13), prose("aside", 5)
+    items = [(n, f"{phrase} {prose(n, 80 + n)}") for n in range(3)]
+    items += [(n, f"{aside} {prose(n, 80 + n)}") for n in (3, 4)]
+    rows = [(n, f"{text.rsplit(' ', 5)[0]} {aside}") for n, text in items]
+    rows += [(-1, f"{prose('before', 20)} {phrase} {prose('after', 20)}")]
+    tables = documents(spark, rows), benchmark(spark, items)
+    whole = benchmark_matches(*tables).collect()
+    assert sorted(row[:2] for row in whole) == [(n, n) for n in range(5)]
+    for shard_bytes in (700, 2000):
+        sharded = benchmark_matches(*tables, DecontaminationSettings(shard_bytes=shard_bytes))
+        assert sorted(sharded.collect()) == sorted(whole)
+
+
 def test_equal_items_tie_to_the_smaller_id(spark):
     items, rows = benchmark(spark, [(9, "a b c d e"), (8, "a b c d e")]), documents(spark, [(None, "a b c d e")] * 2)
     assert flag_contaminated(rows, items).collect() == [(None, True, 2, 8, 1)] * 2

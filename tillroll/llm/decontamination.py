@@ -10,6 +10,7 @@ A document may also quote just a part of an item. So each item's excerpts are fi
 that falls short of the whole item still matches if it shares enough shingles that are the item's own.
 
 The index is broadcast and the documents are only scanned. A benchmark too large for one index is searched in shards.
+Shingles are counted once over the whole benchmark, so the shards have no effect on the result.
 """
 
 from collections import defaultdict
@@ -28,7 +29,7 @@ from tillroll.errors import InputError
 from tillroll.llm.arrays import MISSING, HashTable, chunks, combine, number_values, owners_of, ranges, run_offsets
 from tillroll.llm.corpus import document_id, select_by_id, texts_of, whole_text
 from tillroll.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints
-from tillroll.llm.tasks import Columns, map_partitions, settle, text_chunks
+from tillroll.llm.tasks import Columns, map_partitions, map_texts, settle, text_chunks
 from tillroll.llm.words import Words, folded_words
 from tillroll.operators.joins import join_lookup
 
@@ -72,18 +73,18 @@ def benchmark_matches(
     whole item, so a quote's can be below the threshold. Of equally good passages the first is given.
 
     Null texts are empty. Items with a null id or without a whole shingle match nothing, and equal items all match.
-    Other columns are ignored; if either table is empty, so is the result. In a sharded benchmark, a shingle's
-    weight is taken from the items of its shard.
+    Other columns are ignored; if either table is empty, so is the result. ``shard_bytes`` has no effect on it.
     """
-    texts = texts_of(documents)
+    context, texts = documents.sparkSession.sparkContext, texts_of(documents)
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).where("item_id IS NOT NULL").distinct()
     shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // settings.shard_bytes + 1
+    holders = context.broadcast(count_holders(items, settings.shingle_words))
     found = []
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        index = ItemIndex(own["item_id"].to_numpy(), folded_words(own["text"].combine_chunks()), settings)
-        shared = documents.sparkSession.sparkContext.broadcast(index)
-        found.append(settle(map_partitions(texts, partial(_match_batches, shared), _MATCHES)))
+        index = ItemIndex(own["item_id"].to_numpy(), folded_words(own["text"].combine_chunks()), holders.value, settings)
+        shared = context.broadcast(index)
+        found.append(settle(map_partitions(texts, partial(_match_batches, shared, holders), _MATCHES)))
         shared.unpersist()
     return reduce(DataFrame.union, found)
 
@@ -128,6 +129,30 @@ def window_sizes(lengths: np.ndarray) -> np.ndarray:
     return np.array(ladder)[np.searchsorted(ladder, np.where(lengths >= 10, lengths - 2, lengths), "right") - 1]
 
 
+class Holders(NamedTuple):
+    """The number of items in the whole benchmark, and how many have each of the shingles that several share."""
+
+    n_items: int
+    shared: HashTable
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """How many items have each shingle. One that no item has counts like one that a single item has."""
+        return np.maximum(self.shared.get(shingles), 1)
+
+    def weights(self, n_holders: np.ndarray) -> np.ndarray:
+        """Inverse item frequencies."""
+        return np.log1p(self.n_items / n_holders)
+
+
+def count_holders(items: DataFrame, shingle_words: int) -> Holders:
+    """Count the items and the holders of their shingles."""
+    keyed = items.select(F.xxhash64("item_id", "text").alias("holder"), "text")
+    held = settle(map_texts(keyed, partial(_held_shingles, shingle_words), "holder long, shingle long"))
+    shared = held.groupBy("shingle").agg(F.count_distinct("holder").alias("n")).where("n > 1").toArrow()
+    table = HashTable(shared["shingle"].to_numpy().view(np.uint64), shared["n"].to_numpy())
+    return Holders(held.select("holder").distinct().count(), table)
+
+
 class Overlaps(NamedTuple):
     """What some passages share with their items. Words are counted from a passage's start."""
 
@@ -149,7 +174,7 @@ class ItemWindows:
 class ItemIndex:
     """Benchmark items: fingerprints of their item-sized windows and of their excerpts, and their weighted shingles."""
 
-    def __init__(self, item_ids: np.ndarray, words: Words, settings: DecontaminationSettings):
+    def __init__(self, item_ids: np.ndarray, words: Words, holders: Holders, settings: DecontaminationSettings):
         self.item_ids, self.lengths, self.settings = item_ids, words.counts, settings
 
         index_windows = partial(ItemWindows, words, WindowFingerprints(words.hashes))
@@ -162,23 +187,14 @@ class ItemIndex:
         self.windows = [index_windows(np.concatenate(parts), size, settings.radius) for size, parts in covers.items()]
         if settings.quote_words is not None:
             size = settings.quote_words - _EXCERPT_STRIDE + 1
-            firsts = ranges(words.offsets[:-1], words.window_counts(size))
-            self.windows.append(index_windows(firsts[firsts % _EXCERPT_STRIDE == 0], size, radius=0))
+            counts = words.window_counts(size)
+            firsts = ranges(words.offsets[:-1], counts)[ranges(0, counts) % _EXCERPT_STRIDE == 0]
+            self.windows.append(index_windows(firsts, size, radius=0))
 
         firsts, shingles = words.windows(settings.shingle_words)
         owners = words.rows[firsts]
-        owned, at, counts = np.unique(combine(shingles, owners), return_index=True, return_counts=True)
-        distinct, n_holders = np.unique(shingles[at], return_counts=True)
-        self.owned, self.holders = HashTable(owned, counts), HashTable(distinct, n_holders)
-        self.mass = np.bincount(owners, self.weights(self.n_holders(shingles)), len(item_ids))
-
-    def n_holders(self, shingles: np.ndarray) -> np.ndarray:
-        """How many items have each shingle. One that no item has counts like one that a single item has."""
-        return np.maximum(self.holders.get(shingles), 1)
-
-    def weights(self, n_holders: np.ndarray) -> np.ndarray:
-        """Inverse item frequencies."""
-        return np.log1p(len(self.item_ids) / n_holders)
+        self.owned = HashTable(*np.unique(combine(shingles, owners), return_counts=True))
+        self.mass = np.bincount(owners, holders.weights(holders.of(shingles)), len(item_ids))
 
     def candidates(self, words: Words) -> Iterator[np.ndarray]:
         """Rows of a text, an item and the word at which the item would start, for close fingerprints."""
@@ -190,13 +206,13 @@ class ItemIndex:
                     rows = words.rows[first + at + windows.size // 2]
                     yield np.column_stack([rows, windows.items[entries], first + at - windows.starts[entries]])
 
-    def overlaps(self, shingles: np.ndarray, counts: np.ndarray, items: np.ndarray) -> Overlaps:
+    def overlaps(self, shingles: np.ndarray, counts: np.ndarray, items: np.ndarray, holders: Holders) -> Overlaps:
         """Compare passages, given as runs of ``counts`` shingles, with their items by weighted Dice similarity."""
         owners = owners_of(counts)
         numbers, firsts = number_values(combine(shingles, owners))
         shingles, passages, in_passage = shingles[firsts], owners[firsts], np.bincount(numbers)
-        in_item, n_holders = self.owned.get(combine(shingles, items[passages])), self.n_holders(shingles)
-        in_both, weights = np.where(in_item == MISSING, 0, np.minimum(in_item, in_passage)), self.weights(n_holders)
+        in_item, n_holders = self.owned.get(combine(shingles, items[passages])), holders.of(shingles)
+        in_both, weights = np.where(in_item == MISSING, 0, np.minimum(in_item, in_passage)), holders.weights(n_holders)
         total = partial(np.bincount, passages, minlength=len(items))
         similarity = 2 * total(weights * in_both) / (total(weights * in_passage) + self.mass[items])
 
@@ -208,7 +224,13 @@ class ItemIndex:
         return Overlaps(similarity.round(12), total(in_both / n_holders).round(9), first_word, end - first_word)
 
 
-def _match_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _held_shingles(shingle_words: int, chunk: pa.RecordBatch) -> Columns:
+    words = folded_words(chunk["text"])
+    firsts, shingles = words.windows(shingle_words)
+    return chunk["holder"].take(words.rows[firsts]), shingles.view(np.int64)
+
+
+def _match_batches(shared: Broadcast, holders: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     index: ItemIndex = shared.value
     settings = index.settings
     for chunk in text_chunks(batches):
@@ -221,7 +243,7 @@ def _match_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
         counts = np.maximum(lengths - settings.shingle_words + 1, 0)
         shingles = words.rolling_hashes(settings.shingle_words)
         parts = [
-            index.overlaps(shingles[ranges(starts[part], counts[part])], counts[part], items[part])
+            index.overlaps(shingles[ranges(starts[part], counts[part])], counts[part], items[part], holders.value)
             for part in chunks(counts, _VERIFY_SHINGLES)
         ]
         similarity, own_shingles, first_word, n_words = map(np.concatenate, zip(*parts))
