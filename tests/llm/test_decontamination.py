@@ -42,12 +42,16 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
 
 @pytest.mark.parametrize("shard_bytes", [10**6, 9000])
 def test_items_of_any_length_are_found_anywhere(spark, shard_bytes):
-    items = {length: prose(length, length, "bb") for length in (5, 7, 9, 10, 15, 16, 37, 59, 254, 255, 900)}
-    rows, expected = odd_rows(), []
-    for length, item in items.items():
+    items = {length: prose(length, length, "bb") for length in (1, 2, 3, 4, 5, 7, 9, 10, 15, 16, 37, 59, 254, 255, 900)}
+    rows = odd_rows()
+    expected = [(doc_id, 4, 0, 1, 1.0) for doc_id, text in rows if text == "one"]
+    for item in items.values():
+        # An item holds itself, and by chance may hold one of the shortest.
+        parts = {length: f" {item} ".partition(f" {text} ") for length, text in items.items()}
+        firsts = {length: len(head.split()) for length, (head, held, _) in parts.items() if held}
         for before, after in ((0, 0), (0, 20), (20, 0), (16_380, 5)):
             rows.append((len(rows), f"{prose(len(rows), before)}\n«{item.upper()}» {prose(-len(rows), after)}"))
-            expected.append((len(rows) - 1, length, before, length, 1.0))
+            expected += [(len(rows) - 1, held, before + first, held, 1.0) for held, first in firsts.items()]
     odd_items = [(None, items[15]), (1, None), (2, ""), (4, "one"), (15, items[15])]
     tables = documents(spark, rows), benchmark(spark, [*items.items(), *odd_items])
     found = benchmark_matches(*map(with_clashing_columns, tables), DecontaminationSettings(shard_bytes=shard_bytes))
@@ -126,6 +130,18 @@ def test_shared_wording_gives_the_same_rows_in_any_number_of_shards(spark):
         assert sorted(sharded.collect()) == sorted(whole)
 
 
+def test_a_quote_of_an_item_listed_several_times_is_found(spark):
+    item = prose("listed again", 40)
+    items = benchmark(spark, [(1, item), (2, item), (3, f"{item.upper()}?"), (4, prose("other", 40))])
+    found = benchmark_matches(documents(spark, [(7, " ".join(item.split()[10:23]))]), items)
+    assert sorted(found.drop("similarity").collect()) == [(7, n, 0, 13) for n in (1, 2, 3)]
+
+
+def test_a_short_item_needs_all_its_words_in_a_row(spark):
+    rows = documents(spark, enumerate(["x A, b c y", "c b a", "a b x c", "x a b", "c y"]), 1)
+    assert benchmark_matches(rows, benchmark(spark, [(1, "a b c")])).collect() == [(0, 1, 1, 3, 1)]
+
+
 def test_equal_items_tie_to_the_smaller_id(spark):
     items, rows = benchmark(spark, [(9, "a b c d e"), (8, "a b c d e")]), documents(spark, [(None, "a b c d e")] * 2)
     assert flag_contaminated(rows, items).collect() == [(None, True, 2, 8, 1)] * 2

@@ -14,7 +14,7 @@ Shingles are counted once over the whole benchmark, so the shards have no effect
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 from typing import NamedTuple
@@ -44,7 +44,8 @@ _EXCERPT_STRIDE = 2
 class DecontaminationSettings:
     """The defaults find every copy of an item and every quote of 13 of its own words, in any case and punctuation.
 
-    Towards a quote, a shingle that n items have counts 1/n. With ``quote_words`` None only whole items match.
+    Towards a quote, a shingle that n items have counts 1/n; items with the same words are counted as one.
+    With ``quote_words`` None only whole items match.
     ``shard_bytes`` of benchmark text make an index of about twenty times that size.
     """
 
@@ -72,7 +73,8 @@ def benchmark_matches(
     A passage runs from the first to the last shingle that it shares with the item. Its similarity is that with the
     whole item, so a quote's can be below the threshold. Of equally good passages the first is given.
 
-    Null texts are empty. Items with a null id or without a whole shingle match nothing, and equal items all match.
+    Null texts are empty. Items with a null id or without words match nothing, and equal items all match.
+    An item shorter than a shingle is one shingle, and matches wherever all its words stand in a row.
     Other columns are ignored; if either table is empty, so is the result. ``shard_bytes`` has no effect on it.
     """
     context, texts = documents.sparkSession.sparkContext, texts_of(documents)
@@ -145,9 +147,8 @@ class Holders(NamedTuple):
 
 
 def count_holders(items: DataFrame, shingle_words: int) -> Holders:
-    """Count the items and the holders of their shingles."""
-    keyed = items.select(F.xxhash64("item_id", "text").alias("holder"), "text")
-    held = settle(map_texts(keyed, partial(_held_shingles, shingle_words), "holder long, shingle long"))
+    """Count the items and the holders of their shingles. Items with the same words are one holder."""
+    held = settle(map_texts(items, partial(_held_shingles, shingle_words), "holder long, shingle long"))
     shared = held.groupBy("shingle").agg(F.count_distinct("holder").alias("n")).where("n > 1").toArrow()
     table = HashTable(shared["shingle"].to_numpy().view(np.uint64), shared["n"].to_numpy())
     return Holders(held.select("holder").distinct().count(), table)
@@ -176,9 +177,10 @@ class ItemIndex:
 
     def __init__(self, item_ids: np.ndarray, words: Words, holders: Holders, settings: DecontaminationSettings):
         self.item_ids, self.lengths, self.settings = item_ids, words.counts, settings
+        self.widths = np.minimum(self.lengths, settings.shingle_words)
 
         index_windows = partial(ItemWindows, words, WindowFingerprints(words.hashes))
-        usable = np.flatnonzero(self.lengths >= settings.shingle_words)
+        usable = np.flatnonzero(self.lengths)
         covers = defaultdict(list)
         for item, size in zip(usable, window_sizes(self.lengths[usable])):
             places = self.lengths[item] - size + 1
@@ -191,8 +193,7 @@ class ItemIndex:
             firsts = ranges(words.offsets[:-1], counts)[ranges(0, counts) % _EXCERPT_STRIDE == 0]
             self.windows.append(index_windows(firsts, size, radius=0))
 
-        firsts, shingles = words.windows(settings.shingle_words)
-        owners = words.rows[firsts]
+        owners, shingles = _item_shingles(words, settings.shingle_words)
         self.owned = HashTable(*np.unique(combine(shingles, owners), return_counts=True))
         self.mass = np.bincount(owners, holders.weights(holders.of(shingles)), len(item_ids))
 
@@ -220,14 +221,35 @@ class ItemIndex:
         owners, places = owners[common], ranges(0, counts)[common]
         runs, (first_word, end) = run_offsets(owners), np.zeros((2, len(items)), np.int64)
         first_word[owners[runs[:-1]]] = places[runs[:-1]]
-        end[owners[runs[:-1]]] = places[runs[1:] - 1] + self.settings.shingle_words
+        end[owners[runs[:-1]]] = places[runs[1:] - 1] + self.widths[items[owners[runs[:-1]]]]
         return Overlaps(similarity.round(12), total(in_both / n_holders).round(9), first_word, end - first_word)
 
 
+def _shingle_runs(
+    hashes_of_width: Callable[[int], np.ndarray], starts: np.ndarray, counts: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
+    """The hashes of ``count`` shingles of ``width`` words from each start on, laid end to end."""
+    firsts = ranges(starts, counts)
+    shingles = np.zeros(len(firsts), np.uint64)
+    for width in np.unique(widths[counts > 0]):
+        chosen = np.repeat(widths == width, counts)
+        shingles[chosen] = hashes_of_width(int(width))[firsts[chosen]]
+    return shingles
+
+
+def _item_shingles(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The item and the hash of each shingle. A shorter item is hashed like a document's window of its length."""
+    widths = np.clip(words.counts, 1, shingle_words)
+    counts = words.counts - widths + 1
+    return owners_of(counts), _shingle_runs(words.rolling_hashes, words.offsets[:-1], counts, widths)
+
+
 def _held_shingles(shingle_words: int, chunk: pa.RecordBatch) -> Columns:
     words = folded_words(chunk["text"])
-    firsts, shingles = words.windows(shingle_words)
-    return chunk["holder"].take(words.rows[firsts]), shingles.view(np.int64)
+    wordings = np.zeros(len(chunk), np.uint64)
+    np.add.at(wordings, words.rows, combine(words.hashes, ranges(0, words.counts)))
+    owners, shingles = _item_shingles(words, shingle_words)
+    return wordings[owners].view(np.int64), shingles.view(np.int64)
 
 
 def _match_batches(shared: Broadcast, holders: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -240,12 +262,11 @@ def _match_batches(shared: Broadcast, holders: Broadcast, batches: Iterator[pa.R
         rows, items, aligned = np.unique(np.concatenate(candidates), axis=0).T
         starts = np.maximum(aligned, words.offsets[rows])
         lengths = np.minimum(aligned + index.lengths[items], words.offsets[rows + 1]) - starts
-        counts = np.maximum(lengths - settings.shingle_words + 1, 0)
-        shingles = words.rolling_hashes(settings.shingle_words)
-        parts = [
-            index.overlaps(shingles[ranges(starts[part], counts[part])], counts[part], items[part], holders.value)
-            for part in chunks(counts, _VERIFY_SHINGLES)
-        ]
+        widths, hashes_of_width = index.widths[items], cache(words.rolling_hashes)
+        counts, parts = np.maximum(lengths - widths + 1, 0), []
+        for part in chunks(counts, _VERIFY_SHINGLES):
+            shingles = _shingle_runs(hashes_of_width, starts[part], counts[part], widths[part])
+            parts.append(index.overlaps(shingles, counts[part], items[part], holders.value))
         similarity, own_shingles, first_word, n_words = map(np.concatenate, zip(*parts))
 
         matches = np.flatnonzero((similarity >= settings.threshold) | (own_shingles >= settings.quote_shingles))
