@@ -142,6 +142,15 @@ def test_a_short_item_needs_all_its_words_in_a_row(spark):
     assert benchmark_matches(rows, benchmark(spark, [(1, "a b c")])).collect() == [(0, 1, 1, 3, 1)]
 
 
+def test_items_are_fingerprinted_in_tasks(spark, monkeypatch):
+    # Workers import their own copy of the class, so this affects only the calling process.
+    monkeypatch.setattr(WindowFingerprints, "__init__", lambda *_: pytest.fail("Fingerprinted outside a task"))
+    items = [(n, prose(n, 30)) for n in range(2)]
+    tables = documents(spark, items), benchmark(spark, items)
+    found = benchmark_matches(*tables, DecontaminationSettings(shard_bytes=150))
+    assert sorted(found.collect()) == [(n, n, 0, 30, 1) for n in range(2)]
+
+
 def test_equal_items_tie_to_the_smaller_id(spark):
     items, rows = benchmark(spark, [(9, "a b c d e"), (8, "a b c d e")]), documents(spark, [(None, "a b c d e")] * 2)
     assert flag_contaminated(rows, items).collect() == [(None, True, 2, 8, 1)] * 2

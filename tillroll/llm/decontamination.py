@@ -10,13 +10,16 @@ A document may also quote just a part of an item. So each item's excerpts are fi
 that falls short of the whole item still matches if it shares enough shingles that are the item's own.
 
 The index is broadcast and the documents are only scanned. A benchmark too large for one index is searched in shards.
-Shingles are counted once over the whole benchmark, so the shards have no effect on the result.
+Tasks index the shards side by side. Shingles are counted once over the whole benchmark, so the shards have no
+effect on the result.
 """
 
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,13 +32,17 @@ from tillroll.errors import InputError
 from tillroll.llm.arrays import MISSING, HashTable, chunks, combine, number_values, owners_of, ranges, run_offsets
 from tillroll.llm.corpus import document_id, select_by_id, texts_of, whole_text
 from tillroll.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints
-from tillroll.llm.tasks import Columns, map_partitions, map_texts, settle, text_chunks
+from tillroll.llm.tasks import Columns, map_groups, map_partitions, map_texts, settle, text_chunks
 from tillroll.llm.words import Words, folded_words
 from tillroll.operators.joins import join_lookup
+from tillroll.session import unstage
 
 _MATCHES = "doc_id long, item_id long, first_word long, n_words long, similarity double"
+_PIECES = "shard long, start long, piece binary"
 _SCAN_WORDS = 1 << 14
 _VERIFY_SHINGLES = 1 << 19
+# An index is stored in pieces, since Spark reads thousands of rows at a time.
+_PIECE_BYTES = 1 << 13
 # Excerpts are a word shorter than a quote and start at every second word, so each quote holds one of them whole.
 _EXCERPT_STRIDE = 2
 
@@ -81,14 +88,16 @@ def benchmark_matches(
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).where("item_id IS NOT NULL").distinct()
     shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // settings.shard_bytes + 1
     holders = context.broadcast(count_holders(items, settings.shingle_words))
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    indexes = settle(map_groups(dealt, ["shard"], partial(_index_shards, holders, settings), _PIECES))
     found = []
     for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        index = ItemIndex(own["item_id"].to_numpy(), folded_words(own["text"].combine_chunks()), holders.value, settings)
-        shared = context.broadcast(index)
-        found.append(settle(map_partitions(texts, partial(_match_batches, shared, holders), _MATCHES)))
-        shared.unpersist()
-    return reduce(DataFrame.union, found)
+        if pieces := indexes.where(F.col("shard") == shard).toArrow().sort_by("start")["piece"].to_pylist():
+            shared = context.broadcast(pickle.loads(b"".join(pieces)))
+            found.append(settle(map_partitions(texts, partial(_match_batches, shared, holders), _MATCHES)))
+            shared.unpersist()
+    unstage(indexes)
+    return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], _MATCHES)
 
 
 def flag_contaminated(
@@ -252,6 +261,16 @@ def _held_shingles(shingle_words: int, chunk: pa.RecordBatch) -> Columns:
     return wordings[owners].view(np.int64), shingles.view(np.int64)
 
 
+def _index_shards(
+    holders: Broadcast, settings: DecontaminationSettings, batch: pa.RecordBatch, offsets: np.ndarray
+) -> Iterator[Columns]:
+    for first, end in pairwise(offsets):
+        own = batch.slice(first, end - first)
+        packed = pickle.dumps(ItemIndex(own["item_id"].to_numpy(), folded_words(own["text"]), holders.value, settings))
+        starts = np.arange(0, len(packed), _PIECE_BYTES)
+        yield np.full(len(starts), own["shard"][0].as_py()), starts, [packed[at : at + _PIECE_BYTES] for at in starts]
+
+
 def _match_batches(shared: Broadcast, holders: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     index: ItemIndex = shared.value
     settings = index.settings
