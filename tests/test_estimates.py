@@ -1,6 +1,7 @@
 """Sketches stay within their error bounds, and models are measured against brute force or held-out rows."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -11,6 +12,7 @@ from tests.comparison import stated_result
 from tests.samples import product, sale
 from tillroll.plans.customers.queries import segment_customers
 from tillroll.plans.dashboard.queries import forecast_category_revenue
+from tillroll.plans.labels.classifier import SMOOTHING, predict_categories
 from tillroll.plans.labels.queries import predict_product_category
 from tillroll.plans.quality import queries as quality
 from tillroll.schema import FEEDS, PRODUCTS
@@ -105,6 +107,28 @@ def test_categories_are_learnt_from_train_rows_alone(spark, tmp_path, train, exp
     assert [row.predicted_category for row in predictions.collect()] == [expected] * len(rows)
 
 
+def test_the_prediction_is_that_of_scoring_every_category(spark):
+    chance, words = np.random.default_rng(0), list("abcdefghijklmnopqrst")
+    train = [("red lamp", "Small")] * 3 + [("red", "Hot"), ("lamp", "Hot")] * 4 + [("sofa", "Hot")] * 300
+    train += [(" ".join(chance.choice(words, 3)), f"Kind {chance.geometric(0.3)}") for _ in range(200)] + [("", "Tiny")]
+    asked = ["red lamp", "unseen", *(" ".join(chance.choice([*words, "red", "sofa"], 1 + n % 12)) for n in range(200))]
+    rows = [(5 * n + 1, *row, 1.0) for n, row in enumerate([(name, None) for name in asked] + train)]
+    products = spark.createDataFrame(rows, "row_id long, product_name string, category string, price double")
+    found = dict(predict_categories(products).select("row_id", "predicted_category").collect())
+
+    counts = defaultdict(Counter)
+    for name, category in train:
+        counts[category].update({*name.split(), "price", "*"})
+    vocabulary = set().union(*counts.values())
+
+    def score(name: str, own: Counter) -> float:
+        terms, size = {*name.split(), "price"} & vocabulary, own.total() + SMOOTHING * len(vocabulary)
+        return round(np.log(own["*"]) + sum(np.log((own[term] + SMOOTHING) / size) for term in terms), 7)
+
+    assert found[1] == "Small"
+    assert found == {row[0]: max(sorted(counts), key=lambda kind: score(row[1], counts[kind])) for row in rows}
+
+
 def test_any_number_of_categories_is_learnt_alike(spark, tmp_path):
     def name(kind: int) -> str:
         return "common " + str(kind).translate(str.maketrans("0123456789", "abcdefghij"))

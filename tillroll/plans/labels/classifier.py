@@ -1,12 +1,14 @@
 """Proposing a category from a product's name and price, by naive Bayes over the name's words and a price band.
 
-The model is a table of counts per term and category, applied by joins. Each term of a product proposes the category
-in which it is commonest, and only those are scored, so the work per product doesn't grow with the categories.
+The model is a table of counts per term and category, applied by joins. A category's score is what it would get if it
+had none of the product's terms, plus a gain for each that it has. The result is that of scoring every category, but
+those that provably can't reach a first guess are skipped (MaxScore; Turtle and Flood, 1995). So a word that all
+categories have doesn't pair every product with all of them.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
@@ -21,7 +23,7 @@ TEST_EVERY = 5
 # Little smoothing lets one telling word, such as "sofa", outweigh the brand and series around it.
 SMOOTHING = 0.05
 
-# A term that every product has. Its count is a category's prior, and it proposes the largest category.
+# A term that every product has. Its count is a category's prior.
 _ANY_PRODUCT = "*"
 
 
@@ -51,20 +53,54 @@ def _each_term() -> Column:
     return F.explode("terms").alias("term")
 
 
+def _log(value: Column) -> Column:
+    """Logarithms are summed as decimals, so that the order of the terms can't decide a close call."""
+    return F.log(value).cast("decimal(18,9)")
+
+
+def _base_score() -> Column:
+    """What a category scores if it has none of a product's terms."""
+    return F.col("prior") + F.col("n_terms") * F.col("absent")
+
+
+def _best(score: str) -> list[Column]:
+    return [F.expr(f"min_by(category, struct(-{score}, category)) AS category"), F.max(score).alias(score)]
+
+
+def _weights(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each category's ``prior`` and the weight of a term ``absent`` from it, and the ``gain`` of each that it has."""
+    vocabulary, is_prior = counts.select("term").distinct().count(), F.col("term") == _ANY_PRODUCT
+    size, prior = F.sum("count") + SMOOTHING * vocabulary, _log(F.max(F.when(is_prior, F.col("count"))))
+    figures = size.alias("size"), prior.alias("prior"), _log(SMOOTHING / size).alias("absent")
+    categories = stage(counts.groupBy("category").agg(*figures))
+    gain = F.when(is_prior, 0).otherwise(_log((F.col("count") + SMOOTHING) / F.col("size")) - F.col("absent"))
+    gains = join_lookup(counts, categories, ["category"]).select("term", "category", gain.alias("gain"))
+    return categories, stage(gains)
+
+
 def _likeliest(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """``row_id`` and ``predicted_category``; ties go by name. Terms that no train row has are ignored."""
-    proposals = counts.groupBy("term").agg(F.expr("min_by(category, struct(-count, category)) AS category"))
-    sizes = counts.groupBy("category").agg(F.sum("count").alias("size"))
-    vocabulary = proposals.count()
-
-    proposed = join_lookup(rows.select("row_id", _each_term()), proposals, ["term"], "inner")
-    candidates = proposed.groupBy("row_id").agg(
-        F.collect_list("term").alias("terms"), F.explode(F.collect_set("category")).alias("category")
-    )
-    evidence = join_lookup(candidates, sizes, ["category"]).select("row_id", "category", "size", _each_term())
-    likelihood = (F.coalesce("count", F.lit(0)) + SMOOTHING) / (F.col("size") + SMOOTHING * vocabulary)
-    # Summed as decimals, so that the order of the terms can't decide a close call.
-    weight = F.log(F.when(F.col("term") == _ANY_PRODUCT, F.col("count")).otherwise(likelihood)).cast("decimal(18,9)")
-    scores = join_lookup(evidence, counts, ["term", "category"]).groupBy("row_id", "category")
-    best = F.expr("min_by(category, struct(-score, category)) AS predicted_category")
-    return scores.agg(F.sum(weight).alias("score")).groupBy("row_id").agg(best)
+    categories, gains = _weights(counts)
+    tops = gains.groupBy("term").agg(*_best("gain"), F.count("*").alias("n_categories"))
+    # The most that a category can gain from a term and the product's more widespread ones.
+    reach = F.sum("gain").over(Window.partitionBy("row_id").orderBy(F.desc("n_categories"), "term"))
+    known = stage(join_lookup(rows.select("row_id", _each_term()), tops, ["term"], "inner").withColumn("reach", reach))
+    terms = F.collect_list("term")
+    products = stage(known.groupBy("row_id").agg(terms.alias("terms"), (F.size(terms) - 1).alias("n_terms")))
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        pairs = join_lookup(candidates.select("row_id", "category").distinct(), products, ["row_id"])
+        evidence = join_lookup(pairs.select("row_id", "category", "n_terms", _each_term()), gains, ["term", "category"])
+        gained = evidence.groupBy("row_id", "category", "n_terms").agg(F.sum("gain").alias("gain"))
+        scores = join_lookup(gained, categories, ["category"]).withColumn("score", _base_score() + F.col("gain"))
+        return scores.groupBy("row_id").agg(*_best("score"))
+
+    lengths = F.lit(products.agg(F.collect_set("n_terms")).first()[0]).cast("array<int>")
+    bases = categories.withColumn("n_terms", F.explode(lengths)).withColumn("base", _base_score())
+    defaults = join_lookup(products.drop("terms"), bases.groupBy("n_terms").agg(*_best("base")), ["n_terms"])
+    needed = best_of(known).join(defaults, "row_id").selectExpr("row_id", "score - base AS needed")
+
+    # The winner has a term that reaches the gain needed to match the first guess, or else the best base score.
+    deciding = known.join(needed, "row_id").where("reach >= needed").select("row_id", "term")
+    rivals = deciding.join(gains, "term").select("row_id", "category").union(defaults.select("row_id", "category"))
+    return best_of(rivals).selectExpr("row_id", "category AS predicted_category")
