@@ -14,3 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever spaces, dots or backticks a sheet's header holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def compiled_apart(value: Column) -> Column:
+    """The same value, computed in a generated method of its own, as Spark does for what a row uses twice.
+
+    The JVM only interprets a method of over 8,000 bytes, which a few long expressions in one stage add up to.
+    """
+    return F.greatest(value, value)

@@ -1,12 +1,17 @@
 """The many-to-one join that all jobs use."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import quoted
 
+# A measured lookup may be this many times the session's broadcast threshold, and this share of the smallest heap.
+THRESHOLD_FACTOR = 32
+HEAP_SHARE = 1 / 16
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key. A null key matches a null key.
@@ -27,6 +32,32 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def broadcast_if_fits(lookup: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+    """The lookup, marked for broadcast if its measured size allows; otherwise Spark chooses as usual.
+
+    Spark's threshold ignores the other side, so a lookup just above it has all sales shuffled and sorted. The
+    lookup is read here, so pass a stored one, or as ``measured`` a stored table that is at least as large.
+    """
+    measured = lookup if measured is None else measured
+    varying = [quoted(name) for name, kind in measured.dtypes if kind in ("string", "binary")]
+    parts = [str(8 + 8 * len(measured.columns)), *[f"coalesce(octet_length({name}), 0)" for name in varying]]
+    [(size,)] = measured.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").collect()
+    return F.broadcast(lookup) if size < _broadcast_limit(lookup.sparkSession) else lookup
+
+
+def _broadcast_limit(spark: SparkSession) -> float:
+    """In bytes; negative if the session has turned broadcasts off."""
+    roles = ["driver"] if spark.conf.get("spark.master").partition("[")[0] == "local" else ["driver", "executor"]
+    heap = min(_bytes(spark.conf.get(f"spark.{role}.memory", "1g"), "m") for role in roles)
+    threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), "b")
+    return min(threshold * THRESHOLD_FACTOR, heap * HEAP_SHARE)
+
+
+def _bytes(size: str, default_unit: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([bkmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)
+
+
 def _with_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     if len(figures.columns) == 1:
         return rows.withColumn(figures.columns[0], figures.scalar())

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import broadcast_if_fits, join_lookup
 from tillroll.operators.reshape import empty_table, stack_tables
-from tillroll.plans.incremental.fingerprints import FingerprintIndex
+from tillroll.plans.incremental.fingerprints import FingerprintIndex, mark_copies
 from tillroll.plans.sales import cleaning
 from tillroll.plans.sales.cleaning import PAYMENT_KEY
 from tillroll.plans.sales.fact import finish_sales
@@ -45,7 +45,7 @@ class FactStore:
             return {name: FLAT_FACT_COLUMNS[name] for name in names}
 
         self.columns = list(columns)
-        bookkeeping = {"fingerprint": "binary", "replaces": "bigint"}
+        bookkeeping = {"replaces": "bigint"}
         self.added = AppendTable(spark, f"{folder}/added", typed([*columns, *ESSENTIAL_COLUMNS]) | bookkeeping)
         self.withdrawn = AppendTable(spark, f"{folder}/withdrawn", typed(WITHDRAWN_COLUMNS))
         self.fingerprints = FingerprintIndex(spark, f"{folder}/fingerprints")
@@ -62,22 +62,20 @@ class FactStore:
         successes = exports.where(cleaning.has_status(SUCCESSFUL)).select(*PAYMENT_KEY).distinct()
         first_steps = {
             "paid": lambda: self.paid.write(batch, successes.sortWithinPartitions("transaction_id")),
-            "copies": lambda: self.fingerprints.copies_of(exports, batch),
+            "copies": lambda: self.fingerprints.take_in(exports, batch),
             "kept": lambda: self._keep_sales(exports, batch),
         }
         newly_paid, copies, kept = run_together(spark, first_steps).values()
 
         # A copy of a stored sale goes in only if it has a lower row_id, and then replaces it.
-        known = copies.groupBy("fingerprint").agg(F.min("row_id").alias("replaces"))
-        sales = finish_sales(cleaning.with_fingerprint(kept), lookup).join(known, "fingerprint", "left")
-        added = self.added.write(batch, sales.where("replaces IS NULL OR row_id < replaces"))
+        fresh = mark_copies(kept, copies).where("NOT is_copy OR row_id < earlier_row_id")
+        added = self.added.write(batch, finish_sales(fresh.withColumnRenamed("earlier_row_id", "replaces"), lookup))
 
         settled = self._standing(join_lookup(self.failures.read(batch), newly_paid, PAYMENT_KEY, "left_semi"), batch)
         replaced = added.where("replaces IS NOT NULL").withColumn("row_id", F.col("replaces"))
         last_steps = {
             "withdrawn": lambda: self.withdrawn.write(batch, settled.unionByName(replaced.select(*settled.columns))),
             "failures": lambda: self.failures.write(batch, added.where(F.col("payment_status") == FAILED)),
-            "fingerprints": lambda: self.fingerprints.add(batch, added),
         }
         return Changes(added, run_together(spark, last_steps)["withdrawn"])
 
@@ -104,7 +102,8 @@ class FactStore:
     def _current(self) -> DataFrame:
         # A merge writes its deletes after its inserts, so a batch without them is unfinished.
         end = self.withdrawn.next_batch()
-        return self._standing(self.added.read(end), end)
+        withdrawn = broadcast_if_fits(self.withdrawn.read(end).select(*SALE_KEY))
+        return self.added.read(end).join(withdrawn, SALE_KEY, "left_anti")
 
     def _standing(self, sales: DataFrame, before: int) -> DataFrame:
         return sales.join(self.withdrawn.read(before), SALE_KEY, "left_anti")

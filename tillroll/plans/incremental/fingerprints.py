@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.sales.cleaning import fingerprint
+from tillroll.functions import compiled_apart
+from tillroll.operators.joins import broadcast_if_fits
+from tillroll.operators.reshape import stack_tables
+from tillroll.plans.sales.cleaning import fingerprint, keep_positive, with_fingerprint
 from tillroll.plans.sales.fact import sale_date
+from tillroll.session import checkpoint
 from tillroll.sources.stored import PartitionedTable
 
 
 class FingerprintIndex:
-    """The fingerprints of stored sales, by month of sale.
+    """The fingerprints of the rows that batches have brought, by month of sale.
 
     Copies have the same date however late they come, so a batch opens only the months that it has sales in.
     """
@@ -18,16 +22,49 @@ class FingerprintIndex:
         columns = {"fingerprint": "binary", "row_id": "bigint", "sale_month": "int"}
         self.table = PartitionedTable(spark, path, columns, "sale_month")
 
-    def add(self, batch: int, sales: DataFrame) -> None:
-        """Note a batch's finished sales, which have a ``fingerprint``."""
-        self.table.write(batch, sales.withColumn("sale_month", _month_of("transaction_date_parsed")))
+    def take_in(self, feeds: DataFrame, batch: int) -> DataFrame:
+        """Note a batch's raw rows of valid quantity, hashing each once, and return their ``copies_of``."""
+        copies = self.copies_of(self.add(batch, _identified(keep_positive(feeds))), batch)
+        return broadcast_if_fits(checkpoint(copies)) if batch else copies
+
+    def add(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Note a batch's rows, which have a ``fingerprint`` and a parsed date, and return their entries."""
+        return self.table.write(batch, _entries(rows))
 
     def copies_of(self, feeds: DataFrame, before: int) -> DataFrame:
-        """``fingerprint`` and ``row_id`` of the sales stored before a batch that these raw rows repeat."""
-        dates = feeds.select(sale_date().alias("date"))
-        months = [month for (month,) in dates.select(_month_of("date")).distinct().collect()] if before else []
-        stored = self.table.read_partitions(months, before).drop("sale_month")
-        return stored.join(feeds.select(fingerprint()).distinct(), "fingerprint", "left_semi")
+        """A row per ``fingerprint`` from before a batch that these raw rows, or their entries, repeat.
+
+        ``row_id`` is the lowest that it had before, and ``new_row_id`` the lowest that it has among these rows.
+        """
+        entries = feeds if "sale_month" in feeds.columns else _entries(_identified(feeds))
+        months = {month for (month,) in entries.select("sale_month").distinct().collect()} if before else set()
+        shared = sorted(months & self.table.partitions(before))
+        arrived = entries.where(F.col("sale_month").isin(shared)).withColumnRenamed("row_id", "new_row_id")
+        both = stack_tables([self.table.read_partitions(shared, before), arrived.withColumn("is_new", F.lit(True))])
+        lowest = [F.min(name).alias(name) for name in ("row_id", "new_row_id")]
+        in_both = F.expr("count(is_new) NOT IN (0, count(*)) AS in_both")
+        return both.groupBy("fingerprint").agg(*lowest, in_both).where("in_both").drop("in_both")
+
+
+def mark_copies(distinct: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add ``is_copy`` and ``earlier_row_id`` to a batch's distinct raw rows, from its ``copies_of``.
+
+    Rows are looked up by id, which feeds may share. The fingerprint settles that; it is tested as a prefix,
+    since an equality would make it a join key, which Spark computes for every row.
+    """
+    known = copies.selectExpr("fingerprint AS _fingerprint", "new_row_id", "row_id AS earlier_row_id")
+    is_same = F.expr("row_id <=> new_row_id") & F.startswith(fingerprint(), F.col("_fingerprint"))
+    marked = distinct.join(known, is_same, "left").withColumn("is_copy", F.isnotnull("_fingerprint"))
+    return marked.drop("_fingerprint", "new_row_id")
+
+
+def _identified(feeds: DataFrame) -> DataFrame:
+    date = compiled_apart(sale_date()).alias("transaction_date_parsed")
+    return with_fingerprint(feeds).select("row_id", date, "fingerprint")
+
+
+def _entries(rows: DataFrame) -> DataFrame:
+    return rows.select("row_id", _month_of("transaction_date_parsed").alias("sale_month"), "fingerprint")
 
 
 def _month_of(date: str) -> Column:

@@ -12,7 +12,7 @@ from tillroll.plans.incremental.fact_store import FactStore
 from tillroll.plans.incremental.loads import LoadLog
 from tillroll.plans.incremental.product_store import ProductHistory, ProductStore, SheetStore
 from tillroll.plans.sales.products import product_lookup
-from tillroll.session import checkpoint, new_folder
+from tillroll.session import new_folder
 from tillroll.sources.tables import load_inputs, load_products
 from tillroll.sources.workbooks import load_drops
 
@@ -24,7 +24,7 @@ def incremental_fact_upsert(
     folder = store_dir or new_folder(spark, "fact-store")
     feeds, products = load_inputs(spark, data_dir, ("row_id", "exported_at"))
     store, load_log = FactStore(spark, folder), LoadLog(spark, f"{folder}/loads")
-    merge = partial(store.merge, lookup=checkpoint(product_lookup(products)))
+    merge = partial(store.merge, lookup=product_lookup(products, stored=True))
     load_log.catch_up(feeds, ("data_source", "exported_at", "row_id"), merge, loads)
     return store.read()
 

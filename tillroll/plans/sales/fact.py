@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import compiled_apart
 from tillroll.functions.dates import calendar_columns, parse_mixed_date
 from tillroll.functions.money import line_revenue
 from tillroll.functions.numbers import number_or_zero
@@ -66,9 +67,9 @@ def standard_labels(vocabulary: Vocabulary = RETAIL_VOCABULARY) -> dict[str, Col
     known_product = map_keywords("product_name", [(name, name) for name in vocabulary.products])
     return {
         "category": map_values(lower_text("category", MISSING_LABEL), dict(vocabulary.categories)),
-        "product_name": F.coalesce(known_product, title_text("product_name", MISSING_LABEL)),
+        "product_name": compiled_apart(F.coalesce(known_product, title_text("product_name", MISSING_LABEL))),
         "purchase_location": lower_text("purchase_location", MISSING_LABEL),
-        "payment_method": title_text("payment_method", MISSING_LABEL),
+        "payment_method": compiled_apart(title_text("payment_method", MISSING_LABEL)),
         "payment_status": lower_text("payment_status", MISSING_LABEL),
     }
 

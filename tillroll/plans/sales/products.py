@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip_text, title_text
 from tillroll.operators.dedupe import drop_exact_duplicates, keep_first_per_key
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import broadcast_if_fits, join_lookup
 from tillroll.operators.median import exact_medians
 from tillroll.plans.sales.sheets import clean_sheet
 from tillroll.session import checkpoint
@@ -34,17 +34,19 @@ def mark_lookup_rows(cleaned: DataFrame) -> DataFrame:
     return join_lookup(cleaned, firsts, ["product_id"]).withColumn("is_lookup", is_lookup).drop("first_row_id")
 
 
-def product_lookup(products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def product_lookup(products: DataFrame, scope: Sequence[str] = (), stored: bool = False) -> DataFrame:
     """``category_standard`` and ``standard_price`` for each id of a conformed product sheet.
 
     These are the values of ``lookup_rows``, by a shorter way in which only the first rows are cleaned. The sheet
     is read once, here; the median's two passes and the choice of first rows share its stored distinct rows.
+    A ``stored`` lookup is computed once, for jobs that price many batches from it.
     """
     distinct = drop_exact_duplicates(products, products.drop("row_id").columns, "row_id")
     distinct = checkpoint(distinct.select(*scope, _stripped_id(), "row_id", "category", "price"))
     medians = exact_medians(distinct, ["price"], scope)
     firsts = keep_first_per_key(distinct.where("product_id IS NOT NULL"), [*scope, "product_id"], ["row_id"])
-    return join_lookup(firsts, medians, scope).select(*scope, "product_id", *_standard_values())
+    lookup = join_lookup(firsts, medians, scope).select(*scope, "product_id", *_standard_values())
+    return broadcast_if_fits(checkpoint(lookup) if stored else lookup, measured=distinct)
 
 
 @cache

@@ -107,6 +107,11 @@ class PartitionedTable(AppendTable):
         super().__init__(spark, path, columns)
         self.partition_by = partition_by
 
+    def partitions(self, before: int | None = None) -> set[int]:
+        """The values that have rows, now or before a batch."""
+        paths = [f"{self.path}/{folder.name}" for folder in self._folders(before)]
+        return {int(part.removeprefix("part=")) for path in paths for part in list_names(self.spark, path)}
+
     def read_partitions(self, values: Collection[int], before: int | None = None) -> DataFrame:
         """The rows with one of the values, now or before a batch."""
         wanted = {f"part={value}" for value in values}
