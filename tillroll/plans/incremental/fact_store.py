@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_fits, join_lookup
 from tillroll.operators.reshape import empty_table, stack_tables
+from tillroll.operators.screen import possible_matches
 from tillroll.plans.incremental.fingerprints import FingerprintIndex, mark_copies
 from tillroll.plans.sales import cleaning
 from tillroll.plans.sales.cleaning import PAYMENT_KEY
@@ -71,7 +72,9 @@ class FactStore:
         fresh = mark_copies(kept, copies).where("NOT is_copy OR row_id < earlier_row_id")
         added = self.added.write(batch, finish_sales(fresh.withColumnRenamed("earlier_row_id", "replaces"), lookup))
 
-        settled = self._standing(join_lookup(self.failures.read(batch), newly_paid, PAYMENT_KEY, "left_semi"), batch)
+        failures = self.failures.read(batch)
+        settling = possible_matches(newly_paid, failures, PAYMENT_KEY)
+        settled = self._standing(join_lookup(failures, settling, PAYMENT_KEY, "left_semi"), batch)
         replaced = added.where("replaces IS NOT NULL").withColumn("row_id", F.col("replaces"))
         last_steps = {
             "withdrawn": lambda: self.withdrawn.write(batch, settled.unionByName(replaced.select(*settled.columns))),
@@ -95,9 +98,9 @@ class FactStore:
         # Ids mostly rise with time, so the range lets the scan skip nearly all of history by its statistics.
         lowest, highest = failing.agg(F.min("transaction_id"), F.max("transaction_id")).first()
         in_range = F.col("transaction_id").between(lowest, highest) | F.isnull("transaction_id")
-        paid_earlier = join_lookup(self.paid.read(batch).where(in_range), failing.distinct(), PAYMENT_KEY, "left_semi")
-        attempts = stack_tables([exports, paid_earlier.withColumn("payment_status", F.lit(SUCCESSFUL))])
-        return cleaning.keep_sales(exports, attempts=attempts)
+        paid_earlier = self.paid.read(batch).where(in_range).withColumn("payment_status", F.lit(SUCCESSFUL))
+        attempts = stack_tables([exports.select(*paid_earlier.columns), paid_earlier])
+        return cleaning.keep_sales(exports, attempts=possible_matches(attempts, failing, PAYMENT_KEY))
 
     def _current(self) -> DataFrame:
         # A merge writes its deletes after its inserts, so a batch without them is unfinished.

@@ -52,7 +52,7 @@ class MonthlyRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
-        self.lookup = checkpoint(product_lookup(products))
+        self.lookup = product_lookup(products, stored=True)
         self.sales = FactStore(spark, f"{folder}/sales", ESSENTIAL_COLUMNS)
         columns = {**MONTH_KEY, "sale_count": "bigint", "revenue": TOTAL_AMOUNT}
         self.months = TotalsTable(spark, f"{folder}/monthly_revenue", columns, MONTH_KEY)
