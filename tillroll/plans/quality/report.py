@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import is_number_text
 from tillroll.operators.reshape import labelled_rows, list_rows, stack_tables, union_sources
 from tillroll.plans.quality.profile import null_analysis
-from tillroll.plans.sales.cleaning import is_positive, judge_rows, sales_among
+from tillroll.plans.sales.cleaning import is_positive, judge_rows_in_place, sales_among
 from tillroll.plans.sales.fact import finish_sales, lacks_price, sale_date, standard_labels
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import FAILED, FEEDS, FLAT_FACT_COLUMNS
 from tillroll.session import stage
+from tillroll.sources.publish import DENSE_PARQUET
 
 # The report's metrics that count distinct values, each with its column.
 UNIQUE_METRICS = {
@@ -31,9 +32,9 @@ def prepare_for_audit(
     A sale is priced from the products that agree with it in the named expressions of ``price_scope``.
     """
     changed, scope = ("payment_status", "price", "category"), dict(price_scope or {})
-    judged = judge_rows(feeds).selectExpr("*", *[f"{name} AS raw_{name}" for name in changed])
+    judged = judge_rows_in_place(feeds).selectExpr("*", *[f"{name} AS raw_{name}" for name in changed])
     lookup = product_lookup(products.withColumns(scope), list(scope))
-    rows = stage(finish_sales(judged.withColumns(scope), lookup, list(scope)))
+    rows = stage(finish_sales(judged.withColumns(scope), lookup, list(scope)), DENSE_PARQUET)
     unchanged = ("data_source", "copies", "removed_as", "quantity", "transaction_date", *UNIQUE_METRICS.values())
     raw_view = rows.selectExpr(*unchanged, *[f"raw_{name} AS {name}" for name in changed])
     return raw_view, sales_among(rows).selectExpr(*FLAT_FACT_COLUMNS)

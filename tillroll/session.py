@@ -84,13 +84,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: slower to write, and its readers can skip columns.
 
-    The table is in a new folder of its own, which is removed when the application ends.
+    The table is in a new folder of its own, which is removed when the application ends. ``options`` are the writer's.
     """
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.options(**(options or {})).parquet(folder, mode="errorifexists")
     remove_at_exit(spark, folder)
     staged = spark.read.schema(rows.schema).parquet(folder)
     _staged_folders[staged] = folder

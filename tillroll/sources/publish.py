@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 # Whatever the cluster's defaults: replace the whole table, and leave the marker that readers check for.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Snappy, the default, hardly shrinks ids and hex digests; the fastest level of Zstandard about halves them.
+DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def refuse_contact_columns(table: DataFrame) -> None:
     """Raise if a table that is about to be published still has a raw email or phone column."""
@@ -28,7 +31,8 @@ def refuse_contact_columns(table: DataFrame) -> None:
 
 def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table in place of any earlier or half-written one."""
-    table.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = table.write.options(**_WRITE_OPTIONS, **DENSE_PARQUET)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
