@@ -26,8 +26,8 @@ def hash_email(email: ColumnOrName) -> Column:
 def mask_phone(phone: ColumnOrName) -> Column:
     """The mask and the last four digits; the mask alone if that would show the whole number."""
     digits = F.regexp_replace(phone, r"\P{Nd}+", "")
-    masked = F.concat(F.lit(PHONE_MASK), F.substring(digits, -PHONE_DIGITS_SHOWN, PHONE_DIGITS_SHOWN))
-    return F.when(F.length(digits) > PHONE_DIGITS_SHOWN, masked).otherwise(PHONE_MASK)
+    shown = F.when(F.length(digits) > PHONE_DIGITS_SHOWN, PHONE_DIGITS_SHOWN).otherwise(0)
+    return F.concat_ws("", F.lit(PHONE_MASK), F.substring(digits, -PHONE_DIGITS_SHOWN, shown))
 
 
 def row_fingerprint(columns: Mapping[str, str]) -> Column:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
 
-# From the first to the last character that isn't Unicode white space. Spark's trim knows only the plain space.
-_UNPADDED = r"(?sU)\S(?:.*\S)?"
+# All of Unicode's white space. By itself, Spark's trim knows only the plain space.
+_WHITE_SPACE = " \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 def strip_text(text: ColumnOrName, null_as: str | None = None) -> Column:
     """The text without Unicode white space at its ends; null becomes ``null_as``."""
-    stripped = F.regexp_extract(text, _UNPADDED, 0)
+    stripped = F.btrim(text, F.lit(_WHITE_SPACE))
     return stripped if null_as is None else F.coalesce(stripped, F.lit(null_as))
 
 
@@ -26,10 +26,11 @@ def title_text(text: ColumnOrName, null_as: str | None = None) -> Column:
     """The text stripped, with a capital at the start of each run of letters: ``t-shirt`` gives ``T-Shirt``.
 
     ``initcap`` starts a word only after a space. So letters that follow a digit or a sign, with or without spaces
-    between, are lent one more space for the call.
+    between, are lent one more space for the call. Plain words skip that.
     """
     spaced = F.regexp_replace(strip_text(text, null_as), r"([^\p{L} ] *)(?=\p{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"([^\p{L} ] *) (?=\p{L})", "$1")
+    titled = F.regexp_replace(F.initcap(spaced), r"([^\p{L} ] *) (?=\p{L})", "$1")
+    return F.when(F.rlike(text, F.lit(r"^[A-Za-z ]*+\z")), F.initcap(F.trim(text))).otherwise(titled)
 
 
 def spells(text: ColumnOrName, word: str) -> Column:

@@ -10,8 +10,8 @@ from tillroll.operators.ordering import top_per_group
 from tillroll.operators.reshape import labelled_rows, stack_tables
 from tillroll.plans.dashboard.measures import revenue
 from tillroll.plans.dashboard.slicers import Slicers, slice_sales
-from tillroll.plans.dashboard.visuals import FLAT_SLICERS, SINGLE_SETTING, flat_cards, single_settings
-from tillroll.session import stage
+from tillroll.plans.dashboard.visuals import FLAT_SLICERS, SINGLE_SETTING, flat_cards, flat_products, single_settings
+from tillroll.session import checkpoint, stage
 
 TOP_PRODUCTS = 10
 
@@ -37,9 +37,10 @@ def flat_dashboard(model: DataFrame, slicers: Slicers | None = None) -> DataFram
         "quarter": F.concat(year, F.lit("-"), "quarter"),
         "month": F.concat(year, F.lit("-"), F.lpad(F.col("month").cast("string"), 2, "0")),
     }
-    products = _charts(rows, ["product_name"], {"top_products": F.col("product_name")})
-    leaders = top_per_group(products, SINGLE_SETTING, [F.desc("revenue"), F.asc_nulls_last("label")], TOP_PRODUCTS)
-    cards = flat_cards(rows).withColumn("visual", F.lit("cards"))
+    products = checkpoint(flat_products(rows))
+    labelled = products.withColumnRenamed("product_name", "label").withColumn("visual", F.lit("top_products"))
+    leaders = top_per_group(labelled, SINGLE_SETTING, [F.desc("revenue"), F.asc_nulls_last("label")], TOP_PRODUCTS)
+    cards = flat_cards(rows, products).withColumn("visual", F.lit("cards"))
     return stack_tables([_charts(rows, shown, labels), leaders.drop("sort_order"), cards])
 
 

@@ -9,6 +9,7 @@ from tillroll.errors import InputError
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import top_per_group
 from tillroll.operators.reshape import labelled_rows
+from tillroll.operators.screen import mark_possible_repeats
 from tillroll.plans.dashboard import measures
 from tillroll.plans.dashboard.measures import cells, revenue, total_orders
 from tillroll.plans.dashboard.slicers import for_every_setting, setting_columns
@@ -162,23 +163,32 @@ def distinct_count_cards(model: DataFrame) -> DataFrame:
     return flat_cards(checkpoint(model.select(*FLAT_SLICERS.values(), "product_name", "transaction_id", "revenue")))
 
 
-def flat_cards(rows: DataFrame) -> DataFrame:
-    """``distinct_count_cards`` of a model that is already stored; it is read twice."""
-    attributes, setting, settings = tuple(FLAT_SLICERS.values()), SINGLE_SETTING, single_settings()
-    transactions = (
-        rows.select(settings, "transaction_id")
-        .groupBy(*setting)
-        .agg(measures.distinct_values("transaction_id").alias("distinct_transactions"))
-    )
-    products = (
-        rows.groupBy(*attributes, "product_name")
-        .agg(revenue().alias("revenue"))
-        .select(settings, "product_name", "revenue")
-        .groupBy(*setting)
-        .agg(revenue().alias("revenue"), measures.distinct_values("product_name").alias("distinct_products"))
+def flat_products(rows: DataFrame) -> DataFrame:
+    """Revenue per single setting and product name. Sales are summed first, and only the sums are multiplied."""
+    sums = rows.groupBy(*FLAT_SLICERS.values(), "product_name").agg(revenue().alias("revenue"))
+    settings = sums.select(single_settings(), "product_name", "revenue")
+    return settings.groupBy(*SINGLE_SETTING, "product_name").agg(revenue().alias("revenue"))
+
+
+def flat_cards(rows: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """``distinct_count_cards`` of a model that is already stored, and of its ``flat_products`` if they are at hand."""
+    products = flat_products(rows) if products is None else products
+    totals = products.groupBy(*SINGLE_SETTING).agg(revenue().alias("revenue"), F.count("*").alias("distinct_products"))
+    cards = join_lookup(totals, _distinct_transactions(rows), SINGLE_SETTING)
+    return cards.select(*SINGLE_SETTING, "revenue", "distinct_transactions", "distinct_products")
+
+
+def _distinct_transactions(rows: DataFrame) -> DataFrame:
+    """The exact number per single setting. Ids that occur once are just counted; only the others are compared."""
+    marked = mark_possible_repeats(rows, ["transaction_id"])
+    counted = marked.where("NOT may_repeat").groupBy(*FLAT_SLICERS.values()).count().select(single_settings(), "count")
+    compared = (
+        marked.where("may_repeat")
+        .select(single_settings(), "transaction_id")
+        .groupBy(*SINGLE_SETTING)
+        .agg(measures.distinct_values("transaction_id").alias("count"))
     )
-    cards = join_lookup(products, transactions, setting)
-    return cards.select(*setting, "revenue", "distinct_transactions", "distinct_products")
+    return counted.union(compared).groupBy(*SINGLE_SETTING).agg(F.sum("count").alias("distinct_transactions"))
 
 
 def _visual(model: DataFrame, slicers: Sequence[str], by: Sequence[str], **more: Column) -> DataFrame:
