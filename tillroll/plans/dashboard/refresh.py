@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.dashboard import visuals
-from tillroll.plans.dashboard.measures import model_of_star
+from tillroll.plans.dashboard.measures import MONTH_ATTRIBUTES, PARTS, cells, model_of_star
 from tillroll.plans.dashboard.slicers import ALL_FLAGS
 from tillroll.plans.star.storage import FACT
 from tillroll.plans.star.tables import join_star
@@ -27,15 +27,28 @@ VISUALS = {
     "category_city_matrix": visuals.category_city_matrix,
 }
 
+# Sales are summed once at each of these grains. Only the cards, which count customers, read the sales themselves.
+GRAINS = {
+    "months": (*MONTH_ATTRIBUTES, "city", "category", "channel"),
+    "products": ("year", "city", "category", "channel", "product_name"),
+}
+GRAIN_OF = {
+    **dict.fromkeys(VISUALS.keys() - {"overview_cards"}, "months"),
+    **dict.fromkeys(("top_ten_products", "product_performance", "city_summary"), "products"),
+}
+
 
 def write_visuals(star: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Relate a published fact to its dimensions once, and publish one table per visual from that."""
-    model = stage(model_of_star(join_star(star[FACT], star)).drop("date", "transaction_id", "payment_method"))
+    """Relate a published fact to its dimensions once, and publish one table per visual from its sums."""
+    used = dict.fromkeys(name for names in (*GRAINS.values(), ["customer_id"], PARTS) for name in names)
+    model = stage(model_of_star(join_star(star[FACT], star, stored=True)).select(*used))
+    spark = model.sparkSession
+    sums = run_together(spark, {name: partial(stage, cells(model, *grain)) for name, grain in GRAINS.items()})
 
     def publish(name: str) -> DataFrame:
-        return publish_table(VISUALS[name](model), f"{folder}/{name}")
+        return publish_table(VISUALS[name](sums[GRAIN_OF[name]] if name in GRAIN_OF else model), f"{folder}/{name}")
 
-    return run_together(model.sparkSession, {name: partial(publish, name) for name in VISUALS})
+    return run_together(spark, {name: partial(publish, name) for name in VISUALS})
 
 
 def check_visuals(tables: Mapping[str, DataFrame]) -> DataFrame:

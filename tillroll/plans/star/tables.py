@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import calendar_columns, week_columns
 from tillroll.operators.calendar import date_span, every_period
 from tillroll.operators.dedupe import keep_first_per_key
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import broadcast_if_fits, join_lookup
 from tillroll.operators.ordering import number_rows
 
 # The columns of the fact table, each with the flat fact's column that it holds.
@@ -65,16 +65,19 @@ def dim_city(fact: DataFrame) -> DataFrame:
     return number_rows(cities, ["city"], "city_id").select("city_id", "city")
 
 
-def join_star(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def join_star(fact: DataFrame, dimensions: Mapping[str, DataFrame], stored: bool = False) -> DataFrame:
     """Add the attributes of ``dim_product``, ``dim_date`` and ``dim_city`` to the fact, never adding a row.
 
     The product's attributes get the prefix ``dim_``. Of several rows for an id, a sale gets the one that it was
     priced from, and the first by name if that still leaves a choice. Null and unknown keys give nulls.
+    If the dimensions are ``stored``, the products are measured, and broadcast if they fit.
     """
     product_key = ["product_id", "category", "standard_price"]
     products = keep_first_per_key(dimensions["dim_product"], product_key, ["product_name"]).selectExpr(
         *product_key, *[f"{name} AS dim_{name}" for name in ("product_name", "category", "standard_price")]
     )
+    if stored:
+        products = broadcast_if_fits(products, measured=dimensions["dim_product"])
     joined = join_lookup(fact, products.where("product_id IS NOT NULL"), product_key)
     joined = join_lookup(joined, dimensions["dim_date"], ["date"])
     return join_lookup(joined, dimensions["dim_city"], ["city"])
