@@ -29,9 +29,9 @@ def refuse_contact_columns(table: DataFrame) -> None:
         raise ValueError(f"Mask the contact details before publishing: {', '.join(exposed)}")
 
 
-def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table in place of any earlier or half-written one."""
-    writer = table.write.options(**_WRITE_OPTIONS, **DENSE_PARQUET)
+def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> None:
+    """Write a table in place of any earlier or half-written one, with any further ``options`` of the writer."""
+    writer = table.write.options(**_WRITE_OPTIONS, **DENSE_PARQUET).options(**options)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 

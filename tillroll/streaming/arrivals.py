@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from functools import partial
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,11 +46,11 @@ def drop_stream(spark: SparkSession, data_dir: str, job_folder: str, batches: in
 
 
 def _copy_new_rows(table: DataFrame, path: str, batches: int) -> None:
-    """Add a subfolder with the rows that no earlier one has, dealt over enough files for so many batches."""
+    """Add a subfolder with the rows that no earlier one has, cut into enough files for so many batches."""
     number = next(number for number in count() if not is_complete(table.sparkSession, f"{path}/copy-{number}"))
     files = batches * max(table.rdd.getNumPartitions(), 1)
     if number:
         copied = table.sparkSession.read.parquet(*[f"{path}/copy-{earlier}" for earlier in range(number)])
         table = table.exceptAll(copied)
-    if not number or not table.isEmpty():
-        replace_table(table.repartition(files, table.columns[0]), f"{path}/copy-{number}")
+    if (size := table.count()) or not number:
+        replace_table(table, f"{path}/copy-{number}", maxRecordsPerFile=ceil(size / files))

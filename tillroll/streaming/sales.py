@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import TOTAL_AMOUNT
 from tillroll.plans.incremental.fact_store import ESSENTIAL_COLUMNS, FactStore
-from tillroll.plans.incremental.fingerprints import FingerprintIndex
-from tillroll.plans.sales.cleaning import distinct_rows, keep_positive, with_fingerprint
+from tillroll.plans.incremental.fingerprints import FingerprintIndex, mark_copies
+from tillroll.plans.sales.cleaning import distinct_rows, keep_positive
 from tillroll.plans.sales.fact import finish_sales
 from tillroll.plans.sales.products import product_lookup
 from tillroll.schema import SALE_COLUMNS
-from tillroll.session import checkpoint
 from tillroll.sources.stored import AppendTable, TotalsTable
 from tillroll.streaming.job import StreamJob
 
@@ -30,18 +29,16 @@ class MaskedRows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
-        self.lookup = checkpoint(product_lookup(products))
-        self.rows = AppendTable(spark, f"{folder}/published/masked_rows", {**SALE_COLUMNS, "fingerprint": "binary"})
+        self.lookup = product_lookup(products, stored=True)
+        self.rows = AppendTable(spark, f"{folder}/published/masked_rows", SALE_COLUMNS)
         self.fingerprints = FingerprintIndex(spark, f"{folder}/fingerprints")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        masked = finish_sales(with_fingerprint(keep_positive(distinct_rows(rows))), self.lookup)
-        seen = self.fingerprints.copies_of(rows, batch)
-        written = self.rows.write(batch, masked.join(seen, "fingerprint", "left_anti"))
-        self.fingerprints.add(batch, written.withColumn("row_id", F.lit(None)))
+        marked = mark_copies(keep_positive(distinct_rows(rows)), self.fingerprints.take_in(rows, batch))
+        self.rows.write(batch, finish_sales(marked.where("NOT is_copy"), self.lookup))
 
     def result(self) -> DataFrame:
-        return self.rows.read().drop("fingerprint")
+        return self.rows.read()
 
 
 class MonthlyRevenue(StreamJob):
